@@ -1,0 +1,101 @@
+"""The last few edges of a loop.
+
+The loops shrink their edges geometrically, so most of their steps would run on next to nothing
+and cost only scheduling time. Once distributed steps have removed nine tenths of the edges, and
+the count of the rest is under a fixed bound, one task takes the remaining steps. The result is
+the same as if the loop had gone on.
+"""
+
+import hashlib
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from edgemate.operators.progress import RANDOM, Progress
+from edgemate.plans.checkpoints import Counted
+from edgemate.plans.tasks import number_vertices, send_with_tasks
+from edgemate.settings import REMNANT_EDGES
+
+REMNANT_SHARE = 0.1
+
+
+def is_remnant(edges: Counted, started_with: int) -> bool:
+    bound = REMNANT_EDGES.get(edges.df.sparkSession)
+    return edges.rows <= min(bound, REMNANT_SHARE * started_with)
+
+
+def _columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    types = dict(df.dtypes)
+    return [f"{name} {types[name]}" for name in names]
+
+
+def _coins(ids: np.ndarray, seed: int, round_number: int) -> list[int]:
+    """The bits of ``functions.hashing.coin``; the 15th hex digit is the top half of byte 7."""
+    prefix = f"{seed}:b:{round_number}:".encode()
+    return [hashlib.md5(b"%b%d" % (prefix, i)).digest()[7] >> 4 & 1 for i in ids.tolist()]
+
+
+def finish_rounds(
+    edges: DataFrame, priority: str, seed: int, progress: Progress, by: Sequence[str]
+) -> DataFrame:
+    """The pairs of all remaining rounds, with ``phase``, ``round`` and ``round_size``."""
+
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranked = pa.Table.from_batches(batches)
+        ends, ids = number_vertices(ranked, by)
+        free = np.ones(len(ids), dtype=bool)
+        bits = np.zeros(len(ids), dtype=np.int8)
+        active, position = np.arange(len(ranked)), progress
+        while len(active):
+            phase, number = position.next_round
+            proposed = active
+            if phase == RANDOM:
+                drawing = np.unique(ends[:, active])
+                bits[drawing] = _coins(ids[drawing], seed, number)
+                proposed = active[bits[ends[0, active]] < bits[ends[1, active]]]
+            vote = np.full(len(ids), len(ranked))
+            np.minimum.at(vote, ends[:, proposed].ravel(), np.tile(proposed, 2))
+            won = proposed[(vote[ends[:, proposed]] == proposed).all(axis=0)]
+            free[ends[:, won]] = False
+            active = active[free[ends[:, active]].all(axis=0)]
+            position = position.after(len(won))
+            yield from (
+                ranked.take(won)
+                .append_column("phase", pa.repeat(phase, len(won)))
+                .append_column("round", pa.repeat(pa.scalar(number, pa.int32()), len(won)))
+                .append_column("round_size", pa.repeat(len(won), len(won)))
+                .to_batches()
+            )
+
+    schema = [*_columns(edges, edges.columns), "phase string", "round int", "round_size bigint"]
+    in_order = (
+        edges.selectExpr("*", f"{priority} AS _priority")
+        .coalesce(1)
+        .sortWithinPartitions("_priority", "u", "v")
+        .drop("_priority")
+    )
+    return in_order.mapInArrow(play, ", ".join(schema))
+
+
+def finish_labels(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(id, label)``, where the label is the same vertex throughout a component."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        ends, ids = number_vertices(table, by)
+        root = np.arange(len(ids))
+        while ((linked := root[ends])[0] != linked[1]).any():
+            np.minimum.at(root, linked.max(axis=0), linked.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        an_edge = np.unique(ends, return_index=True)[1] % len(table)
+        keys = {name: table[name].take(an_edge) for name in by}
+        yield from pa.table({**keys, "id": ids, "label": ids[root]}).to_batches()
+
+    schema = [*_columns(edges, by), "id bigint", "label bigint"]
+    return edges.coalesce(1).mapInArrow(label, ", ".join(schema))
+
+
+send_with_tasks(__name__, Progress.__module__)
