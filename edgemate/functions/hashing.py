@@ -38,11 +38,15 @@ def portable_path_priority(seed: int, iteration: int) -> str:
     return _leading_bits(_md5(seed, "p", iteration, "a", "m", "n", "b"))
 
 
-def fast_draw(seed: int, *parts: object) -> str:
-    """A draw that differs between any two rows that differ only in the last part."""
-    return f"xxhash64({int(seed)}L, {', '.join(map(str, parts))})"
+def fast_draw(seed: int, step: int, *columns: str) -> str:
+    """A draw that differs between any two rows that differ only in the last column.
+
+    Seed and step enter as text. Spark compiles numbers into its generated code but passes text
+    by reference, so every step of a loop can reuse the same compiled code.
+    """
+    return f"xxhash64('{int(seed)}:{int(step)}', {', '.join(columns)})"
 
 
 def fast_edge_priority(seed: int = DEFAULT_SEED) -> str:
     """An edge order without ties among the edges of any one vertex."""
-    return f"xxhash64({fast_draw(seed, 'u')} ^ {fast_draw(seed, 'v')})"
+    return f"xxhash64({fast_draw(seed, 0, 'u')} ^ {fast_draw(seed, 0, 'v')})"

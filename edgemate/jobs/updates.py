@@ -9,7 +9,7 @@ from edgemate.operators.changes import rejected_changes, usable_changes
 from edgemate.operators.matching import greedy_matching
 from edgemate.operators.progress import INITIAL
 from edgemate.plans.checkpoints import checkpoint_scope, store
-from edgemate.plans.joins import lookup
+from edgemate.plans.joins import intersect, lookup
 from edgemate.sources.graph_tables import ChangeQuarantine, EdgeTable, PairTable
 
 logger = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def refresh_matching(matching: PairTable, edges: DataFrame) -> RefreshReport:
     """
     with checkpoint_scope():
         graph, saved = store(edges), store(matching.pairs())
-        kept = store(lookup(graph.df, saved, ["u", "v"], "left_semi"))
+        kept = store(intersect(graph.df, saved))
         run = greedy_matching(graph, initial=kept)
         report = RefreshReport(kept.rows, saved.rows - kept.rows, run.size - kept.rows)
         if report.dropped or report.added:

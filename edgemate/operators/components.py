@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.functions.hashing import fast_draw
+from edgemate.functions.hashing import DEFAULT_SEED, fast_draw
 from edgemate.operators.graph import arcs, simple_graph
 from edgemate.operators.remnants import finish_labels, is_remnant
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
@@ -51,7 +51,7 @@ def with_components(edges: DataFrame, components: Counted, by: Sequence[str] = (
 
 
 def _leaders(edges: DataFrame, step: int, by: Sequence[str]) -> DataFrame:
-    own, best = fast_draw(step, "id"), fast_draw(step, "partner")
+    own, best = (fast_draw(DEFAULT_SEED, step, vertex) for vertex in ("id", "partner"))
     return (
         arcs(edges, by)
         .groupBy(*by, "id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import join_ends, lookup
+from edgemate.plans.joins import intersect, join_ends
 
 
 def canonical_edges(
@@ -144,17 +144,17 @@ def mutual_pairs(choices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def listed_edges(edges: DataFrame, claimed: Rows) -> DataFrame:
-    """The rows of ``claimed``, distinct canonical pairs, that are edges of the graph."""
-    return lookup(edges.select("u", "v"), counted(claimed), ["u", "v"])
+    """The rows of ``claimed``, distinct canonical pairs, that are among the canonical edges."""
+    return intersect(edges.selectExpr("u", "v"), counted(claimed), "inner")
 
 
 def clean_matching(edges: DataFrame, claimed: Rows) -> Counted:
     """What can be trusted of a saved matching: its graph edges that share no vertex.
 
-    ``claimed`` holds distinct canonical pairs. Pairs that conflict are all dropped, since nothing
-    says which of them is right.
+    ``claimed`` holds distinct canonical pairs; the edges may repeat. Pairs that conflict are all
+    dropped, since nothing says which of them is right.
     """
     pairs = counted(claimed)
-    cleaned = store(without_conflicts(lookup(edges, pairs, ["u", "v"], "left_semi")))
+    cleaned = store(without_conflicts(listed_edges(edges.where("u < v"), pairs)))
     pairs.release()
     return cleaned

@@ -11,6 +11,9 @@ share a tip, a few are kept, chosen so that whenever any half fits the rest of a
 does too. No path is missed, and the work stays linear in the edges.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,9 @@ from edgemate.operators.matching import greedy_matching
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
 from edgemate.plans.joins import join_ends, lookup, union_all
 
+# The random order of one iteration, as a SQL expression of the given columns.
+Draw = Callable[..., str]
+
 
 def improve_up_to(
     edges: Rows, matching: Rows, max_length: int = 5, seed: int = DEFAULT_SEED
@@ -57,7 +63,7 @@ def _clear_length(graph: DataFrame, matching: Counted, inner_pairs: int, seed: i
     found, size, iteration = [], 0, 0
     while steps.rows:
         iteration += 1
-        offers = _offers(middles, steps.df, inner_pairs, fast_draw(seed, iteration))
+        offers = _offers(middles, steps.df, inner_pairs, partial(fast_draw, seed, iteration))
         elected = store(_elect(offers), won="count_if(won)")
         won = elected.df.where("won")
         found.append(won.select("path"))
@@ -82,12 +88,12 @@ def _clear_length(graph: DataFrame, matching: Counted, inner_pairs: int, seed: i
     return store(open_edges(matching.df, Counted(added, size)).unionByName(added))
 
 
-def _offers(middles: DataFrame, steps: DataFrame, inner_pairs: int, salt: str) -> DataFrame:
+def _offers(middles: DataFrame, steps: DataFrame, inner_pairs: int, draw: Draw) -> DataFrame:
     """``(u, v, path, priority)``: one random path through each middle edge that has any."""
-    halves = [store(_shortest_halves(steps, salt))]
+    halves = [store(_shortest_halves(steps, draw))]
     while 2 * len(halves) < inner_pairs:
         longer = _extend(halves[-1], steps)
-        halves.append(store(_representatives(longer, inner_pairs - len(halves), salt)))
+        halves.append(store(_representatives(longer, inner_pairs - len(halves), draw)))
 
     joined = join_ends(middles, halves[-1], "inner", ends=("u",))
     joined = join_ends(joined, halves[inner_pairs // 2 - 1], "inner", ends=("v",))
@@ -95,17 +101,17 @@ def _offers(middles: DataFrame, steps: DataFrame, inner_pairs: int, salt: str) -
     joints = f"transform({fitting}, right -> concat(left, reverse(right)))"
     paths = f"flatten(transform(u_halves, left -> {joints}))"
     return joined.selectExpr(
-        "u", "v", f"explode(slice({paths}, 1, 1)) AS path", f"xxhash64({salt}, u, v) AS priority"
+        "u", "v", f"explode(slice({paths}, 1, 1)) AS path", f"{draw('u', 'v')} AS priority"
     )
 
 
-def _shortest_halves(steps: DataFrame, salt: str) -> DataFrame:
+def _shortest_halves(steps: DataFrame, draw: Draw) -> DataFrame:
     """Two halves per tip suffice, since the rest of a path holds only one free vertex."""
-    draw = f"xxhash64({salt}, tip, start)"
+    order = draw("tip", "start")
     return (
         steps.where("from_free")
         .groupBy("entry", "tip")
-        .agg(F.expr(f"min_by(start, {draw}) AS one"), F.expr(f"max_by(start, {draw}) AS other"))
+        .agg(F.expr(f"min_by(start, {order}) AS one"), F.expr(f"max_by(start, {order}) AS other"))
         .selectExpr(
             "tip AS id",
             "transform(array_distinct(array(one, other)), x -> array(x, entry, tip)) AS halves",
@@ -123,7 +129,7 @@ def _extend(halves: Counted, steps: DataFrame) -> Counted:
     )
 
 
-def _representatives(halves: Counted, obstacles: int, salt: str) -> DataFrame:
+def _representatives(halves: Counted, obstacles: int, draw: Draw) -> DataFrame:
     """Per tip, a bounded family with a way around any ``obstacles`` pairs or free vertices.
 
     This is a search tree (Monien, 1985): keep one half, then for each of its pairs and its free
@@ -135,7 +141,7 @@ def _representatives(halves: Counted, obstacles: int, salt: str) -> DataFrame:
         picked = store(
             options.where("NOT arrays_overlap(half, avoid)")
             .groupBy("id", "avoid")
-            .agg(F.expr(f"min(struct(xxhash64({salt}, half), half)).half AS half"))
+            .agg(F.expr(f"min(struct({draw('half')}, half)).half AS half"))
         )
         kept.append(picked.df.select("id", "half"))
         if not picked.rows or len(kept) > obstacles:

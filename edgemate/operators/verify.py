@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edgemate.operators.graph import degrees, edge_copies, open_edges, tally_pairs
 from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
-from edgemate.plans.joins import join_ends, lookup, union_all
+from edgemate.plans.joins import intersect, join_ends, lookup, union_all
 
 # The faults of a claim, in the order in which they are reported.
 FAULTS = ("null_id", "duplicate", "not_subset", "shared_vertex")
@@ -24,7 +24,7 @@ def duplicate_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def foreign_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct pairs of a claim that are not edges."""
-    return _foreign(edges.distinct(), store(pairs.select(*by, "u", "v").distinct()), by)
+    return _foreign(edges, store(pairs.select(*by, "u", "v").distinct()), by)
 
 
 def shared_vertices(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,9 +68,9 @@ def verify_candidates(edges: DataFrame, claimed: DataFrame, by: Sequence[str]) -
     return _with_size_rank(store(_verdicts(findings, by, graph.totals["links"])))
 
 
-def _foreign(distinct_edges: DataFrame, pairs: Counted, by: Sequence[str]) -> DataFrame:
+def _foreign(edges: DataFrame, pairs: Counted, by: Sequence[str]) -> DataFrame:
     """Cut the graph down to the claimed pairs first, so that small claims never shuffle it."""
-    real = store(lookup(distinct_edges.select("u", "v"), pairs, ["u", "v"], "left_semi"))
+    real = store(intersect(edges.select("u", "v"), pairs))
     return lookup(pairs.df, real, ["u", "v"], "left_anti").select(*by, "u", "v")
 
 
@@ -78,7 +78,7 @@ def _finding(rows: DataFrame, by: Sequence[str], kind: str, amount: str = "1") -
     return rows.selectExpr(*by, f"'{kind}' AS kind", f"bigint({amount}) AS amount")
 
 
-def _faults(distinct_edges: DataFrame, claims: Counted, by: Sequence[str]) -> list[DataFrame]:
+def _faults(edges: DataFrame, claims: Counted, by: Sequence[str]) -> list[DataFrame]:
     pairs = claims.df.where("u IS NOT NULL")
     overused = (
         pairs.selectExpr(*by, "stack(2, u, v) AS id", "copies")
@@ -90,7 +90,7 @@ def _faults(distinct_edges: DataFrame, claims: Counted, by: Sequence[str]) -> li
         _finding(pairs, by, "pairs", "copies"),
         _finding(claims.df.where("u IS NULL"), by, "null_id"),
         _finding(pairs.where("copies > 1"), by, "duplicate"),
-        _finding(_foreign(distinct_edges, Counted(pairs, claims.rows), by), by, "not_subset"),
+        _finding(_foreign(edges, Counted(pairs, claims.rows), by), by, "not_subset"),
         _finding(overused, by, "shared_vertex"),
     ]
 

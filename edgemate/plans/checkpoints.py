@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from edgemate.plans.files import hadoop_path, shared_folder
 
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)

@@ -35,6 +35,17 @@ def lookup(rows: DataFrame, table: Counted, on: Sequence[str], how: str = "inner
     return _join_each(rows, [(table.df, list(on))], how, fits_broadcast(table))
 
 
+def intersect(rows: DataFrame, table: Counted, how: str = "left_semi") -> DataFrame:
+    """The distinct ``rows`` that occur in ``table``; with ``inner``, its rows that extend them.
+
+    The only skew that a join on all columns can have is copies, and those are collapsed before
+    any shuffle.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table.df), rows.columns, how).distinct()
+    return rows.distinct().join(table.df, rows.columns, how)
+
+
 def flag_members(rows: DataFrame, members: Counted, flag: str) -> DataFrame:
     """The rows with a boolean ``flag``: whether the distinct ``members`` hold their key."""
     marked = Counted(members.df.selectExpr("*", f"true AS {flag}"), members.rows)

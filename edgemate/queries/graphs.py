@@ -9,6 +9,7 @@ from edgemate.queries.inputs import (
     pairs_sql,
     read_graph,
     read_graph_and_saved,
+    read_links,
     read_listed_pairs,
 )
 from edgemate.sources.tables import read_table
@@ -28,8 +29,7 @@ SELECT u, v, count(*) AS copies FROM {pairs_sql("follow_edges")} WHERE u < v GRO
 
 def distinct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follow graph's edges, and how often each was listed."""
-    rows = graph.canonical_edges(read_table(spark, data_dir, "follow_edges"))
-    return graph.edge_copies(rows.where("u < v"))
+    return graph.edge_copies(read_links(spark, data_dir, "follow"))
 
 
 GRAPH_VERTICES_SQL = f"SELECT DISTINCT unnest([u, v]) AS id FROM {pairs_sql('follow_edges')}"
@@ -69,8 +69,7 @@ FREE_VERTICES_SQL = f"WITH {network_sql('friend')} SELECT id FROM arcs EXCEPT FR
 def free_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of the friend graph that its saved matching leaves unpaired."""
     _, saved = read_graph_and_saved(spark, data_dir, "friend")
-    links = graph.canonical_edges(read_table(spark, data_dir, "friend_edges")).where("u < v")
-    return graph.free_vertices(links, saved.df)
+    return graph.free_vertices(read_links(spark, data_dir, "friend"), saved.df)
 
 
 INDUCED_EDGES_SQL = f"""

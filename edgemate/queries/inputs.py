@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgemate.operators.graph import clean_matching, simple_graph
+from edgemate.operators.graph import canonical_edges, clean_matching, simple_graph
 from edgemate.plans.checkpoints import Counted
 from edgemate.plans.files import work_folder
 from edgemate.plans.joins import union_all
@@ -14,9 +14,14 @@ from edgemate.sources.tables import read_table
 EDGE_TABLES = ("friend_edges", "follow_edges")
 
 
+def read_links(spark: SparkSession, data_dir: str, network: str) -> DataFrame:
+    """The edges of the ``friend`` or the ``follow`` network, for steps that ignore repeats."""
+    return canonical_edges(read_table(spark, data_dir, f"{network}_edges")).where("u < v")
+
+
 def read_graph(spark: SparkSession, data_dir: str, network: str) -> DataFrame:
-    """The simple graph of the ``friend`` or the ``follow`` network."""
-    return simple_graph(read_table(spark, data_dir, f"{network}_edges"))
+    """A network's simple graph."""
+    return read_links(spark, data_dir, network).distinct()
 
 
 def read_listed_pairs(spark: SparkSession, data_dir: str, network: str) -> DataFrame:
@@ -28,8 +33,8 @@ def read_graph_and_saved(
     spark: SparkSession, data_dir: str, network: str
 ) -> tuple[DataFrame, Counted]:
     """A network's graph, and the part of its saved matching that is valid on it."""
-    graph = read_graph(spark, data_dir, network)
-    return graph, clean_matching(graph, read_listed_pairs(spark, data_dir, network))
+    links = read_links(spark, data_dir, network)
+    return links.distinct(), clean_matching(links, read_listed_pairs(spark, data_dir, network))
 
 
 def restore_archive(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.functions.hashing import DEFAULT_SEED, portable_edge_priority
 from edgemate.operators import experiments, graph, matching, priorities
-from edgemate.queries.inputs import graph_sql, hash_sql, read_graph
-from edgemate.sources.tables import read_table
+from edgemate.queries.inputs import graph_sql, hash_sql, read_graph, read_links
 
 SEEDS = range(DEFAULT_SEED, DEFAULT_SEED + 5)
 FALLBACK_THRESHOLDS = (0, 1, 3, None)
@@ -59,8 +58,8 @@ FROM (SELECT id, unnest([1, 2, 3]) AS round
 
 def vertex_bits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin of every friend account in the first three random rounds."""
-    links = graph.canonical_edges(read_table(spark, data_dir, "friend_edges")).where("u < v")
-    return matching.vertex_bits(graph.vertices(links), rounds=(1, 2, 3))
+    ids = graph.vertices(read_links(spark, data_dir, "friend"))
+    return matching.vertex_bits(ids, rounds=(1, 2, 3))
 
 
 PROPOSED_EDGES_SQL = f"""
@@ -78,7 +77,7 @@ MUTUAL_CHOICE_EDGES_SQL = _mutual_choice_sql(graph_sql("follow_edges"))
 
 def mutual_choice_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winners of a single voting round on the whole follow graph."""
-    return matching.mutual_choice(read_graph(spark, data_dir, "follow"), portable_edge_priority())
+    return matching.mutual_choice(read_links(spark, data_dir, "follow"), portable_edge_priority())
 
 
 RANDOM_ROUNDS_MATCHING_SQL = f"SELECT u, v, round FROM {_run_sql('friend_edges', None)}"

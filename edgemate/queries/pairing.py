@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgemate.operators import bipartite, co_occurrence, graph, priorities
 from edgemate.operators.matching import greedy_matching
 from edgemate.operators.progress import INITIAL
-from edgemate.queries.inputs import read_graph, read_graph_and_saved
+from edgemate.queries.inputs import read_graph, read_graph_and_saved, read_links
 from edgemate.sources.tables import read_table
 
 
@@ -23,9 +23,8 @@ def low_degree_first_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strongest_ties_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friends paired so that mutual and repeatedly listed ties come first."""
-    rows = graph.canonical_edges(read_table(spark, data_dir, "friend_edges")).where("u < v")
-    weighted = graph.edge_copies(rows).withColumnRenamed("copies", "weight")
-    return priorities.heaviest_first_matching(weighted)
+    listed = graph.edge_copies(read_links(spark, data_dir, "friend"))
+    return priorities.heaviest_first_matching(listed.withColumnRenamed("copies", "weight"))
 
 
 def match_active_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

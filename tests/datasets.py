@@ -25,16 +25,16 @@ BAD_LINES = {
     "src,dst": "not_integer",
     "# exported on Monday": "no_comma",
     "1 2": "no_comma",
-    " ": "no_comma",
+    "\u00a0": "no_comma",
     "1,": "not_integer",
     ",": "not_integer",
     "1.0,2.0": "not_integer",
     '"1","2"': "not_integer",
     "+-1,2": "not_integer",
-    "1, 2": "not_integer",
+    "1,\u00a02": "not_integer",
     "1,2\u0085": "not_integer",
     "\x011,2": "not_integer",
-    "١,2": "not_integer",
+    "\u0661,2": "not_integer",
     "1,2L": "not_integer",
     "9223372036854775808,x": "not_integer",
     "9223372036854775808,1": "out_of_range",
