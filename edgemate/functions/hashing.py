@@ -7,46 +7,68 @@ another row order draws the same values. There are two families:
 * *fast* draws use ``xxhash64``. With its other arguments fixed, ``xxhash64`` is a bijection of
   its last 64-bit argument, so these draws never tie and a plain hash aggregate can pick the least.
 
-The functions return SQL text, which loops can put into a plan at almost no cost.
+The expressions are SQL text, which loops can put into a plan at almost no cost.
 """
 
+import hashlib
+from collections.abc import Iterable
+
+import xxhash
+
 DEFAULT_SEED = 42
 
+# The seed with which Spark's xxhash64 hashes its first argument.
+SPARK_HASH_SEED = 42
 
-def _md5(seed: int, tag: str, *parts: object) -> str:
-    values = ", ".join(f"string({part})" for part in parts)
-    return f"md5(concat_ws(':', '{int(seed)}:{tag}', {values}))"
 
+def fast_draw(seed: int, step: int, *columns: str) -> str:
+    """A draw that differs between any two rows that differ only in the last column.
 
-def _leading_bits(digest: str) -> str:
-    return f"bigint(conv(substr({digest}, 1, 15), 16, 10))"
+    Seed and step enter as text. Spark compiles numbers into its generated code but passes text
+    by reference, so every step of a loop can reuse the same compiled code.
+    """
+    return f"xxhash64('{int(seed)}:{int(step)}', {', '.join(columns)})"
+
+
+def fast_edge_priority(seed: int = DEFAULT_SEED) -> str:
+    """An edge order without ties among the edges of any one vertex."""
+    return f"xxhash64({fast_draw(seed, 0, 'u')} ^ {fast_draw(seed, 0, 'v')})"
 
 
-def coin(seed: int, round_number: int | str, vertex: str) -> str:
-    """A vertex's fair bit in a round: the parity of the 15th hex digit of its digest."""
-    digit = f"substr({_md5(seed, 'b', round_number, vertex)}, 15, 1)"
-    return f"int(contains('13579bdf', {digit}))"
+def fast_coin(seed: int, round_number: int, vertex: str) -> str:
+    """A vertex's fair bit in a round."""
+    return f"int({fast_draw(seed, round_number, f'bigint({vertex})')} & 1)"
 
 
 def portable_edge_priority(seed: int | str = DEFAULT_SEED) -> str:
     """The first 60 bits of the MD5 of ``seed:e:u:v``. ``seed`` is a number or a column name."""
-    return _leading_bits(f"md5(concat_ws(':', string({seed}), 'e', string(u), string(v)))")
+    return _leading_bits(_md5(seed, "'e'", "u", "v"))
 
 
 def portable_path_priority(seed: int, iteration: int) -> str:
     """The first 60 bits of the MD5 of ``seed:p:iteration:a:m:n:b``."""
-    return _leading_bits(_md5(seed, "p", iteration, "a", "m", "n", "b"))
+    return _leading_bits(_md5(seed, "'p'", iteration, "a", "m", "n", "b"))
 
 
-def fast_draw(seed: int, step: int, *columns: str) -> str:
-    """A draw that differs between any two rows that differ only in the last column.
+def portable_coin(seed: int, round_number: int | str, vertex: str) -> str:
+    """A vertex's fair bit in a round: the 60th bit of the MD5 of ``seed:b:round:id``."""
+    digest = _md5(seed, "'b'", round_number, vertex)
+    return f"int(contains('13579bdf', substr({digest}, 15, 1)))"
 
-    Seed and step enter as text. Spark compiles numbers into its generated code but passes text
-    by reference, so every step of a loop can reuse the same compiled code.
-    """
-    return f"xxhash64('{int(seed)}:{int(step)}', {', '.join(columns)})"
 
+def coin_values(seed: int, round_number: int, ids: Iterable[int], portable: bool) -> list[int]:
+    """What ``portable_coin`` or ``fast_coin`` gives for these ids, for use inside a task."""
+    if portable:
+        prefix = b"%d:b:%d:" % (seed, round_number)
+        return [hashlib.md5(b"%b%d" % (prefix, vertex)).digest()[7] >> 4 & 1 for vertex in ids]
+    state = xxhash.xxh64_intdigest(b"%d:%d" % (seed, round_number), SPARK_HASH_SEED)
+    words = (vertex.to_bytes(8, "little", signed=True) for vertex in ids)
+    return [xxhash.xxh64_intdigest(word, state) & 1 for word in words]
 
-def fast_edge_priority(seed: int = DEFAULT_SEED) -> str:
-    """An edge order without ties among the edges of any one vertex."""
-    return f"xxhash64({fast_draw(seed, 0, 'u')} ^ {fast_draw(seed, 0, 'v')})"
+
+def _md5(*parts: int | str) -> str:
+    return f"md5(concat_ws(':', {', '.join(f'string({part})' for part in parts)}))"
+
+
+def _leading_bits(digest: str) -> str:
+    return f"bigint(conv(substr({digest}, 1, 15), 16, 10))"

@@ -11,7 +11,8 @@ PAIR_LINE = "concat(string(u), ',', string(v))"
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(BLANK_PATTERN)
+    """The comma test comes first because it settles nearly every line without the pattern."""
+    return ~line.contains(",") & line.rlike(BLANK_PATTERN)
 
 
 def line_ids(line: Column) -> Column:

@@ -47,7 +47,7 @@ def improve_files(
     started = time.monotonic()
     files.require_absent(spark, output_path)
     with checkpoint_scope():
-        source = load_pairs(spark, graph_path, strict)
+        source = load_pairs(spark, graph_path, strict, distinct=False)
         saved = load_pairs(spark, matching_path, strict)
         start = clean_matching(source.graph.df, saved.graph)
         run = improve_matching(source.graph.df, start, max_iterations, seed=seed)

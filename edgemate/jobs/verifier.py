@@ -35,7 +35,7 @@ def verify_files(
 ) -> Verdict:
     """Report a claimed matching's size and first fault: duplicate, not_subset or shared_vertex."""
     with checkpoint_scope():
-        source = load_pairs(spark, graph_path, strict)
+        source = load_pairs(spark, graph_path, strict, distinct=False)
         claimed = load_pairs(spark, matching_path, strict)
         row = verify_tally(source.tally, claimed.tally).first()
     bad_lines = source.bad_lines + claimed.bad_lines

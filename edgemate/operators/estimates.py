@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from edgemate.functions.hashing import DEFAULT_SEED, portable_edge_priority
+from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.operators.graph import edge_ends
 from edgemate.operators.matching import MatcherRun, greedy_matching
 from edgemate.plans.checkpoints import Counted, Rows
@@ -55,7 +55,7 @@ def estimate_greedy_size(edges: Rows, error: float, seed: int = DEFAULT_SEED) ->
     The early rounds find a part of that very matching, and each edge still active can add at most
     one pair. The run stops as soon as the middle of this range is close enough to both bounds.
     """
-    run = greedy_matching(edges, priority=portable_edge_priority(seed), tolerance=2 * error)
+    run = greedy_matching(edges, seed=seed, portable=True, tolerance=2 * error)
     return run.size + run.open_edges // 2
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.functions.hashing import DEFAULT_SEED, portable_edge_priority
+from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.operators.exact import maximum_matching
 from edgemate.operators.graph import open_edges
 from edgemate.operators.improve import improve_matching
@@ -28,8 +28,8 @@ def compare_fallbacks(
     All runs draw the same coins, so each is the run without fallback up to its own switch. That
     run is played once, and the greedy endings of the others are played together.
     """
-    graph, priority = counted(edges), portable_edge_priority(seed)
-    full = random_matching(graph, seed=seed, priority=priority)
+    graph = counted(edges)
+    full = random_matching(graph, seed=seed, portable=True)
 
     openings, leftovers = [], []
     for threshold in dict.fromkeys(thresholds):
@@ -44,7 +44,8 @@ def compare_fallbacks(
 
     parts = [report_table(graph.df.sparkSession, openings, FALLBACK_SCHEMA)]
     if leftovers:
-        endings = greedy_matching(union_all(leftovers), priority=priority, by=["fallback_after"])
+        by = ["fallback_after"]
+        endings = greedy_matching(union_all(leftovers), seed=seed, portable=True, by=by)
         counts = ("0 AS random_rounds", "round AS greedy_rounds", "1L AS matching_size")
         parts.append(endings.pairs.selectExpr("fallback_after", *counts))
     return (
@@ -61,7 +62,7 @@ def compare_fallbacks(
 def optimality_gap(edges: Rows, by: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """``greedy_size``, ``improved_size`` and ``optimum_size`` of every graph."""
     graphs = counted(edges)
-    greedy = greedy_matching(graphs, priority=portable_edge_priority(seed), by=by).matching
+    greedy = greedy_matching(graphs, seed=seed, portable=True, by=by).matching
     stages = {
         "greedy": greedy.df,
         "improved": improve_matching(graphs.df, greedy, seed=seed, by=by).pairs,

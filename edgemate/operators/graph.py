@@ -39,11 +39,16 @@ def edge_copies(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return edges.groupBy(*by, "u", "v").agg(F.expr("count(1) AS copies"))
 
 
-def tally_pairs(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(u, v, copies)`` of raw ``(u, v)`` rows. Rows with a null end count under two nulls."""
+def ordered_pairs(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Raw ``(u, v)`` rows with the smaller id first. A row with a null end becomes two nulls."""
     complete = "u IS NOT NULL AND v IS NOT NULL"
     ends = (f"if({complete}, least(u, v), NULL) AS u", f"if({complete}, greatest(u, v), NULL) AS v")
-    return edge_copies(rows.selectExpr(*by, *ends), by)
+    return rows.selectExpr(*by, *ends)
+
+
+def tally_pairs(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(u, v, copies)`` of ``ordered_pairs``, which accounts for every raw row."""
+    return edge_copies(ordered_pairs(rows, by), by)
 
 
 def edge_ends(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

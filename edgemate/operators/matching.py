@@ -12,12 +12,20 @@ edges that the round before left active.
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.functions.hashing import DEFAULT_SEED, coin, fast_edge_priority
+from edgemate.functions.hashing import (
+    DEFAULT_SEED,
+    coin_values,
+    fast_coin,
+    fast_edge_priority,
+    portable_coin,
+    portable_edge_priority,
+)
 from edgemate.operators.graph import mutual_pairs, open_edges
 from edgemate.operators.progress import (
     DEFAULT_FALLBACK_AFTER,
@@ -56,14 +64,17 @@ class MatcherRun:
 
 
 def vertex_bits(ids: DataFrame, rounds: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
-    """``(id, round, bit)``: the coin that each vertex draws in each of the given rounds."""
+    """``(id, round, bit)``: the portable coin of each vertex in each of the given rounds."""
     numbers = ", ".join(str(int(number)) for number in rounds)
     draws = ids.selectExpr("id", f"explode(cast(array({numbers}) AS array<int>)) AS round")
-    return draws.selectExpr("*", f"{coin(seed, 'round', 'id')} AS bit")
+    return draws.selectExpr("*", f"{portable_coin(seed, 'round', 'id')} AS bit")
 
 
-def propose_edges(edges: DataFrame, round_number: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def propose_edges(
+    edges: DataFrame, round_number: int, seed: int = DEFAULT_SEED, portable: bool = False
+) -> DataFrame:
     """The edges whose ``u`` drew 0 and whose ``v`` drew 1. Coins are hashes, so no join is due."""
+    coin = portable_coin if portable else fast_coin
     u_bit, v_bit = (coin(seed, round_number, end) for end in ("u", "v"))
     return edges.where(f"{u_bit} = 0 AND {v_bit} = 1")
 
@@ -95,6 +106,7 @@ def play_rounds(
     progress: Progress,
     *,
     seed: int = DEFAULT_SEED,
+    portable: bool = False,
     priority: str | None = None,
     by: Sequence[str] = (),
     initial: Rows | None = None,
@@ -105,12 +117,16 @@ def play_rounds(
     """Play rounds on a graph, going on from ``progress``, until no edge is active.
 
     Args:
-        priority: SQL expression that ranks the edges, lowest first; see ``mutual_choice``.
+        portable: draw coins and priorities that any engine can reproduce, at some cost in time.
+        priority: SQL expression that ranks the edges, lowest first, in place of a random order.
         initial: a valid matching to extend. Its pairs get phase ``initial`` and round 0.
         max_rounds: stop after this many rounds, even if edges are still active.
         tolerance: stop once the active edges number at most this share of the pairs.
         on_rounds: called with rounds and their pairs as soon as they are finished.
     """
+    if portable and priority is None:
+        priority = portable_edge_priority(seed)
+    rules = _Rules(seed, portable, priority, by)
     found = [_labelled(frame(edges).where("false"), INITIAL, 0)]
     size = 0
     if initial is not None:
@@ -124,8 +140,8 @@ def play_rounds(
 
     while active.rows > tolerance * size and (max_rounds is None or len(rounds) < max_rounds):
         last = max_rounds is None and not tolerance and is_remnant(active, started_with)
-        step = _remaining_rounds if last else _one_round
-        played, won = step(active.df, progress, seed, priority, by)
+        step = rules.play_remaining if last else rules.play_one
+        played, won = step(active.df, progress)
         for finished in played:
             progress = progress.after(finished.matched)
         rounds += played
@@ -168,24 +184,32 @@ def _labelled(pairs: DataFrame, phase: str, number: int) -> DataFrame:
     return pairs.selectExpr("*", f"'{phase}' AS phase", f"{number} AS round")
 
 
-def _one_round(
-    active: DataFrame, progress: Progress, seed: int, priority: str | None, by: Sequence[str]
-) -> tuple[list[Round], Counted]:
-    phase, number = progress.next_round
-    proposed = propose_edges(active, number, seed) if phase == RANDOM else active
-    won = store(mutual_choice(proposed, priority, seed, by))
-    pairs = Counted(_labelled(won.df, phase, number), won.rows, path=won.path)
-    return [Round(phase, number, won.rows)], pairs
-
-
-def _remaining_rounds(
-    active: DataFrame, progress: Progress, seed: int, priority: str | None, by: Sequence[str]
-) -> tuple[list[Round], Counted]:
-    pairs = finish_rounds(active, priority or fast_edge_priority(seed), seed, progress, by)
-    won = store(pairs, sizes="to_json(collect_set(struct(phase, round, round_size)))")
-    sizes = {(r["phase"], r["round"]): r["round_size"] for r in json.loads(won.totals["sizes"])}
-    played = []
-    while sizes:
-        played.append(Round(*progress.next_round, sizes.pop(progress.next_round, 0)))
-        progress = progress.after(played[-1].matched)
-    return played, Counted(won.df.drop("round_size"), won.rows, path=won.path)
+@dataclass(frozen=True)
+class _Rules:
+    """What stays the same from round to round. Both ways to play return rounds and their pairs."""
+
+    seed: int
+    portable: bool
+    priority: str | None
+    by: Sequence[str]
+
+    def play_one(self, active: DataFrame, progress: Progress) -> tuple[list[Round], Counted]:
+        phase, number = progress.next_round
+        if phase == RANDOM:
+            active = propose_edges(active, number, self.seed, self.portable)
+        won = store(mutual_choice(active, self.priority, self.seed, self.by))
+        return [Round(phase, number, won.rows)], replace(won, df=_labelled(won.df, phase, number))
+
+    def play_remaining(self, active: DataFrame, progress: Progress) -> tuple[list[Round], Counted]:
+        priority = self.priority or fast_edge_priority(self.seed)
+        coins = partial(coin_values, self.seed, portable=self.portable)
+        won = store(
+            finish_rounds(active, priority, coins, progress, self.by),
+            sizes="to_json(collect_set(struct(phase, round, round_size)))",
+        )
+        sizes = {(r["phase"], r["round"]): r["round_size"] for r in json.loads(won.totals["sizes"])}
+        played = []
+        while sizes:
+            played.append(Round(*progress.next_round, sizes.pop(progress.next_round, 0)))
+            progress = progress.after(played[-1].matched)
+        return played, replace(won, df=won.df.drop("round_size"))

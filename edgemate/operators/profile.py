@@ -128,12 +128,16 @@ def component_headroom(edges: Rows, matching: DataFrame) -> DataFrame:
     )
 
 
-def round_stats(pairs: DataFrame, rounds: DataFrame) -> DataFrame:
-    """``(phase, round, matched, total, empty_streak)`` for each of the ``(phase, round)`` rows.
+def round_stats(pairs: DataFrame, rounds: DataFrame | None = None) -> DataFrame:
+    """``(phase, round, matched, total, empty_streak)`` for each round of a run.
 
     ``matched`` counts a round's distinct pairs without self-loops, ``total`` is its running sum,
-    and ``empty_streak`` counts the rounds without pairs that end at this one.
+    and ``empty_streak`` counts the rounds without pairs that end at this one. ``rounds`` lists the
+    ``(phase, round)`` rows to report, by default all up to the last one with pairs in each phase.
     """
+    if rounds is None:
+        last = pairs.groupBy("phase").agg(F.expr("max(round) AS last"))
+        rounds = last.selectExpr("phase", "explode(sequence(least(last, 1), last)) AS round")
     in_order = f"OVER (ORDER BY phase = '{GREEDY}', round)"
     found = pairs.where("u < v").select("phase", "round", "u", "v").distinct()
     return (

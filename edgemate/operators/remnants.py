@@ -6,13 +6,13 @@ the count of the rest is under a fixed bound, one task takes the remaining steps
 the same as if the loop had gone on.
 """
 
-import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from edgemate.functions import hashing
 from edgemate.operators.progress import RANDOM, Progress
 from edgemate.plans.checkpoints import Counted
 from edgemate.plans.tasks import number_vertices, send_with_tasks
@@ -20,6 +20,9 @@ from edgemate.settings import REMNANT_EDGES
 
 REMNANT_SHARE = 0.1
 
+# The bits that some vertex ids draw in a round.
+Coins = Callable[[int, list[int]], list[int]]
+
 
 def is_remnant(edges: Counted, started_with: int) -> bool:
     bound = REMNANT_EDGES.get(edges.df.sparkSession)
@@ -31,14 +34,8 @@ def _columns(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [f"{name} {types[name]}" for name in names]
 
 
-def _coins(ids: np.ndarray, seed: int, round_number: int) -> list[int]:
-    """The bits of ``functions.hashing.coin``; the 15th hex digit is the top half of byte 7."""
-    prefix = f"{seed}:b:{round_number}:".encode()
-    return [hashlib.md5(b"%b%d" % (prefix, i)).digest()[7] >> 4 & 1 for i in ids.tolist()]
-
-
 def finish_rounds(
-    edges: DataFrame, priority: str, seed: int, progress: Progress, by: Sequence[str]
+    edges: DataFrame, priority: str, coins: Coins, progress: Progress, by: Sequence[str]
 ) -> DataFrame:
     """The pairs of all remaining rounds, with ``phase``, ``round`` and ``round_size``."""
 
@@ -53,7 +50,7 @@ def finish_rounds(
             proposed = active
             if phase == RANDOM:
                 drawing = np.unique(ends[:, active])
-                bits[drawing] = _coins(ids[drawing], seed, number)
+                bits[drawing] = coins(number, ids[drawing].tolist())
                 proposed = active[bits[ends[0, active]] < bits[ends[1, active]]]
             vote = np.full(len(ids), len(ranked))
             np.minimum.at(vote, ends[:, proposed].ravel(), np.tile(proposed, 2))
@@ -98,4 +95,4 @@ def finish_labels(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return edges.coalesce(1).mapInArrow(label, ", ".join(schema))
 
 
-send_with_tasks(__name__, Progress.__module__)
+send_with_tasks(__name__, Progress.__module__, hashing.__name__)

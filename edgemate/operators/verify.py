@@ -41,9 +41,9 @@ def verify_matching(edges: DataFrame, claimed: DataFrame) -> DataFrame:
     return verify_tally(edges.select("u", "v").distinct(), tally_pairs(claimed))
 
 
-def verify_tally(distinct_edges: Rows, tally: Rows) -> DataFrame:
-    """``verify_matching`` for inputs that are already distinct edges and ``tally_pairs`` rows."""
-    edges, claims = frame(distinct_edges), counted(tally)
+def verify_tally(graph: Rows, tally: Rows) -> DataFrame:
+    """``verify_matching`` for ``tally_pairs`` rows. An open edge counts once per copy."""
+    edges, claims = frame(graph), counted(tally)
     untouched = open_edges(edges.where("u < v"), claims)
     return _verdicts([*_faults(edges, claims, ()), _finding(untouched, (), "open")], (), 0)
 

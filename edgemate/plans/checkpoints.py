@@ -13,9 +13,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from edgemate.plans.files import hadoop_path, shared_folder
+from edgemate.plans.files import hadoop_path, shared_folder, work_folder
+from edgemate.settings import PARQUET_STATE_BYTES
 
 MIN_ROWS_PER_TASK = 50_000
+UNKNOWN_SIZE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -44,31 +46,25 @@ _scope: ContextVar[list[Counted] | None] = ContextVar("checkpoint_scope", defaul
 
 
 def store(df: DataFrame, *, session: SparkSession | None = None, **totals: str) -> Counted:
-    """Checkpoint ``df``, counting its rows and evaluating the named SQL aggregates on the way.
+    """Save ``df``, counting its rows and evaluating the named SQL aggregates on the way.
 
     The aggregates run in the writing stage, where Spark counts a retried task only once. The
     files last until they are released, their ``checkpoint_scope`` ends or the application exits.
     The result belongs to ``session``, by default that of ``df``.
     """
     spark = session or df.sparkSession
-    shared_folder(spark)
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **totals}.items()]
-    saved = df.observe(observation, *metrics).checkpoint()
-    observed = observation.get
-    rows = observed["rows"]
-
-    # A checkpoint inherits its plan's size estimate, which every join multiplies, until in a long
-    # loop the number stalls planning. A DataFrame made anew from the saved rows has no estimate.
-    saved_rows = saved._jdf.logicalPlan().rdd()
-    anew = spark._jsparkSession.internalCreateDataFrame(saved_rows, saved._jdf.schema(), False)
-    saved = DataFrame(anew, spark)
-    if (tasks := rows // MIN_ROWS_PER_TASK + 1) <= saved_rows.getNumPartitions():
-        saved = saved.coalesce(tasks)
-
-    stored = Counted(saved, rows, observed, saved_rows.getCheckpointFile().get())
-    system, location = hadoop_path(spark, stored.path)
+    large = _reads_large_files(df)
+    save = _as_parquet if large else _as_checkpoint
+    saved, path = save(df.observe(observation, *metrics), spark)
+    system, location = hadoop_path(spark, path)
     system.deleteOnExit(location)
+
+    observed = observation.get
+    if not large:
+        saved = saved.coalesce(observed["rows"] // MIN_ROWS_PER_TASK + 1)
+    stored = Counted(saved, observed["rows"], observed, path)
     if (scope := _scope.get()) is not None:
         scope.append(stored)
     return stored
@@ -94,3 +90,30 @@ def checkpoint_scope() -> Iterator[None]:
         _scope.reset(token)
         for table in stored:
             table.release()
+
+
+def _reads_large_files(df: DataFrame) -> bool:
+    sources = df._jdf.logicalPlan().collectLeaves()
+    sizes = (sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
+    large = PARQUET_STATE_BYTES.get(df.sparkSession)
+    return any(large <= size < UNKNOWN_SIZE for size in sizes)
+
+
+def _as_parquet(df: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
+    """Twice as fast per row as a checkpoint, and twice as slow to start."""
+    path = work_folder(spark, "state")
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def _as_checkpoint(df: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
+    """A reliable checkpoint, as a DataFrame made anew from the saved rows.
+
+    The DataFrame that Spark returns inherits its plan's size estimate. Every join multiplies that
+    number, until in a long loop it is so large that planning stalls.
+    """
+    shared_folder(spark)
+    saved = df.checkpoint()._jdf
+    rows = saved.logicalPlan().rdd()
+    anew = spark._jsparkSession.internalCreateDataFrame(rows, saved.schema(), False)
+    return DataFrame(anew, spark), rows.getCheckpointFile().get()

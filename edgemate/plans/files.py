@@ -28,12 +28,13 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} already exists; nothing is ever overwritten")
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
+def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

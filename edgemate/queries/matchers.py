@@ -69,7 +69,8 @@ SELECT u, v FROM {graph_sql("friend_edges")} WHERE {_bit_sql(1, "u")} = 0 AND {_
 
 def proposed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter of the friendships that the first random round proposes."""
-    return matching.propose_edges(read_graph(spark, data_dir, "friend"), round_number=1)
+    edges = read_graph(spark, data_dir, "friend")
+    return matching.propose_edges(edges, round_number=1, portable=True)
 
 
 MUTUAL_CHOICE_EDGES_SQL = _mutual_choice_sql(graph_sql("follow_edges"))
@@ -86,7 +87,7 @@ RANDOM_ROUNDS_MATCHING_SQL = f"SELECT u, v, round FROM {_run_sql('friend_edges',
 def random_rounds_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """A maximal matching of the friend graph from random rounds alone."""
     edges = read_graph(spark, data_dir, "friend")
-    return matching.random_matching(edges, priority=portable_edge_priority()).pairs.drop("phase")
+    return matching.random_matching(edges, portable=True).pairs.drop("phase")
 
 
 GREEDY_MATCHING_SQL = f"SELECT u, v FROM {_run_sql('friend_edges', 0)}"
@@ -95,7 +96,7 @@ GREEDY_MATCHING_SQL = f"SELECT u, v FROM {_run_sql('friend_edges', 0)}"
 def greedy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matching that takes friendships greedily in a seeded random order."""
     edges = read_graph(spark, data_dir, "friend")
-    return matching.greedy_matching(edges, priority=portable_edge_priority()).matching.df
+    return matching.greedy_matching(edges, portable=True).matching.df
 
 
 HYBRID_MATCHING_SKEWED_SQL = f"SELECT u, v, phase, round FROM {_run_sql('follow_edges', 3)}"
@@ -104,7 +105,7 @@ HYBRID_MATCHING_SKEWED_SQL = f"SELECT u, v, phase, round FROM {_run_sql('follow_
 def hybrid_matching_skewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random rounds on the skewed follow graph, then greedy ones after three empty rounds."""
     edges = read_graph(spark, data_dir, "follow")
-    return matching.maximal_matching(edges, priority=portable_edge_priority()).pairs
+    return matching.maximal_matching(edges, portable=True).pairs
 
 
 FALLBACK_THRESHOLD_COMPARISON_SQL = " UNION ALL ".join(

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 
 from edgemate.plans import files
+from edgemate.plans.joins import shuffle_partitions
 
 LINES_PER_FILE = 2_000_000
 
@@ -24,23 +25,25 @@ def restore_files(archive: DataFrame, folder: str) -> list[str]:
     names = [name for name in ("folder", "file_name") if name in archive.columns]
     path = ", ".join(f"replace(url_encode({name}), '..', '.%2E')" for name in names)
     piece = f"nullif((line_no - 1) DIV {LINES_PER_FILE}, 0)"
-    placed = archive.selectExpr(
-        f"concat_ws('.', concat_ws('/', {path}), string({piece})) AS path",
-        "line IS NOT NULL AS filled",
-        "line_no",
-        "line",
+    # One partition value per file, with a leading 1 if the file has lines and a 0 if it has none.
+    file = f"concat(int(line IS NOT NULL), concat_ws('.', concat_ws('/', {path}), string({piece})))"
+    in_order = (
+        archive.selectExpr(f"{file} AS file", "line_no", "line")
+        .repartition(shuffle_partitions(spark), "file")
+        .sortWithinPartitions("file", "line_no")
+        .drop("line_no")
     )
 
-    restored = []
+    restored = set()
     with files.staging(spark, folder) as staged:
-        in_order = placed.repartition("path").sortWithinPartitions("path", "filled", "line_no")
-        writer = in_order.drop("line_no").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("path", "filled").text(staged)
-        for partition in files.children(spark, staged):
-            if partition.startswith("path="):
-                restored.append(unquote(partition.removeprefix("path=")))
-                content, target = f"{staged}/{partition}/filled=true", f"{folder}/{restored[-1]}"
-                for part in files.children(spark, content):
-                    files.publish(spark, f"{content}/{part}", target)
-                files.touch(spark, target)
-    return restored
+        in_order.write.option("maxRecordsPerFile", 0).partitionBy("file").text(staged)
+        for partition in reversed(files.children(spark, staged, "file=")):
+            value = unquote(partition.removeprefix("file="))
+            has_lines, name = value[0] == "1", value[1:]
+            if has_lines:
+                (part,) = files.children(spark, f"{staged}/{partition}", "part-")
+                files.publish(spark, f"{staged}/{partition}/{part}", f"{folder}/{name}")
+            else:
+                files.touch(spark, f"{folder}/{name}")
+            restored.add(name)
+    return sorted(restored)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgemate.errors import BadLinesError
 from edgemate.functions.lines import PAIR_LINE, bad_line_reason, is_blank, line_ids
-from edgemate.operators.graph import tally_pairs
+from edgemate.operators.graph import ordered_pairs, tally_pairs
 from edgemate.plans.checkpoints import Counted, store
 from edgemate.plans.joins import lookup
 
@@ -35,7 +35,7 @@ class EdgeList:
 
 @dataclass(frozen=True)
 class PairTally:
-    """The distinct canonical pairs of some files, as ``(u, v, copies)``."""
+    """The canonical pairs of some files, as ``(u, v, copies)``; ``links`` are no self-loops."""
 
     tally: Counted
     links: int
@@ -74,16 +74,19 @@ def load_edges(spark: SparkSession, path: str, strict: bool = False) -> EdgeList
     return EdgeList(rows.df.where(IS_PAIR), rows.rows - bad, bad)
 
 
-def load_pairs(spark: SparkSession, path: str | PairTally, strict: bool = False) -> PairTally:
+def load_pairs(
+    spark: SparkSession, path: str | PairTally, strict: bool = False, distinct: bool = True
+) -> PairTally:
     """Read the files once, collapsing repeated pairs and counting the bad lines.
 
+    A job that passes over the graph only once or twice saves a shuffle with ``distinct=False``.
     Pairs that are loaded already pass through, which lets several jobs share one parse.
     """
     if isinstance(path, PairTally):
         return path
-    parsed = parse_lines(read_lines(spark, path)).selectExpr("src AS u", "dst AS v")
+    pairs = parse_lines(read_lines(spark, path)).selectExpr("src AS u", "dst AS v")
     rows = store(
-        tally_pairs(parsed),
+        tally_pairs(pairs) if distinct else ordered_pairs(pairs).selectExpr("*", "1 AS copies"),
         bad="coalesce(sum(if(u IS NULL, copies, 0)), 0)",
         links="count_if(u < v)",
     )

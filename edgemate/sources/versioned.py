@@ -71,8 +71,8 @@ class VersionedTable:
         return rows.selectExpr(*self._fields.names)
 
     def _versions(self, part: str) -> list[int]:
-        names = files.children(self.spark, f"{self.path}/{part}")
-        return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+        names = files.children(self.spark, f"{self.path}/{part}", "version=")
+        return [int(name.removeprefix("version=")) for name in names]
 
     def _scan(self, part: str, versions: list[int]) -> DataFrame:
         folder = f"{self.path}/{part}"

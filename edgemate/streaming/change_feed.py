@@ -37,8 +37,6 @@ class DegreeTracker(StreamJob):
 class BrokenPairWatch(StreamJob):
     """Keep a list of the saved pairs whose last change removed their edge."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, saved: Rows):
         super().__init__(spark, folder)
         self.saved = counted(saved)

@@ -2,34 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgemate.operators.graph import edge_ends, simple_graph
+from edgemate.operators.graph import canonical_edges, edge_ends, ordered_pairs
 from edgemate.sources.edge_files import IS_BAD, bad_lines, parse_lines
-from edgemate.sources.graph_tables import CounterTable, DistinctTable
+from edgemate.sources.graph_tables import CounterTable
 from edgemate.sources.tables import PAIR_SCHEMA
 from edgemate.sources.versioned import VersionedTable
-from edgemate.streaming.job import StreamJob
+from edgemate.streaming.job import StreamJob, first_sightings
 
 
 class EdgeIngest(StreamJob):
-    """Append the new edges of each file to a duplicate-free table, and quarantine bad lines.
+    """Append the new edges of each file to a duplicate-free table.
 
-    The table itself is the memory of what was seen; no state store holds a second copy.
+    Bad lines go to a quarantine table, once for each file that has them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edges = DistinctTable(spark, f"{folder}/edges", PAIR_SCHEMA)
+        self.edges = VersionedTable(spark, f"{folder}/edges", PAIR_SCHEMA)
         self.quarantine = VersionedTable(
-            spark, f"{folder}/quarantine", "file_name string, line string, reason string"
+            spark, f"{folder}/quarantine", "file_path string, line string, reason string"
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        origin = f"if({IS_BAD}, struct(file_name, line), NULL) AS bad"
-        return parse_lines(source).selectExpr("src", "dst", origin)
+        origin = [f"if({IS_BAD}, {name}, NULL) AS {name}" for name in source.columns]
+        rows = parse_lines(source).selectExpr("src AS u", "dst AS v", *origin)
+        return first_sightings(ordered_pairs(rows, source.columns).where("u IS NULL OR u < v"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.quarantine.write(bad_lines(batch.where(IS_BAD).select("bad.*")), version)
-        self.edges.insert(simple_graph(batch), version)
+        self.quarantine.write(bad_lines(batch.where("u IS NULL")), version)
+        self.edges.write(batch.where("u IS NOT NULL"), version)
 
     def result(self) -> DataFrame:
         return self.edges.read()
@@ -40,15 +41,13 @@ class ConflictWatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pairs = DistinctTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
         self.partners = CounterTable(spark, f"{folder}/partners", "id bigint", ["partners"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_lines(source).select("src", "dst")
+        return first_sightings(canonical_edges(parse_lines(source)).where("u < v"))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        new_pairs = self.pairs.insert(simple_graph(batch), version)
-        self.partners.add(edge_ends(new_pairs).selectExpr("id", "1 AS partners"), version)
+        self.partners.add(edge_ends(batch).selectExpr("id", "1 AS partners"), version)
 
     def result(self) -> DataFrame:
         return self.partners.read().where("partners > 1")

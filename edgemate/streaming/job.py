@@ -1,13 +1,24 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edgemate.plans.checkpoints import checkpoint_scope, store
 from edgemate.sources.edge_files import IS_DATA_FILE
 
+# State is never evicted, so it is kept off the heap unless the session says otherwise.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together in one folder.
@@ -19,8 +30,6 @@ class StreamJob(ABC):
     Input may be late without bound, so no job uses a watermark to drop rows.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -41,11 +50,12 @@ class StreamJob(ABC):
         """Run on a streaming DataFrame; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = (
             self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _defaults(source.sparkSession, STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
@@ -58,10 +68,39 @@ class StreamJob(ABC):
             self.apply(store(batch, session=self.spark).df, batch_id + 1)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first occurs.
+
+    Unlike ``dropDuplicates``, an aggregate collapses copies before the shuffle, so a row that is
+    repeated without end does not flood one task. The timestamp is that of the batch, and stays
+    the same when the batch is replayed.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``(file_name, line)`` of the data files that land under a folder, at any depth."""
+    """``(file_path, line)`` of the data files that land under a folder, at any depth."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.text(folder).where(IS_DATA_FILE)
-    return text.selectExpr("_metadata.file_name AS file_name", "value AS line")
+    return text.selectExpr("_metadata.file_path AS file_path", "value AS line")
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset session settings for a moment; a query keeps those it was started with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

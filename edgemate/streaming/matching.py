@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgemate.operators.changes import usable_changes
 from edgemate.operators.graph import canonical_edges, matched_vertices, open_edges
 from edgemate.operators.matching import greedy_matching
-from edgemate.plans.checkpoints import Counted, Rows, store
+from edgemate.plans.checkpoints import Counted, Rows, checkpoint_scope, store
 from edgemate.sources.graph_tables import EdgeTable, PairTable
 from edgemate.sources.tables import PAIR_SCHEMA
 from edgemate.sources.versioned import VersionedTable
@@ -49,7 +49,8 @@ class MatchingMaintainer(StreamJob):
         self.edges.create(graph)
         if not self.matching.has(0):
             written = self.edges.written_in(0).select("u", "v")
-            self.matching.create(greedy_matching(written, initial=saved).pairs)
+            with checkpoint_scope():
+                self.matching.create(greedy_matching(written, initial=saved).pairs)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return usable_changes(source)

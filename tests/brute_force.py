@@ -75,7 +75,7 @@ def play(graph, fallback_after, seed=42):
     while active:
         phase = "greedy" if played["greedy"] or streak == fallback_after else "random"
         played[phase] += 1
-        proposed = [edge for edge in active if phase == "greedy" or proposes(edge, played[phase], seed)]
+        proposed = [e for e in active if phase == "greedy" or proposes(e, played[phase], seed)]
         won = first_everywhere(proposed, lambda edge: portable_hash(seed, "e", *edge))
         rows |= {(*edge, phase, played[phase]) for edge in won}
         active, streak = open_edges(active, won), 0 if won else streak + 1

@@ -55,21 +55,26 @@ def data(request, spark, data_root, tmp_path_factory):
 
 @pytest.fixture
 def configure(spark):
-    """Change the library's size bounds for one test."""
+    """Change a size bound of the library, or a Spark setting given by name, for one test."""
     before = {}
 
     def change(setting, value):
-        before.setdefault(setting.key, setting.get(spark))
-        spark.conf.set(setting.key, value)
+        key = setting if isinstance(setting, str) else setting.key
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
 def large_plans(configure):
     """Take the plans meant for large inputs: shuffle joins, salting and no single-task ending."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.BROADCAST_ROWS, 0)
     configure(settings.HOT_KEY_ROWS, 1)
     configure(settings.REMNANT_EDGES, 0)

@@ -76,7 +76,8 @@ class Dataset:
         return bf.sound_pairs(self.graph(network), self.sql(f"SELECT u, v FROM {network}_matching"))
 
     def file_pairs(self, lines):
-        return bf.simple(self.sql(f"SELECT src, dst FROM {parsed_lines_sql(data_lines_sql(lines))}"))
+        parsed = parsed_lines_sql(data_lines_sql(lines))
+        return bf.simple(self.sql(f"SELECT src, dst FROM {parsed}"))
 
     def claims(self):
         return grouped(self.sql("SELECT candidate_id, u, v FROM candidate_matchings"))
@@ -165,16 +166,18 @@ def write_awkward_tables(folder):
 
 def _dirty(pairs):
     rows = sorted(pairs)
-    return [*rows, *((v, u) for u, v in rows[::4]), (999, 999), (1, None), (None, 998), (None, None)]
+    reversed_copies = [(v, u) for u, v in rows[::4]]
+    return [*rows, *reversed_copies, (999, 999), (1, None), (None, 998), (None, None)]
 
 
 def _changes(edges):
     """Few distinct times and ids, so that ties are common, around midnight and weeks late."""
     draw, midnight = random.Random(4), datetime(2025, 3, 9)
+    times = [midnight + timedelta(seconds=seconds) for seconds in (-1, 0, 0, 9000, 86400)]
     rows = [
         (
             draw.randrange(40),
-            draw.choice([None, *(midnight + timedelta(seconds=s) for s in (-1, 0, 0, 9000, 86400))]),
+            draw.choice([None, *times]),
             midnight + timedelta(hours=3 * arrival),
             draw.choice(["add", "remove"] * 4 + ["ADD", "", None]),
             *draw.sample(draw.choice([*edges, (3, 3), (3, None)]), 2),

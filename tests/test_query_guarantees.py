@@ -6,6 +6,7 @@ from statistics import mean
 
 import pytest
 
+from edgemate.functions.hashing import coin_values
 from edgemate.queries import (
     candidates,
     changes,
@@ -45,7 +46,8 @@ def assert_greedy_by(cost, matching):
 def test_match_graph_files(data):
     rows = data.run(files.match_graph_files)
     bf.assert_maximal(data.file_pairs("graph_lines"), pairs(rows))
-    assert all(bf.proposes((u, v), number) for u, v, phase, number in rows if phase != "greedy")
+    for u, v, phase, number in rows:
+        assert phase == "greedy" or coin_values(42, number, (u, v), portable=False) == [0, 1]
     greedy_rounds = {number for *_, phase, number in rows if phase == "greedy"}
     assert greedy_rounds == set(range(1, len(greedy_rounds) + 1))
 
@@ -130,7 +132,8 @@ def test_co_ordered_part_pairs(data):
 
 
 def test_part_supplier_assignment(data):
-    links = {row for row in data.sql("SELECT l_suppkey, l_partkey FROM lineitem") if None not in row}
+    shipped = data.sql("SELECT l_suppkey, l_partkey FROM lineitem")
+    links = {row for row in shipped if None not in row}
     rows = data.run(pairing.part_supplier_assignment)
     served = {supplier: part for supplier, part in rows if part is not None}
     given = set(served.values())
@@ -204,7 +207,8 @@ def test_best_matching_by_component(data):
     bf.assert_maximal(graph, matching)
     assert not bf.short_paths(graph, matching)
     sizes = Counter(label[u] for u, _ in matching)
-    assert all(sizes[key] == bf.optimum(piece) for key, piece in pieces.items() if len(piece) <= 1000)
+    for key, piece in pieces.items():
+        assert len(piece) > 1000 or sizes[key] == bf.optimum(piece)
 
 
 def test_optimality_gap_per_graph(data):
