@@ -42,12 +42,18 @@ def fast_coin(seed: int, round_number: int, vertex: str) -> str:
 
 def portable_edge_priority(seed: int | str = DEFAULT_SEED) -> str:
     """The first 60 bits of the MD5 of ``seed:e:u:v``. ``seed`` is a number or a column name."""
-    return _leading_bits(_md5(seed, "'e'", "u", "v"))
+    digest = _md5(seed, "'e'", "u", "v")
+    return f"bigint(conv(substr({digest}, 1, 15), 16, 10))"
+
+
+def portable_path_stem(seed: int, iteration: int) -> str:
+    """The text ``seed:p:iteration:a:m:n:``, shared by all paths that differ only in ``b``."""
+    return f"concat('{int(seed)}:p:{int(iteration)}:', a, ':', m, ':', n, ':')"
 
 
-def portable_path_priority(seed: int, iteration: int) -> str:
-    """The first 60 bits of the MD5 of ``seed:p:iteration:a:m:n:b``."""
-    return _leading_bits(_md5(seed, "'p'", iteration, "a", "m", "n", "b"))
+def portable_path_priority(stem: str) -> str:
+    """The first 15 hex digits of the MD5 of a stem and ``b``. As text they sort like numbers."""
+    return f"substr(md5(concat({stem}, b)), 1, 15)"
 
 
 def portable_coin(seed: int, round_number: int | str, vertex: str) -> str:
@@ -68,7 +74,3 @@ def coin_values(seed: int, round_number: int, ids: Iterable[int], portable: bool
 
 def _md5(*parts: int | str) -> str:
     return f"md5(concat_ws(':', {', '.join(f'string({part})' for part in parts)}))"
-
-
-def _leading_bits(digest: str) -> str:
-    return f"bigint(conv(substr({digest}, 1, 15), 16, 10))"

@@ -10,10 +10,15 @@ two hubs, so only ``list_paths`` ever turns them all into rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from edgemate.functions.hashing import DEFAULT_SEED, fast_draw, portable_path_priority
+from edgemate.functions.hashing import (
+    DEFAULT_SEED,
+    fast_draw,
+    portable_path_priority,
+    portable_path_stem,
+)
 from edgemate.operators.graph import unmatched_edges
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
 from edgemate.plans.joins import lookup, shuffle_partitions
@@ -77,8 +82,7 @@ def disjoint_paths(
     paths: DataFrame, seed: int = DEFAULT_SEED, iteration: int = 1, by: Sequence[str] = ()
 ) -> DataFrame:
     """The paths that come first, by portable priority, at all four of their vertices."""
-    ranked = paths.selectExpr("*", f"{portable_path_priority(seed, iteration)} AS priority")
-    return winners(_elect_ranked(ranked, by))
+    return winners(_elect_ranked(paths, seed, iteration, by))
 
 
 def elect_among_all(arms: Counted, seed: int, iteration: int, by: Sequence[str] = ()) -> DataFrame:
@@ -87,19 +91,21 @@ def elect_among_all(arms: Counted, seed: int, iteration: int, by: Sequence[str]
     Anyone can reproduce this choice, but it takes one hash per path. A path can get a vote only
     if it is first in its row or its column of a tile, so only those leave the tile.
     """
-    cell = f"if(a = b, NULL, struct({portable_path_priority(seed, iteration)} AS priority, a, b))"
-    grid = f"transform(m_side, a -> transform(n_side, b -> {cell})) AS grid"
-    row_firsts = "transform(grid, line -> array_min(line))"
-    column_firsts = "transform(grid[0], (cell, j) -> array_min(transform(grid, line -> line[j])))"
+    stems = f"transform(m_side, a -> {portable_path_stem(seed, iteration)})"
+    cell = f"if(a = b, NULL, {portable_path_priority('stem')})"
+    rows = f"zip_with(m_side, {stems}, (a, stem) -> transform(n_side, b -> {cell})) AS grid"
+    columns = "transform(n_side, (b, j) -> transform(grid, line -> line[j]))"
+    first = "array_position(line, array_min(line)) - 1"
+    row_firsts = f"zip_with(m_side, grid, (a, line) -> array(a, n_side[{first}]))"
+    column_firsts = f"zip_with(n_side, {columns}, (b, line) -> array(m_side[{first}], b))"
     contenders = (
         _tiles(arms, by)
-        .selectExpr(*by, "m", "n", grid)
-        .selectExpr(
-            *by, "m", "n", f"inline(concat({row_firsts}, {column_firsts})) AS (priority, a, b)"
-        )
-        .where("priority IS NOT NULL")
+        .selectExpr("*", rows)
+        .selectExpr(*by, "m", "n", f"explode(concat({row_firsts}, {column_firsts})) AS ends")
+        .selectExpr(*by, "ends[0] AS a", "m", "n", "ends[1] AS b")
+        .where("a <> b")
     )
-    return _elect_ranked(contenders, by)
+    return _elect_ranked(contenders, seed, iteration, by)
 
 
 def elect_one_per_pair(
@@ -165,7 +171,7 @@ def _by_pair(arms: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _tiles(arms: Counted, by: Sequence[str]) -> DataFrame:
-    """``(m, n, m_side, n_side)``: short lists of free neighbours that hold each path once.
+    """``(m, n, m_side, n_side)``: short sorted lists of free neighbours that hold each path once.
 
     A pair with many neighbours is cut into a grid of tiles, which are spread over the cluster.
     """
@@ -204,20 +210,22 @@ def _tiles(arms: Counted, by: Sequence[str]) -> DataFrame:
     return (
         rows.groupBy(*tile)
         .agg(
-            F.expr("collect_list(if(at_m, free_id, NULL)) AS m_side"),
-            F.expr("collect_list(if(at_m, NULL, free_id)) AS n_side"),
+            F.expr("sort_array(collect_list(if(at_m, free_id, NULL))) AS m_side"),
+            F.expr("sort_array(collect_list(if(at_m, NULL, free_id))) AS n_side"),
         )
         .where("size(m_side) > 0 AND size(n_side) > 0")
     )
 
 
-def _ballots(paths: DataFrame, by: Sequence[str]):
+def _ballots(paths: DataFrame, by: Sequence[str]) -> GroupedData:
     """Paths grouped by vertex. ``n`` lies on the same paths as ``m``, which votes for both."""
     return paths.selectExpr("*", "stack(3, a, m, b) AS id").groupBy(*by, "id")
 
 
-def _elect_ranked(paths: DataFrame, by: Sequence[str]) -> DataFrame:
-    votes = _ballots(paths, by).agg(F.expr("min(struct(priority, a, m, n, b)) AS vote"))
+def _elect_ranked(paths: DataFrame, seed: int, iteration: int, by: Sequence[str]) -> DataFrame:
+    priority = portable_path_priority(portable_path_stem(seed, iteration))
+    ranked = paths.selectExpr("*", f"{priority} AS priority")
+    votes = _ballots(ranked, by).agg(F.expr("min(struct(priority, a, m, n, b)) AS vote"))
     return _tally(votes.selectExpr(*by, "id", "vote.*"), by)
 
 

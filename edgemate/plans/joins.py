@@ -15,6 +15,9 @@ from edgemate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTED_KEYS = 4096
+# Salts are hashed to partitions, so it takes several per partition for an even spread.
+SALTS_PER_PARTITION = 8
+MAX_SALTS = 16_384
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -119,7 +122,7 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: list[int]
 ) -> DataFrame:
     """The salt is a hash of the whole row, so a retried task sends each row the same way."""
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     # Equal numbers of different widths hash differently.
     typed = ", ".join(f"try_cast({key} AS {dict(rows.dtypes)[key]})" for key in keys)
     is_hot = f"xxhash64({typed}) IN ({', '.join(f'{key}L' for key in hot)})"
