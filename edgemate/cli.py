@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -82,6 +83,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job fails or the matching is invalid."""
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("edgemate").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         report = job(spark, **arguments)

@@ -24,8 +24,8 @@ SPARK_HASH_SEED = 42
 def fast_draw(seed: int, step: int, *columns: str) -> str:
     """A draw that differs between any two rows that differ only in the last column.
 
-    Seed and step enter as text. Spark compiles numbers into its generated code but passes text
-    by reference, so every step of a loop can reuse the same compiled code.
+    Seed and step enter as text. Spark compiles numbers into its generated code but keeps text
+    outside it, so every step of a loop can reuse the same compiled code.
     """
     return f"xxhash64('{int(seed)}:{int(step)}', {', '.join(columns)})"
 

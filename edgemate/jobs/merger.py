@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.operators import profile
 from edgemate.plans import files
-from edgemate.plans.literals import report_table
 from edgemate.sources.edge_files import read_lines, write_lines
 from edgemate.sources.round_folders import ROUND_PAIR_SCHEMA, finished_rounds, read_rounds
 
@@ -38,5 +37,5 @@ def load_rounds(spark: SparkSession, run_folder: str, table_path: str) -> DataFr
 def run_stats(spark: SparkSession, run_folder: str) -> DataFrame:
     """``profile.round_stats`` of the finished rounds in a run's folder."""
     finished = finished_rounds(spark, run_folder)
-    rounds = report_table(spark, list(finished.values()), "phase string, round int")
-    return profile.round_stats(read_rounds(spark, run_folder, list(finished)), rounds)
+    pairs = read_rounds(spark, run_folder, list(finished))
+    return profile.round_stats(pairs, list(finished.values()))

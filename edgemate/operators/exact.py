@@ -58,6 +58,19 @@ def maximum_matching(
     return solved.unionByName(_reduce_and_solve(store(lookup(rows, large, by, "left_semi")), by))
 
 
+def leaf_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each neighbour of a leaf with its smallest leaf. Some maximum matching has all of these."""
+    chosen = (
+        arcs(edges, by)
+        .groupBy(*by, "id")
+        .agg(F.expr("count(1) AS degree"), F.expr("min(partner) AS partner"))
+        .where("degree = 1")
+        .groupBy(*by, "partner")
+        .agg(F.expr("min(id) AS id"))
+    )
+    return simple_graph(chosen, "id", "partner", by)
+
+
 def solve_pieces(edges: Counted, by: Sequence[str]) -> DataFrame:
     """Solve graphs whose sizes the caller has checked, many of them per Python call."""
     batches = edges.rows // EDGES_PER_BATCH + 1
@@ -110,23 +123,10 @@ def _require_at_most(edges: int, limit: int | None, what: str) -> None:
         raise GraphTooLargeError(f"{what} has {edges} edges, and the limit is {limit}")
 
 
-def _leaf_pairs(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each neighbour of a leaf with its smallest leaf. Some maximum matching has all of these."""
-    chosen = (
-        arcs(edges, by)
-        .groupBy(*by, "id")
-        .agg(F.expr("count(1) AS degree"), F.expr("min(partner) AS partner"))
-        .where("degree = 1")
-        .groupBy(*by, "partner")
-        .agg(F.expr("min(id) AS id"))
-    )
-    return simple_graph(chosen, "id", "partner", by)
-
-
 def _reduce_and_solve(core: Counted, by: Sequence[str]) -> DataFrame:
     found = []
     while True:
-        before, leaves = core, store(_leaf_pairs(core.df, by))
+        before, leaves = core, store(leaf_pairs(core.df, by))
         found.append(leaves.df)
         if not leaves.rows:
             break

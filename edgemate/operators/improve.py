@@ -8,6 +8,7 @@ therefore settled for good, and after one pass over the graph the loop carries o
 free vertices that can still matter.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame
 
 from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.operators.paths import arcs_to_free, elect_one_per_pair, flip_paths, winners
-from edgemate.plans.checkpoints import Counted, Rows, counted, store
+from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
 from edgemate.plans.joins import join_ends, union_all
 
+logger = logging.getLogger(__name__)
+
 Election = Callable[[Counted, int, int, Sequence[str]], DataFrame]
 
 
@@ -35,6 +38,11 @@ class ImproverRun:
     size: int
     iterations: tuple[Iteration, ...]
 
+    @property
+    def matching(self) -> Counted:
+        """The pairs in the form that other operators take without counting again."""
+        return Counted(self.pairs, self.size)
+
     @property
     def converged(self) -> bool:
         """Whether the run ended for lack of paths, not at its cap."""
@@ -42,7 +50,7 @@ class ImproverRun:
 
 
 def improve_matching(
-    edges: DataFrame,
+    edges: Rows,
     matching: Rows,
     max_iterations: int | None = None,
     *,
@@ -62,7 +70,7 @@ def improve_matching(
     if max_iterations is not None and max_iterations <= 0:
         return ImproverRun(pairs, size, ())
 
-    reach = store(arcs_to_free(edges, start, by), arms="count(partner)")
+    reach = store(arcs_to_free(frame(edges), start, by), arms="count(partner)")
     log: list[Iteration] = []
     flipped = []
     while True:
@@ -72,6 +80,7 @@ def improve_matching(
             elected = store(elect(arms, seed, number, by), won="count_if(won)")
             gained = elected.totals["won"]
         log.append(Iteration(number, gained, size, size + gained))
+        logger.info("%s", log[-1])
         if not gained:
             break
         size += gained

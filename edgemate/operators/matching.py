@@ -11,6 +11,7 @@ edges that the round before left active.
 """
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -39,6 +40,8 @@ from edgemate.operators.remnants import finish_rounds, is_remnant
 from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
 from edgemate.plans.joins import union_all
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MatcherRun:
@@ -143,6 +146,7 @@ def play_rounds(
         step = rules.play_remaining if last else rules.play_one
         played, won = step(active.df, progress)
         for finished in played:
+            logger.info("%s", finished)
             progress = progress.after(finished.matched)
         rounds += played
         if on_rounds:

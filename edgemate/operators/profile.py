@@ -14,6 +14,7 @@ from edgemate.operators.graph import arcs, degrees, edge_ends, tally_pairs
 from edgemate.operators.progress import GREEDY
 from edgemate.plans.checkpoints import Rows, counted
 from edgemate.plans.joins import union_all
+from edgemate.plans.literals import report_table
 
 
 def graph_profile(rows: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -128,20 +129,22 @@ def component_headroom(edges: Rows, matching: DataFrame) -> DataFrame:
     )
 
 
-def round_stats(pairs: DataFrame, rounds: DataFrame | None = None) -> DataFrame:
+def round_stats(pairs: DataFrame, rounds: Sequence[tuple[str, int]] | None = None) -> DataFrame:
     """``(phase, round, matched, total, empty_streak)`` for each round of a run.
 
     ``matched`` counts a round's distinct pairs without self-loops, ``total`` is its running sum,
     and ``empty_streak`` counts the rounds without pairs that end at this one. ``rounds`` lists the
-    ``(phase, round)`` rows to report, by default all up to the last one with pairs in each phase.
+    phases and numbers to report, by default all up to the last one with pairs in each phase.
     """
     if rounds is None:
         last = pairs.groupBy("phase").agg(F.expr("max(round) AS last"))
-        rounds = last.selectExpr("phase", "explode(sequence(least(last, 1), last)) AS round")
+        played = last.selectExpr("phase", "explode(sequence(least(last, 1), last)) AS round")
+    else:
+        played = report_table(pairs.sparkSession, rounds, "phase string, round int")
     in_order = f"OVER (ORDER BY phase = '{GREEDY}', round)"
     found = pairs.where("u < v").select("phase", "round", "u", "v").distinct()
     return (
-        union_all([rounds, found], pad=True)
+        union_all([played, found], pad=True)
         .groupBy("phase", "round")
         .agg(F.expr("count(u) AS matched"))
         .selectExpr("*", f"sum(matched) {in_order} AS total", f"row_number() {in_order} AS place")

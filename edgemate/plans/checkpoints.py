@@ -4,6 +4,7 @@
 count ends loops and proves that a table is small enough to broadcast.
 """
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,6 +19,7 @@ from edgemate.settings import PARQUET_STATE_BYTES
 
 MIN_ROWS_PER_TASK = 50_000
 UNKNOWN_SIZE = 2**63 - 1
+SHUFFLING_STEP = re.compile(r"\b(Aggregate|Deduplicate|Join|Window) ")
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,11 @@ def frame(rows: Rows) -> DataFrame:
     return rows.df if isinstance(rows, Counted) else rows
 
 
+def rereadable(df: DataFrame) -> DataFrame:
+    """``df`` if it only scans, filters and projects. Otherwise its stored rows."""
+    return store(df).df if SHUFFLING_STEP.search(df._jdf.logicalPlan().toString()) else df
+
+
 @contextmanager
 def checkpoint_scope() -> Iterator[None]:
     """Release every checkpoint stored in the block, for work that ends in written output."""

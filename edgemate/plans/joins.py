@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemate.plans.checkpoints import Counted
+from edgemate.plans.checkpoints import Counted, rereadable
 from edgemate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 
 HOT_KEY_SAMPLE = 0.01
@@ -28,6 +28,11 @@ def fits_broadcast(table: Counted) -> bool:
     return table.rows <= BROADCAST_ROWS.get(table.df.sparkSession)
 
 
+def broadcast_if_small(table: Counted) -> DataFrame:
+    """The table as one side of a join in which no key can be hot."""
+    return F.broadcast(table.df) if fits_broadcast(table) else table.df
+
+
 def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """All rows of the parts, by column name. With ``pad``, a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), parts)
@@ -90,7 +95,10 @@ def copy_to_groups(rows: DataFrame, groups: Counted) -> DataFrame:
 def _join_each(
     rows: DataFrame, sides: list[tuple[DataFrame, list[str]]], how: str, broadcast: bool
 ) -> DataFrame:
-    hot = [] if broadcast else _hot_keys(rows, [keys for _, keys in sides])
+    hot = []
+    if not broadcast:
+        rows = rereadable(rows)
+        hot = _hot_keys(rows, [keys for _, keys in sides])
     for table, keys in sides:
         if hot:
             rows = _salted_join(rows, table, keys, how, hot)

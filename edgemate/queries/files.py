@@ -23,6 +23,7 @@ from edgemate.queries.inputs import (
     parsed_lines_sql,
     read_graph,
     restore_archive,
+    round_stats_sql,
 )
 from edgemate.sources.edge_files import load_edges, read_edges, read_lines, write_edges
 from edgemate.sources.round_folders import finished_folders, read_rounds
@@ -111,14 +112,7 @@ def load_round_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUND_STATS_SQL = f"""
-WITH {_FINISHED_ROUNDS_SQL},
-totals AS (
-    SELECT phase, round, count(DISTINCT (u, v)) FILTER (u < v) AS matched,
-           sum(matched) OVER (ORDER BY phase DESC, round)::bigint AS total
-    FROM finished LEFT JOIN pairs USING (folder) GROUP BY phase, round)
-SELECT *, (count(*) FILTER (matched = 0) OVER (PARTITION BY total ORDER BY phase DESC, round))::int
-          AS empty_streak
-FROM totals
+WITH {_FINISHED_ROUNDS_SQL} {round_stats_sql("finished LEFT JOIN pairs USING (folder)")}
 """
 
 

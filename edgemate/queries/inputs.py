@@ -97,3 +97,12 @@ def parsed_lines_sql(table: str) -> str:
 
 def data_lines_sql(table: str) -> str:
     return f"(FROM {table} WHERE line IS NOT NULL AND file_name[1] NOT IN ('_', '.'))"
+
+
+def round_stats_sql(rounds_with_pairs: str) -> str:
+    return f"""
+    SELECT *, (count(*) FILTER (matched = 0) OVER (
+        PARTITION BY total ORDER BY phase DESC, round))::int AS empty_streak
+    FROM (SELECT phase, round, count(DISTINCT (u, v)) FILTER (u < v) AS matched,
+                 sum(matched) OVER (ORDER BY phase DESC, round)::bigint AS total
+          FROM {rounds_with_pairs} GROUP BY phase, round)"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.functions.hashing import DEFAULT_SEED, portable_edge_priority
-from edgemate.operators import experiments, graph, matching, priorities
-from edgemate.queries.inputs import graph_sql, hash_sql, read_graph, read_links
+from edgemate.operators import experiments, graph, matching, priorities, profile
+from edgemate.queries.inputs import graph_sql, hash_sql, read_graph, read_links, round_stats_sql
 
 SEEDS = range(DEFAULT_SEED, DEFAULT_SEED + 5)
 FALLBACK_THRESHOLDS = (0, 1, 3, None)
@@ -108,6 +108,26 @@ def hybrid_matching_skewed(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.maximal_matching(edges, portable=True).pairs
 
 
+MATCHER_CONVERGENCE_SQL = f"""
+WITH pairs AS MATERIALIZED {_run_sql("friend_edges", 3)},
+lengths AS (
+    SELECT coalesce(max(round) FILTER (phase = 'greedy'), 0) AS greedy_rounds,
+           coalesce(max(round) FILTER (phase = 'random'), 0) + 3 * sign(greedy_rounds)
+           AS random_rounds
+    FROM pairs),
+rounds AS (
+    SELECT 'random' AS phase, unnest(generate_series(1, random_rounds))::int AS round FROM lengths
+    UNION ALL SELECT 'greedy', unnest(generate_series(1, greedy_rounds))::int FROM lengths)
+{round_stats_sql("rounds LEFT JOIN pairs USING (phase, round)")}
+"""
+
+
+def matcher_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a fresh run on the friend graph converges, round by round, empty rounds included."""
+    run = matching.maximal_matching(read_graph(spark, data_dir, "friend"), portable=True)
+    return profile.round_stats(run.pairs, [(played.phase, played.number) for played in run.rounds])
+
+
 FALLBACK_THRESHOLD_COMPARISON_SQL = " UNION ALL ".join(
     f"""
     SELECT '{"never" if threshold is None else threshold}' AS fallback_after,

@@ -8,7 +8,7 @@ from edgemate.learning.optimum_size import predict_optimum
 from edgemate.operators import exact, experiments
 from edgemate.operators.graph import canonical_edges, simple_graph
 from edgemate.plans.files import work_folder
-from edgemate.queries.inputs import read_graph
+from edgemate.queries.inputs import network_sql, read_graph
 from edgemate.sources.tables import PAIR_SCHEMA, read_table, table_path
 
 BY_GRAPH = ("graph_id",)
@@ -34,6 +34,18 @@ def best_matching_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.best_by_component(read_graph(spark, data_dir, "friend"), EXACT_COMPONENT_EDGES)
 
 
+SAFE_LEAF_PAIRS_SQL = f"""
+WITH {network_sql("follow")},
+leaves AS (FROM arcs QUALIFY count(*) OVER (PARTITION BY id) = 1)
+SELECT DISTINCT least(min(id), other) AS u, greatest(min(id), other) AS v FROM leaves GROUP BY other
+"""
+
+
+def safe_leaf_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The follow pairs that can be fixed in advance without making the optimum any smaller."""
+    return exact.leaf_pairs(read_graph(spark, data_dir, "follow"))
+
+
 def optimality_gap_per_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greedy, improved and optimum size of each small graph, side by side."""
     return experiments.optimality_gap(_small_graphs(spark, data_dir), BY_GRAPH)

@@ -9,8 +9,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Keys too small to be salted can still crowd a partition.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Loops run the same few plans again and again; keep their compiled code.
+    # Loops run the same few plans again and again; let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than a small loop step.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

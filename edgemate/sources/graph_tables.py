@@ -65,21 +65,6 @@ class ChangeQuarantine(VersionedTable):
         super().__init__(spark, path, f"{FEED_SCHEMA}, reason string")
 
 
-class DistinctTable(VersionedTable):
-    """An append-only table that holds no row twice."""
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows that the table lacks. They must not hold nulls."""
-        arrived = store(rows.distinct())
-        return arrived.df.join(self.read(only=arrived), rows.columns, "left_anti")
-
-    def insert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Append the unseen rows as a version, and return them."""
-        if not self.has(version):
-            self.write(self.unseen(rows), version)
-        return self.written_in(version)
-
-
 class CounterTable(VersionedTable):
     """Running sums by key."""
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.operators.changes import last_changes, usable_changes
 from edgemate.operators.graph import degrees
-from edgemate.plans.checkpoints import Rows, counted
+from edgemate.plans.checkpoints import Rows, counted, store
 from edgemate.plans.joins import fits_broadcast, lookup
-from edgemate.sources.graph_tables import CounterTable, DistinctTable, EdgeTable, PairTable
+from edgemate.sources.graph_tables import CounterTable, EdgeTable, PairTable
+from edgemate.sources.versioned import VersionedTable
 from edgemate.streaming.job import StreamJob
 
 
@@ -66,7 +67,7 @@ class DailyChurn(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, saved: Rows):
         super().__init__(spark, folder)
         self.saved = counted(saved)
-        self.seen = DistinctTable(
+        self.seen = VersionedTable(
             spark, f"{folder}/seen", "change_date date, change_id bigint, counter string"
         )
         self.days = CounterTable(spark, f"{folder}/days", "change_date date", self.COUNTERS)
@@ -75,13 +76,27 @@ class DailyChurn(StreamJob):
         return usable_changes(source)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        change = ("date(changed_at) AS change_date", "change_id")
-        hits = lookup(batch.where("NOT present").distinct(), self.saved, ["u", "v"], "left_semi")
-        events = batch.selectExpr(*change, "if(present, 'adds', 'removes') AS counter")
-        events = events.unionByName(hits.selectExpr(*change, "'saved_removes' AS counter"))
+        if not self.seen.has(version):
+            self.seen.write(self._unseen(self._events(batch)), version)
         amounts = [f"int(counter = '{name}') AS {name}" for name in self.COUNTERS]
-        new_events = self.seen.insert(events, version)
-        self.days.add(new_events.selectExpr("change_date", *amounts), version)
+        self.days.add(self.seen.written_in(version).selectExpr("change_date", *amounts), version)
 
     def result(self) -> DataFrame:
         return self.days.read()
+
+    def _events(self, changes: DataFrame) -> DataFrame:
+        """One row for each counter that a change adds to."""
+        hits = lookup(changes.where("NOT present").distinct(), self.saved, ["u", "v"], "left_semi")
+        change = ("date(changed_at) AS change_date", "change_id")
+        return (
+            changes.selectExpr(*change, "if(present, 'adds', 'removes') AS counter")
+            .unionByName(hits.selectExpr(*change, "'saved_removes' AS counter"))
+            .distinct()
+        )
+
+    def _unseen(self, events: DataFrame) -> DataFrame:
+        """The date bound lets the scan skip the files from before the oldest of the events."""
+        arrived = store(events, since="coalesce(min(unix_date(change_date)), 0)")
+        recent = f"change_date >= date_from_unix_date({arrived.totals['since']})"
+        known = self.seen.read(only=arrived).where(recent)
+        return arrived.df.join(known, events.columns, "left_anti")

@@ -124,7 +124,9 @@ def components(graph):
 
 def optimum(graph):
     """Half the rank of a random Tutte matrix, which shares no idea with the library's solver."""
-    index = {vertex: i for i, vertex in enumerate(set(ends(graph)))}
+    # Eliminating low degrees first keeps the matrix sparse.
+    degree = Counter(ends(graph))
+    index = {vertex: i for i, vertex in enumerate(sorted(degree, key=degree.get))}
     matrix, draw = np.zeros((len(index), len(index)), dtype=np.int64), random.Random(0)
     for u, v in graph:
         matrix[index[u], index[v]] = draw.randrange(1, PRIME)

@@ -9,6 +9,7 @@ from edgemate.queries import (
     graphs,
     improvement,
     matchers,
+    optima,
     reports,
     streams,
 )
@@ -39,6 +40,7 @@ CASES = [
     (matchers.hybrid_matching_skewed, matchers.HYBRID_MATCHING_SKEWED_SQL),
     (matchers.fallback_threshold_comparison, matchers.FALLBACK_THRESHOLD_COMPARISON_SQL),
     (matchers.best_seed_matching, matchers.BEST_SEED_MATCHING_SQL),
+    (matchers.matcher_convergence, matchers.MATCHER_CONVERGENCE_SQL),
     (improvement.free_neighbors, improvement.FREE_NEIGHBORS_SQL),
     (improvement.augmenting_paths, improvement.AUGMENTING_PATHS_SQL),
     (improvement.augmenting_path_counts, improvement.AUGMENTING_PATH_COUNTS_SQL),
@@ -54,6 +56,7 @@ CASES = [
     (reports.degree_distribution, reports.DEGREE_DISTRIBUTION_SQL),
     (reports.match_rate_by_degree, reports.MATCH_RATE_BY_DEGREE_SQL),
     (reports.component_headroom, reports.COMPONENT_HEADROOM_SQL),
+    (optima.safe_leaf_pairs, optima.SAFE_LEAF_PAIRS_SQL),
     (changes.merge_edge_changes, changes.MERGE_EDGE_CHANGES_SQL),
     (streams.stream_edge_files, streams.STREAM_EDGE_FILES_SQL),
     (streams.stream_round_conflicts, streams.STREAM_ROUND_CONFLICTS_SQL),
