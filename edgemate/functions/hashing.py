@@ -46,6 +46,13 @@ def portable_edge_priority(seed: int | str = DEFAULT_SEED) -> str:
     return f"bigint(conv(substr({digest}, 1, 15), 16, 10))"
 
 
+def in_first_quarter(seed: int | str, portable: bool) -> str:
+    """Whether an edge's random priority lies in the lowest quarter of its range."""
+    if portable:
+        return f"{portable_edge_priority(seed)} < {2**58}"
+    return f"{fast_edge_priority(seed)} < {-(2**62)}"
+
+
 def portable_path_stem(seed: int, iteration: int) -> str:
     """The text ``seed:p:iteration:a:m:n:``, shared by all paths that differ only in ``b``."""
     return f"concat('{int(seed)}:p:{int(iteration)}:', a, ':', m, ':', n, ':')"

@@ -64,7 +64,7 @@ def repair_claims(edges: Rows, claimed: DataFrame, by: Sequence[str]) -> DataFra
     """
     graph = counted(edges)
     usable = listed_edges(graph.df, simple_graph(claimed, "u", "v", by)).select(*by, "u", "v")
-    kept = greedy_matching(usable, by=by).matching
+    kept = greedy_matching(usable, head_start=False, by=by).matching
     shared = greedy_matching(graph).matching
 
     copies = copy_to_groups(shared.df, store(claimed.select(*by).distinct()))

@@ -9,7 +9,7 @@ from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.operators.exact import maximum_matching
 from edgemate.operators.graph import open_edges
 from edgemate.operators.improve import improve_matching
-from edgemate.operators.matching import greedy_matching, random_matching
+from edgemate.operators.matching import greedy_matching, maximal_matching, random_matching
 from edgemate.operators.progress import RANDOM, Progress, Round
 from edgemate.plans.checkpoints import Counted, Rows, counted
 from edgemate.plans.joins import union_all
@@ -45,7 +45,7 @@ def compare_fallbacks(
     parts = [report_table(graph.df.sparkSession, openings, FALLBACK_SCHEMA)]
     if leftovers:
         by = ["fallback_after"]
-        endings = greedy_matching(union_all(leftovers), seed=seed, portable=True, by=by)
+        endings = maximal_matching(union_all(leftovers), 0, seed=seed, portable=True, by=by)
         counts = ("0 AS random_rounds", "round AS greedy_rounds", "1L AS matching_size")
         parts.append(endings.pairs.selectExpr("fallback_after", *counts))
     return (

@@ -24,6 +24,7 @@ from edgemate.functions.hashing import (
     coin_values,
     fast_coin,
     fast_edge_priority,
+    in_first_quarter,
     portable_coin,
     portable_edge_priority,
 )
@@ -42,6 +43,8 @@ from edgemate.plans.joins import union_all
 
 logger = logging.getLogger(__name__)
 
+HEAD_START_EDGES = 100_000
+
 
 @dataclass(frozen=True)
 class MatcherRun:
@@ -108,11 +111,12 @@ def play_rounds(
     edges: Rows,
     progress: Progress,
     *,
-    seed: int = DEFAULT_SEED,
+    seed: int | str = DEFAULT_SEED,
     portable: bool = False,
     priority: str | None = None,
     by: Sequence[str] = (),
     initial: Rows | None = None,
+    head_start: bool = False,
     max_rounds: int | None = None,
     tolerance: float = 0.0,
     on_rounds: Callable[[list[Round], DataFrame], None] | None = None,
@@ -120,26 +124,32 @@ def play_rounds(
     """Play rounds on a graph, going on from ``progress``, until no edge is active.
 
     Args:
+        seed: a number. For portable greedy rounds it may instead name a column of seeds.
         portable: draw coins and priorities that any engine can reproduce, at some cost in time.
         priority: SQL expression that ranks the edges, lowest first, in place of a random order.
         initial: a valid matching to extend. Its pairs get phase ``initial`` and round 0.
+        head_start: on a large graph in random order, let only the first quarter of that order
+            stand in an opening greedy round. Nearly all winners are among them, and the others
+            win a round later, so the pairs are the same for a fraction of the votes.
         max_rounds: stop after this many rounds, even if edges are still active.
         tolerance: stop once the active edges number at most this share of the pairs.
         on_rounds: called with rounds and their pairs as soon as they are finished.
     """
-    if portable and priority is None:
-        priority = portable_edge_priority(seed)
-    rules = _Rules(seed, portable, priority, by)
-    found = [_labelled(frame(edges).where("false"), INITIAL, 0)]
-    size = 0
-    if initial is not None:
-        kept = counted(initial)
-        found = [_labelled(kept.df.selectExpr(*frame(edges).columns), INITIAL, 0)]
-        size = kept.rows
-        edges = open_edges(frame(edges), kept, by)
-    active = counted(edges)
-    started_with = active.rows
-    rounds: list[Round] = []
+    graph = frame(edges).where("u <> v")
+    kept = Counted(graph.where("false"), 0) if initial is None else counted(initial)
+    if kept.rows:
+        active = store(open_edges(graph, kept, by))
+    else:
+        active = counted(edges if isinstance(edges, Counted) else graph)
+    found = [_labelled(kept.df.selectExpr(*graph.columns), INITIAL, 0)]
+    size, started_with, rounds = kept.rows, active.rows, []
+
+    opening = None
+    if priority is None:
+        if head_start and started_with >= HEAD_START_EDGES:
+            opening = in_first_quarter(seed, portable)
+        priority = portable_edge_priority(seed) if portable else None
+    rules = _Rules(seed, portable, priority, opening, by)
 
     while active.rows > tolerance * size and (max_rounds is None or len(rounds) < max_rounds):
         last = max_rounds is None and not tolerance and is_remnant(active, started_with)
@@ -179,9 +189,9 @@ def random_matching(edges: Rows, **options) -> MatcherRun:
     return maximal_matching(edges, fallback_after=None, **options)
 
 
-def greedy_matching(edges: Rows, **options) -> MatcherRun:
-    """A maximal matching in the fewest rounds. See ``play_rounds`` for options."""
-    return maximal_matching(edges, fallback_after=0, **options)
+def greedy_matching(edges: Rows, head_start: bool = True, **options) -> MatcherRun:
+    """The maximal matching that takes edges in priority order. See ``play_rounds`` for options."""
+    return maximal_matching(edges, fallback_after=0, head_start=head_start, **options)
 
 
 def _labelled(pairs: DataFrame, phase: str, number: int) -> DataFrame:
@@ -192,15 +202,18 @@ def _labelled(pairs: DataFrame, phase: str, number: int) -> DataFrame:
 class _Rules:
     """What stays the same from round to round. Both ways to play return rounds and their pairs."""
 
-    seed: int
+    seed: int | str
     portable: bool
     priority: str | None
+    opening: str | None
     by: Sequence[str]
 
     def play_one(self, active: DataFrame, progress: Progress) -> tuple[list[Round], Counted]:
         phase, number = progress.next_round
         if phase == RANDOM:
             active = propose_edges(active, number, self.seed, self.portable)
+        elif number == 1 and self.opening:
+            active = active.where(self.opening)
         won = store(mutual_choice(active, self.priority, self.seed, self.by))
         return [Round(phase, number, won.rows)], replace(won, df=_labelled(won.df, phase, number))
 

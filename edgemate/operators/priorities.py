@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.functions.hashing import DEFAULT_SEED, fast_edge_priority, portable_edge_priority
+from edgemate.functions.hashing import DEFAULT_SEED, fast_edge_priority
 from edgemate.operators.graph import degrees
 from edgemate.operators.matching import greedy_matching
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
@@ -46,10 +46,7 @@ def best_seed_matching(edges: Rows, seeds: Sequence[int]) -> DataFrame:
         raise ValueError("give at least one seed")
     graph, distinct_seeds = counted(edges), sorted({int(seed) for seed in seeds})
     copies = graph.df.select("u", "v", F.explode(F.lit(distinct_seeds)).alias("seed"))
-    pairs = greedy_matching(
-        Counted(copies, graph.rows * len(distinct_seeds)),
-        priority=portable_edge_priority("seed"),
-        by=["seed"],
-    ).matching.df
+    runs = Counted(copies, graph.rows * len(distinct_seeds))
+    pairs = greedy_matching(runs, seed="seed", portable=True, by=["seed"]).matching.df
     best = pairs.groupBy("seed").count().orderBy(F.desc("count"), "seed").first()
     return pairs.where(f"seed = {best.seed}") if best else pairs

@@ -18,6 +18,7 @@ MAX_SALTED_KEYS = 4096
 # Salts are hashed to partitions, so it takes several per partition for an even spread.
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 16_384
+MAX_FAN_OUT_IN_PLACE = 32
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -82,10 +83,12 @@ def join_ends(
 def copy_to_groups(rows: DataFrame, groups: Counted) -> DataFrame:
     """One copy of ``rows`` per group, for results in which every group lists shared rows.
 
-    Each row is fanned out where it lies, to as many slots as there are groups, and each group
-    picks up the copies of its slot.
+    Each row is fanned out to as many slots as there are groups, and each group picks up the
+    copies of its slot.
     """
     slots = max(groups.rows, 1)
+    if slots > MAX_FAN_OUT_IN_PLACE:
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
     slot = f"pmod(xxhash64({', '.join(groups.df.columns)}), {slots}) AS _slot"
     copies = rows.selectExpr("*", f"explode(sequence(0L, {slots - 1}L)) AS _slot")
     slotted = Counted(groups.df.selectExpr("*", slot), groups.rows)

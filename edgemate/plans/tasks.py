@@ -19,7 +19,7 @@ def number_vertices(edges: pa.Table, by: Sequence[str]) -> tuple[np.ndarray, np.
 
     Returns the numbers of each edge's ends, shaped ``(2, edges)``, and the id of each number.
     """
-    ids = np.concatenate([edges["u"].to_numpy(), edges["v"].to_numpy()])
+    ids = np.concatenate([edges["u"].to_numpy(), edges["v"].to_numpy()], dtype=np.int64)
     _, first, numbers = np.unique(ids, return_index=True, return_inverse=True)
     for name in by:
         graphs = edges[name].combine_chunks().dictionary_encode().indices.to_numpy()

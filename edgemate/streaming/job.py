@@ -86,7 +86,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``(file_path, line)`` of the data files that land under a folder, at any depth."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that lands with a time stamp over a week old.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     text = reader.text(folder).where(IS_DATA_FILE)

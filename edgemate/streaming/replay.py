@@ -1,7 +1,9 @@
-"""Backfill: play stored history to a streaming job, batch by batch."""
+"""Backfill: deliver stored history to a streaming job's inbox, a part at a time.
 
-import math
-from collections.abc import Iterator
+The job is started after each delivery and stops when it has caught up, as a scheduled job would.
+"""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +17,16 @@ DEFAULT_BATCHES = 3
 def replay_archive(
     job: StreamJob, archive: DataFrame, inbox: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Restore an archive's files to a new inbox, run the job over them and return its result."""
-    names = [path.rsplit("/", 1)[-1] for path in restore_files(archive, inbox)]
-    data_files = sum(not name.startswith(("_", ".")) for name in names)
-    job.catch_up(stream_lines(job.spark, inbox, math.ceil(data_files / batches)))
+    """Land an archive's files in a new inbox, and return the job's result."""
+    spark = job.spark
+    files.require_absent(spark, inbox)
+    with files.staging(spark, inbox) as staged:
+        names = restore_files(archive, staged)
+        cuts = sorted({len(names) * number // batches for number in range(batches + 1)})
+        for start, stop in pairwise(cuts):
+            for name in names[start:stop]:
+                files.publish(spark, f"{staged}/{name}", f"{inbox}/{name}")
+            job.catch_up(stream_lines(spark, inbox))
     return job.result()
 
 
@@ -29,15 +37,20 @@ def replay_table(
     arrival: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Deliver a table to a new inbox in slices, and return the job's result.
+    """Land a table in a new inbox in slices, and return the job's result.
 
-    The slices follow the timestamp column ``arrival``, or are hashed if there is none. The job is
-    started after each delivery and stops when it has caught up, as a scheduled job would.
+    The slices follow the timestamp column ``arrival``, or are hashed if there is none.
     """
-    files.require_absent(job.spark, inbox)
-    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    for _ in _deliveries(rows, _slice_number(rows, arrival, batches), inbox, batches):
-        job.catch_up(reader.parquet(inbox))
+    spark = job.spark
+    files.require_absent(spark, inbox)
+    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    sliced = rows.selectExpr("*", f"{_slice_number(rows, arrival, batches)} AS slice")
+    with files.staging(spark, inbox) as staged:
+        sliced.write.partitionBy("slice").parquet(staged)
+        for number in range(batches):
+            if files.exists(spark, f"{staged}/slice={number}"):
+                files.publish(spark, f"{staged}/slice={number}", f"{inbox}/delivery-{number}")
+                job.catch_up(reader.parquet(inbox))
     return job.result()
 
 
@@ -48,13 +61,3 @@ def _slice_number(rows: DataFrame, arrival: str | None, batches: int) -> str:
     shares = ", ".join(str(n / batches) for n in range(1, batches))
     cuts = rows.selectExpr(f"approx_percentile({second}, array({shares}), 100)").first()[0]
     return " + ".join(f"if({second} > {cut}, 1, 0)" for cut in cuts or [0])
-
-
-def _deliveries(rows: DataFrame, slice_number: str, inbox: str, batches: int) -> Iterator[int]:
-    spark = rows.sparkSession
-    with files.staging(spark, inbox) as staged:
-        rows.selectExpr("*", f"{slice_number} AS slice").write.partitionBy("slice").parquet(staged)
-        for number in range(batches):
-            if files.exists(spark, f"{staged}/slice={number}"):
-                files.publish(spark, f"{staged}/slice={number}", f"{inbox}/delivery-{number}")
-                yield number

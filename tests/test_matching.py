@@ -4,7 +4,7 @@ import pytest
 
 from edgemate import settings
 from edgemate.functions import hashing
-from edgemate.operators import co_occurrence
+from edgemate.operators import co_occurrence, matching
 from edgemate.operators.matching import (
     greedy_matching,
     maximal_matching,
@@ -62,6 +62,20 @@ def test_the_single_task_ending_changes_nothing(spark, configure):
     assert sorted(rows_of(without.pairs)) == sorted(rows_of(with_ending.pairs))
 
 
+@pytest.mark.parametrize("portable", [False, True])
+def test_a_head_start_changes_no_pair(spark, monkeypatch, portable):
+    plain = greedy_matching(table(spark, GRAPH), portable=portable)
+    monkeypatch.setattr(matching, "HEAD_START_EDGES", 0)
+    ahead = greedy_matching(table(spark, GRAPH), portable=portable)
+    assert 0 < ahead.rounds[0].matched < plain.rounds[0].matched
+    assert pairs_of(ahead.pairs) == pairs_of(plain.pairs)
+
+
+def test_stray_loops_and_nulls_cannot_keep_a_run_going(spark):
+    run = random_matching(table(spark, [(1, 1), (2, 3), (4, None)]))
+    assert pairs_of(run.pairs) == [(2, 3)]
+
+
 def test_row_order_and_partitioning_change_nothing(spark):
     forward = greedy_matching(table(spark, sorted(GRAPH)))
     backward = greedy_matching(table(spark, sorted(GRAPH, reverse=True)).repartition(5))
