@@ -10,6 +10,7 @@ from edgemate.plans.checkpoints import Counted, store
 from edgemate.plans.joins import lookup, union_all
 
 ITEMS_PER_CHAIN = 1000
+OPENING_PASS_ROWS = 500_000
 
 
 def match_co_occurring(
@@ -20,29 +21,51 @@ def match_co_occurring(
     A basket of ``k`` items implies up to ``k * k / 2`` edges. Instead of listing them, each pass
     shuffles a basket's free items into chains, links only neighbours in a chain, and matches that
     sparse graph. Passes repeat until no basket has two free items that could be paired.
+
+    A large input opens with a pass over a quarter of the baskets. Items that recur are mostly
+    matched there, and their other rows are then never shuffled.
     """
     entries = rows.selectExpr(f"{basket} AS basket", f"bigint({item}) AS id", f"{position} AS at")
-    free = store(
-        entries.dropna()
-        .groupBy("basket", "id")
-        .agg(F.expr("min(at) AS first_at"), F.expr("max(at) AS last_at"))
-    )
+    entries = entries.dropna()
     found = [entries.selectExpr("id AS u", "id AS v").where("false")]
-    while True:
-        baskets = store(_open_baskets(free.df), split="count_if(chains > 1)")
-        if not baskets.rows:
-            break
-        split = Counted(baskets.df.where("chains > 1"), baskets.totals["split"])
-        draw = fast_draw(seed, len(found), "basket", "id")
-        pairs = greedy_matching(_chain_links(free.df, split, draw), seed=seed).matching
+    if entries.count() >= OPENING_PASS_ROWS:
+        opening = store(_items(entries.where(f"{fast_draw(seed, 0, 'basket')} < {-(2**62)}")))
+        if pairs := _one_pass(opening.df, seed, 0):
+            found.append(pairs.df)
+            entries = _still_free(entries, pairs)
+        opening.release()
+
+    free = store(_items(entries))
+    while pairs := _one_pass(free.df, seed, len(found)):
         found.append(pairs.df)
-        before, free = free, store(lookup(free.df, matched_vertices(pairs), ["id"], "left_anti"))
+        before, free = free, store(_still_free(free.df, pairs))
         before.release()
-        baskets.release()
     free.release()
     return union_all(found)
 
 
+def _items(entries: DataFrame) -> DataFrame:
+    """One row per basket and item, with the range of its positions."""
+    span = (F.expr("min(at) AS first_at"), F.expr("max(at) AS last_at"))
+    return entries.groupBy("basket", "id").agg(*span)
+
+
+def _still_free(rows: DataFrame, pairs: Counted) -> DataFrame:
+    return lookup(rows, matched_vertices(pairs), ["id"], "left_anti")
+
+
+def _one_pass(items: DataFrame, seed: int, number: int) -> Counted | None:
+    """The pairs of one pass, or ``None`` if no basket holds an edge."""
+    baskets = store(_open_baskets(items), split="count_if(chains > 1)")
+    pairs = None
+    if baskets.rows:
+        split = Counted(baskets.df.where("chains > 1"), baskets.totals["split"])
+        links = _chain_links(items, split, fast_draw(seed, number, "basket", "id"))
+        pairs = greedy_matching(links, seed=seed).matching
+    baskets.release()
+    return pairs
+
+
 def _open_baskets(items: DataFrame) -> DataFrame:
     """The baskets that still hold an edge, with the number of chains to cut each into."""
     return (

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.operators.graph import degrees, edge_copies, open_edges, tally_pairs
+from edgemate.operators.graph import degrees, edge_copies, edge_ends, open_edges, tally_pairs
 from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
 from edgemate.plans.joins import intersect, join_ends, lookup, union_all
 
@@ -48,24 +48,42 @@ def verify_tally(graph: Rows, tally: Rows) -> DataFrame:
     return _verdicts([*_faults(edges, claims, ()), _finding(untouched, (), "open")], (), 0)
 
 
-def verify_candidates(edges: DataFrame, claimed: DataFrame, by: Sequence[str]) -> DataFrame:
+def verify_candidates(edges: DataFrame, claimed: DataFrame, key: str) -> DataFrame:
     """The ``verify_matching`` row of each claim, and its ``size_rank`` among the valid ones.
 
-    Open edges are counted as all edges less those that a claim touches, so the graph is joined
-    to the claims' vertices and never copied per claim.
+    ``key`` is the integer column that numbers the claims. Open edges are counted as all edges
+    less those that a claim touches, so the graph is never copied per claim.
     """
     graph = store(edges.select("u", "v").distinct(), links="count_if(u < v)")
-    claims = store(tally_pairs(claimed, by))
-    members = store(claims.df.selectExpr(*by, "stack(2, u, v) AS id").distinct())
-    links = graph.df.where("u < v")
+    claims = store(tally_pairs(claimed, [key]))
+    touched = _touched_edges(graph.df.where("u < v"), claims.df, key)
+    findings = [*_faults(graph.df, claims, [key]), _finding(touched, [key], "open", "-edges")]
+    return _with_size_rank(store(_verdicts(findings, [key], graph.totals["links"])))
 
-    def touched_at(end: str) -> DataFrame:
-        return lookup(links, Counted(members.df.withColumnRenamed("id", end), members.rows), [end])
 
-    only_at_v = join_ends(touched_at("v"), members, "left_anti", by, ends=("u",))
-    touched = [_finding(rows, by, "open", "-1") for rows in (touched_at("u"), only_at_v)]
-    findings = [*_faults(graph.df, claims, by), *touched]
-    return _with_size_rank(store(_verdicts(findings, by, graph.totals["links"])))
+def _touched_edges(graph: DataFrame, claims: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``edges`` add up to a claim's degrees, less the edges with both ends in it.
+
+    Each vertex holds its claims as bits of a mask, so one pass serves 64 consecutive claims.
+    """
+    masks = store(
+        edge_ends(claims.where("u IS NOT NULL"), [key])
+        .groupBy(F.expr(f"shiftright({key}, 6) AS block"), "id")
+        .agg(F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS mask"))
+    )
+    at_u = join_ends(graph, masks, "inner", ends=("u",)).withColumnRenamed("u_block", "block")
+    at_both = join_ends(at_u, masks, "inner", ["block"], ends=("v",))
+    claim = f"shiftleft(block, 6) + bit AS {key}"
+    return (
+        lookup(degrees(graph), masks, ["id"])
+        .selectExpr("block", "mask", "degree AS edges")
+        .unionByName(at_both.selectExpr("block", "u_mask & v_mask AS mask", "-1L AS edges"))
+        .groupBy("block", "mask")
+        .agg(F.expr("sum(edges) AS edges"))
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(mask, bit) = 1")
+        .selectExpr(claim, "edges")
+    )
 
 
 def _foreign(edges: DataFrame, pairs: Counted, by: Sequence[str]) -> DataFrame:

@@ -89,7 +89,7 @@ FROM verdicts
 def verify_candidate_matchings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every candidate from one run, with the valid ones ranked by size."""
     edges = canonical_edges(read_table(spark, data_dir, "friend_edges"))
-    return verify.verify_candidates(edges, _claimed(spark, data_dir), BY_CANDIDATE)
+    return verify.verify_candidates(edges, _claimed(spark, data_dir), "candidate_id")
 
 
 COMPARE_CANDIDATES_WITH_SAVED_SQL = f"""

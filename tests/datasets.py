@@ -118,6 +118,7 @@ def write_awkward_tables(folder):
         4: [(999, 999)],
         5: [(101, 100)],
         6: [(103, 102)],
+        SMALLEST_ID: [(200, 201), (202, 203)],
         LARGEST_ID: [(100, 101), (102, None)],
     }
     shapes = [bf.random_graph(n, 3 + n, 2 * n) for n in range(1, 24)] + [friends]

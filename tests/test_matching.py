@@ -126,3 +126,11 @@ def test_a_huge_basket_is_matched_without_listing_its_pairs(spark):
     pairs = pairs_of(co_occurrence.match_co_occurring(crowd, "basket", "item", "line"))
     assert [u for u, _ in pairs] == list(range(7))
     assert len({v for _, v in pairs if v >= 7}) == 7
+
+
+def test_the_opening_pass_leaves_no_basket_out(spark, monkeypatch):
+    monkeypatch.setattr(co_occurrence, "OPENING_PASS_ROWS", 0)
+    rows = [(n, edge[line], line) for n, edge in enumerate(sorted(GRAPH)) for line in (0, 1)]
+    baskets = table(spark, rows, "basket int, item bigint, line int")
+    pairs = co_occurrence.match_co_occurring(baskets, "basket", "item", "line")
+    bf.assert_maximal(GRAPH, pairs_of(pairs))
