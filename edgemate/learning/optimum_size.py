@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.learning.features import fit_linear, vertex_statistics
-from edgemate.operators.exact import maximum_matching
+from edgemate.operators.exact import maximum_matching, solvable_graphs
 from edgemate.plans.checkpoints import Rows, counted, store
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ FEATURES = {
     "odd_one_out": "(vertices - spare_leaves) % 2 / vertices",
 }
 UPPER_BOUND = "((vertices - spare_leaves) DIV 2)"
+IS_TRAINING = "NOT held_out AND optimum IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -43,15 +44,19 @@ def predict_optimum(edges: Rows, by: Sequence[str], held_out: str) -> SizePredic
     """Fit the share of vertices that a maximum matching covers, and predict every graph's size.
 
     ``held_out`` is a SQL condition on ``by``. Those graphs' optima serve only to measure the error.
+    A graph too large to be solved has no label, and is only predicted.
     """
     graphs = counted(edges)
-    optima = maximum_matching(graphs, by).groupBy(*by).agg(F.expr("count(1) AS optimum"))
-    labelled = _graph_statistics(graphs.df, by).join(optima, list(by))
-    table = store(labelled.selectExpr("*", f"{held_out} AS held_out"), tests="count_if(held_out)")
+    solved = maximum_matching(solvable_graphs(graphs, by), by)
+    optima = solved.groupBy(*by).agg(F.expr("count(1) AS optimum"))
+    labelled = _graph_statistics(graphs.df, by).join(optima, list(by), "left")
+    table = store(
+        labelled.selectExpr("*", f"{held_out} AS held_out"), training=f"count_if({IS_TRAINING})"
+    )
 
     guess = UPPER_BOUND
-    if table.rows - table.totals["tests"] > len(FEATURES):
-        covered = fit_linear(table.df.where("NOT held_out"), FEATURES, "2 * optimum / vertices")
+    if table.totals["training"] > len(FEATURES):
+        covered = fit_linear(table.df.where(IS_TRAINING), FEATURES, "2 * optimum / vertices")
         guess = f"round(vertices / 2 * ({covered}))"
 
     bounded = f"double(greatest(1, least({guess}, {UPPER_BOUND}))) AS predicted_size"

@@ -58,6 +58,16 @@ def maximum_matching(
     return solved.unionByName(_reduce_and_solve(store(lookup(rows, large, by, "left_semi")), by))
 
 
+def solvable_graphs(edges: Counted, by: Sequence[str]) -> Counted:
+    """The edges of the graphs that ``maximum_matching`` is sure to accept."""
+    bound = PIECE_EDGES.get(edges.df.sparkSession)
+    if edges.rows <= bound:
+        return edges
+    large = store(edges.df.groupBy(*by).count().where(f"count > {bound}"), edges="sum(count)")
+    rest = lookup(edges.df, large, by, "left_anti")
+    return Counted(rest, edges.rows - (large.totals["edges"] or 0))
+
+
 def leaf_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each neighbour of a leaf with its smallest leaf. Some maximum matching has all of these."""
     chosen = (

@@ -18,6 +18,7 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MIN_CLUSTER_STATE_PARTITIONS = 200
 
 
 class StreamJob(ABC):
@@ -54,7 +55,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        with _defaults(source.sparkSession, STATE_ON_DISK):
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+        with _defaults(source.sparkSession, STATE_ON_DISK | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> None:
@@ -94,6 +96,13 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return text.selectExpr("_metadata.file_path AS file_path", "value AS line")
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state store per core. The number is fixed for good, and a cluster may still grow."""
+    context = spark.sparkContext
+    floor = 1 if context.master.startswith("local") else MIN_CLUSTER_STATE_PARTITIONS
+    return max(context.defaultParallelism, floor)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset session settings for a moment; a query keeps those it was started with."""

@@ -1,5 +1,6 @@
 """Each job is failed in the middle of a batch, started anew, and must lose and double nothing."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from edgemate.sources.tables import EDGE_LIST_SCHEMA
 from edgemate.sources.versioned import VersionedTable
 from edgemate.streaming.change_feed import BrokenPairWatch, DailyChurn, DegreeTracker
 from edgemate.streaming.edge_files import ConflictWatch, EdgeIngest
-from edgemate.streaming.job import stream_lines
+from edgemate.streaming.job import STATE_ON_DISK, stream_lines
 from edgemate.streaming.matching import MatchingMaintainer, OnlineMatcher
 from tests import brute_force as bf
 from tests.datasets import write_table
@@ -89,6 +90,17 @@ def test_edge_ingest(spark, inbox, job_factory, crash_and_restart):
     assert sorted(row[0][-1] for row in rows_of(job.quarantine.read())) == ["a", "b"]
 
 
+def test_state_is_on_disk_and_old_files_are_not_skipped(spark, inbox, tmp_path, job_factory):
+    job, source = job_factory(EdgeIngest)(), stream_lines(spark, str(inbox))
+    write_text(inbox / "new", ["1,2"])
+    job.catch_up(source)
+    os.utime(write_text(inbox / "old", ["3,4"]), (10**9, 10**9))
+    job.catch_up(source)
+    assert pairs_of(job.result()) == [(1, 2), (3, 4)]
+    assert list((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
 def test_conflict_watch(spark, inbox, job_factory, crash_and_restart):
     make_job, source = job_factory(ConflictWatch), stream_lines(spark, str(inbox))
     write_text(inbox / "iter_1" / "part-0", ["1,2", "3,4"])
