@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from edgemate.plans.checkpoints import Counted, rereadable
 from edgemate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 
+TASKS_PER_EXECUTOR = 4
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTED_KEYS = 4096
 # Salts are hashed to partitions, so it takes several per partition for an even spread.
@@ -29,9 +30,18 @@ def fits_broadcast(table: Counted) -> bool:
     return table.rows <= BROADCAST_ROWS.get(table.df.sparkSession)
 
 
-def broadcast_if_small(table: Counted) -> DataFrame:
-    """The table as one side of a join in which no key can be hot."""
-    return F.broadcast(table.df) if fits_broadcast(table) else table.df
+def join_side(table: Counted) -> DataFrame:
+    """The table, marked for the cheapest kind of join that its count allows.
+
+    It is broadcast if it is under the bound. If a few of its partitions together still are, each
+    task hashes one, and the other side need not be sorted. Beyond that, Spark sorts both sides.
+    """
+    spark = table.df.sparkSession
+    if fits_broadcast(table):
+        return F.broadcast(table.df)
+    if TASKS_PER_EXECUTOR * table.rows / shuffle_partitions(spark) <= BROADCAST_ROWS.get(spark):
+        return table.df.hint("shuffle_hash")
+    return table.df
 
 
 def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
@@ -41,7 +51,7 @@ def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
 
 def lookup(rows: DataFrame, table: Counted, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti."""
-    return _join_each(rows, [(table.df, list(on))], how, fits_broadcast(table))
+    return _join_each(rows, [(table, list(on))], how)
 
 
 def intersect(rows: DataFrame, table: Counted, how: str = "left_semi") -> DataFrame:
@@ -51,8 +61,8 @@ def intersect(rows: DataFrame, table: Counted, how: str = "left_semi") -> DataFr
     any shuffle.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table.df), rows.columns, how).distinct()
-    return rows.distinct().join(table.df, rows.columns, how)
+        return rows.join(join_side(table), rows.columns, how).distinct()
+    return rows.distinct().join(join_side(table), rows.columns, how)
 
 
 def flag_members(rows: DataFrame, members: Counted, flag: str) -> DataFrame:
@@ -76,8 +86,9 @@ def join_ends(
     sides = []
     for end in ends:
         renamed = [f"{name} AS {end}_{name}" for name in payload]
-        sides.append((vertices.df.selectExpr(*by, f"id AS {end}", *renamed), [*by, end]))
-    return _join_each(edges, sides, how, fits_broadcast(vertices))
+        side = Counted(vertices.df.selectExpr(*by, f"id AS {end}", *renamed), vertices.rows)
+        sides.append((side, [*by, end]))
+    return _join_each(edges, sides, how)
 
 
 def copy_to_groups(rows: DataFrame, groups: Counted) -> DataFrame:
@@ -95,18 +106,16 @@ def copy_to_groups(rows: DataFrame, groups: Counted) -> DataFrame:
     return lookup(copies, slotted, ["_slot"]).drop("_slot")
 
 
-def _join_each(
-    rows: DataFrame, sides: list[tuple[DataFrame, list[str]]], how: str, broadcast: bool
-) -> DataFrame:
+def _join_each(rows: DataFrame, sides: list[tuple[Counted, list[str]]], how: str) -> DataFrame:
     hot = []
-    if not broadcast:
+    if not all(fits_broadcast(table) for table, _ in sides):
         rows = rereadable(rows)
         hot = _hot_keys(rows, [keys for _, keys in sides])
     for table, keys in sides:
         if hot:
             rows = _salted_join(rows, table, keys, how, hot)
         else:
-            rows = rows.join(F.broadcast(table) if broadcast else table, keys, how)
+            rows = rows.join(join_side(table), keys, how)
     return rows
 
 
@@ -130,7 +139,7 @@ def _hot_keys(rows: DataFrame, key_sets: list[list[str]]) -> list[int]:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: list[int]
+    rows: DataFrame, table: Counted, keys: list[str], how: str, hot: list[int]
 ) -> DataFrame:
     """The salt is a hash of the whole row, so a retried task sends each row the same way."""
     salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
@@ -139,5 +148,5 @@ def _salted_join(
     is_hot = f"xxhash64({typed}) IN ({', '.join(f'{key}L' for key in hot)})"
     salt = f"if({is_hot}, int(pmod({_fingerprint(rows.columns)}, {salts})), 0) AS _salt"
     all_salts = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
-    salted = rows.selectExpr("*", salt)
-    return salted.join(table.selectExpr("*", all_salts), [*keys, "_salt"], how).drop("_salt")
+    copies = Counted(table.df.selectExpr("*", all_salts), table.rows + salts * len(hot))
+    return rows.selectExpr("*", salt).join(join_side(copies), [*keys, "_salt"], how).drop("_salt")

@@ -33,8 +33,8 @@ VERDICT_SCHEMA = (
     "is_valid boolean, failure string, matching_size bigint, is_maximal boolean, bad_lines bigint"
 )
 
-GRAPH_FILE_LINES_SQL = parsed_lines_sql(data_lines_sql("graph_lines"))
-MATCHING_FILE_LINES_SQL = parsed_lines_sql(data_lines_sql("matching_lines"))
+GRAPH_FILE_LINES_SQL = parsed_lines_sql("graph_lines")
+MATCHING_FILE_LINES_SQL = parsed_lines_sql("matching_lines")
 ROUND_FILE_LINES_SQL = parsed_lines_sql(data_lines_sql("round_lines"))
 
 

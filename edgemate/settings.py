@@ -17,7 +17,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Most rows of a counted table that is broadcast. Larger tables are joined by shuffle.
+# Most rows of a counted table that an executor holds for a join, by broadcast or after a shuffle.
 BROADCAST_ROWS = Setting("spark.edgemate.broadcastRows", 2_000_000)
 
 # Rows under one key from which a shuffle join spreads that key over all partitions.

@@ -1,7 +1,8 @@
 """Text files that are kept as a table with one row per line.
 
 An archive has the columns ``file_name``, ``line_no`` and ``line``, and may have ``folder``. An
-empty file has a single row with a null line.
+empty file has a single row with a null line. An archive with folders is a job's working tree, in
+which names that start with ``_`` or ``.`` mark files without data. In a flat one, all is data.
 """
 
 from urllib.parse import unquote
@@ -22,8 +23,10 @@ def restore_files(archive: DataFrame, folder: str) -> list[str]:
     """
     spark = archive.sparkSession
     files.require_absent(spark, folder)
-    names = [name for name in ("folder", "file_name") if name in archive.columns]
-    path = ", ".join(f"replace(url_encode({name}), '..', '.%2E')" for name in names)
+    if "folder" in archive.columns:
+        path = f"{_visible(_encoded('folder'))}, {_encoded('file_name')}"
+    else:
+        path = _visible(_encoded("file_name"))
     piece = f"nullif((line_no - 1) DIV {LINES_PER_FILE}, 0)"
     # One partition value per file, with a leading 1 if the file has lines and a 0 if it has none.
     file = f"concat(int(line IS NOT NULL), concat_ws('.', concat_ws('/', {path}), string({piece})))"
@@ -47,3 +50,13 @@ def restore_files(archive: DataFrame, folder: str) -> list[str]:
                 files.touch(spark, f"{folder}/{name}")
             restored.add(name)
     return sorted(restored)
+
+
+def _encoded(name: str) -> str:
+    """A name that a reader cannot take for a path, a glob or a compressed file."""
+    escaped = f"replace(url_encode(if({name} = '', ' ', {name})), '*', '%2A')"
+    return f"regexp_replace({escaped}, '(?<!^)[.](?!(csv|txt)$)|[.]$', '%2E')"
+
+
+def _visible(name: str) -> str:
+    return f"regexp_replace(regexp_replace({name}, '^_', '%5F'), '^[.]', '%2E')"

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from edgemate.plans import files
 from edgemate.plans.checkpoints import Counted
-from edgemate.plans.joins import broadcast_if_small
+from edgemate.plans.joins import join_side
 
 VERSIONS_PER_SNAPSHOT = 32
 
@@ -55,7 +55,7 @@ class VersionedTable:
         """The current rows. ``only`` limits them to its keys, ahead of any shuffle."""
         rows = self._history()
         if only is not None:
-            rows = rows.join(broadcast_if_small(only), self.keys or only.df.columns, "left_semi")
+            rows = rows.join(join_side(only), self.keys or only.df.columns, "left_semi")
         return self._latest(rows)
 
     def _history(self) -> DataFrame:

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from edgemate.queries.inputs import data_lines_sql, parsed_lines_sql
+from edgemate.queries.inputs import parsed_lines_sql
 from edgemate.sources.tables import SCHEMAS
 from tests import brute_force as bf
 from tests.frames import LARGEST_ID, SMALLEST_ID, grouped, rows_of
@@ -76,8 +76,7 @@ class Dataset:
         return bf.sound_pairs(self.graph(network), self.sql(f"SELECT u, v FROM {network}_matching"))
 
     def file_pairs(self, lines):
-        parsed = parsed_lines_sql(data_lines_sql(lines))
-        return bf.simple(self.sql(f"SELECT src, dst FROM {parsed}"))
+        return bf.simple(self.sql(f"SELECT src, dst FROM {parsed_lines_sql(lines)}"))
 
     def claims(self):
         return grouped(self.sql("SELECT candidate_id, u, v FROM candidate_matchings"))
@@ -123,6 +122,7 @@ def write_awkward_tables(folder):
     }
     shapes = [bf.random_graph(n, 3 + n, 2 * n) for n in range(1, 24)] + [friends]
     text = [f"{v},{u}" for u, v in sorted(friends)] + [*READABLE_LINES, *BAD_LINES, *BLANK_LINES]
+    text_files = ("edges.csv", "_edges.gz", ".a:b/[c]*")
     run_files = {
         ("iter_1", "part-0"): ["100,101", "101,100", "", "110,111", "111,112", "7,7", "5,999\r"],
         ("iter_1", "_metadata"): ["120,121"],
@@ -130,8 +130,8 @@ def write_awkward_tables(folder):
         ("iter_10", "part 0%"): ["130,131", "100,101"],
         ("iter_11", "part-0"): ["131,132", "13"],
         ("iter_11", ".part-1.tmp"): ["133,134"],
-        ("notes", "part-0"): ["138,139"],
-        **{(name, "_SUCCESS"): [] for name in ("iter_1", "iter_2", "iter_3", "iter_10", "notes")},
+        ("_old*", "part-0"): ["138,139"],
+        **{(name, "_SUCCESS"): [] for name in ("iter_1", "iter_2", "iter_3", "iter_10", "_old*")},
     }
     draw = random.Random(3)
     lineitem = [tuple(draw.randrange(n) for n in (40, 90, 30, 3)) for _ in range(120)]
@@ -149,7 +149,7 @@ def write_awkward_tables(folder):
         "edge_changes": _changes(sorted(friends)[::3] + saved[:12] + [(500, 501), (0, 502)]),
         "small_graphs": [(key - 5, *row) for key, g in enumerate(shapes) for row in _dirty(g)]
         + [(99, 1, 1)],
-        "graph_lines": [(f"edges-{n % 3}.csv", n // 3 + 1, line) for n, line in enumerate(text)],
+        "graph_lines": [(text_files[n % 3], n // 3 + 1, line) for n, line in enumerate(text)],
         "matching_lines": [
             ("part-0", n + 1, line)
             for n, line in enumerate([*(f"{v} , {u}" for u, v in saved), "", "u,v", "100,139"])

@@ -69,11 +69,13 @@ def test_intersect_and_copy_at_any_size(spark, configure, broadcast_rows):
     assert bag(copies.collect()) == bag((*row, n) for row in rows_of(rows) for n in range(20))
 
 
-def test_broadcast_follows_the_count(spark, configure, hub_edges, capsys):
+def test_the_kind_of_join_follows_the_count(spark, configure, hub_edges, capsys):
     matching = store(table(spark, [(1, 2), (3, 4)]))
     assert plan_of(open_edges(hub_edges, matching), capsys).count("BroadcastHashJoin") == 2
     configure(settings.BROADCAST_ROWS, 3)
-    assert "Broadcast" not in plan_of(open_edges(hub_edges, matching), capsys)
+    assert plan_of(open_edges(hub_edges, matching), capsys).count("ShuffledHashJoin") == 2
+    configure(settings.BROADCAST_ROWS, 0)
+    assert plan_of(open_edges(hub_edges, matching), capsys).count("SortMergeJoin") == 2
 
 
 def test_a_round_is_two_pre_aggregated_shuffles(hub_edges, capsys):

@@ -6,6 +6,7 @@ from statistics import mean
 
 import pytest
 
+from edgemate import maximum_matching
 from edgemate.functions.hashing import coin_values
 from edgemate.queries import (
     candidates,
@@ -18,8 +19,9 @@ from edgemate.queries import (
     reports,
     streams,
 )
+from edgemate.queries.inputs import data_lines_sql
 from tests import brute_force as bf
-from tests.frames import grouped
+from tests.frames import grouped, rows_of, table
 
 NETWORKS = ("friend", "follow")
 
@@ -55,7 +57,7 @@ def test_match_graph_files(data):
 def test_resume_stopped_matcher(data):
     graph, rows = data.file_pairs("graph_lines"), data.run(files.resume_stopped_matcher)
     finished = "SELECT folder FROM round_lines WHERE file_name = '_SUCCESS'"
-    listed = data.file_pairs(f"(FROM round_lines WHERE folder IN ({finished}))")
+    listed = data.file_pairs(f"(FROM {data_lines_sql('round_lines')} WHERE folder IN ({finished}))")
     bf.assert_maximal(graph, pairs(rows))
     assert flagged(rows) == bf.sound_pairs(graph, listed)
 
@@ -306,4 +308,7 @@ def test_approx_vertex_cover(data):
     ids = [vertex for (vertex,) in data.run(estimates.approx_vertex_cover)]
     cover = set(ids)
     assert len(cover) == len(ids) and not any(cover.isdisjoint(edge) for edge in graph)
-    assert len(cover) <= 2 * bf.optimum({edge for edge in graph if cover.issuperset(edge)})
+    # Any valid matching of half its size proves that no cover is less than half as large.
+    witness = rows_of(maximum_matching(table(data.spark, graph)))
+    bf.assert_matching(graph, witness)
+    assert len(cover) <= 2 * len(witness)

@@ -64,7 +64,7 @@ def test_an_archive_is_restored_in_bounded_pieces(spark, tmp_path, monkeypatch):
         "a/part": b"x\r\n\n",
         "a/part.1": b"z\n",
         "a/_SUCCESS": b"",
-        ".%2E/.%2E%2Fup": b"y\n",
+        "%2E%2E/.%2E%2Fup": b"y\n",
     }
 
 
