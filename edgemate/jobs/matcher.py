@@ -2,10 +2,11 @@
 
 import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.jobs.merger import merge_outputs
@@ -13,7 +14,7 @@ from edgemate.operators.graph import clean_matching
 from edgemate.operators.matching import MatcherRun, maximal_matching, play_rounds
 from edgemate.operators.progress import DEFAULT_FALLBACK_AFTER, GREEDY, RANDOM, Progress
 from edgemate.plans import files
-from edgemate.plans.checkpoints import checkpoint_scope, store
+from edgemate.plans.checkpoints import Counted, checkpoint_scope, store
 from edgemate.sources.edge_files import PairTally, load_pairs, write_edges
 from edgemate.sources.round_folders import finished_folders, read_rounds, round_of, write_rounds
 
@@ -85,23 +86,9 @@ def resume_matcher(
 
     with checkpoint_scope():
         source = load_pairs(spark, graph_path, strict)
-        kept, last, last_productive = None, {RANDOM: 0, GREEDY: 0}, 0
-        for folder in (stopped_folder, resumed_folder):
-            if not (names := finished_folders(spark, folder)):
-                continue
-            for phase, number in filter(None, map(round_of, names)):
-                last[phase] = max(last[phase], number)
-            productive = f"max(if(phase = '{RANDOM}' AND u < v, round, 0))"
-            listed = store(read_rounds(spark, folder, names), productive=productive)
-            last_productive = max(last_productive, listed.totals["productive"] or 0)
-            claimed = listed.df.select("u", "v")
-            claimed = claimed.union(kept.df) if kept else claimed
-            kept = clean_matching(source.graph.df, claimed.distinct())
-
         files.make_folder(spark, resumed_folder)
-        progress = Progress(
-            fallback_after, last[RANDOM], last[GREEDY], empty_streak=last[RANDOM] - last_productive
-        )
+        folders = (stopped_folder, resumed_folder)
+        kept, progress = _finished_work(source.graph.df, folders, fallback_after)
         save = partial(write_rounds, run_folder=resumed_folder)
         run = play_rounds(source.graph, progress, seed=seed, initial=kept, on_rounds=save)
         if run.rounds or not files.exists(spark, output_path):
@@ -111,6 +98,30 @@ def resume_matcher(
     return _report(source, run, resumed_folder, started)
 
 
+def _finished_work(
+    graph: DataFrame, run_folders: Sequence[str], fallback_after: int | None
+) -> tuple[Counted | None, Progress]:
+    """The sound pairs of all finished rounds, and the point at which those rounds left off.
+
+    The folders are cleaned in turn, since a later one may reuse the vertices of a dropped pair.
+    """
+    spark = graph.sparkSession
+    kept, last, last_productive = None, {RANDOM: 0, GREEDY: 0}, 0
+    for folder in run_folders:
+        if not (names := finished_folders(spark, folder)):
+            continue
+        productive = f"max(if(phase = '{RANDOM}' AND u < v, round, 0))"
+        listed = store(read_rounds(spark, folder, names), productive=productive)
+        claimed = listed.df.select("u", "v")
+        kept = clean_matching(graph, (claimed.union(kept.df) if kept else claimed).distinct())
+
+        last_productive = max(last_productive, listed.totals["productive"] or 0)
+        for phase, number in filter(None, map(round_of, names)):
+            last[phase] = max(last[phase], number)
+    empty_streak = last[RANDOM] - last_productive
+    return kept, Progress(fallback_after, last[RANDOM], last[GREEDY], empty_streak)
+
+
 def _report(source: PairTally, run: MatcherRun, folder: str, started: float) -> MatcherReport:
     report = MatcherReport(
         edges=source.links,

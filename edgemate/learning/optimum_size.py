@@ -1,4 +1,4 @@
-"""Predict the size of a graph's maximum matching, to judge whether improving is worthwhile."""
+"""Predict the size of a graph's maximum matching, to tell whether improving is worthwhile."""
 
 import logging
 from collections.abc import Sequence

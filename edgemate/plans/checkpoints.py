@@ -24,9 +24,10 @@ SHUFFLING_STEP = re.compile(r"\b(Aggregate|Deduplicate|Join|Window) ")
 
 @dataclass(frozen=True)
 class Counted:
-    """Rows that are cheap to read again, with their number or an upper bound of it.
+    """Rows that are cheap to read again, with their number.
 
-    ``path`` is set when the rows own a checkpoint, and not when they are a view of one.
+    An upper bound will do for a table that is only joined to. ``path`` is set when the rows own
+    a checkpoint, and not when they are a view of one.
     """
 
     df: DataFrame

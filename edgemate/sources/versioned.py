@@ -2,7 +2,7 @@
 
 A version holds only the rows that changed, so an update writes as much as it changes. It appears
 whole or not at all, and writing the same number again does nothing. That is what lets a stream
-replay a batch after a failure without losing or doubling anything.
+replay a batch after a failure without losing or doubling anything. A table has one writer.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgemate.errors import EdgemateError
 from edgemate.plans import files
 from edgemate.plans.checkpoints import Counted
 from edgemate.plans.joins import join_side
@@ -38,7 +39,14 @@ class VersionedTable:
         return max(self._versions("updates"), default=-1) + 1
 
     def has(self, version: int) -> bool:
-        return version < self.next_version
+        """Whether a version is written. Only the first and the last can rightly come up again."""
+        last = self.next_version - 1
+        if 0 < version < last:
+            raise EdgemateError(
+                f"{self.path} is at version {last} but its writer is at {version};"
+                " was the stream's checkpoint reset?"
+            )
+        return version <= last
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, at most one per key, as this version unless it is there already."""

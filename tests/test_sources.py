@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from edgemate import BadLinesError
+from edgemate import BadLinesError, EdgemateError
 from edgemate.plans.checkpoints import store
 from edgemate.sources import archives, edge_files, versioned
 from edgemate.sources.tables import SCHEMAS
@@ -78,3 +78,5 @@ def test_versions_replace_keys_and_are_written_once(spark, tmp_path, monkeypatch
     assert sorted(rows_of(values.read())) == [(1, None), (2, 20), (3, 30)]
     assert rows_of(values.read(only=store(table(spark, [(2, 0)])))) == [(2, 20)]
     assert not any("version=0" in path for path in values.read().inputFiles())
+    with pytest.raises(EdgemateError, match="checkpoint reset"):
+        values.write(table(spark, [(4, 40)]), 1)
