@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from edgemate.functions.hashing import DEFAULT_SEED, fast_draw
 from edgemate.operators.graph import arcs, simple_graph
-from edgemate.operators.remnants import finish_labels, is_remnant
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
 from edgemate.plans.joins import join_ends, lookup
 
@@ -20,15 +19,11 @@ from edgemate.plans.joins import join_ends, lookup
 def connected_components(edges: Rows, by: Sequence[str] = ()) -> Counted:
     """``(id, component)`` for every vertex, where ``component`` is the smallest id it reaches."""
     graph = counted(edges)
-    started_with = graph.rows
     levels = [store(_leaders(graph.df, 0, by))]
     while graph.rows:
         renamed = join_ends(graph.df, levels[-1], "inner", by)
         before, graph = graph, store(simple_graph(renamed, "u_label", "v_label", by))
         before.release()
-        if graph.rows and is_remnant(graph, started_with):
-            levels.append(store(finish_labels(graph.df, by)))
-            break
         if graph.rows:
             levels.append(store(_leaders(graph.df, len(levels), by)))
     graph.release()

@@ -4,7 +4,6 @@
 count ends loops and proves that a table is small enough to broadcast.
 """
 
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,12 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from edgemate.plans.files import hadoop_path, shared_folder, work_folder
-from edgemate.settings import PARQUET_STATE_BYTES
-
-MIN_ROWS_PER_TASK = 50_000
-UNKNOWN_SIZE = 2**63 - 1
-SHUFFLING_STEP = re.compile(r"\b(Aggregate|Deduplicate|Join|Window) ")
+from edgemate.plans.files import hadoop_path, work_folder
 
 
 @dataclass(frozen=True)
@@ -58,16 +52,13 @@ def store(df: DataFrame, *, session: SparkSession | None = None, **totals: str)
     spark = session or df.sparkSession
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **totals}.items()]
-    large = _reads_large_files(df)
-    save = _as_parquet if large else _as_checkpoint
-    saved, path = save(df.observe(observation, *metrics), spark)
+    path = work_folder(spark, "state")
+    df.observe(observation, *metrics).write.option("parquet.enable.dictionary", False).parquet(path)
     system, location = hadoop_path(spark, path)
     system.deleteOnExit(location)
 
     observed = observation.get
-    if not large:
-        saved = saved.coalesce(observed["rows"] // MIN_ROWS_PER_TASK + 1)
-    stored = Counted(saved, observed["rows"], observed, path)
+    stored = Counted(spark.read.schema(df.schema).parquet(path), observed["rows"], observed, path)
     if (scope := _scope.get()) is not None:
         scope.append(stored)
     return stored
@@ -82,11 +73,6 @@ def frame(rows: Rows) -> DataFrame:
     return rows.df if isinstance(rows, Counted) else rows
 
 
-def rereadable(df: DataFrame) -> DataFrame:
-    """``df`` if it only scans, filters and projects. Otherwise its stored rows."""
-    return store(df).df if SHUFFLING_STEP.search(df._jdf.logicalPlan().toString()) else df
-
-
 @contextmanager
 def checkpoint_scope() -> Iterator[None]:
     """Release every checkpoint stored in the block, for work that ends in written output."""
@@ -98,30 +84,3 @@ def checkpoint_scope() -> Iterator[None]:
         _scope.reset(token)
         for table in stored:
             table.release()
-
-
-def _reads_large_files(df: DataFrame) -> bool:
-    sources = df._jdf.logicalPlan().collectLeaves()
-    sizes = (sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))
-    large = PARQUET_STATE_BYTES.get(df.sparkSession)
-    return any(large <= size < UNKNOWN_SIZE for size in sizes)
-
-
-def _as_parquet(df: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
-    """Twice as fast per row as a checkpoint, and twice as slow to start."""
-    path = work_folder(spark, "state")
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
-
-
-def _as_checkpoint(df: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
-    """A reliable checkpoint, as a DataFrame made anew from the saved rows.
-
-    The DataFrame that Spark returns inherits its plan's size estimate. Every join multiplies that
-    number, until in a long loop it is so large that planning stalls.
-    """
-    shared_folder(spark)
-    saved = df.checkpoint()._jdf
-    rows = saved.logicalPlan().rdd()
-    anew = spark._jsparkSession.internalCreateDataFrame(rows, saved.schema(), False)
-    return DataFrame(anew, spark), rows.getCheckpointFile().get()

@@ -1,7 +1,8 @@
 """Joins of a large, skewed table with a table that has one row, or a few, per key.
 
 The keyed table is broadcast if its count allows. Otherwise both sides are shuffled, and the rows
-of each hot key are salted over all partitions, so that a hub never lands in a single task.
+of each hot key are salted over all partitions, so that a hub never lands in a single task. Hot
+keys are found in a sample, which reads the large table once more: store it first if it is costly.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemate.plans.checkpoints import Counted, rereadable
+from edgemate.plans.checkpoints import Counted
 from edgemate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 
 TASKS_PER_EXECUTOR = 4
@@ -22,6 +23,31 @@ MAX_SALTS = 16_384
 MAX_FAN_OUT_IN_PLACE = 32
 
 
+class HotKeys:
+    """The heaviest join keys, sampled by the first join that needs them.
+
+    A loop whose rows only shrink gives one instance to all of its steps, and so samples once.
+    """
+
+    def __init__(self) -> None:
+        self._found: list[int] | None = None
+
+    def among(self, rows: DataFrame, key_sets: list[list[str]]) -> list[int]:
+        """Fingerprints of the keys. A key that is missed is joined without salt."""
+        if self._found is None:
+            least = max(HOT_KEY_ROWS.get(rows.sparkSession) * HOT_KEY_SAMPLE, 1)
+            heaviest = (
+                rows.sample(HOT_KEY_SAMPLE, seed=0)
+                .selectExpr(f"explode(array({', '.join(map(_fingerprint, key_sets))})) AS key")
+                .groupBy("key")
+                .count()
+                .where(f"count >= {least}")
+                .orderBy(F.desc("count"))
+            )
+            self._found = [row.key for row in heaviest.take(MAX_SALTED_KEYS)]
+        return self._found
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -51,7 +77,16 @@ def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
 
 def lookup(rows: DataFrame, table: Counted, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti."""
-    return _join_each(rows, [(table, list(on))], how)
+    return _join_each(rows, [(table, list(on))], how, HotKeys())
+
+
+def shuffle_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` in a table of unknown size, which is never marked for broadcast."""
+    keys = list(on)
+    if not (hot := HotKeys().among(rows, [keys])):
+        return rows.join(table, keys)
+    rows, table = _with_salts(rows, table, keys, hot)
+    return rows.join(table, [*keys, "_salt"]).drop("_salt")
 
 
 def intersect(rows: DataFrame, table: Counted, how: str = "left_semi") -> DataFrame:
@@ -77,6 +112,7 @@ def join_ends(
     how: str,
     by: Sequence[str] = (),
     ends: Sequence[str] = ("u", "v"),
+    hubs: HotKeys | None = None,
 ) -> DataFrame:
     """Look up each end of every edge in a table keyed by ``by`` and ``id``.
 
@@ -88,7 +124,7 @@ def join_ends(
         renamed = [f"{name} AS {end}_{name}" for name in payload]
         side = Counted(vertices.df.selectExpr(*by, f"id AS {end}", *renamed), vertices.rows)
         sides.append((side, [*by, end]))
-    return _join_each(edges, sides, how)
+    return _join_each(edges, sides, how, hubs or HotKeys())
 
 
 def copy_to_groups(rows: DataFrame, groups: Counted) -> DataFrame:
@@ -106,14 +142,17 @@ def copy_to_groups(rows: DataFrame, groups: Counted) -> DataFrame:
     return lookup(copies, slotted, ["_slot"]).drop("_slot")
 
 
-def _join_each(rows: DataFrame, sides: list[tuple[Counted, list[str]]], how: str) -> DataFrame:
+def _join_each(
+    rows: DataFrame, sides: list[tuple[Counted, list[str]]], how: str, hot_keys: HotKeys
+) -> DataFrame:
     hot = []
     if not all(fits_broadcast(table) for table, _ in sides):
-        rows = rereadable(rows)
-        hot = _hot_keys(rows, [keys for _, keys in sides])
+        hot = hot_keys.among(rows, [keys for _, keys in sides])
     for table, keys in sides:
         if hot:
-            rows = _salted_join(rows, table, keys, how, hot)
+            rows, copies = _with_salts(rows, table.df, keys, hot)
+            salted = Counted(copies, table.rows + _salt_count(rows.sparkSession) * len(hot))
+            rows = rows.join(join_side(salted), [*keys, "_salt"], how).drop("_salt")
         else:
             rows = rows.join(join_side(table), keys, how)
     return rows
@@ -123,30 +162,21 @@ def _fingerprint(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns)})"
 
 
-def _hot_keys(rows: DataFrame, key_sets: list[list[str]]) -> list[int]:
-    """Fingerprints of the heaviest keys. A key that is missed is joined without salt."""
-    least = max(HOT_KEY_ROWS.get(rows.sparkSession) * HOT_KEY_SAMPLE, 1)
-    heaviest = (
-        rows.sample(HOT_KEY_SAMPLE, seed=0)
-        .selectExpr(f"explode(array({', '.join(map(_fingerprint, key_sets))})) AS key")
-        .groupBy("key")
-        .count()
-        .where(f"count >= {least}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_SALTED_KEYS)
-    )
-    return [row.key for row in heaviest.collect()]
+def _salt_count(spark: SparkSession) -> int:
+    return min(SALTS_PER_PARTITION * shuffle_partitions(spark), MAX_SALTS)
 
 
-def _salted_join(
-    rows: DataFrame, table: Counted, keys: list[str], how: str, hot: list[int]
-) -> DataFrame:
-    """The salt is a hash of the whole row, so a retried task sends each row the same way."""
-    salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+def _with_salts(
+    rows: DataFrame, table: DataFrame, keys: list[str], hot: list[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Under a hot key, a row gets one ``_salt`` and a row of the table gets every one.
+
+    The salt is a hash of the whole row, so a retried task sends each row the same way.
+    """
+    salts = _salt_count(rows.sparkSession)
     # Equal numbers of different widths hash differently.
     typed = ", ".join(f"try_cast({key} AS {dict(rows.dtypes)[key]})" for key in keys)
     is_hot = f"xxhash64({typed}) IN ({', '.join(f'{key}L' for key in hot)})"
     salt = f"if({is_hot}, int(pmod({_fingerprint(rows.columns)}, {salts})), 0) AS _salt"
     all_salts = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
-    copies = Counted(table.df.selectExpr("*", all_salts), table.rows + salts * len(hot))
-    return rows.selectExpr("*", salt).join(join_side(copies), [*keys, "_salt"], how).drop("_salt")
+    return rows.selectExpr("*", salt), table.selectExpr("*", all_salts)

@@ -23,9 +23,6 @@ BROADCAST_ROWS = Setting("spark.edgemate.broadcastRows", 2_000_000)
 # Rows under one key from which a shuffle join spreads that key over all partitions.
 HOT_KEY_ROWS = Setting("spark.edgemate.hotKeyRows", 100_000)
 
-# Size of an input from which loop state is saved as Parquet instead of as a plain checkpoint.
-PARQUET_STATE_BYTES = Setting("spark.edgemate.parquetStateBytes", 16 * 2**20)
-
 # Most edges that a loop may have left when it finishes them in a single task. 0 turns that off.
 REMNANT_EDGES = Setting("spark.edgemate.remnantEdges", 250_000)
 
