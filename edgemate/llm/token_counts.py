@@ -151,18 +151,18 @@ class _PrefixCounter:
 
     def _ordinary_counts(self, text: str) -> list[int]:
         """Word by word, mending the two places where a prefix is split unlike the whole text."""
-        counts, previous = [0], 0
+        counts, base, previous_start, previous_base = [0], 0, 0, 0
         for word, (start, _) in self._split(text):
-            base = counts.pop()
-            counts += [base + n for n in self._word_counts(word)]
+            own = self._word_counts(word)
+            counts += [base + n for n in own[1:]]
             if word in LONG_CONTRACTIONS:
                 counts[start + 2] = base + 2
             elif start and text[start].isspace():
                 # White space gives up its last character only if something follows it.
-                if len(self._split(run := text[previous : start + 1])) == 1:
+                if len(self._split(run := text[previous_start : start + 1])) == 1:
                     whole = self._word_counts(*in_byte_letters([run]))
-                    counts[start + 1] = counts[previous] + whole[-1]
-            previous = start
+                    counts[start + 1] = previous_base + whole[-1]
+            previous_start, previous_base, base = start, base, base + own[-1]
         return counts
 
 

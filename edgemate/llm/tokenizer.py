@@ -125,6 +125,7 @@ class PieceMemo:
         places = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
         unseen = np.flatnonzero(places < 0)
         plain = np.asarray(pc.match_substring_regex(distinct.take(unseen), PLAIN_WORD), bool)
+        plain &= self._source.is_byte_level_bpe
         words, others = distinct.take(unseen[plain]), distinct.take(unseen[~plain])
         numbers = [
             *map(self._of_word, in_byte_letters(words.to_pylist())),
