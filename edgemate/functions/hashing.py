@@ -10,16 +10,8 @@ another row order draws the same values. There are two families:
 The expressions are SQL text, which loops can put into a plan at almost no cost.
 """
 
-import hashlib
-from collections.abc import Iterable
-
-import xxhash
-
 DEFAULT_SEED = 42
 
-# The seed with which Spark's xxhash64 hashes its first argument.
-SPARK_HASH_SEED = 42
-
 
 def fast_draw(seed: int, step: int, *columns: str) -> str:
     """A draw that differs between any two rows that differ only in the last column.
@@ -46,13 +38,6 @@ def portable_edge_priority(seed: int | str = DEFAULT_SEED) -> str:
     return f"bigint(conv(substr({digest}, 1, 15), 16, 10))"
 
 
-def in_first_quarter(seed: int | str, portable: bool) -> str:
-    """Whether an edge's random priority lies in the lowest quarter of its range."""
-    if portable:
-        return f"{portable_edge_priority(seed)} < {2**58}"
-    return f"{fast_edge_priority(seed)} < {-(2**62)}"
-
-
 def portable_path_stem(seed: int, iteration: int) -> str:
     """The text ``seed:p:iteration:a:m:n:``, shared by all paths that differ only in ``b``."""
     return f"concat('{int(seed)}:p:{int(iteration)}:', a, ':', m, ':', n, ':')"
@@ -69,15 +54,5 @@ def portable_coin(seed: int, round_number: int | str, vertex: str) -> str:
     return f"int(contains('13579bdf', substr({digest}, 15, 1)))"
 
 
-def coin_values(seed: int, round_number: int, ids: Iterable[int], portable: bool) -> list[int]:
-    """What ``portable_coin`` or ``fast_coin`` gives for these ids, for use inside a task."""
-    if portable:
-        prefix = b"%d:b:%d:" % (seed, round_number)
-        return [hashlib.md5(b"%b%d" % (prefix, vertex)).digest()[7] >> 4 & 1 for vertex in ids]
-    state = xxhash.xxh64_intdigest(b"%d:%d" % (seed, round_number), SPARK_HASH_SEED)
-    words = (vertex.to_bytes(8, "little", signed=True) for vertex in ids)
-    return [xxhash.xxh64_intdigest(word, state) & 1 for word in words]
-
-
 def _md5(*parts: int | str) -> str:
     return f"md5(concat_ws(':', {', '.join(f'string({part})' for part in parts)}))"

@@ -8,6 +8,23 @@ PAIR_PATTERN = r"\A\s*+[+-]?[0-9]++\s*+,\s*+[+-]?[0-9]++\s*+(?:,|\z)"
 BLANK_PATTERN = r"\A\s*+\z"
 
 PAIR_LINE = "concat(string(u), ',', string(v))"
+# The inverse of PAIR_LINE, for lines that are known to have been written with it.
+PAIR_FIELDS = (
+    "bigint(substring_index(value, ',', 1)) AS u",
+    "bigint(substring_index(value, ',', -1)) AS v",
+)
+
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def as_written(line: Column, opens_file: Column) -> Column:
+    """A line in the form in which a reader gets it back unchanged.
+
+    A byte order mark that opens a file belongs to the encoding, and every reader drops it. Any
+    other is an ordinary character, so a first line that begins with one is written behind a second.
+    """
+    is_ambiguous = opens_file & line.startswith(BYTE_ORDER_MARK)
+    return F.when(is_ambiguous, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
 
 
 def is_blank(line: Column) -> Column:

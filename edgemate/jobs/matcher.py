@@ -4,7 +4,6 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,7 @@ from edgemate.operators.progress import DEFAULT_FALLBACK_AFTER, GREEDY, RANDOM,
 from edgemate.plans import files
 from edgemate.plans.checkpoints import Counted, checkpoint_scope, store
 from edgemate.sources.edge_files import PairTally, load_pairs, write_edges
-from edgemate.sources.round_folders import finished_folders, read_rounds, round_of, write_rounds
+from edgemate.sources.round_folders import RoundFolders, finished_folders, read_rounds, round_of
 
 logger = logging.getLogger(__name__)
 
@@ -52,9 +51,8 @@ def match_files(
     files.require_absent(spark, output_path, rounds_folder)
     with checkpoint_scope():
         source = load_pairs(spark, graph_path, strict)
-        files.make_folder(spark, rounds_folder)
-        save = partial(write_rounds, run_folder=rounds_folder)
-        run = maximal_matching(source.graph, fallback_after, seed=seed, on_rounds=save)
+        rounds = RoundFolders(spark, rounds_folder)
+        run = maximal_matching(source.graph, fallback_after, seed=seed, rounds_in=rounds)
     merge_outputs(spark, rounds_folder, output_path, single_file)
     return _report(source, run, rounds_folder, started)
 
@@ -86,11 +84,10 @@ def resume_matcher(
 
     with checkpoint_scope():
         source = load_pairs(spark, graph_path, strict)
-        files.make_folder(spark, resumed_folder)
+        rounds = RoundFolders(spark, resumed_folder)
         folders = (stopped_folder, resumed_folder)
         kept, progress = _finished_work(source.graph.df, folders, fallback_after)
-        save = partial(write_rounds, run_folder=resumed_folder)
-        run = play_rounds(source.graph, progress, seed=seed, initial=kept, on_rounds=save)
+        run = play_rounds(source.graph, progress, seed=seed, initial=kept, rounds_in=rounds)
         if run.rounds or not files.exists(spark, output_path):
             with files.staging(spark, resumed_folder) as staged:
                 write_edges(run.pairs, staged, single_file)

@@ -10,7 +10,6 @@ from edgemate.plans.checkpoints import Counted, store
 from edgemate.plans.joins import lookup, union_all
 
 ITEMS_PER_CHAIN = 1000
-OPENING_PASS_ROWS = 500_000
 
 
 def match_co_occurring(
@@ -21,20 +20,10 @@ def match_co_occurring(
     A basket of ``k`` items implies up to ``k * k / 2`` edges. Instead of listing them, each pass
     shuffles a basket's free items into chains, links only neighbours in a chain, and matches that
     sparse graph. Passes repeat until no basket has two free items that could be paired.
-
-    A large input opens with a pass over a quarter of the baskets. Items that recur are mostly
-    matched there, and their other rows are then never shuffled.
     """
     entries = rows.selectExpr(f"{basket} AS basket", f"bigint({item}) AS id", f"{position} AS at")
     entries = entries.dropna()
     found = [entries.selectExpr("id AS u", "id AS v").where("false")]
-    if entries.count() >= OPENING_PASS_ROWS:
-        opening = store(_items(entries.where(f"{fast_draw(seed, 0, 'basket')} < {-(2**62)}")))
-        if pairs := _one_pass(opening.df, seed, 0):
-            found.append(pairs.df)
-            entries = _still_free(entries, pairs)
-        opening.release()
-
     free = store(_items(entries))
     while pairs := _one_pass(free.df, seed, len(found)):
         found.append(pairs.df)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import intersect, join_ends
+from edgemate.plans.joins import HotKeys, intersect, join_ends
 
 
 def canonical_edges(
@@ -114,10 +114,12 @@ def induced_edges(edges: DataFrame, ids: DataFrame, by: Sequence[str] = ()) -> D
     return join_ends(edges, members, "left_semi", by).select(*edges.columns)
 
 
-def open_edges(edges: DataFrame, matching: Rows, by: Sequence[str] = ()) -> DataFrame:
+def open_edges(
+    edges: DataFrame, matching: Rows, by: Sequence[str] = (), hubs: HotKeys | None = None
+) -> DataFrame:
     """The edges with two free ends. A matching is maximal when there are none."""
     taken = matched_vertices(matching, by)
-    return join_ends(edges, taken, "left_anti", by).selectExpr(*edges.columns)
+    return join_ends(edges, taken, "left_anti", by, hubs=hubs).selectExpr(*edges.columns)
 
 
 def unmatched_edges(edges: DataFrame, matching: Rows, by: Sequence[str] = ()) -> DataFrame:

@@ -6,29 +6,26 @@ active edges whose smaller end drew 0 and whose larger end drew 1 (after Israeli
 A *greedy* round proposes all of them, and such rounds together give the same pairs as one
 sequential pass in priority order (Blelloch, Fineman and Shun, 2012).
 
-Votes are partial aggregates, so a hub costs one row per task, and each round reads only the
-edges that the round before left active.
+Votes are partial aggregates, so a hub costs one row per task, and the stored edges shrink as the
+run goes on.
 """
 
-import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.functions.hashing import (
     DEFAULT_SEED,
-    coin_values,
     fast_coin,
     fast_edge_priority,
-    in_first_quarter,
     portable_coin,
     portable_edge_priority,
 )
-from edgemate.operators.graph import mutual_pairs, open_edges
+from edgemate.operators.graph import matched_vertices, mutual_pairs, open_edges
 from edgemate.operators.progress import (
     DEFAULT_FALLBACK_AFTER,
     GREEDY,
@@ -37,13 +34,13 @@ from edgemate.operators.progress import (
     Progress,
     Round,
 )
-from edgemate.operators.remnants import finish_rounds, is_remnant
 from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
-from edgemate.plans.joins import union_all
+from edgemate.plans.joins import HotKeys, fits_broadcast, union_all
 
 logger = logging.getLogger(__name__)
 
-HEAD_START_EDGES = 100_000
+# A random round retires few edges, so they are rewritten only after this many of them.
+ROUNDS_PER_REWRITE = 4
 
 
 @dataclass(frozen=True)
@@ -69,6 +66,17 @@ class MatcherRun:
         return sum(played.phase == GREEDY for played in self.rounds)
 
 
+class RoundStore:
+    """Where a run saves each round as it ends, and reads it back from. This one uses checkpoints."""
+
+    def save(self, pairs: DataFrame, phase: str, number: int) -> Counted:
+        """Save the pairs of a round. Without any, it is not known yet that there was a round."""
+        return store(pairs)
+
+    def save_empty(self, phase: str, number: int) -> None:
+        """Record a round that had active edges and matched none."""
+
+
 def vertex_bits(ids: DataFrame, rounds: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """``(id, round, bit)``: the portable coin of each vertex in each of the given rounds."""
     numbers = ", ".join(str(int(number)) for number in rounds)
@@ -116,10 +124,9 @@ def play_rounds(
     priority: str | None = None,
     by: Sequence[str] = (),
     initial: Rows | None = None,
-    head_start: bool = False,
     max_rounds: int | None = None,
     tolerance: float = 0.0,
-    on_rounds: Callable[[list[Round], DataFrame], None] | None = None,
+    rounds_in: RoundStore = RoundStore(),
 ) -> MatcherRun:
     """Play rounds on a graph, going on from ``progress``, until no edge is active.
 
@@ -128,50 +135,45 @@ def play_rounds(
         portable: draw coins and priorities that any engine can reproduce, at some cost in time.
         priority: SQL expression that ranks the edges, lowest first, in place of a random order.
         initial: a valid matching to extend. Its pairs get phase ``initial`` and round 0.
-        head_start: on a large graph in random order, let only the first quarter of that order
-            stand in an opening greedy round. Nearly all winners are among them, and the others
-            win a round later, so the pairs are the same for a fraction of the votes.
         max_rounds: stop after this many rounds, even if edges are still active.
         tolerance: stop once the active edges number at most this share of the pairs.
-        on_rounds: called with rounds and their pairs as soon as they are finished.
+        rounds_in: where each round is saved as soon as it ends.
     """
     graph = frame(edges).where("u <> v")
     kept = Counted(graph.where("false"), 0) if initial is None else counted(initial)
-    if kept.rows:
-        active = store(open_edges(graph, kept, by))
-    else:
-        active = counted(edges if isinstance(edges, Counted) else graph)
+    active = _ActiveEdges(graph, by)
+    active.retire(kept)
+    if kept.rows or not isinstance(edges, Counted):
+        active.count()
+    if priority is None and portable:
+        priority = portable_edge_priority(seed)
     found = [_labelled(kept.df.selectExpr(*graph.columns), INITIAL, 0)]
-    size, started_with, rounds = kept.rows, active.rows, []
+    size, rounds, most_rounds = kept.rows, [], math.inf if max_rounds is None else max_rounds
 
-    opening = None
-    if priority is None:
-        if head_start and started_with >= HEAD_START_EDGES:
-            opening = in_first_quarter(seed, portable)
-        priority = portable_edge_priority(seed) if portable else None
-    rules = _Rules(seed, portable, priority, opening, by)
-
-    while active.rows > tolerance * size and (max_rounds is None or len(rounds) < max_rounds):
-        last = max_rounds is None and not tolerance and is_remnant(active, started_with)
-        step = rules.play_remaining if last else rules.play_one
-        played, won = step(active.df, progress)
-        for finished in played:
-            logger.info("%s", finished)
-            progress = progress.after(finished.matched)
-        rounds += played
-        if on_rounds:
-            on_rounds(played, won.df)
-        if not won.rows:
+    while not active.known_at_most(tolerance * size) and len(rounds) < most_rounds:
+        phase, number = progress.next_round
+        proposed = active.edges()
+        if phase == RANDOM:
+            proposed = propose_edges(proposed, number, seed, portable)
+        won = rounds_in.save(mutual_choice(proposed, priority, seed, by), phase, number)
+        if won.rows:
+            found.append(_labelled(won.df, phase, number))
+            size += won.rows
+            active.retire(won)
+            if phase == GREEDY or tolerance or active.is_due():
+                active.count()
+        else:
             won.release()
-            continue
-        found.append(won.df)
-        size += won.rows
-        before = active
-        active = Counted(before.df, 0) if last else store(open_edges(before.df, won, by))
-        before.release()
-
+            if not active.count():
+                break
+            rounds_in.save_empty(phase, number)
+        rounds.append(Round(phase, number, won.rows))
+        logger.info("%s", rounds[-1])
+        progress = progress.after(won.rows)
+
+    left_open = active.count()
     active.release()
-    return MatcherRun(union_all(found), size, tuple(rounds), active.rows)
+    return MatcherRun(union_all(found), size, tuple(rounds), left_open)
 
 
 def maximal_matching(
@@ -189,44 +191,52 @@ def random_matching(edges: Rows, **options) -> MatcherRun:
     return maximal_matching(edges, fallback_after=None, **options)
 
 
-def greedy_matching(edges: Rows, head_start: bool = True, **options) -> MatcherRun:
+def greedy_matching(edges: Rows, **options) -> MatcherRun:
     """The maximal matching that takes edges in priority order. See ``play_rounds`` for options."""
-    return maximal_matching(edges, fallback_after=0, head_start=head_start, **options)
+    return maximal_matching(edges, fallback_after=0, **options)
 
 
 def _labelled(pairs: DataFrame, phase: str, number: int) -> DataFrame:
     return pairs.selectExpr("*", f"'{phase}' AS phase", f"{number} AS round")
 
 
-@dataclass(frozen=True)
-class _Rules:
-    """What stays the same from round to round. Both ways to play return rounds and their pairs."""
+class _ActiveEdges:
+    """Edges as they were last stored, less those that touch a pair that was matched since."""
 
-    seed: int | str
-    portable: bool
-    priority: str | None
-    opening: str | None
-    by: Sequence[str]
+    def __init__(self, edges: DataFrame, by: Sequence[str]):
+        self._edges, self._by, self._hubs = edges, by, HotKeys()
+        self._stored: Counted | None = None
+        self._retired: list[Counted] = []
 
-    def play_one(self, active: DataFrame, progress: Progress) -> tuple[list[Round], Counted]:
-        phase, number = progress.next_round
-        if phase == RANDOM:
-            active = propose_edges(active, number, self.seed, self.portable)
-        elif number == 1 and self.opening:
-            active = active.where(self.opening)
-        won = store(mutual_choice(active, self.priority, self.seed, self.by))
-        return [Round(phase, number, won.rows)], replace(won, df=_labelled(won.df, phase, number))
-
-    def play_remaining(self, active: DataFrame, progress: Progress) -> tuple[list[Round], Counted]:
-        priority = self.priority or fast_edge_priority(self.seed)
-        coins = partial(coin_values, self.seed, portable=self.portable)
-        won = store(
-            finish_rounds(active, priority, coins, progress, self.by),
-            sizes="to_json(collect_set(struct(phase, round, round_size)))",
-        )
-        sizes = {(r["phase"], r["round"]): r["round_size"] for r in json.loads(won.totals["sizes"])}
-        played = []
-        while sizes:
-            played.append(Round(*progress.next_round, sizes.pop(progress.next_round, 0)))
-            progress = progress.after(played[-1].matched)
-        return played, replace(won, df=won.df.drop("round_size"))
+    def edges(self) -> DataFrame:
+        if not self._retired:
+            return self._edges
+        return open_edges(self._edges, self._pairs_since(), self._by, self._hubs)
+
+    def retire(self, pairs: Counted) -> None:
+        if pairs.rows:
+            self._retired.append(pairs)
+
+    def is_due(self) -> bool:
+        """Whether it is time for a rewrite. Leaving it is cheap only if no shuffle is repeated."""
+        taken = matched_vertices(self._pairs_since(), self._by)
+        return len(self._retired) >= ROUNDS_PER_REWRITE or not fits_broadcast(taken)
+
+    def known_at_most(self, bound: float) -> bool:
+        return self._stored is not None and self._stored.rows <= bound
+
+    def count(self) -> int:
+        """The exact number of active edges, which are stored anew unless they are current."""
+        if self._retired or self._stored is None:
+            current = store(self.edges())
+            self.release()
+            self._edges, self._stored, self._retired = current.df, current, []
+        return self._stored.rows
+
+    def release(self) -> None:
+        if self._stored is not None:
+            self._stored.release()
+
+    def _pairs_since(self) -> Counted:
+        parts = self._retired
+        return Counted(union_all(part.df for part in parts), sum(part.rows for part in parts))

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from edgemate.plans.files import hadoop_path, work_folder
 
+# Stored rows are read by no more tasks than they fill, so the late steps of a loop stay cheap.
+MIN_BYTES_PER_TASK = 2**19
+STATE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -53,12 +60,14 @@ def store(df: DataFrame, *, session: SparkSession | None = None, **totals: str)
     observation = Observation()
     metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **totals}.items()]
     path = work_folder(spark, "state")
-    df.observe(observation, *metrics).write.option("parquet.enable.dictionary", False).parquet(path)
+    df.observe(observation, *metrics).write.options(**STATE_OPTIONS).parquet(path)
     system, location = hadoop_path(spark, path)
     system.deleteOnExit(location)
 
     observed = observation.get
-    stored = Counted(spark.read.schema(df.schema).parquet(path), observed["rows"], observed, path)
+    tasks = system.getContentSummary(location).getLength() // MIN_BYTES_PER_TASK + 1
+    saved = spark.read.schema(df.schema).parquet(path).coalesce(tasks)
+    stored = Counted(saved, observed["rows"], observed, path)
     if (scope := _scope.get()) is not None:
         scope.append(stored)
     return stored

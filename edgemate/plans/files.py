@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -81,14 +82,19 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting unset, and then gets a temporary folder.
+    Only a local session may leave the setting unset, and then gets a temporary folder that is
+    removed when the application exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise EdgemateError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="edgemate-"))
+        if not configured:
+            configured = Path(tempfile.mkdtemp(prefix="edgemate-")).as_uri()
+            system, location = hadoop_path(spark, configured)
+            system.deleteOnExit(location)
+        context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 

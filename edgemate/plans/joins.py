@@ -57,14 +57,17 @@ def fits_broadcast(table: Counted) -> bool:
 
 
 def join_side(table: Counted) -> DataFrame:
-    """The table, marked for the cheapest kind of join that its count allows.
+    """The table, marked for the cheapest kind of join that its count allows."""
+    return F.broadcast(table.df) if fits_broadcast(table) else shuffled_side(table)
 
-    It is broadcast if it is under the bound. If a few of its partitions together still are, each
-    task hashes one, and the other side need not be sorted. Beyond that, Spark sorts both sides.
+
+def shuffled_side(table: Counted) -> DataFrame:
+    """The table, marked for a shuffle join.
+
+    If a few of its partitions together are under the broadcast bound, each task hashes one, and
+    the other side need not be sorted. Beyond that, Spark sorts both sides.
     """
     spark = table.df.sparkSession
-    if fits_broadcast(table):
-        return F.broadcast(table.df)
     if TASKS_PER_EXECUTOR * table.rows / shuffle_partitions(spark) <= BROADCAST_ROWS.get(spark):
         return table.df.hint("shuffle_hash")
     return table.df

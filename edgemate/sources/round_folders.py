@@ -3,12 +3,15 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from edgemate.functions.lines import PAIR_LINE
+from edgemate.functions.lines import PAIR_FIELDS, PAIR_LINE
 from edgemate.operators.graph import canonical_edges
-from edgemate.operators.progress import GREEDY, RANDOM, Round
+from edgemate.operators.matching import RoundStore
+from edgemate.operators.progress import GREEDY, RANDOM
 from edgemate.plans import files
+from edgemate.plans.checkpoints import Counted
 from edgemate.plans.literals import report_table
 from edgemate.sources.edge_files import parse_lines, read_lines
 
@@ -71,17 +74,32 @@ def read_rounds(spark: SparkSession, run_folder: str, names: Sequence[str]) -> D
     )
 
 
-def write_rounds(rounds: Sequence[Round], pairs: DataFrame, run_folder: str) -> None:
-    """Write the pairs of each round to its own finished folder, even if the round is empty.
+class RoundFolders(RoundStore):
+    """Writes each round of a run to its own finished folder, which the run then reads from.
 
-    Folders appear whole and in round order, so a run that stops here can be resumed.
+    Folders appear whole and in round order, so a run that stops at any point can be resumed.
     """
-    spark = pairs.sparkSession
-    with files.staging(spark, run_folder) as staged:
-        lines = pairs.selectExpr("phase", "round", f"{PAIR_LINE} AS line")
-        lines.write.partitionBy("phase", "round").text(staged)
-        for finished in rounds:
-            part = f"{staged}/phase={finished.phase}/round={finished.number}"
-            files.touch(spark, f"{part}/{FINISHED_MARKER}")
-            name = folder_name(finished.phase, finished.number)
-            files.publish(spark, part, f"{run_folder}/{name}")
+
+    def __init__(self, spark: SparkSession, run_folder: str):
+        self._spark, self._run_folder = spark, run_folder
+        files.make_folder(spark, run_folder)
+
+    def save(self, pairs: DataFrame, phase: str, number: int) -> Counted:
+        written = Observation()
+        with files.staging(self._spark, self._run_folder) as staged:
+            lines = pairs.selectExpr(PAIR_LINE).observe(written, F.expr("count(1) AS rows"))
+            lines.write.text(staged)
+            if not (rows := written.get["rows"]):
+                return Counted(pairs.where("false"), 0)
+            folder = self._publish(staged, phase, number)
+        return Counted(self._spark.read.text(folder).selectExpr(*PAIR_FIELDS), rows)
+
+    def save_empty(self, phase: str, number: int) -> None:
+        with files.staging(self._spark, self._run_folder) as staged:
+            self._publish(staged, phase, number)
+
+    def _publish(self, staged: str, phase: str, number: int) -> str:
+        folder = f"{self._run_folder}/{folder_name(phase, number)}"
+        files.touch(self._spark, f"{staged}/{FINISHED_MARKER}")
+        files.publish(self._spark, staged, folder)
+        return folder

@@ -41,7 +41,9 @@ def spark(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
@@ -73,8 +75,7 @@ def configure(spark):
 
 @pytest.fixture
 def large_plans(configure):
-    """Take the plans meant for large inputs: shuffle joins, salting and no single-task ending."""
+    """Take the plans meant for large inputs: shuffle joins and salting."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.BROADCAST_ROWS, 0)
     configure(settings.HOT_KEY_ROWS, 1)
-    configure(settings.REMNANT_EDGES, 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgemate import settings
 from edgemate.operators.graph import open_edges, simple_graph
-from edgemate.operators.matching import mutual_choice, propose_edges
+from edgemate.operators.matching import mutual_choice, propose_edges, random_matching
 from edgemate.plans.checkpoints import checkpoint_scope, counted, store
 from edgemate.plans.joins import copy_to_groups, intersect, lookup
 from edgemate.sources.tables import read_table
@@ -30,9 +30,7 @@ def hub_edges(spark):
     return spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS u", "id + 100000 AS v")
 
 
-@pytest.mark.parametrize("parquet_from", [0, 2**40])
-def test_stored_rows_are_counted_and_released(spark, configure, parquet_from):
-    configure(settings.PARQUET_STATE_BYTES, parquet_from)
+def test_stored_rows_are_counted_and_released(spark):
     with checkpoint_scope():
         stored = store(spark.range(10), total="sum(id)")
         assert (stored.rows, stored.totals["total"], stored.df.count()) == (10, 45, 10)
@@ -60,6 +58,19 @@ def test_a_hub_is_spread_over_the_partitions(spark, configure, hub_edges, capsys
     assert max(rows for _, rows in loads) < 10_000 / 3
 
 
+@pytest.mark.usefixtures("large_plans")
+def test_a_loop_samples_its_hot_keys_once(hub_edges, monkeypatch):
+    samples, sample = [], type(hub_edges).sample
+
+    def counting(*arguments, **options):
+        samples.append(arguments)
+        return sample(*arguments, **options)
+
+    monkeypatch.setattr(type(hub_edges), "sample", counting)
+    assert len(random_matching(hub_edges, max_rounds=3).rounds) == 3
+    assert len(samples) == 1
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_intersect_and_copy_at_any_size(spark, configure, broadcast_rows):
     configure(settings.BROADCAST_ROWS, broadcast_rows)
@@ -70,6 +81,7 @@ def test_intersect_and_copy_at_any_size(spark, configure, broadcast_rows):
 
 
 def test_the_kind_of_join_follows_the_count(spark, configure, hub_edges, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     matching = store(table(spark, [(1, 2), (3, 4)]))
     assert plan_of(open_edges(hub_edges, matching), capsys).count("BroadcastHashJoin") == 2
     configure(settings.BROADCAST_ROWS, 3)
