@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from edgemate.operators.exact import maximum_matching
+from edgemate.operators.exact import maximum_matching, require_at_most
 from edgemate.operators.graph import degrees, simple_graph, vertices
 from edgemate.plans import files
-from edgemate.plans.checkpoints import checkpoint_scope, store
-from edgemate.plans.joins import union_all
+from edgemate.plans.checkpoints import Counted, checkpoint_scope, store
 from edgemate.sources.edge_files import load_pairs, write_edges
 
 logger = logging.getLogger(__name__)
@@ -22,6 +21,7 @@ class SolverReport:
     graphs: int
     vertices: int
     edges: int
+    bad_lines: int
     matching_size: int
     seconds: float
 
@@ -38,28 +38,26 @@ def solve_graphs(
 
     Writes two tables under ``output_path``: ``pairs`` with ``(key, u, v)``, and ``graphs`` with
     the ``vertices``, ``edges`` and ``matching_size`` of each graph. The report has their totals.
-    A graph with more than ``max_edges`` edges raises ``GraphTooLargeError``.
+
+    A graph with more than ``max_edges`` edges raises ``GraphTooLargeError``. If no limit is given,
+    graphs may have any size, and ``maximum_matching`` applies its own to their connected pieces.
     """
     started = time.monotonic()
     files.require_absent(spark, output_path)
     with checkpoint_scope():
         graphs = store(simple_graph(spark.read.parquet(input_path), by=[key]))
-        maximum_matching(graphs, [key], max_edges).write.parquet(f"{output_path}/pairs")
-        pairs = spark.read.schema(graphs.df.schema).parquet(f"{output_path}/pairs")
-        summary = store(
-            union_all([degrees(graphs.df, [key]), pairs], pad=True)
+        sizes = store(
+            degrees(graphs.df, [key])
             .groupBy(key)
-            .agg(
-                F.expr("count(id) AS vertices"),
-                F.expr("sum(degree) DIV 2 AS edges"),
-                F.expr("count(u) AS matching_size"),
-            ),
+            .agg(F.expr("count(1) AS vertices"), F.expr("sum(degree) DIV 2 AS edges")),
             vertices="coalesce(sum(vertices), 0)",
-            pairs="coalesce(sum(matching_size), 0)",
+            largest="coalesce(max(edges), 0)",
         )
-        summary.df.write.parquet(f"{output_path}/graphs")
-    totals = summary.totals
-    return _report(summary.rows, totals["vertices"], graphs.rows, totals["pairs"], started)
+        pairs = _solve(graphs, [key], sizes.totals["largest"], max_edges)
+        pairs.df.write.parquet(f"{output_path}/pairs")
+        found = pairs.df.groupBy(key).agg(F.expr("count(1) AS matching_size"))
+        sizes.df.join(found, key).write.parquet(f"{output_path}/graphs")
+    return _report(started, sizes.rows, sizes.totals["vertices"], graphs.rows, 0, pairs.rows)
 
 
 def solve_files(
@@ -71,17 +69,28 @@ def solve_files(
     strict: bool = False,
     single_file: bool = True,
 ) -> SolverReport:
-    """Write a maximum matching of one graph in edge files, solved piece by piece."""
+    """Write a maximum matching of one graph in edge files, ascending by ``u``.
+
+    The graph is solved piece by piece. ``max_edges`` is as for ``solve_graphs``.
+    """
     started = time.monotonic()
     files.require_absent(spark, output_path)
     with checkpoint_scope():
-        graph = load_pairs(spark, graph_path, strict).graph
-        pairs = store(maximum_matching(graph, max_edges=max_edges))
-        write_edges(pairs.df, output_path, single_file)
-        return _report(1, vertices(graph.df).count(), graph.rows, pairs.rows, started)
+        source = load_pairs(spark, graph_path, strict)
+        pairs = _solve(source.graph, [], source.links, max_edges)
+        write_edges(pairs.df, output_path, single_file, ordered=True)
+        ids = vertices(source.graph.df).count()
+    return _report(started, 1, ids, source.links, source.bad_lines, pairs.rows)
+
+
+def _solve(graphs: Counted, by: list[str], largest: int, max_edges: int | None) -> Counted:
+    if max_edges is None:
+        return store(maximum_matching(graphs, by))
+    require_at_most(largest, max_edges, "a graph")
+    return store(maximum_matching(graphs, by, max_edges))
 
 
-def _report(graphs: int, ids: int, edges: int, pairs: int, started: float) -> SolverReport:
-    report = SolverReport(graphs, ids, edges, pairs, time.monotonic() - started)
+def _report(started: float, *counts: int) -> SolverReport:
+    report = SolverReport(*counts, time.monotonic() - started)
     logger.info("%s", report)
     return report

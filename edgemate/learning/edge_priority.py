@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.learning.features import fit_linear, vertex_statistics
-from edgemate.operators.exact import maximum_matching, solvable_graphs
+from edgemate.operators.exact import DEFAULT_MAX_EDGES, maximum_matching
 from edgemate.operators.priorities import ranked_matching
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
 from edgemate.plans.joins import flag_members, join_ends, union_all
@@ -39,21 +39,23 @@ class LearnedMatching:
     held_out_share: float | None
 
 
-def learned_matching(edges: Rows, by: Sequence[str], held_out: str) -> LearnedMatching:
+def learned_matching(
+    edges: Rows, by: Sequence[str], held_out: str, max_edges: int = DEFAULT_MAX_EDGES
+) -> LearnedMatching:
     """Score each edge by its chance to be in a maximum matching, and match greedily by score.
 
     ``held_out`` is a SQL condition on ``by``. Those graphs' optima serve only to measure the share.
-    A graph too large to be solved has no labels, and is only scored and matched.
+    Every graph is solved, and fails the job if ``maximum_matching`` cannot within ``max_edges``.
     """
     graphs = counted(edges)
-    solved = maximum_matching(solvable_graphs(graphs, by), by)
+    solved = maximum_matching(graphs, by, max_edges)
     optimum = store(solved, training=f"count_if(NOT ({held_out}))")
     described = join_ends(graphs.df, store(vertex_statistics(graphs.df, by)), "inner", by)
     described = store(flag_members(described, optimum, "optimal"))
 
     score = FEATURES["urgency"]
     if optimum.totals["training"]:
-        training = solvable_graphs(described, by).df.where(f"NOT ({held_out})")
+        training = described.df.where(f"NOT ({held_out})")
         score = fit_linear(training, FEATURES, "int(optimal)")
 
     scored = described.df.selectExpr(*by, "u", "v", f"double({score}) AS score")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.learning.features import fit_linear, vertex_statistics
-from edgemate.operators.exact import maximum_matching, solvable_graphs
+from edgemate.operators.exact import DEFAULT_MAX_EDGES, maximum_matching
 from edgemate.plans.checkpoints import Rows, counted, store
 
 logger = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ FEATURES = {
     "odd_one_out": "(vertices - spare_leaves) % 2 / vertices",
 }
 UPPER_BOUND = "((vertices - spare_leaves) DIV 2)"
-IS_TRAINING = "NOT held_out AND optimum IS NOT NULL"
+IS_TRAINING = "NOT held_out"
 
 
 @dataclass(frozen=True)
@@ -40,16 +40,18 @@ class SizePrediction:
     baseline_error: float | None
 
 
-def predict_optimum(edges: Rows, by: Sequence[str], held_out: str) -> SizePrediction:
+def predict_optimum(
+    edges: Rows, by: Sequence[str], held_out: str, max_edges: int = DEFAULT_MAX_EDGES
+) -> SizePrediction:
     """Fit the share of vertices that a maximum matching covers, and predict every graph's size.
 
     ``held_out`` is a SQL condition on ``by``. Those graphs' optima serve only to measure the error.
-    A graph too large to be solved has no label, and is only predicted.
+    Every graph is solved, and fails the job if ``maximum_matching`` cannot within ``max_edges``.
     """
     graphs = counted(edges)
-    solved = maximum_matching(solvable_graphs(graphs, by), by)
+    solved = maximum_matching(graphs, by, max_edges)
     optima = solved.groupBy(*by).agg(F.expr("count(1) AS optimum"))
-    labelled = _graph_statistics(graphs.df, by).join(optima, list(by), "left")
+    labelled = _graph_statistics(graphs.df, by).join(optima, list(by))
     table = store(
         labelled.selectExpr("*", f"{held_out} AS held_out"), training=f"count_if({IS_TRAINING})"
     )

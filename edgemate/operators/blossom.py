@@ -12,19 +12,54 @@ import pyarrow as pa
 from edgemate.plans.tasks import number_vertices, send_with_tasks
 
 FREE = -1
+INNER = -2
+UNREACHED = -3
 
 
 def solve_batch(edges: pa.Table, by: Sequence[str]) -> pa.Table:
-    """The rows of a maximum matching of each graph in the batch, whatever the row order."""
+    """The rows of a maximum matching of each graph in the batch.
+
+    The pairs of a component depend on nothing else in the batch, nor on the order of the rows.
+    """
+    ends, ids = number_vertices(edges, by)
+    mate, _ = _solve(ends, len(ids))
+    return edges.filter(pa.array(mate[ends[0]] == ends[1]))
+
+
+def certify_batch(edges: pa.Table, by: Sequence[str]) -> pa.Table:
+    """``(id, role, piece, matched)`` for every vertex of each graph in the batch.
+
+    The trees in which searches failed hold the decomposition of Gallai and Edmonds: their
+    blossoms are the pieces of optional vertices, and their other vertices the bottlenecks.
+    """
     ends, ids = number_vertices(edges, by)
+    mate, exhausted = _solve(ends, len(ids))
+    base = np.full(len(ids), UNREACHED)
+    base[list(exhausted)] = list(exhausted.values())
+    # Vertices are numbered in id order, so the first of a blossom has its smallest id.
+    _, first, blossom = np.unique(base, return_index=True, return_inverse=True)
+    an_edge = np.unique(ends, return_index=True)[1] % len(edges)
+    return pa.table(
+        {
+            **{name: edges[name].take(an_edge) for name in by},
+            "id": ids,
+            "role": np.select([base >= 0, base == INNER], ["optional", "bottleneck"], "settled"),
+            "piece": pa.array(ids[first][blossom], mask=base < 0),
+            "matched": mate != FREE,
+        }
+    )
+
+
+def _solve(ends: np.ndarray, vertices: int) -> tuple[np.ndarray, dict[int, int]]:
+    """The mate of each vertex, and the vertices that failed searches have exhausted."""
     tails, heads = ends.ravel(), ends[::-1].ravel()
-    degree = np.bincount(tails, minlength=len(ids))
+    degree = np.bincount(tails, minlength=vertices)
     ordered = heads[np.lexsort((heads, degree[heads], tails))].tolist()
     stops = np.cumsum(degree).tolist()
     neighbors = [ordered[start:stop] for start, stop in zip([0, *stops], stops)]
 
     # Serving low degrees first leaves few vertices to search from.
-    mate = [FREE] * len(ids)
+    mate = [FREE] * vertices
     by_degree = np.argsort(degree, kind="stable").tolist()
     for x in by_degree:
         if mate[x] == FREE:
@@ -32,17 +67,20 @@ def solve_batch(edges: pa.Table, by: Sequence[str]) -> pa.Table:
             if y != FREE:
                 mate[x], mate[y] = y, x
 
-    exhausted: set[int] = set()
+    exhausted: dict[int, int] = {}
     for x in by_degree:
         if mate[x] == FREE:
             _search(x, neighbors, mate, exhausted)
-    return edges.filter(pa.array(np.array(mate)[ends[0]] == ends[1]))
+    return np.array(mate), exhausted
 
 
-def _search(root: int, neighbors: list[list[int]], mate: list[int], exhausted: set[int]) -> None:
+def _search(
+    root: int, neighbors: list[list[int]], mate: list[int], exhausted: dict[int, int]
+) -> None:
     """Grow an alternating tree from a free vertex, and flip the first augmenting path found.
 
-    A tree without such a path can never be part of one, so its vertices join ``exhausted``.
+    A tree without such a path can never be part of one, so its vertices join ``exhausted``: the
+    outer ones with the base of their blossom, and the others as ``INNER``.
     """
     blossom = {root: root}
     depth = {root: 0}
@@ -79,7 +117,8 @@ def _search(root: int, neighbors: list[list[int]], mate: list[int], exhausted: s
                 blossom[mate[y]] = mate[y]
                 depth[mate[y]] = depth[base(x)] + 1
                 outer.append(mate[y])
-    exhausted.update(outer, entered_from)
+    exhausted.update(dict.fromkeys(entered_from, INNER))
+    exhausted.update((vertex, base(vertex)) for vertex in outer)
 
 
 def _flip(

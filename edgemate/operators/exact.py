@@ -1,71 +1,70 @@
 """Maximum matchings of many independent graphs.
 
-Spark cuts the input into pieces of checked size, and tasks solve the pieces in batches. A small
-graph is one piece. A large one is first reduced by distributed steps that lose nothing: leaves
-are matched with their neighbours, which dissolves stars and hubs, and the rest is split into
-connected components. A piece that is still too large for a task fails the job; nothing is ever
-approximated.
+Leaves are matched with their neighbours first, which loses nothing and dissolves stars and hubs.
+The rest is cut into pieces of counted size, and tasks solve the pieces in batches. A small graph
+is one piece and a large one is split into its connected components, with the same result. A
+piece over the caller's limit fails the job; nothing is ever approximated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgemate.errors import GraphTooLargeError
-from edgemate.operators.blossom import solve_batch
+from edgemate.operators.blossom import certify_batch, solve_batch
 from edgemate.operators.components import connected_components, with_components
-from edgemate.operators.graph import arcs, edge_ends, open_edges, simple_graph, with_partners
+from edgemate.operators.graph import arcs, open_edges, simple_graph
 from edgemate.operators.improve import improve_matching
 from edgemate.operators.matching import greedy_matching
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import lookup, union_all
-from edgemate.settings import PIECE_EDGES, SPLIT_EDGES
+from edgemate.plans.joins import lookup
+from edgemate.settings import BATCH_EDGES
+from edgemate.sources.tables import PAIR_SCHEMA
 
-EDGES_PER_BATCH = 20_000
-MAX_BATCHES_PER_TASK = 100
-LEAST_PEELED_SHARE = 0.1
+# A task needs about 300 bytes for each edge that it solves.
+DEFAULT_MAX_EDGES = 10_000_000
+BATCHES_PER_TASK = 100
+_LARGEST = "coalesce(max(count), 0)"
+
+Kernel = Callable[[pa.Table, Sequence[str]], pa.Table]
 
 
 def maximum_matching(
-    edges: Rows, by: Sequence[str] = (), max_edges: int | None = None
+    edges: Rows, by: Sequence[str] = (), max_edges: int = DEFAULT_MAX_EDGES
 ) -> DataFrame:
     """``(u, v)``: a largest possible matching of each graph.
 
-    Raises ``GraphTooLargeError`` if a graph has more than ``max_edges`` edges, or if a piece
-    that cannot be split has more than ``spark.edgemate.pieceEdges``.
+    No task holds more than ``max_edges`` edges at a time. A connected piece that is larger, once
+    the leaves are matched, raises ``GraphTooLargeError``.
     """
-    graphs = counted(edges)
-    rows = graphs.df.select(*by, "u", "v")
-    spark = rows.sparkSession
-    if not by:
-        _require_at_most(graphs.rows, max_edges, "the graph")
-        return _reduce_and_solve(Counted(rows, graphs.rows), by)
-
-    split_above = min(SPLIT_EDGES.get(spark), PIECE_EDGES.get(spark))
-    sizes = store(
-        rows.groupBy(*by).count(),
-        largest="coalesce(max(count), 0)",
-        large=f"count_if(count > {split_above})",
-    )
-    _require_at_most(sizes.totals["largest"], max_edges, "a graph")
-    if not sizes.totals["large"]:
-        return solve_pieces(Counted(rows, graphs.rows), by)
+    graphs = counted(edges).df.select(*by, "u", "v")
+    leaves = store(leaf_pairs(graphs, by))
+    pieces = _pieces(store(open_edges(graphs, leaves, by)), by, max_edges)
+    solved = _in_batches(pieces, solve_batch, PAIR_SCHEMA, max_edges)
+    return leaves.df.unionByName(solved.drop("component"))
+
 
-    large = Counted(sizes.df.where(f"count > {split_above}"), sizes.totals["large"])
-    solved = solve_pieces(Counted(lookup(rows, large, by, "left_anti"), graphs.rows), by)
-    return solved.unionByName(_reduce_and_solve(store(lookup(rows, large, by, "left_semi")), by))
+def certify_optimum(
+    edges: Rows, by: Sequence[str], max_edges: int = DEFAULT_MAX_EDGES
+) -> DataFrame:
+    """``(id, role, piece, optimum_size)`` for every vertex: a proof of each graph's optimum.
 
+    A vertex is ``optional`` if some maximum matching leaves it free, a ``bottleneck`` if it is not
+    but has an optional neighbour, and ``settled`` otherwise. The optional vertices fall into
+    connected pieces of odd size, named by their smallest id. Each piece needs a bottleneck to be
+    matched in full, so no matching has more than ``(vertices + bottlenecks - pieces) / 2`` pairs.
 
-def solvable_graphs(edges: Counted, by: Sequence[str]) -> Counted:
-    """The edges of the graphs that ``maximum_matching`` is sure to accept."""
-    bound = PIECE_EDGES.get(edges.df.sparkSession)
-    if edges.rows <= bound:
-        return edges
-    large = store(edges.df.groupBy(*by).count().where(f"count > {bound}"), edges="sum(count)")
-    rest = lookup(edges.df, large, by, "left_anti")
-    return Counted(rest, edges.rows - (large.totals["edges"] or 0))
+    A component with more than ``max_edges`` edges raises ``GraphTooLargeError``.
+    """
+    schema = "id bigint, role string, piece bigint, matched boolean"
+    pieces = _pieces(counted(edges), by, max_edges)
+    roles = store(_in_batches(pieces, certify_batch, schema, max_edges)).df
+    sizes = store(roles.groupBy(*by).agg(F.expr("count_if(matched) DIV 2 AS optimum_size")))
+    return lookup(roles, sizes, by).select(*by, "id", "role", "piece", "optimum_size")
 
 
 def leaf_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -81,29 +80,6 @@ def leaf_pairs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return simple_graph(chosen, "id", "partner", by)
 
 
-def solve_pieces(edges: Counted, by: Sequence[str]) -> DataFrame:
-    """Solve graphs whose sizes the caller has checked, many of them per Python call."""
-    batches = edges.rows // EDGES_PER_BATCH + 1
-    cores = edges.df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(batches, cores), batches // MAX_BATCHES_PER_TASK)
-
-    def solve(batch: pa.Table) -> pa.Table:
-        return solve_batch(batch.drop_columns("_batch"), by)
-
-    return (
-        edges.df.selectExpr("*", f"int(pmod(xxhash64({', '.join(by)}), {batches})) AS _batch")
-        .repartitionById(tasks, "_batch")
-        .groupBy("_batch")
-        .applyInArrow(solve, edges.df.schema)
-    )
-
-
-def vertex_solutions(edges: DataFrame, matching: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``(id, partner, matching_size)`` for every vertex of every solved graph."""
-    sizes = store(matching.groupBy(*by).agg(F.expr("count(1) AS matching_size")))
-    return lookup(with_partners(edge_ends(edges, by), matching, by), sizes, by)
-
-
 def best_by_component(edges: Rows, exact_up_to: int) -> DataFrame:
     """``(id, component, is_exact, partner)`` for every vertex.
 
@@ -111,13 +87,14 @@ def best_by_component(edges: Rows, exact_up_to: int) -> DataFrame:
     matching without short augmenting paths, at least two thirds of their optimum.
     """
     graph = counted(edges)
-    _require_at_most(exact_up_to, PIECE_EDGES.get(graph.df.sparkSession), "an exact component")
     components = connected_components(graph)
     labelled = store(with_components(graph.df, components))
-    large = store(labelled.df.groupBy("component").count().where(f"count > {int(exact_up_to)}"))
+    sizes = store(labelled.df.groupBy("component").count())
+    is_large = F.col("count") > exact_up_to
+    large = store(sizes.df.where(is_large))
 
-    small_edges = lookup(labelled.df, large, ["component"], "left_anti")
-    exact = solve_pieces(Counted(small_edges, labelled.rows), ["component"]).select("u", "v")
+    small = _Pieces(labelled, store(sizes.df.where(~is_large), largest=_LARGEST), ["component"])
+    exact = _in_batches(small, solve_batch, PAIR_SCHEMA, exact_up_to).select("u", "v")
     large_edges = store(lookup(labelled.df, large, ["component"], "left_semi").select("u", "v"))
     improved = improve_matching(large_edges.df, greedy_matching(large_edges).matching).pairs
 
@@ -128,28 +105,63 @@ def best_by_component(edges: Rows, exact_up_to: int) -> DataFrame:
     )
 
 
-def _require_at_most(edges: int, limit: int | None, what: str) -> None:
-    if limit is not None and edges > limit:
+def require_at_most(edges: int, limit: int, what: str) -> None:
+    if edges > limit:
         raise GraphTooLargeError(f"{what} has {edges} edges, and the limit is {limit}")
 
 
-def _reduce_and_solve(core: Counted, by: Sequence[str]) -> DataFrame:
-    found = []
-    while True:
-        before, leaves = core, store(leaf_pairs(core.df, by))
-        found.append(leaves.df)
-        if not leaves.rows:
-            break
-        core = store(open_edges(core.df, leaves, by))
-        before.release()
-        if not 0 < core.rows <= (1 - LEAST_PEELED_SHARE) * before.rows:
-            break
-
-    if core.rows:
-        piece = [*by, "component"]
-        pieces = store(with_components(core.df, connected_components(core, by), by))
-        largest = pieces.df.groupBy(*piece).count().agg(F.max("count")).first()[0]
-        _require_at_most(largest, PIECE_EDGES.get(core.df.sparkSession), "a connected piece")
-        found.append(solve_pieces(pieces, piece).drop("component"))
-    core.release()
-    return union_all(found)
+@dataclass(frozen=True)
+class _Pieces:
+    """Edges, and the ``count`` of each piece to be solved. The columns ``keys`` name a piece."""
+
+    edges: Counted
+    sizes: Counted
+    keys: list[str]
+
+
+def _pieces(edges: Counted, by: Sequence[str], max_edges: int) -> _Pieces:
+    """Split the graphs that are larger than a batch. The others are their own ``component`` 0."""
+    rows, keys = edges.df.select(*by, "u", "v"), [*by, "component"]
+    if by:
+        is_large = f"count > {min(BATCH_EDGES.get(rows.sparkSession), max_edges)}"
+        sizes = store(rows.groupBy(*by).count(), largest=_LARGEST, large=f"count_if({is_large})")
+        if not sizes.totals["large"]:
+            return _Pieces(Counted(rows, edges.rows), sizes, list(by))
+        large = Counted(sizes.df.where(is_large), sizes.totals["large"])
+        whole = lookup(rows, large, by, "left_anti")
+        split = store(lookup(rows, large, by, "left_semi"))
+    else:
+        whole, split = rows.where("false"), Counted(rows, edges.rows)
+    labelled = with_components(split.df, connected_components(split, by), by)
+    labelled = store(labelled.unionByName(whole.selectExpr("*", "0L AS component")))
+    return _Pieces(labelled, store(labelled.df.groupBy(*keys).count(), largest=_LARGEST), keys)
+
+
+def _in_batches(pieces: _Pieces, kernel: Kernel, columns: str, max_edges: int) -> DataFrame:
+    """The ``columns`` that ``kernel`` returns for the pieces, after their keys.
+
+    Pieces are dealt to tasks by hash. There, the small ones are lined up and cut into batches by
+    their running count, and each large one is a batch of its own.
+    """
+    require_at_most(pieces.sizes.totals["largest"], max_edges, "a connected piece")
+    edges, keys, spark = pieces.edges.df, pieces.keys, pieces.edges.df.sparkSession
+    # The last piece of a batch may begin just short of this, and be as large again.
+    fill = max(min(BATCH_EDGES.get(spark), max_edges // 2), 1)
+    batches = pieces.edges.rows // fill + 1
+    tasks = max(min(batches, spark.sparkContext.defaultParallelism), batches // BATCHES_PER_TASK)
+
+    in_task = f"OVER (PARTITION BY _task ORDER BY count, {', '.join(keys)})"
+    batch = f"if(count > {fill}, -row_number() {in_task}, (sum(count) {in_task} - count) DIV {fill})"
+    dealt = pieces.sizes.df.withColumn("_task", F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int"))
+    packed = Counted(dealt.selectExpr(*keys, "_task", f"{batch} AS _batch"), pieces.sizes.rows)
+
+    def solve(rows: pa.Table) -> pa.Table:
+        return kernel(rows.select([*keys, "u", "v"]), keys)
+
+    schema = StructType([*edges.select(*keys).schema, *StructType.fromDDL(columns)])
+    return (
+        lookup(edges, packed, keys)
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", "_batch")
+        .applyInArrow(solve, schema)
+    )

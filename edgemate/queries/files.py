@@ -12,6 +12,7 @@ from edgemate.jobs.improver import improve_files
 from edgemate.jobs.line_check import quarantine_bad_lines
 from edgemate.jobs.matcher import match_files, resume_matcher
 from edgemate.jobs.procedure import STAGES, match_verify_improve
+from edgemate.jobs.solver import solve_files
 from edgemate.jobs.verifier import verify_files
 from edgemate.plans.files import work_folder
 from edgemate.plans.joins import union_all
@@ -186,6 +187,13 @@ def resume_capped_improver(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def solve_graph_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact solver's output file for the island graph: a largest possible matching."""
+    output = work_folder(spark, "solved")
+    solve_files(spark, restore_archive(spark, data_dir, "island_lines"), output)
+    return _written_pairs(spark, output)
+
+
 def match_verify_improve_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both verified output files of the whole procedure on the text graph."""
     output = work_folder(spark, "procedure")

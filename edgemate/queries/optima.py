@@ -6,8 +6,10 @@ from edgemate.jobs.solver import solve_graphs
 from edgemate.learning.edge_priority import learned_matching
 from edgemate.learning.optimum_size import predict_optimum
 from edgemate.operators import exact, experiments
-from edgemate.operators.graph import canonical_edges, simple_graph
+from edgemate.operators.graph import canonical_edges, edge_ends, simple_graph, with_partners
+from edgemate.plans.checkpoints import Counted
 from edgemate.plans.files import work_folder
+from edgemate.plans.joins import lookup
 from edgemate.queries.inputs import network_sql, read_graph
 from edgemate.sources.tables import PAIR_SCHEMA, read_table, table_path
 
@@ -23,10 +25,17 @@ def _small_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
 def maximum_matching_per_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex of the small graphs with its partner in a largest possible matching."""
     output = work_folder(spark, "solved")
-    solve_graphs(spark, table_path(data_dir, "small_graphs"), output)
+    report = solve_graphs(spark, table_path(data_dir, "small_graphs"), output)
     pairs = spark.read.schema(f"graph_id bigint, {PAIR_SCHEMA}").parquet(f"{output}/pairs")
     rows = canonical_edges(read_table(spark, data_dir, "small_graphs"), by=BY_GRAPH)
-    return exact.vertex_solutions(rows.where("u < v"), pairs, BY_GRAPH)
+    sizes = spark.read.schema("graph_id bigint, matching_size bigint").parquet(f"{output}/graphs")
+    everyone = with_partners(edge_ends(rows.where("u < v"), BY_GRAPH), pairs, BY_GRAPH)
+    return lookup(everyone, Counted(sizes, report.graphs), BY_GRAPH)
+
+
+def certify_optimum_per_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why no small graph has a larger matching: who may stay free, and whom those compete for."""
+    return exact.certify_optimum(_small_graphs(spark, data_dir), BY_GRAPH)
 
 
 def best_matching_by_component(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,8 @@ BROADCAST_ROWS = Setting("spark.edgemate.broadcastRows", 2_000_000)
 # Rows under one key from which a shuffle join spreads that key over all partitions.
 HOT_KEY_ROWS = Setting("spark.edgemate.hotKeyRows", 100_000)
 
-# Most edges that a loop may have left when it finishes them in a single task. 0 turns that off.
-REMNANT_EDGES = Setting("spark.edgemate.remnantEdges", 250_000)
-
 # Free neighbours per side of one tile, the unit in which the paths through a pair are listed.
 TILE_SIDE = Setting("spark.edgemate.tileSide", 256)
 
-# Edges above which the exact solver reduces and splits a graph on the cluster before solving it.
-SPLIT_EDGES = Setting("spark.edgemate.splitEdges", 200_000)
-
-# Most edges of a piece that the exact solver holds in one task. A larger piece fails the job.
-PIECE_EDGES = Setting("spark.edgemate.pieceEdges", 10_000_000)
+# Edges that the exact solver packs into one call. A larger graph is first split into components.
+BATCH_EDGES = Setting("spark.edgemate.batchEdges", 20_000)

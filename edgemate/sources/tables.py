@@ -19,6 +19,7 @@ SCHEMAS = {
     "small_graphs": f"graph_id bigint, {EDGE_LIST_SCHEMA}",
     "graph_lines": LINE_SCHEMA,
     "matching_lines": LINE_SCHEMA,
+    "island_lines": LINE_SCHEMA,
     "round_lines": f"folder string, {LINE_SCHEMA}",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int",
 }

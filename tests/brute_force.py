@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import xxhash
 
 PRIME = 2**31 - 1
 
@@ -40,6 +41,12 @@ def portable_hash(*parts):
     return int(hashlib.md5(":".join(map(str, parts)).encode()).hexdigest()[:15], 16)
 
 
+def fast_coin(seed, round_number, vertex):
+    """Spark's xxhash64 starts from 42, and hashes each argument with the hash so far as seed."""
+    state = xxhash.xxh64_intdigest(f"{seed}:{round_number}".encode(), 42)
+    return xxhash.xxh64_intdigest(vertex.to_bytes(8, "little", signed=True), state) & 1
+
+
 def sound_pairs(graph, claimed):
     listed = simple(claimed) & graph
     uses = Counter(ends(listed))
@@ -140,6 +147,38 @@ def optimum(graph):
     return rank // 2
 
 
+def roles(graph):
+    """``{id: (role, piece)}``, from solving the graph again without each vertex in turn."""
+    around, best = neighbors(graph), optimum(graph)
+    optional = {x for x in around if optimum({edge for edge in graph if x not in edge}) == best}
+    piece = components({edge for edge in graph if optional.issuperset(edge)})
+    others = {x: ("bottleneck" if around[x] & optional else "settled", None) for x in around}
+    return others | {x: ("optional", piece.get(x, x)) for x in optional}
+
+
+def flipped(graph, pairs, paths):
+    """The pairs after flipping paths that are disjoint and serve every component that has any."""
+    label, possible = components(graph), short_paths(graph, pairs)
+    assert set(paths) <= possible and len(set(ends(paths))) == 4 * len(paths)
+    assert {label[path[0]] for path in paths} == {label[path[0]] for path in possible}
+    added = simple(pair for a, m, n, b in paths for pair in ((a, m), (n, b)))
+    return set(pairs) - {path[1:3] for path in paths} | added
+
+
+def assert_fills_capacities(graph, capacity, chosen):
+    taken = Counter(ends(chosen))
+    assert set(chosen) <= graph and len(set(chosen)) == len(chosen)
+    assert all(taken[x] <= capacity[x] for x in taken), "a vertex is over its capacity"
+    assert all(any(taken[x] == capacity[x] for x in edge) for edge in graph - set(chosen))
+
+
+def assert_schedule(graph, rows):
+    degree = Counter(ends(graph))
+    assert sorted(row[:2] for row in rows) == sorted(graph)
+    assert all(1 <= slot < degree[u] + degree[v] for u, v, slot in rows)
+    assert len({(x, slot) for *edge, slot in rows for x in edge}) == 2 * len(rows)
+
+
 def assert_matching(graph, pairs):
     assert set(pairs) <= graph, "a pair is not an edge"
     assert len(set(ends(pairs))) == 2 * len(pairs), "a vertex is used twice"

@@ -122,13 +122,14 @@ def write_awkward_tables(folder):
     }
     shapes = [bf.random_graph(n, 3 + n, 2 * n) for n in range(1, 24)] + [friends]
     text = [f"{v},{u}" for u, v in sorted(friends)] + [*READABLE_LINES, *BAD_LINES, *BLANK_LINES]
+    text = ["\ufeff700,701", *text]
     text_files = ("edges.csv", "_edges.gz", ".a:b/[c]*")
     run_files = {
         ("iter_1", "part-0"): ["100,101", "101,100", "", "110,111", "111,112", "7,7", "5,999\r"],
         ("iter_1", "_metadata"): ["120,121"],
         ("iter_2", "part-0"): [],
         ("iter_10", "part 0%"): ["130,131", "100,101"],
-        ("iter_11", "part-0"): ["131,132", "13"],
+        ("iter_11", "part-0"): ["\ufeff134,135", "131,132", "13"],
         ("iter_11", ".part-1.tmp"): ["133,134"],
         ("_old*", "part-0"): ["138,139"],
         **{(name, "_SUCCESS"): [] for name in ("iter_1", "iter_2", "iter_3", "iter_10", "_old*")},
@@ -150,6 +151,7 @@ def write_awkward_tables(folder):
         "small_graphs": [(key - 5, *row) for key, g in enumerate(shapes) for row in _dirty(g)]
         + [(99, 1, 1)],
         "graph_lines": [(text_files[n % 3], n // 3 + 1, line) for n, line in enumerate(text)],
+        "island_lines": [(f"part-{n % 2}", n // 2 + 1, line) for n, line in enumerate(text[::-1])],
         "matching_lines": [
             ("part-0", n + 1, line)
             for n, line in enumerate([*(f"{v} , {u}" for u, v in saved), "", "u,v", "100,139"])

@@ -2,7 +2,7 @@ from statistics import mean
 
 import pytest
 
-from edgemate import settings
+from edgemate import GraphTooLargeError
 from edgemate.learning.edge_priority import learned_matching
 from edgemate.learning.optimum_size import predict_optimum
 from tests import brute_force as bf
@@ -42,13 +42,18 @@ def test_the_learned_order_beats_a_random_one_and_ignores_held_out_graphs(spark)
     assert sorted(rows_of(alone.edges)) == sorted(rows_of(learned.edges.where("NOT held_out")))
 
 
-def test_a_graph_too_large_to_solve_still_gets_its_rows(spark, configure):
+def test_a_large_held_out_graph_counts_in_the_scores(spark):
     """The other graphs are all alike, so every feature and the label are constant as well."""
-    configure(settings.PIECE_EDGES, 50)
-    large = bf.random_graph(0, 40, 200)
-    graphs = keyed(spark, {**{key: {(1, 2)} for key in range(20)}, 21: large})
-
-    sizes = predict_optimum(graphs, ["g"], HELD_OUT).graphs.select("g", "predicted_size")
-    assert sorted(rows_of(sizes)) == [*((key, 1) for key in range(20)), (21, 20)]
-    edges = learned_matching(graphs, ["g"], HELD_OUT).edges
-    bf.assert_maximal(large, rows_of(edges.where("g = 21 AND matched").select("u", "v")))
+    triangles = {edge for n in range(0, 90, 3) for edge in bf.chain(n, n + 1, n + 2, n)}
+    graphs = keyed(spark, {0: triangles, **{key: {(1, 2)} for key in range(20) if key % 5}})
+
+    prediction = predict_optimum(graphs, ["g"], HELD_OUT, max_edges=50)
+    assert rows_of(prediction.graphs.where("held_out").select("predicted_size")) == [(45,)]
+    assert prediction.held_out_error == pytest.approx((45 - 30) / 30)
+    assert learned_matching(graphs, ["g"], HELD_OUT, max_edges=50).held_out_share == 1
+
+
+@pytest.mark.parametrize("learn", [predict_optimum, learned_matching])
+def test_a_graph_that_cannot_be_solved_fails(spark, learn):
+    with pytest.raises(GraphTooLargeError):
+        learn(keyed(spark, {0: bf.random_graph(0, 40, 200)}), ["g"], HELD_OUT, max_edges=50)
