@@ -11,8 +11,13 @@ from edgemate.sources.round_folders import ROUND_PAIR_SCHEMA, finished_rounds, r
 def merge_outputs(
     spark: SparkSession, input_folder: str, output_path: str, single_file: bool = True
 ) -> None:
-    """Concatenate the data files under a folder. Nothing is parsed, trimmed or deduplicated."""
-    write_lines(read_lines(spark, input_folder, lineSep="\n"), output_path, single_file)
+    """Concatenate the data files under a folder. Nothing is parsed, trimmed or deduplicated.
+
+    One file has one writer, which streams the input through. Without ``single_file``, the input
+    is compacted into a few large files in parallel.
+    """
+    lines = read_lines(spark, input_folder, lineSep="\n")
+    write_lines(lines.coalesce(1) if single_file else lines, output_path)
 
 
 def load_rounds(spark: SparkSession, run_folder: str, table_path: str) -> DataFrame:

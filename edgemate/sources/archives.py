@@ -3,60 +3,67 @@
 An archive has the columns ``file_name``, ``line_no`` and ``line``, and may have ``folder``. An
 empty file has a single row with a null line. An archive with folders is a job's working tree, in
 which names that start with ``_`` or ``.`` mark files without data. In a flat one, all is data.
+
+Tasks write each data file straight to where readers find it, as ``file=NAME/part-...``. A long
+file continues in ``file=NAME.1`` and so on, so that no task writes more than ``LINES_PER_FILE``
+lines of it.
 """
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from edgemate.functions.lines import as_written
 from edgemate.plans import files
 from edgemate.plans.joins import shuffle_partitions
+from edgemate.sources.round_folders import FINISHED_MARKER
 
 LINES_PER_FILE = 2_000_000
 
 
-def restore_files(archive: DataFrame, folder: str) -> list[str]:
-    """Write an archive's files under a new folder, and return their relative paths.
-
-    A long file continues in ``name.1``, ``name.2`` and so on, so that no task writes more than
-    ``LINES_PER_FILE`` lines of it. Names are URL-encoded and cannot leave the folder.
-    """
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write an archive's data files, and the markers of its finished folders, to a new folder."""
     spark = archive.sparkSession
     files.require_absent(spark, folder)
+    if "folder" not in archive.columns:
+        write_data_files(archive, folder)
+        return
+    tree = archive.withColumn("subfolder", F.expr(_plain_name("folder")))
+    write_data_files(tree, folder, ["subfolder"])
+    for partition in files.children(spark, folder, "subfolder="):
+        name = unquote(partition.removeprefix("subfolder="))
+        files.publish(spark, f"{folder}/{partition}", f"{folder}/{name}")
+    finished = tree.where(F.col("file_name") == FINISHED_MARKER).select("subfolder").distinct()
+    for (name,) in finished.collect():
+        files.touch(spark, f"{folder}/{name}/{FINISHED_MARKER}")
+
+
+def write_data_files(archive: DataFrame, folder: str, under: Sequence[str] = ()) -> None:
+    """Write an archive's data files, in a subfolder for each value of the columns ``under``."""
+    lines = archive.where("line IS NOT NULL")
     if "folder" in archive.columns:
-        path = f"{_visible(_encoded('folder'))}, {_encoded('file_name')}"
-    else:
-        path = _visible(_encoded("file_name"))
-    piece = f"nullif((line_no - 1) DIV {LINES_PER_FILE}, 0)"
-    # One partition value per file, with a leading 1 if the file has lines and a 0 if it has none.
-    file = f"concat(int(line IS NOT NULL), concat_ws('.', concat_ws('/', {path}), string({piece})))"
-    in_order = (
-        archive.selectExpr(f"{file} AS file", "line_no", "line")
-        .repartition(shuffle_partitions(spark), "file")
-        .sortWithinPartitions("file", "line_no")
-        .drop("line_no")
+        lines = lines.where("left(file_name, 1) NOT IN ('_', '.')")
+    piece = f"string(nullif((line_no - 1) DIV {LINES_PER_FILE}, 0))"
+    name = f"concat_ws('.', {', '.join(map(_plain_name, file_columns(archive)))}, {piece})"
+    opens_file = F.row_number().over(Window.partitionBy(*under, "file").orderBy("line_no")) == 1
+    (
+        lines.withColumn("file", F.expr(name))
+        .repartition(shuffle_partitions(archive.sparkSession), *under, "file")
+        .select(*under, "file", as_written(F.col("line"), opens_file).alias("line"))
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy(*under, "file")
+        .text(folder)
     )
 
-    restored = set()
-    with files.staging(spark, folder) as staged:
-        in_order.write.option("maxRecordsPerFile", 0).partitionBy("file").text(staged)
-        for partition in reversed(files.children(spark, staged, "file=")):
-            value = unquote(partition.removeprefix("file="))
-            has_lines, name = value[0] == "1", value[1:]
-            if has_lines:
-                (part,) = files.children(spark, f"{staged}/{partition}", "part-")
-                files.publish(spark, f"{staged}/{partition}/{part}", f"{folder}/{name}")
-            else:
-                files.touch(spark, f"{folder}/{name}")
-            restored.add(name)
-    return sorted(restored)
-
-
-def _encoded(name: str) -> str:
-    """A name that a reader cannot take for a path, a glob or a compressed file."""
-    escaped = f"replace(url_encode(if({name} = '', ' ', {name})), '*', '%2A')"
-    return f"regexp_replace({escaped}, '(?<!^)[.](?!(csv|txt)$)|[.]$', '%2E')"
+
+def file_columns(archive: DataFrame) -> list[str]:
+    """The columns that tell an archive's files apart."""
+    return [name for name in ("folder", "file_name") if name in archive.columns]
 
 
-def _visible(name: str) -> str:
-    return f"regexp_replace(regexp_replace({name}, '^_', '%5F'), '^[.]', '%2E')"
+def _plain_name(name: str) -> str:
+    """URL-encoded, so that a reader cannot take it for a path, a glob or a hidden name."""
+    escaped = f"replace(url_encode(if({name} = '', ' ', {name})), '*', '%2A')"
+    return f"regexp_replace(replace({escaped}, '.', '%2E'), '^_', '%5F')"

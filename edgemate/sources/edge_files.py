@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate.errors import BadLinesError
-from edgemate.functions.lines import PAIR_LINE, bad_line_reason, is_blank, line_ids
+from edgemate.functions.lines import PAIR_LINE, as_written, bad_line_reason, is_blank, line_ids
 from edgemate.operators.graph import ordered_pairs, tally_pairs
 from edgemate.plans.checkpoints import Counted, store
 from edgemate.plans.joins import lookup
@@ -124,14 +124,25 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return shifted.selectExpr("file_name", "serial + shift AS line_no", "line")
 
 
-def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a folder of text files. For ``single_file``, only the last copy step is one task."""
-    (lines.repartition(1) if single_file else lines).write.text(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a folder with one text file per partition of the ``line`` rows."""
+    # The low 33 bits of this id count the rows of a partition.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    lines.select(as_written(F.col("line"), opens_file)).write.option("maxRecordsPerFile", 0).text(path)
 
 
-def write_edges(edges: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``(u, v)`` rows as ``u,v`` lines."""
-    write_lines(edges.selectExpr(f"{PAIR_LINE} AS line"), path, single_file)
+def write_edges(
+    edges: DataFrame, path: str, single_file: bool = False, ordered: bool = False
+) -> None:
+    """Write ``(u, v)`` rows as ``u,v`` lines, ascending by ``u`` if ``ordered``.
+
+    For ``single_file``, the rows are still computed in parallel, and only written by one task.
+    """
+    if single_file:
+        edges = edges.repartition(1)
+    if ordered:
+        edges = edges.sortWithinPartitions("u", "v") if single_file else edges.orderBy("u", "v")
+    write_lines(edges.selectExpr(f"{PAIR_LINE} AS line"), path)
 
 
 def _report_bad_lines(count: int, path: str, strict: bool) -> int:

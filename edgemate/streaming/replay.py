@@ -3,12 +3,12 @@
 The job is started after each delivery and stops when it has caught up, as a scheduled job would.
 """
 
-from itertools import pairwise
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from edgemate.plans import files
-from edgemate.sources.archives import restore_files
+from edgemate.sources.archives import file_columns, write_data_files
 from edgemate.streaming.job import StreamJob, stream_lines
 
 DEFAULT_BATCHES = 3
@@ -18,16 +18,15 @@ def replay_archive(
     job: StreamJob, archive: DataFrame, inbox: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Land an archive's files in a new inbox, and return the job's result."""
-    spark = job.spark
-    files.require_absent(spark, inbox)
-    with files.staging(spark, inbox) as staged:
-        names = restore_files(archive, staged)
-        cuts = sorted({len(names) * number // batches for number in range(batches + 1)})
-        for start, stop in pairwise(cuts):
-            for name in names[start:stop]:
-                files.publish(spark, f"{staged}/{name}", f"{inbox}/{name}")
-            job.catch_up(stream_lines(spark, inbox))
-    return job.result()
+    names = archive.where("line IS NOT NULL").select(*file_columns(archive)).distinct()
+    number = _quantile(names, f"hash({', '.join(names.columns)})", batches)
+    sliced = archive.selectExpr("*", f"{number} AS slice")
+    return _deliver(
+        job,
+        inbox,
+        write=lambda staged: write_data_files(sliced, staged, ["slice"]),
+        read=lambda: stream_lines(job.spark, inbox),
+    )
 
 
 def replay_table(
@@ -41,23 +40,35 @@ def replay_table(
 
     The slices follow the timestamp column ``arrival``, or are hashed if there is none.
     """
+    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    sliced = rows.selectExpr("*", f"{_slice_number(rows, arrival, batches)} AS slice")
+    write = sliced.write.partitionBy("slice").parquet
+    return _deliver(job, inbox, write, read=lambda: reader.parquet(inbox))
+
+
+def _deliver(
+    job: StreamJob, inbox: str, write: Callable[[str], None], read: Callable[[], DataFrame]
+) -> DataFrame:
+    """Write all slices out of sight, then move in one folder at a time and let the job catch up."""
     spark = job.spark
     files.require_absent(spark, inbox)
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    sliced = rows.selectExpr("*", f"{_slice_number(rows, arrival, batches)} AS slice")
     with files.staging(spark, inbox) as staged:
-        sliced.write.partitionBy("slice").parquet(staged)
-        for number in range(batches):
-            if files.exists(spark, f"{staged}/slice={number}"):
-                files.publish(spark, f"{staged}/slice={number}", f"{inbox}/delivery-{number}")
-                job.catch_up(reader.parquet(inbox))
+        write(staged)
+        slices = files.children(spark, staged, "slice=")
+        for number in sorted(int(name.removeprefix("slice=")) for name in slices):
+            files.publish(spark, f"{staged}/slice={number}", f"{inbox}/delivery-{number}")
+            job.catch_up(read())
     return job.result()
 
 
 def _slice_number(rows: DataFrame, arrival: str | None, batches: int) -> str:
-    if arrival is None or batches == 1:
+    if arrival is None:
         return f"pmod(xxhash64(*), {batches})"
-    second = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {arrival})"
-    shares = ", ".join(str(n / batches) for n in range(1, batches))
-    cuts = rows.selectExpr(f"approx_percentile({second}, array({shares}), 100)").first()[0]
-    return " + ".join(f"if({second} > {cut}, 1, 0)" for cut in cuts or [0])
+    return _quantile(rows, f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {arrival})", batches)
+
+
+def _quantile(rows: DataFrame, value: str, parts: int) -> str:
+    """SQL for the part, from 0, that a ``value`` lies in when ``rows`` are cut evenly by it."""
+    shares = ", ".join(str(n / parts) for n in range(1, parts + 1))
+    cuts = rows.selectExpr(f"approx_percentile({value}, array({shares}), 100)").first()[0]
+    return " + ".join(["int(0)", *(f"if({value} > {cut}, 1, 0)" for cut in (cuts or [])[:-1])])

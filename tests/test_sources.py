@@ -1,10 +1,16 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 
-from edgemate import BadLinesError, EdgemateError
+from edgemate import BadLinesError, EdgemateError, merge_outputs
+from edgemate.jobs.line_check import check_files
+from edgemate.plans import files
 from edgemate.plans.checkpoints import store
+from edgemate.plans.files import hadoop_path
 from edgemate.sources import archives, edge_files, versioned
 from edgemate.sources.tables import SCHEMAS
+from edgemate.streaming.replay import replay_archive
 from tests.datasets import BAD_LINES, BLANK_LINES, READABLE_LINES
 from tests.folders import data_files, read_pairs, write_pairs, write_text
 from tests.frames import LARGEST_ID, SMALLEST_ID, rows_of, table
@@ -57,15 +63,45 @@ def test_lines_are_numbered_across_splits(spark, configure, tmp_path):
 def test_an_archive_is_restored_in_bounded_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "LINES_PER_FILE", 2)
     rows = [("a", "part", n, text) for n, text in ((3, "z"), (2, ""), (1, "x\r"))]
-    rows += [("a", "_SUCCESS", 0, None), ("..", "../up", 1, "y")]
+    rows += [("a", "_SUCCESS", 0, None), ("..", "up/../..", 1, "y"), ("a", ".hidden", 1, "h")]
     folder = tmp_path / "restored"
-    names = archives.restore_files(table(spark, rows, SCHEMAS["round_lines"]), str(folder))
-    assert {name: (folder / name).read_bytes() for name in names} == {
-        "a/part": b"x\r\n\n",
-        "a/part.1": b"z\n",
-        "a/_SUCCESS": b"",
-        "%2E%2E/.%2E%2Fup": b"y\n",
-    }
+    archives.restore_files(table(spark, rows, SCHEMAS["round_lines"]), str(folder))
+    assert (folder / "a" / "_SUCCESS").is_file()
+    assert [(path.parts[-3], path.read_bytes()) for path in data_files(tmp_path)] == [
+        ("%2E%2E", b"y\n"),
+        ("a", b"x\r\n\n"),
+        ("a", b"z\n"),
+    ]
+
+
+def test_file_system_calls_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    def calls_for(count):
+        calls = []
+        rows = [("iter_1", f"part-{n}", 1, f"{n},{n + 1}") for n in range(count)]
+        archive = table(spark, rows, SCHEMAS["round_lines"])
+        job = SimpleNamespace(spark=spark, catch_up=lambda source: None, result=lambda: None)
+        monkeypatch.setattr(files, "hadoop_path", lambda *at: calls.append(at) or hadoop_path(*at))
+        archives.restore_files(archive, f"{tmp_path}/{count}/restored")
+        replay_archive(job, archive, f"{tmp_path}/{count}/inbox")
+        assert len(data_files(tmp_path / str(count))) == 2 * count
+        return len(calls)
+
+    assert calls_for(12) == calls_for(60)
+
+
+def test_only_a_byte_order_mark_that_opens_a_file_is_dropped(spark, tmp_path):
+    marked = "\ufeff1,2"
+    loaded = edge_files.load_edges(spark, write_text(tmp_path / "plain", [marked, marked]))
+    assert (loaded.lines, loaded.bad_lines) == (1, 1)
+    assert check_files(spark, str(tmp_path / "plain"), str(tmp_path / "bad")).bad_lines == 1
+
+    restored, merged = str(tmp_path / "restored"), str(tmp_path / "merged")
+    rows = [("a", 1, marked), ("a", 2, marked), ("b", 1, marked)]
+    archives.restore_files(table(spark, rows, SCHEMAS["graph_lines"]), restored)
+    merge_outputs(spark, restored, merged)
+    for folder in (restored, merged):
+        assert rows_of(edge_files.read_lines(spark, folder)) == [(marked,)] * 3
+        assert edge_files.load_edges(spark, folder).bad_lines == 3
 
 
 def test_versions_replace_keys_and_are_written_once(spark, tmp_path, monkeypatch):
