@@ -9,7 +9,14 @@ from edgemate.operators.changes import FEED_SCHEMA, last_changes, superseding_ch
 from edgemate.plans.checkpoints import Counted, store
 from edgemate.plans.joins import join_ends
 from edgemate.sources.tables import PAIR_SCHEMA
-from edgemate.sources.versioned import VersionedTable
+from edgemate.sources.versioned import VersionedTable, narrow_scan
+
+
+def touching(pairs: DataFrame, ids: Counted) -> DataFrame:
+    """The rows of a stored table with an end among the distinct ``ids``."""
+    candidates = narrow_scan(pairs, ["u", "v"], ids, "id")
+    marked = Counted(ids.df.selectExpr("id", "true AS wanted"), ids.rows)
+    return join_ends(candidates, marked, "left").where("u_wanted OR v_wanted").select(pairs.columns)
 
 
 class PairTable(VersionedTable):
@@ -27,14 +34,12 @@ class PairTable(VersionedTable):
         rows = inserted.selectExpr("u", "v", "true AS present")
         self.write(rows.unionByName(deleted.selectExpr("u", "v", "false AS present")), version)
 
-    def pairs(self) -> DataFrame:
-        return self.read().where("present").select("u", "v")
+    def pairs(self, only: Counted | None = None) -> DataFrame:
+        return self.read(only).where("present").select("u", "v")
 
     def pairs_at(self, ids: Counted) -> DataFrame:
         """The current pairs with an end among the distinct ``ids``."""
-        marked = Counted(ids.df.selectExpr("id", "true AS wanted"), ids.rows)
-        rows = join_ends(self._history(), marked, "left").where("u_wanted OR v_wanted")
-        return self._latest(rows).where("present").select("u", "v")
+        return self._latest(touching(self._history(), ids)).where("present").select("u", "v")
 
 
 class EdgeTable(PairTable):

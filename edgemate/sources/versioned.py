@@ -3,9 +3,13 @@
 A version holds only the rows that changed, so an update writes as much as it changes. It appears
 whole or not at all, and writing the same number again does nothing. That is what lets a stream
 replay a batch after a failure without losing or doubling anything. A table has one writer.
+
+Files are sorted by their first column, so that looking up a few keys reads a few pages.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,18 @@ from edgemate.plans.checkpoints import Counted
 from edgemate.plans.joins import join_side
 
 VERSIONS_PER_SNAPSHOT = 32
+MAX_PUSHED_KEYS = 200
+
+
+def narrow_scan(rows: DataFrame, columns: Sequence[str], keys: Counted, key: str) -> DataFrame:
+    """Prepare a join on ``key`` with any of the ``columns``, by handing few keys to the scan.
+
+    The Parquet reader then skips every file and page whose range holds none of them.
+    """
+    if keys.rows > MAX_PUSHED_KEYS:
+        return rows
+    values = [value for (value,) in keys.df.select(key).collect()]
+    return rows.where(reduce(operator.or_, (F.col(name).isin(values) for name in columns)))
 
 
 class VersionedTable:
@@ -63,7 +79,8 @@ class VersionedTable:
         """The current rows. ``only`` limits them to its keys, ahead of any shuffle."""
         rows = self._history()
         if only is not None:
-            rows = rows.join(join_side(only), self.keys or only.df.columns, "left_semi")
+            keys = self.keys or only.df.columns
+            rows = narrow_scan(rows, keys[:1], only, keys[0]).join(join_side(only), keys, "left_semi")
         return self._latest(rows)
 
     def _history(self) -> DataFrame:
@@ -89,5 +106,5 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, part: str, version: int) -> None:
         with files.staging(self.spark, self.path) as staged:
-            rows.to(self._fields).write.parquet(staged)
+            rows.to(self._fields).sortWithinPartitions(self._fields.names[0]).write.parquet(staged)
             files.publish(self.spark, staged, f"{self.path}/{part}/version={version}")

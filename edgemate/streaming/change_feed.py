@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from edgemate.operators.changes import last_changes, usable_changes
 from edgemate.operators.graph import degrees
 from edgemate.plans.checkpoints import Rows, counted, store
-from edgemate.plans.joins import fits_broadcast, lookup
+from edgemate.plans.joins import lookup
 from edgemate.sources.graph_tables import CounterTable, EdgeTable, PairTable
 from edgemate.sources.versioned import VersionedTable
 from edgemate.streaming.job import StreamJob
@@ -42,22 +42,16 @@ class BrokenPairWatch(StreamJob):
         super().__init__(spark, folder)
         self.saved = counted(saved)
         self.status = PairTable(spark, f"{folder}/status", "change_id bigint")
-        self._filter_first = fits_broadcast(self.saved)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        # A shuffle join waits until after the aggregate, where a busy edge is down to one row.
-        changes = usable_changes(source)
-        return last_changes(self._of_saved(changes) if self._filter_first else changes)
+        return last_changes(usable_changes(source))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.status.write(batch if self._filter_first else self._of_saved(batch), version)
+        self.status.write(lookup(batch, self.saved, ["u", "v"], "left_semi"), version)
 
     def result(self) -> DataFrame:
         return self.status.read().where("NOT present").drop("present")
 
-    def _of_saved(self, changes: DataFrame) -> DataFrame:
-        return lookup(changes, self.saved, ["u", "v"], "left_semi")
-
 
 class DailyChurn(StreamJob):
     """Count each day's distinct adds, removes, and removes of saved pairs, however late."""

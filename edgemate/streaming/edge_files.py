@@ -13,14 +13,16 @@ from edgemate.streaming.job import StreamJob, first_sightings
 class EdgeIngest(StreamJob):
     """Append the new edges of each file to a duplicate-free table.
 
-    Bad lines go to a quarantine table, once for each file that has them.
+    Bad lines go to a quarantine table, with their file and their number of ``copies`` in it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.edges = VersionedTable(spark, f"{folder}/edges", PAIR_SCHEMA)
         self.quarantine = VersionedTable(
-            spark, f"{folder}/quarantine", "file_path string, line string, reason string"
+            spark,
+            f"{folder}/quarantine",
+            "file_path string, line string, reason string, copies bigint",
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ class StreamJob(ABC):
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first occurs.
+    """Each distinct row of a stream, in the batch in which it first occurs, with its ``copies``.
 
     Unlike ``dropDuplicates``, an aggregate collapses copies before the shuffle, so a row that is
     repeated without end does not flood one task. The timestamp is that of the batch, and stays
@@ -80,7 +80,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), F.expr("count(1) AS copies"))
         .where("is_new")
         .drop("is_new")
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.operators.changes import usable_changes
-from edgemate.operators.graph import canonical_edges, matched_vertices, open_edges
+from edgemate.operators.graph import canonical_edges, matched_vertices, open_edges, vertices
 from edgemate.operators.matching import greedy_matching
-from edgemate.plans.checkpoints import Counted, Rows, checkpoint_scope, store
-from edgemate.sources.graph_tables import EdgeTable, PairTable
+from edgemate.plans.checkpoints import Rows, checkpoint_scope, store
+from edgemate.sources.graph_tables import EdgeTable, PairTable, touching
 from edgemate.sources.tables import PAIR_SCHEMA
 from edgemate.sources.versioned import VersionedTable
 from edgemate.streaming.job import StreamJob
@@ -27,9 +27,8 @@ class OnlineMatcher(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if not self.pairs.has(version):
-            made = self.pairs.read()
-            untouched = open_edges(batch.distinct(), Counted(made, made.count()))
-            self.pairs.write(greedy_matching(untouched).pairs, version)
+            nearby = touching(self.pairs.read(), store(vertices(batch)))
+            self.pairs.write(greedy_matching(open_edges(batch, nearby).distinct()).pairs, version)
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -39,7 +38,8 @@ class MatchingMaintainer(StreamJob):
     """Keep a matching valid and maximal under a change feed, starting from a graph and its pairs.
 
     A pair is broken only when its edge is removed. Each batch runs rounds on just the new edges
-    and the edges of the vertices that it freed, since no other edge can have become open.
+    and the edges of the vertices that it freed, since no other edge can have become open. It
+    looks up only the pairs at those edges, and writes only the pairs that come or go.
     """
 
     def __init__(self, spark: SparkSession, folder: str, graph: DataFrame, saved: Rows):
@@ -59,17 +59,15 @@ class MatchingMaintainer(StreamJob):
         toggled = self.edges.merge(batch, version)
         if self.matching.has(version):
             return
-        pairs = store(
-            self.matching.pairs().join(toggled, ["u", "v"], "left"), broken="count(delta)"
-        )
-        broken = Counted(pairs.df.where("delta IS NOT NULL"), pairs.totals["broken"])
-        intact = Counted(pairs.df.where("delta IS NULL"), pairs.rows - broken.rows)
-
+        removed = store(toggled.where("delta < 0").select("u", "v"))
+        broken = store(self.matching.pairs(only=removed))
         exposed = toggled.where("delta > 0").select("u", "v")
         if broken.rows:
-            exposed = exposed.union(self.edges.pairs_at(matched_vertices(broken))).distinct()
-        added = greedy_matching(open_edges(exposed, intact)).pairs
-        self.matching.update(added, broken.df, version)
+            at_freed = self.edges.pairs_at(matched_vertices(broken))
+            exposed = store(exposed.union(at_freed).distinct()).df
+        nearby = self.matching.pairs_at(store(vertices(exposed)))
+        intact = nearby.join(broken.df, ["u", "v"], "left_anti")
+        self.matching.update(greedy_matching(open_edges(exposed, intact)).pairs, broken.df, version)
 
     def result(self) -> DataFrame:
         return self.matching.pairs()

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgemate.operators.changes import FEED_SCHEMA
+from edgemate.plans.checkpoints import Counted
+from edgemate.sources.edge_files import bad_lines, read_lines
 from edgemate.sources.tables import EDGE_LIST_SCHEMA
 from edgemate.sources.versioned import VersionedTable
 from edgemate.streaming.change_feed import BrokenPairWatch, DailyChurn, DegreeTracker
@@ -84,10 +86,12 @@ def test_edge_ingest(spark, inbox, job_factory, crash_and_restart):
     make_job, source = job_factory(EdgeIngest), stream_lines(spark, str(inbox))
     write_text(inbox / "a", ["src,dst", "1,2", "2,1", "", "3,3"])
     make_job().catch_up(source)
-    write_text(inbox / "b", ["src,dst", "2,1", "4,3"])
+    write_text(inbox / "b", ["src,dst", "2,1", "src,dst", "4,3"])
     job = crash_and_restart(make_job, source)
     assert pairs_of(job.result()) == [(1, 2), (3, 4)]
-    assert sorted(row[0][-1] for row in rows_of(job.quarantine.read())) == ["a", "b"]
+    quarantined = job.quarantine.read().selectExpr("right(file_path, 1)", "copies")
+    assert sorted(rows_of(quarantined)) == [("a", 1), ("b", 2)]
+    assert bad_lines(read_lines(spark, str(inbox))).count() == 3
 
 
 def test_state_is_on_disk_and_old_files_are_not_skipped(spark, inbox, tmp_path, job_factory):
@@ -125,6 +129,16 @@ def test_matching_maintainer(deliver, job_factory, crash_and_restart):
     assert pairs_of(job.result()) == [(1, 2), (3, 4), (6, 7)]
 
 
+def test_a_batch_of_one_row_writes_only_a_few_rows(deliver, job_factory, monkeypatch):
+    saved = [(n, n + 1) for n in range(1, 3000, 2)]
+    job = job_factory(MatchingMaintainer, bf.chain(*range(3001)), saved)()
+    stored, release = [], Counted.release
+    monkeypatch.setattr(Counted, "release", lambda rows: stored.append(rows.rows) or release(rows))
+    job.catch_up(deliver([change(1, 2, "remove", 1, 2)]))
+    assert 0 < max(stored) < 5
+    assert sorted(rows_of(job.matching.written_in(1))) == [(0, 1, True), (1, 2, False)]
+
+
 def test_degree_tracker(deliver, job_factory, crash_and_restart):
     make_job = job_factory(DegreeTracker, GRAPH)
     make_job().catch_up(deliver(FIRST))
@@ -139,10 +153,11 @@ def test_broken_pair_watch(deliver, job_factory, crash_and_restart):
     assert sorted(rows_of(job.result())) == [(2, 3, 1), (4, 5, 5)]
 
 
-@pytest.mark.usefixtures("large_plans")
-def test_a_pair_that_is_added_back_leaves_the_list(deliver, job_factory):
-    job = job_factory(BrokenPairWatch, SAVED)()
-    job.catch_up(deliver([*FIRST, *SECOND, change(6, 3, "remove", 1, 2)]))
+def test_a_pair_that_is_added_back_leaves_the_list_under_new_settings(deliver, job_factory, request):
+    make_job = job_factory(BrokenPairWatch, SAVED)
+    make_job().catch_up(deliver([*FIRST, *SECOND, change(6, 3, "remove", 1, 2)]))
+    request.getfixturevalue("large_plans")
+    job = make_job()
     job.catch_up(deliver([change(7, 4, "add", 2, 3)]))
     assert rows_of(job.result()) == [(4, 5, 5)]
 
