@@ -1,16 +1,16 @@
-"""Enlarge a matching that is saved in edge files."""
+"""Enlarge a saved matching, and write the result."""
 
 import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.operators.graph import clean_matching
 from edgemate.operators.improve import Iteration, improve_matching
 from edgemate.plans import files
-from edgemate.plans.checkpoints import checkpoint_scope
+from edgemate.plans.checkpoints import Rows, checkpoint_scope
 from edgemate.sources.edge_files import PairTally, load_pairs, write_edges
 
 logger = logging.getLogger(__name__)
@@ -64,3 +64,24 @@ def improve_files(
     )
     logger.info("%s", report)
     return report
+
+
+def improve_with_journal(
+    edges: DataFrame,
+    matching: Rows,
+    output_path: str,
+    max_iterations: int | None = None,
+    *,
+    seed: int = DEFAULT_SEED,
+) -> tuple[Iteration, ...]:
+    """Improve a valid matching for an audit, and return the log of its iterations.
+
+    Writes two Parquet tables under ``output_path``: the final ``pairs``, and the ``journal`` of
+    all flipped paths.
+    """
+    files.require_absent(edges.sparkSession, output_path)
+    with checkpoint_scope():
+        run = improve_matching(edges, matching, max_iterations, seed=seed)
+        run.journal.write.parquet(f"{output_path}/journal")
+        run.pairs.write.parquet(f"{output_path}/pairs")
+    return run.iterations

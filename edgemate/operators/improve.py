@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from edgemate.functions.hashing import DEFAULT_SEED
-from edgemate.operators.paths import arcs_to_free, elect_one_per_pair, flip_paths, winners
+from edgemate.operators.paths import PATH, arcs_to_free, elect_one_per_pair, flip_paths, winners
 from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
-from edgemate.plans.joins import join_ends, union_all
+from edgemate.plans.joins import HotKeys, join_ends, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -34,9 +34,15 @@ class Iteration:
 
 @dataclass(frozen=True)
 class ImproverRun:
+    """``journal`` has every flipped path with its ``iteration`` and the sizes before and after.
+
+    Replaying it on the starting matching gives ``pairs``.
+    """
+
     pairs: DataFrame
     size: int
     iterations: tuple[Iteration, ...]
+    journal: DataFrame
 
     @property
     def matching(self) -> Counted:
@@ -67,12 +73,14 @@ def improve_matching(
     """
     start = counted(matching)
     pairs, size = start.df.select(*by, "u", "v"), start.rows
+    no_paths = pairs.selectExpr(*by, *(f"u AS {name}" for name in PATH)).where("false")
+    flipped = [_journalled(no_paths, Iteration(0, 0, size, size))]
     if max_iterations is not None and max_iterations <= 0:
-        return ImproverRun(pairs, size, ())
+        return ImproverRun(pairs, size, (), flipped[0])
 
     reach = store(arcs_to_free(frame(edges), start, by), arms="count(partner)")
     log: list[Iteration] = []
-    flipped = []
+    hubs = HotKeys()
     while True:
         number, gained = len(log) + 1, 0
         if reach.totals["arms"] > 1:
@@ -84,19 +92,26 @@ def improve_matching(
         if not gained:
             break
         size += gained
-        flipped.append(winners(elected.df))
+        flipped.append(_journalled(winners(elected.df), log[-1]))
         if number == max_iterations:
             break
-        before, reach = reach, store(_after_flips(reach.df, elected, by), arms="count(partner)")
+        before = reach
+        reach = store(_after_flips(reach.df, elected, by, hubs), arms="count(partner)")
         before.release()
 
     reach.release()
-    if flipped:
-        pairs = flip_paths(pairs, union_all(flipped), by).drop("added")
-    return ImproverRun(pairs, size, tuple(log))
+    journal = union_all(flipped)
+    if size > start.rows:
+        pairs = flip_paths(pairs, journal, by).drop("added")
+    return ImproverRun(pairs, size, tuple(log), journal)
+
+
+def _journalled(paths: DataFrame, step: Iteration) -> DataFrame:
+    sizes = f"{step.size_before}L AS size_before", f"{step.size_after}L AS size_after"
+    return paths.selectExpr(f"{step.iteration} AS iteration", "*", *sizes)
 
 
-def _after_flips(reach: DataFrame, elected: Counted, by: Sequence[str]) -> DataFrame:
+def _after_flips(reach: DataFrame, elected: Counted, by: Sequence[str], hubs: HotKeys) -> DataFrame:
     """The arcs that still end in a free vertex, and start at one or at a pair that had a path."""
     moves = elected.df.selectExpr(
         *by,
@@ -105,7 +120,7 @@ def _after_flips(reach: DataFrame, elected: Counted, by: Sequence[str]) -> DataF
     ).where("id IS NOT NULL")
     in_play = Counted(moves, 2 * (elected.rows + elected.totals["won"]))
     return (
-        join_ends(reach, in_play, "left", by, ends=("id", "free_id"))
+        join_ends(reach, in_play, "left", by, ends=("id", "free_id"), hubs=hubs)
         .where("free_id_now IS NULL AND (id_now IS NOT NULL OR partner IS NULL)")
         .selectExpr(*by, "id", "id_now AS partner", "free_id")
     )

@@ -5,10 +5,12 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from edgemate.functions.hashing import DEFAULT_SEED
+from edgemate.jobs.improver import improve_with_journal
 from edgemate.operators import paths
-from edgemate.operators.improve import improve_matching
+from edgemate.operators.improve import ImproverRun, improve_matching
 from edgemate.operators.long_paths import improve_up_to
 from edgemate.plans.checkpoints import Counted, store
+from edgemate.plans.files import work_folder
 from edgemate.plans.literals import report_table
 from edgemate.queries.inputs import hash_sql, network_sql, read_graph_and_saved
 
@@ -112,9 +114,31 @@ def improvement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible log of the improver on the friend graph, to see when it stops paying."""
     edges, saved = read_graph_and_saved(spark, data_dir, "friend")
     run = improve_matching(edges, saved, LOGGED_ITERATIONS, elect=paths.elect_among_all)
+    return _iteration_log(spark, run)
+
+
+def _iteration_log(spark: SparkSession, run: ImproverRun) -> DataFrame:
     return report_table(spark, [astuple(entry) for entry in run.iterations], ITERATION_SCHEMA)
 
 
+def skewed_disjoint_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths of the saved follow matching that can be flipped at once, found in linear work."""
+    arms = store(paths.free_neighbors(*read_graph_and_saved(spark, data_dir, "follow")))
+    return paths.winners(paths.elect_one_per_pair(arms, DEFAULT_SEED, iteration=1))
+
+
+def skewed_improvement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the improver on the follow graph, up to the iteration that finds no path."""
+    return _iteration_log(spark, improve_matching(*read_graph_and_saved(spark, data_dir, "follow")))
+
+
+def improver_flip_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path that the improver flips in the saved follow matching, to audit or replay it."""
+    output = work_folder(spark, "audit")
+    improve_with_journal(*read_graph_and_saved(spark, data_dir, "follow"), output)
+    return spark.read.parquet(f"{output}/journal")
+
+
 def improve_skewed_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved follow matching, improved until no path is left, also between hubs."""
     return improve_matching(*read_graph_and_saved(spark, data_dir, "follow")).pairs

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgemate.operators import bipartite, co_occurrence, graph, priorities
+from edgemate.jobs.coarsener import MEMBER_SCHEMA, coarsen_graph
+from edgemate.operators import bipartite, capacities, co_occurrence, graph, priorities, slots
 from edgemate.operators.matching import greedy_matching
 from edgemate.operators.progress import INITIAL
+from edgemate.plans.checkpoints import store
+from edgemate.plans.files import work_folder
 from edgemate.queries.inputs import read_graph, read_graph_and_saved, read_links
 from edgemate.sources.tables import read_table
 
+COARSER_LEVELS = 3
+
 
 def complete_saved_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved follow pairs, extended to a maximal matching without breaking any."""
@@ -34,6 +39,26 @@ def match_active_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.with_partners(active, greedy_matching(edges).pairs)
 
 
+def match_with_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow edges chosen until none fits; an account takes up to the root of its degree."""
+    edges = store(read_graph(spark, data_dir, "follow"))
+    limits = graph.degrees(edges.df).selectExpr("id", "floor(sqrt(degree)) AS capacity")
+    return capacities.capacitated_matching(edges, limits)
+
+
+def schedule_edges_in_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A meeting slot for every friendship, such that nobody has two meetings in one slot."""
+    return slots.schedule_in_slots(read_graph(spark, data_dir, "friend"))
+
+
+def coarsen_graph_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every friend account after one, two and three rounds of merging pairs."""
+    output = work_folder(spark, "levels")
+    coarsen_graph(read_graph(spark, data_dir, "friend"), output, COARSER_LEVELS)
+    members = spark.read.schema(MEMBER_SCHEMA).parquet(f"{output}/members")
+    return members.select("level", "id", "cluster", "members", "neighbors")
+
+
 def co_ordered_part_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of parts that were ordered together, using each part at most once."""
     lines = read_table(spark, data_dir, "lineitem")

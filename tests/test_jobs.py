@@ -1,5 +1,6 @@
 import json
 import shutil
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -7,15 +8,18 @@ import pytest
 from edgemate import (
     GraphTooLargeError,
     InvalidMatchingError,
+    coarsen_graph,
     improve_files,
     match_files,
     resume_matcher,
+    solve_files,
     solve_graphs,
 )
 from edgemate.cli import main
 from edgemate.jobs import merger, procedure, updates
 from edgemate.operators.changes import FEED_SCHEMA
 from edgemate.sources.graph_tables import ChangeQuarantine, EdgeTable, PairTable
+from edgemate.sources.round_folders import RoundFolders
 from tests import brute_force as bf
 from tests.folders import data_files, read_pairs, snapshot, write_pairs, write_text
 from tests.frames import pairs_of, rows_of, table
@@ -55,6 +59,27 @@ def test_the_matcher_writes_every_round_and_one_merged_file(finished_run):
     assert len(data_files(folder / "out")) == 1
 
 
+def test_a_run_that_stops_in_its_last_round_has_saved_every_earlier_one(
+    spark, finished_run, tmp_path, monkeypatch
+):
+    folder, report = finished_run
+    save = RoundFolders.save
+
+    def fail_at_the_end(rounds, pairs, phase, number):
+        if (phase, number) == ("greedy", report.greedy_rounds):
+            raise RuntimeError("stopped for the test")
+        return save(rounds, pairs, phase, number)
+
+    monkeypatch.setattr(RoundFolders, "save", fail_at_the_end)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        match_files(spark, str(folder / "graph.csv"), str(tmp_path / "out"), fallback_after=1)
+    saved = list((tmp_path / "out_rounds").iterdir())
+    assert len(saved) == report.random_rounds + report.greedy_rounds - 1
+    for path in saved:
+        assert (path / "_SUCCESS").exists()
+        assert read_pairs(path) == read_pairs(folder / "out_rounds" / path.name)
+
+
 @pytest.mark.parametrize("stop", ["early", "at the fallback"])
 def test_a_resumed_run_equals_one_that_never_stopped(spark, finished_run, tmp_path, stop):
     folder, report = finished_run
@@ -121,6 +146,25 @@ def test_the_solver_reports_each_graph_and_respects_the_limit(spark, tmp_path):
     assert sorted(rows_of(graphs)) == [(1, 4, 3, 2), (2, 2, 1, 1)]
 
 
+def test_the_file_solver_writes_one_ascending_file(spark, tmp_path):
+    graph = write_text(tmp_path / "graph", ["11,10", "u,v", "9,8", "-3,-20", "101,100", "10,11"])
+    with pytest.raises(GraphTooLargeError):
+        solve_files(spark, graph, str(tmp_path / "out"), max_edges=3)
+    report = solve_files(spark, graph, str(tmp_path / "out"))
+    assert (report.vertices, report.edges, report.bad_lines, report.matching_size) == (8, 4, 1, 4)
+    (written,) = data_files(tmp_path / "out")
+    assert written.read_text().split() == ["-20,-3", "8,9", "10,11", "100,101"]
+
+
+def test_a_coarser_edge_counts_the_edges_that_it_stands_for(spark, tmp_path):
+    coarsen_graph(table(spark, GRAPH), f"{tmp_path}/out", levels=2)
+    edges, members = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("edges", "members"))
+    at = {(row.level, row.id): row.cluster for row in members.collect()}
+    ends = [(level, *sorted([at[level, u], at[level, v]])) for level in (1, 2) for u, v in GRAPH]
+    expected = Counter((level, u, v) for level, u, v in ends if u != v)
+    assert {(row.level, row.u, row.v): row.weight for row in edges.collect()} == expected
+
+
 def test_merging_and_refreshing_again_change_nothing(spark, tmp_path):
     def feed(*rows):
         times = [(n, datetime(2025, 1, day), datetime(2025, 2, 1), *rest) for n, day, *rest in rows]

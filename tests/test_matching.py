@@ -1,10 +1,11 @@
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from edgemate import settings
+from edgemate import capacitated_matching, schedule_in_slots
 from edgemate.functions import hashing
-from edgemate.operators import co_occurrence, matching
+from edgemate.operators import co_occurrence
 from edgemate.operators.matching import (
     greedy_matching,
     maximal_matching,
@@ -13,6 +14,8 @@ from edgemate.operators.matching import (
 )
 from edgemate.operators.priorities import ranked_matching
 from edgemate.operators.progress import Progress
+from edgemate.plans.checkpoints import store
+from edgemate.sources.tables import read_table
 from tests import brute_force as bf
 from tests.frames import LARGEST_ID, SMALLEST_ID, grouped, pairs_of, rows_of, table
 
@@ -25,11 +28,11 @@ def test_the_portable_priority_has_its_documented_value(spark):
 
 
 @pytest.mark.parametrize("portable", [False, True])
-def test_tasks_draw_the_same_coins_as_spark(spark, portable):
+def test_coins_are_fair_and_equal_their_definition(spark, portable):
     coin = hashing.portable_coin if portable else hashing.fast_coin
     ids = [SMALLEST_ID, *range(-200, 200), LARGEST_ID]
     drawn = table(spark, zip(ids), "id bigint").selectExpr("id", coin(-7, 12, "id"))
-    bits = hashing.coin_values(-7, 12, ids, portable)
+    bits = [bf.portable_hash(-7, "b", 12, x) % 2 if portable else bf.fast_coin(-7, 12, x) for x in ids]
     assert sorted(rows_of(drawn)) == list(zip(ids, bits, strict=True))
     assert 160 < sum(bits) < 240
 
@@ -53,27 +56,16 @@ def test_rounds_equal_their_definition(spark, fallback_after):
     assert sizes == Counter(row[2:] for row in expected)
 
 
-def test_the_single_task_ending_changes_nothing(spark, configure):
-    edges = table(spark, GRAPH)
-    with_ending = maximal_matching(edges, 1)
-    configure(settings.REMNANT_EDGES, 0)
-    without = maximal_matching(edges, 1)
-    assert without.rounds == with_ending.rounds
-    assert sorted(rows_of(without.pairs)) == sorted(rows_of(with_ending.pairs))
+def test_a_greedy_round_proposes_every_edge_of_a_large_graph(spark):
+    edges = store(spark.range(150_000).selectExpr("id DIV 3 AS u", "id DIV 3 + 1 + id % 3 AS v"))
+    assert greedy_matching(edges, max_rounds=1).size == mutual_choice(edges.df).count()
 
 
-@pytest.mark.parametrize("portable", [False, True])
-def test_a_head_start_changes_no_pair(spark, monkeypatch, portable):
-    plain = greedy_matching(table(spark, GRAPH), portable=portable)
-    monkeypatch.setattr(matching, "HEAD_START_EDGES", 0)
-    ahead = greedy_matching(table(spark, GRAPH), portable=portable)
-    assert 0 < ahead.rounds[0].matched < plain.rounds[0].matched
-    assert pairs_of(ahead.pairs) == pairs_of(plain.pairs)
-
-
-def test_stray_loops_and_nulls_cannot_keep_a_run_going(spark):
-    run = random_matching(table(spark, [(1, 1), (2, 3), (4, None)]))
-    assert pairs_of(run.pairs) == [(2, 3)]
+@pytest.mark.parametrize("given", [lambda rows: rows, store])
+def test_stray_loops_and_nulls_cannot_keep_a_run_going(spark, given):
+    run = maximal_matching(given(table(spark, [(1, 1), (2, 3), (4, None)])), max_rounds=8)
+    assert (pairs_of(run.pairs), run.open_edges) == ([(2, 3)], 0)
+    assert run.rounds[-1].matched == 1
 
 
 def test_row_order_and_partitioning_change_nothing(spark):
@@ -128,9 +120,25 @@ def test_a_huge_basket_is_matched_without_listing_its_pairs(spark):
     assert len({v for _, v in pairs if v >= 7}) == 7
 
 
-def test_the_opening_pass_leaves_no_basket_out(spark, monkeypatch):
-    monkeypatch.setattr(co_occurrence, "OPENING_PASS_ROWS", 0)
-    rows = [(n, edge[line], line) for n, edge in enumerate(sorted(GRAPH)) for line in (0, 1)]
-    baskets = table(spark, rows, "basket int, item bigint, line int")
-    pairs = co_occurrence.match_co_occurring(baskets, "basket", "item", "line")
-    bf.assert_maximal(GRAPH, pairs_of(pairs))
+def test_repeated_rows_do_not_change_which_items_are_paired(spark, data_root):
+    lines = read_table(spark, str(data_root / "sf0.01"), "lineitem")
+    once, ten_times = (
+        pairs_of(co_occurrence.match_co_occurring(rows, "l_orderkey", "l_partkey", "l_linenumber"))
+        for rows in (lines, lines.selectExpr("*", "explode(sequence(1, 10))"))
+    )
+    assert once == ten_times
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_each_vertex_has_its_own_capacity(spark):
+    edges = bf.random_graph(3, 60, 300) | {(0, leaf) for leaf in range(100, 400)}
+    capacity = Counter({x: x % 4 for x in range(350)} | {0: 150})
+    given = [*capacity.items(), (0, 2), (1, None), (None, 5), (360, -1)]
+    chosen = capacitated_matching(table(spark, edges), table(spark, given, "id long, capacity int"))
+    bf.assert_fills_capacities(edges, capacity, pairs_of(chosen))
+
+
+def test_slots_fit_where_no_slot_is_to_spare(spark):
+    star = {(0, leaf) for leaf in range(1, 1001)}
+    edges = star | set(combinations(range(2000, 2040), 2)) | {(SMALLEST_ID, LARGEST_ID)}
+    bf.assert_schedule(edges, rows_of(schedule_in_slots(table(spark, edges))))

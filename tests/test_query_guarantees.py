@@ -2,12 +2,12 @@
 
 from collections import Counter
 from itertools import combinations
+from math import isqrt
 from statistics import mean
 
 import pytest
 
 from edgemate import maximum_matching
-from edgemate.functions.hashing import coin_values
 from edgemate.queries import (
     candidates,
     changes,
@@ -49,7 +49,7 @@ def test_match_graph_files(data):
     rows = data.run(files.match_graph_files)
     bf.assert_maximal(data.file_pairs("graph_lines"), pairs(rows))
     for u, v, phase, number in rows:
-        assert phase == "greedy" or coin_values(42, number, (u, v), portable=False) == [0, 1]
+        assert phase == "greedy" or [bf.fast_coin(42, number, end) for end in (u, v)] == [0, 1]
     greedy_rounds = {number for *_, phase, number in rows if phase == "greedy"}
     assert greedy_rounds == set(range(1, len(greedy_rounds) + 1))
 
@@ -122,6 +122,31 @@ def test_match_active_vertices(data):
     bf.assert_maximal(induced, bf.pairs_from_partners(dict(rows)))
 
 
+def test_match_with_capacities(data):
+    graph, rows = data.graph("follow"), data.run(pairing.match_with_capacities)
+    capacity = {vertex: isqrt(degree) for vertex, degree in Counter(bf.ends(graph)).items()}
+    bf.assert_fills_capacities(graph, capacity, pairs(rows))
+    assert all([capacity[u], capacity[v]] == stated for u, v, *stated in rows)
+
+
+def test_schedule_edges_in_slots(data):
+    bf.assert_schedule(data.graph("friend"), data.run(pairing.schedule_edges_in_slots))
+
+
+def test_coarsen_graph_levels(data):
+    graph, levels = data.graph("friend"), grouped(data.run(pairing.coarsen_graph_levels))
+    before = {vertex: vertex for vertex in bf.ends(graph)}
+    assert sorted(levels) == ([1, 2, 3] if graph else [])
+    for _, rows in sorted(levels.items()):
+        cluster = dict(pairs(rows))
+        assert sorted(row[0] for row in rows) == sorted(before)
+        assert all(cluster[x] == cluster[before[x]] <= x for x in before)
+        bf.assert_maximal(graph, bf.simple((cluster[x], before[x]) for x in before))
+        graph, before = bf.simple((cluster[u], cluster[v]) for u, v in graph), cluster
+        sizes, degree = Counter(cluster.values()), Counter(bf.ends(graph))
+        assert all([sizes[name], degree[name]] == stated for _, name, *stated in rows)
+
+
 def test_co_ordered_part_pairs(data):
     lines = data.sql("SELECT l_orderkey, l_partkey, l_linenumber FROM lineitem")
     graph = bf.simple(
@@ -150,6 +175,21 @@ def test_improve_skewed_matching(data):
     assert not bf.short_paths(graph, rows)
 
 
+def test_skewed_disjoint_paths(data):
+    bf.flipped(data.graph("follow"), data.saved("follow"), data.run(improvement.skewed_disjoint_paths))
+
+
+def test_improver_flip_journal_and_skewed_improvement_stats(data):
+    graph, matching, log = data.graph("follow"), data.saved("follow"), []
+    for number, rows in sorted(grouped(data.run(improvement.improver_flip_journal)).items()):
+        log.append((len(log) + 1, len(rows), len(matching), len(matching) + len(rows)))
+        assert {(number, len(rows), *row[4:]) for row in rows} == {log[-1]}
+        matching = bf.flipped(graph, matching, [row[:4] for row in rows])
+    assert not bf.short_paths(graph, matching)
+    last = len(log) + 1, 0, len(matching), len(matching)
+    assert data.run(improvement.skewed_improvement_stats) == [*log, last]
+
+
 def test_improve_longer_paths(data):
     graph, rows = data.graph("friend"), data.run(improvement.improve_longer_paths)
     bf.assert_maximal(graph, rows)
@@ -186,6 +226,10 @@ def test_matching_results_report(data):
         maximal = len(bf.greedy(graph))
         assert edges == len(graph)
         assert maximal / 2 <= initial <= improved <= 2 * maximal
+        witness = rows_of(maximum_matching(table(data.spark, graph)))
+        bf.assert_matching(graph, witness)
+        assert 2 * len(witness) / 3 <= improved <= len(witness)
+        assert improved > initial or network == "follow" or not graph
         assert gain == (pytest.approx(100 * (improved / initial - 1)) if graph else None)
 
 
@@ -199,6 +243,26 @@ def test_maximum_matching_per_graph(data):
         assert {size for *_, size in rows} == {len(matching)} == {bf.optimum(graphs[key])}
 
 
+def test_solve_graph_files(data):
+    graph, rows = data.file_pairs("island_lines"), data.run(files.solve_graph_files)
+    label = bf.components(graph)
+    bf.assert_matching(graph, rows)
+    assert len(rows) == sum(map(bf.optimum, grouped((label[u], u, v) for u, v in graph).values()))
+
+
+def test_certify_optimum_per_graph(data):
+    graphs, certified = data.small_graphs(), grouped(data.run(optima.certify_optimum_per_graph))
+    assert certified.keys() == graphs.keys()
+    for key, rows in certified.items():
+        best = bf.optimum(graphs[key])
+        pieces = Counter(piece for _, role, piece, _ in rows if role == "optional")
+        bottlenecks = sum(role == "bottleneck" for _, role, _, _ in rows)
+        assert {row[3] for row in rows} == {best} and all(size % 2 for size in pieces.values())
+        assert 2 * best == len(rows) + bottlenecks - len(pieces)
+        if len(rows) <= 80:
+            assert {row[0]: row[1:3] for row in rows} == bf.roles(graphs[key])
+
+
 def test_best_matching_by_component(data):
     graph, rows = data.graph("friend"), data.run(optima.best_matching_by_component)
     label = bf.components(graph)
