@@ -17,15 +17,18 @@ from edgemate.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from edgemate.llm.token_counts import count_prefix_tokens, longest_prefix_within, tokens_in_prefix
 from edgemate.llm.token_files import read_token_files, write_token_files
 from edgemate.llm.tokenizer import read_tokenizer
+from edgemate.llm.vocabulary import count_vocabulary, encode_documents
 
 __all__ = [
     "assemble_sequences",
     "count_prefix_tokens",
+    "count_vocabulary",
     "dedup_lines",
     "drop_contaminated",
     "drop_low_quality",
     "drop_near_duplicates",
     "drop_repeated_chunks",
+    "encode_documents",
     "find_leaks",
     "flag_contaminated",
     "identify_language",

@@ -7,7 +7,7 @@ The softmax is factored (Goodman, 2001): it picks a class, and then a symbol of
 from dataclasses import dataclass
 from itertools import pairwise
 from math import prod
-from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,16 +19,40 @@ END = 0
 SCORING_WINDOW = 4096
 # A stream is cut into parallel lanes such that it gives about this many updates.
 UPDATES_PER_STREAM = 256
-MIN_LANES = 16
+MIN_LANES, MAX_LANES = 16, 384
 ADAM_DECAYS = 0.9, 0.99
+SAFE_EXPONENT = 80
+
+
+class Layers(NamedTuple):
+    """Views of a flat vector of weights.
+
+    The first two have a plane each for the update gate, the reset gate and the candidate state.
+    The last two have a softmax for each class, and then the one over classes.
+    """
+
+    inward: np.ndarray
+    recurrent: np.ndarray
+    outward: np.ndarray
+    bias: np.ndarray
+
+
+class _Output(NamedTuple):
+    """Both softmaxes at each place of a window, with the places in ``order`` of their targets."""
+
+    order: np.ndarray
+    spans: list[slice]
+    states: np.ndarray
+    odds: np.ndarray
+    answers: np.ndarray
 
 
 @dataclass(frozen=True)
 class Gru:
     """The shape of a network and how it trains. Its weights are one flat ``float32`` vector.
 
-    There are ``classes`` classes of ``classes`` symbols each. Gradients flow back over at most
-    ``window`` steps, while the state itself is carried on through the whole document.
+    There is an even number of ``hidden`` units, and ``classes`` classes of as many symbols each.
+    Gradients flow back over at most ``window`` steps, while the state itself is carried on.
     """
 
     hidden: int = 16
@@ -40,24 +64,29 @@ class Gru:
     def symbols(self) -> int:
         return self.classes**2
 
+    def layers(self, weights: np.ndarray) -> Layers:
+        shapes = self._shapes()
+        parts = np.split(weights, offsets_of([*map(prod, shapes)])[1:-1])
+        return Layers(*map(np.reshape, parts, shapes))
+
     def initial_weights(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Random weights under which each symbol has its share of ``frequencies`` everywhere."""
-        size = sum(map(prod, self._shapes().values()))
+        size = sum(map(prod, self._shapes()))
         weights = np.random.default_rng(seed).normal(0, self.hidden**-0.5, size).astype(np.float32)
-        net, by_class = self._views(weights), frequencies.reshape(self.classes, self.classes)
-        net.class_out[:], net.symbol_out[:], net.bias[:] = 0, 0, 0
-        net.class_out[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
-        net.symbol_out[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        net, by_class = self.layers(weights), frequencies.reshape(self.classes, self.classes)
+        counts = np.vstack([by_class, by_class.sum(axis=1)])
+        net.outward[:] = 0
+        net.bias[:, :, 0] = np.log(counts / counts.sum(axis=1, keepdims=True))
         # Some units start with a long memory and others with a short one.
-        net.bias[: self.hidden, 0] = np.linspace(-3, 1, self.hidden)
+        net.inward[0] += np.linspace(-3, 1, self.hidden)
         return weights
 
     def train(self, weights: np.ndarray, stream: np.ndarray) -> None:
         """One pass of truncated backpropagation, with Adam, over whole documents end to end."""
-        lanes = max(MIN_LANES, len(stream) // (self.window * UPDATES_PER_STREAM))
+        lanes = np.clip(len(stream) // (self.window * UPDATES_PER_STREAM), MIN_LANES, MAX_LANES)
         shape = lanes, -(-len(stream) // lanes)
         inputs, targets = (np.resize(each, shape).T.copy() for each in (np.roll(stream, 1), stream))
-        state = np.zeros((self.hidden, lanes), weights.dtype)
+        state = np.zeros((lanes, self.hidden), weights.dtype)
         mean, square = np.zeros_like(weights), np.zeros_like(weights)
         for update, start in enumerate(range(0, len(inputs), self.window), 1):
             steps = slice(start, start + self.window)
@@ -65,128 +94,133 @@ class Gru:
             fast, slow = ((1 - decay) / (1 - decay**update) for decay in ADAM_DECAYS)
             mean += fast * (gradient - mean)
             square += slow * (gradient * gradient - square)
-            weights -= self.learning_rate * mean / (np.sqrt(square) + 1e-5)
+            weights -= self.learning_rate * mean / (np.sqrt(square) + 1e-6)
 
     def log_likelihoods(
         self, weights: np.ndarray, stream: np.ndarray, offsets: np.ndarray
     ) -> np.ndarray:
-        """The natural log probability of each document, which lies between two ``offsets``."""
-        net, lengths = self._views(weights), np.diff(offsets)
+        """The natural log probability of each document, which lies between two ``offsets``.
+
+        All documents advance together, window by window, and drop out as they end.
+        """
+        net, lengths = self.layers(weights), np.diff(offsets)
         totals = np.zeros(len(lengths))
         running = np.argsort(-lengths, kind="stable")
-        state, done = np.zeros((self.hidden, len(lengths)), weights.dtype), 0
+        state, done = np.zeros((len(lengths), self.hidden), weights.dtype), 0
         while len(running := running[lengths[running] > done]):
-            span = min(max(SCORING_WINDOW // len(running), 1), lengths[running[0]] - done)
+            span = min(-(-SCORING_WINDOW // len(running)), lengths[running[0]] - done)
             steps = np.arange(done, done + span)[:, None]
-            places = offsets[running] + np.minimum(steps, lengths[running] - 1)
-            states, _ = self._recur(net, stream[places - 1], state[:, : len(running)])
-            output = self._predict(net, states, stream[places])
-            chosen = np.empty(places.size)
-            chosen[output.order] = np.log(output.chances[output.answers]).sum(axis=0)
-            totals[running] += chosen.reshape(places.shape).sum(0, where=steps < lengths[running])
+            places = offsets[running] + steps
+            inputs, targets = (stream.take(places - back, mode="wrap") for back in (1, 0))
+            states, _ = self._recur(net, inputs, state[: len(running)])
+            output = self._predict(net, states, targets)
+            chosen = np.log(output.odds.take(output.answers)) - np.log(output.odds.sum(axis=1))
+            logs = np.empty(places.size)
+            logs[output.order] = chosen[0] + chosen[1]
+            totals[running] += (logs.reshape(places.shape) * (steps < lengths[running])).sum(axis=0)
             state, done = states[-1], done + span
         return totals
 
     def gradient(
         self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the mean loss over a ``(steps, lanes)`` window, and the state after it."""
-        h, gradient = self.hidden, np.zeros_like(weights)
-        net, slope = self._views(weights), self._views(gradient)
+        """The gradient of the mean loss of a ``(steps, lanes)`` window, and the state after it."""
+        gradient = np.zeros_like(weights)
+        net, slope = self.layers(weights), self.layers(gradient)
         states, trace = self._recur(net, inputs, state)
         by_state = self._output_gradient(net, slope, states, targets)
 
-        by_drive = np.empty((len(inputs), 3 * h, inputs.shape[1]), weights.dtype)
-        later = 0
+        backward = net.recurrent.transpose(0, 2, 1).copy()
+        by_drive, later = np.empty((3, *state.shape), weights.dtype), np.zeros_like(state)
+        # Scattering costs by the index, so two units at a time are added, as one complex number.
+        pair = np.result_type(weights.dtype, np.complex64)
+        scatters = [*zip(*(each.view(pair).reshape(3, -1) for each in (slope.inward, by_drive)))]
+        cells = np.arange(self.symbols * self.hidden // 2).reshape(self.symbols, -1)
         for step in reversed(range(len(inputs))):
-            before, gates, recalled, candidate = trace[step]
-            total, drive = by_state[step] + later, by_drive[step]
-            updated = total * gates[:h]
-            np.multiply(updated, 1 - candidate * candidate, out=drive[2 * h :])
-            np.multiply(total, candidate - before, out=drive[:h])
-            np.multiply(drive[2 * h :], recalled, out=drive[h : 2 * h])
-            drive[: 2 * h] *= gates - gates * gates
-            by_recall = drive.copy()
-            by_recall[2 * h :] *= gates[h:]
-            slope.recurrent += by_recall @ before.T
-            later = total - updated + net.recurrent.T @ by_recall
-            later[:, inputs[step] == END] = 0
-
-        slope.bias[:, 0] = by_drive.sum(axis=0).sum(axis=1)
-        slope.inward[:] = (by_drive @ net.embedding.take(inputs, axis=0)).sum(axis=0)
-        for unit, values in enumerate((net.inward.T @ by_drive).transpose(1, 0, 2)):
-            slope.embedding[:, unit] = np.bincount(inputs.ravel(), values.ravel(), self.symbols)
+            before, gates, recalled, candidate, change = trace[step]
+            later += by_state[step]
+            updated = later * gates[0]
+            np.multiply(updated, 1 - candidate * candidate, out=by_drive[2])
+            by_recalled = by_drive[2] * gates[1]
+            np.multiply(later, change, out=by_drive[0])
+            np.multiply(by_recalled, recalled, out=by_drive[1])
+            by_drive[:2] *= 2 - 2 * gates
+            own = cells.take(inputs[step], axis=0).ravel()
+            for plane, values in scatters:
+                np.add.at(plane, own, values)
+            by_drive[2] = by_recalled
+            slope.recurrent[:] += before.T @ by_drive
+            later -= updated
+            for part in by_drive @ backward:
+                later += part
+            later[inputs[step] == END] = 0
         return gradient / inputs.size, states[-1]
 
-    def _shapes(self) -> dict[str, tuple[int, ...]]:
-        """Gate weights stack update, reset and candidate. Output weights end in a bias."""
+    def _shapes(self) -> list[tuple[int, ...]]:
         h, k = self.hidden, self.classes
-        gates = {"inward": (3 * h, h), "recurrent": (3 * h, h), "bias": (3 * h, 1)}
-        outputs = {"class_out": (k, h + 1), "symbol_out": (k, k, h + 1)}
-        return {"embedding": (self.symbols, h), **gates, **outputs}
-
-    def _views(self, weights: np.ndarray) -> SimpleNamespace:
-        views, start = {}, 0
-        for name, shape in self._shapes().items():
-            views[name] = weights[start : (start := start + prod(shape))].reshape(shape)
-        return SimpleNamespace(**views)
+        return [(3, self.symbols, h), (3, h, h), (k + 1, k, h), (k + 1, k, 1)]
 
     def _recur(
-        self, net: SimpleNamespace, inputs: np.ndarray, state: np.ndarray
+        self, net: Layers, inputs: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """The ``(steps, hidden, lanes)`` states, and what backpropagation needs of each step."""
-        h, trace = self.hidden, []
-        drives = net.inward @ net.embedding.take(inputs, axis=0).transpose(0, 2, 1)
-        drives += net.bias
-        states = np.empty((len(inputs), *state.shape), state.dtype)
-        for drive, goes_on, after in zip(drives, (inputs != END).astype(state.dtype), states):
-            before = state * goes_on
-            recall = net.recurrent @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[: 2 * h] + recall[: 2 * h]))
-            candidate = np.tanh(drive[2 * h :] + gates[h:] * recall[2 * h :])
-            state = np.add(before, gates[:h] * (candidate - before), out=after)
-            trace.append((before, gates, recall[2 * h :], candidate))
+        """The ``(steps, lanes, hidden)`` states, and what backpropagation needs of each step."""
+        states, trace = np.empty((len(inputs), *state.shape), state.dtype), []
+        for symbols, restarts, after in zip(inputs, (inputs == END).any(axis=1), states):
+            before = state
+            if restarts:
+                before = state.copy()
+                before[symbols == END] = 0
+            drive, recall = net.inward.take(symbols, axis=1), before @ net.recurrent
+            gates, candidate = drive[:2], drive[2]
+            # A gate is (1 + tanh(x)) / 2, the logistic function of 2x.
+            gates += recall[:2]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            candidate += gates[1] * recall[2]
+            change = np.tanh(candidate, out=candidate) - before
+            change *= gates[0]
+            state = np.add(before, change, out=after)
+            trace.append((before, gates, recall[2], candidate, change))
         return states, trace
 
-    def _predict(
-        self, net: SimpleNamespace, states: np.ndarray, targets: np.ndarray
-    ) -> SimpleNamespace:
-        """Both softmaxes at every place. Places are put in ``order`` of their target's class."""
+    def _predict(self, net: Layers, states: np.ndarray, targets: np.ndarray) -> _Output:
+        """``odds`` are not normalised, and ``answers`` are the flat indexes of the right ones."""
+        k, places = self.classes, targets.size
         order = np.argsort(targets.ravel(), kind="stable")
-        classes, members = np.divmod(targets.ravel()[order], self.classes)
-        features = np.ones((*targets.shape, self.hidden + 1), states.dtype)
-        features[:, :, :-1] = states.transpose(0, 2, 1)
-        features = features.reshape(targets.size, -1).take(order, axis=0)
-        bounds = offsets_of(np.bincount(classes, minlength=self.classes)).tolist()
-        spans = [slice(*pair) for pair in pairwise(bounds)]
-
-        chances = np.empty((2, self.classes, targets.size), states.dtype)
-        np.matmul(net.class_out, features.T, out=chances[0])
-        for out, span in zip(net.symbol_out, spans):
-            np.matmul(out, features[span].T, out=chances[1, :, span])
-        chances -= chances.max(axis=1, keepdims=True)
-        np.exp(chances, out=chances)
-        chances *= 1 / chances.sum(axis=1, keepdims=True)
-        answers = np.array([[0], [1]]), np.stack([classes, members]), np.arange(targets.size)
-        return SimpleNamespace(
-            order=order, spans=spans, features=features, chances=chances, answers=answers
-        )
+        classes, members = np.divmod(targets.take(order), k)
+        states = states.reshape(places, -1).take(order, axis=0)
+        spans = [slice(*pair) for pair in pairwise(classes.searchsorted(range(k + 1)).tolist())]
+
+        odds = np.empty((2, k, places), states.dtype)
+        np.add(net.outward[k] @ states.T, net.bias[k], out=odds[0])
+        for outward, bias, span in zip(net.outward, net.bias, spans):
+            np.add(outward @ states[span].T, bias, out=odds[1, :, span])
+        # States lie between -1 and 1, so the weights bound what is exponentiated.
+        if (np.abs(net.outward).sum(axis=2) + np.abs(net.bias[:, :, 0])).max() > SAFE_EXPONENT:
+            odds -= odds.max(axis=1, keepdims=True)
+            odds.clip(-SAFE_EXPONENT, out=odds)
+        np.exp(odds, out=odds)
+        answers = np.array([classes, members + k], np.int64) * places + np.arange(places)
+        return _Output(order, spans, states, odds, answers)
 
     def _output_gradient(
-        self, net: SimpleNamespace, slope: SimpleNamespace, states: np.ndarray, targets: np.ndarray
+        self, net: Layers, slope: Layers, states: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
-        """Fill in the ``slope`` of the output weights, and return that of ``states``."""
+        """Fill in the ``slope`` of the output layers, and return that of ``states``."""
         output = self._predict(net, states, targets)
-        errors = output.chances
-        errors[output.answers] -= 1
-        slope.class_out[:] = errors[0] @ output.features
-        by_feature = errors[0].T @ net.class_out[:, :-1]
-        for number, span in enumerate(output.spans):
-            slope.symbol_out[number] = errors[1, :, span] @ output.features[span]
-            by_feature[span] += errors[1, :, span].T @ net.symbol_out[number, :, :-1]
+        errors = output.odds
+        errors *= 1 / errors.sum(axis=1, keepdims=True)
+        errors.ravel()[output.answers] -= 1
+        by_state, ones = np.zeros_like(output.states), np.ones((targets.size, 1), states.dtype)
+        for number, span in enumerate([*output.spans, slice(None)]):
+            own = errors[int(number < self.classes), :, span]
+            slope.outward[number] = own @ output.states[span]
+            slope.bias[number] = own @ ones[span]
+            by_state[span] += own.T @ net.outward[number]
         back = np.empty_like(output.order)
         back[output.order] = np.arange(targets.size)
-        return by_feature.take(back, axis=0).reshape(*targets.shape, -1).transpose(0, 2, 1).copy()
+        return by_state.take(back, axis=0).reshape(states.shape)
 
 
 send_with_tasks(__name__)

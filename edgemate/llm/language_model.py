@@ -1,5 +1,8 @@
 """Scoring of documents with a gated recurrent language model that is trained on a whole corpus.
 
+The steps are ``count_vocabulary``, ``encode_documents``, ``train_language_model`` and
+``score_documents``.
+
 The network predicts the next symbol. Within a symbol that several words share, a word has the
 share of its smoothed count, so the model is a distribution over the full vocabulary, however
 large that is.
@@ -24,19 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.functions.hashing import DEFAULT_SEED
-from edgemate.llm.batches import bounded_slices, offsets_of
-from edgemate.llm.documents import doc_id, text_or_empty
+from edgemate.llm.batches import bounded_slices, flat_bytes
 from edgemate.llm.gru import Gru
-from edgemate.llm.vocabulary import (
-    TEXT_BYTES,
-    Lexicon,
-    Tokens,
-    Vocabulary,
-    count_vocabulary,
-    tokenize,
-)
-from edgemate.plans.checkpoints import store
-from edgemate.plans.joins import shuffle_lookup
+from edgemate.llm.vocabulary import SYMBOL, Vocabulary
+from edgemate.plans.checkpoints import Counted
+from edgemate.plans.joins import shuffle_lookup, shuffled_side
 from edgemate.plans.tasks import send_with_tasks
 
 # After each round, this many times as many documents have been trained on as before it. Early
@@ -44,6 +39,9 @@ from edgemate.plans.tasks import send_with_tasks
 ROUND_GROWTH = 4
 # The copies are summed by this many tasks, and only those sums are collected.
 MIXING_TASKS = 16
+# A copy that sees little text learns little, so a short round uses fewer tasks.
+MIN_TOKENS_PER_TASK = 2**20
+SYMBOL_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -54,48 +52,42 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame,
+    encoded: DataFrame,
+    vocabulary: Vocabulary,
     network: Gru = Gru(),
     rounds: int = 3,
-    frequent_words: int = 2**18,
     seed: int = DEFAULT_SEED,
 ) -> LanguageModel:
-    """Count and train on every token of ``docs``.
-
-    The counts of up to ``frequent_words`` words are sent to every task. The rest of the
-    vocabulary stays a table, which ``score_documents`` joins.
-    """
-    vocabulary = count_vocabulary(docs, network.symbols, frequent_words)
+    """Train on every token of the ``encode_documents`` rows that ``vocabulary`` was counted on."""
     weights = network.initial_weights(vocabulary.lexicon.mass, seed)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(ROUND_GROWTH ** (rounds - 1)))
+    lots = ROUND_GROWTH ** (rounds - 1)
+    lot = F.pmod(F.xxhash64(F.lit(seed), "symbols"), F.lit(lots))
     for start, stop in pairwise([0, *(ROUND_GROWTH**number for number in range(rounds))]):
-        share = docs.select(text_or_empty()).where(draw.between(start, stop - 1))
-        weights = _train_round(share, network, weights, vocabulary.lexicon)
+        tasks = vocabulary.tokens * (stop - start) // (lots * MIN_TOKENS_PER_TASK) + 1
+        share = encoded.select("symbols").where(lot.between(start, stop - 1))
+        weights = _train_round(share.coalesce(tasks), network, weights)
     return LanguageModel(network, weights, vocabulary)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
 
-    ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of an
-    add-one unigram model of the same training tokens. A token is known if it was trained on.
+    ``encoded`` comes from ``encode_documents`` with the model's vocabulary. ``score`` is the
+    model's log10 probability of the whole text, and ``base_score`` that of an add-one unigram
+    model of the same training tokens. A token is known if it was trained on.
     """
     network, weights, vocabulary = model.network, model.weights, model.vocabulary
-    lexicon = vocabulary.lexicon
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, size=TEXT_BYTES):
-            columns = _partial_scores(tokenize(batch["text"]), network, weights, lexicon)
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+        for batch in bounded_slices(batches, "symbols", SYMBOL_BYTES):
+            logs = network.log_likelihoods(weights, *_stream(batch)) / math.log(10)
+            yield batch.drop_columns("symbols").append_column("log_symbols", pa.array(logs))
 
-    schema = (
-        "doc_id long, n_tokens long, known long, log_counts double, log_symbols double, "
-        "rare array<struct<word: string, times: long>>"
-    )
-    scored = docs.select(doc_id(), text_or_empty()).mapInArrow(score, schema)
-    scored = store(scored.withColumn("row", F.monotonically_increasing_id())).df
+    schema = encoded.drop("rare", "symbols").schema.add("log_symbols", "double")
+    scored = encoded.drop("rare").mapInArrow(score, schema)
+    counts = Counted(vocabulary.counts, vocabulary.size)
     rare = (
-        shuffle_lookup(scored.select("row", F.inline("rare")), vocabulary.counts, ["word"])
+        shuffle_lookup(encoded.select("row", F.inline("rare")), shuffled_side(counts), ["word"])
         .groupBy("row")
         .agg(
             F.sum("times").alias("rare_known"),
@@ -111,13 +103,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "n_tokens",
             (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_symbols")).alias("score"),
+            (F.col("log_symbols") + log_counts - F.col("log_mass")).alias("score"),
         )
         .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
     )
 
 
-def _train_round(texts: DataFrame, network: Gru, start: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+def _stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(batch["symbols"])
+    return data.view(SYMBOL), offsets // SYMBOL.itemsize
+
+
+def _train_round(share: DataFrame, network: Gru, start: np.ndarray) -> np.ndarray:
     """The mean of the tasks' trained weights, each counting by its number of tokens."""
 
     def weighted(tokens: int, total: np.ndarray) -> pa.RecordBatch:
@@ -125,10 +122,10 @@ def _train_round(texts: DataFrame, network: Gru, start: np.ndarray, lexicon: Lex
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, tokens = start.copy(), 0
-        for batch in bounded_slices(batches, size=TEXT_BYTES):
-            words, numbers, _ = tokenize(batch["text"])
-            network.train(weights, lexicon.look_up(words)[0][numbers])
-            tokens += len(numbers)
+        for batch in bounded_slices(batches, "symbols", SYMBOL_BYTES):
+            stream, _ = _stream(batch)
+            network.train(weights, stream)
+            tokens += len(stream)
         if tokens:
             yield weighted(tokens, tokens * weights.astype(np.float64))
 
@@ -140,34 +137,11 @@ def _train_round(texts: DataFrame, network: Gru, start: np.ndarray, lexicon: Lex
         yield weighted(tokens, total)
 
     schema = "tokens long, total binary"
-    copies = texts.mapInArrow(train, schema).repartition(MIXING_TASKS)
+    copies = share.mapInArrow(train, schema).repartition(MIXING_TASKS)
     sums = copies.mapInArrow(add_up, schema).collect()
     if not (tokens := sum(row.tokens for row in sums)):
         return start
     return (sum(np.frombuffer(row.total) for row in sums) / tokens).astype(np.float32)
 
 
-def _partial_scores(tokens: Tokens, network: Gru, weights: np.ndarray, lexicon: Lexicon) -> dict:
-    """Per text, all that needs only the lexicon, and the ``rare`` words that it does not hold."""
-    words, numbers, offsets = tokens
-    symbols, counts = lexicon.look_up(words)
-
-    def per_text(of_word: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(of_word[numbers], offsets[:-1])
-
-    places = np.flatnonzero((counts == 0)[numbers])
-    owners = np.searchsorted(offsets, places, side="right") - 1
-    pairs, times = np.unique(owners * len(words) + numbers[places], return_counts=True)
-    rare = pa.StructArray.from_arrays([words.take(pairs % len(words)), times], ["word", "times"])
-    rare_offsets = offsets_of(np.bincount(pairs // len(words), minlength=len(offsets) - 1))
-    likelihoods = network.log_likelihoods(weights, symbols[numbers], offsets)
-    return {
-        "n_tokens": np.diff(offsets),
-        "known": per_text(np.sign(counts)),
-        "log_counts": per_text(np.log10(counts + 1)),
-        "log_symbols": likelihoods / math.log(10) - per_text(np.log10(lexicon.mass)[symbols]),
-        "rare": pa.ListArray.from_arrays(rare_offsets, rare),
-    }
-
-
 send_with_tasks(__name__)

@@ -17,6 +17,7 @@ from edgemate.llm.simhash import near_duplicate_groups
 from edgemate.llm.token_counts import count_prefix_tokens, longest_prefix_within
 from edgemate.llm.token_files import read_token_files, write_token_files
 from edgemate.llm.tokenizer import read_tokenizer
+from edgemate.llm.vocabulary import count_vocabulary, encode_documents
 from edgemate.plans.files import work_folder
 from edgemate.sources.tables import table_path
 
@@ -45,13 +46,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a language model of six sevenths of them."""
     docs, held_out = corpus_table(spark, data_dir), _in_fold(2, of=7)
-    model = train_language_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    vocabulary = count_vocabulary(docs.where(~held_out))
+    encoded = encode_documents(docs, vocabulary)
+    model = train_language_model(encoded.where(~held_out), vocabulary)
+    return score_documents(encoded, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
         "perplexity",

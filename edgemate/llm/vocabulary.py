@@ -6,6 +6,7 @@ The most frequent words are symbols of their own. The others share symbols by th
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgemate.llm.batches import bounded_slices, flat_bytes, offsets_of
-from edgemate.llm.documents import text_or_empty
+from edgemate.llm.batches import binary_rows, bounded_slices, flat_bytes, offsets_of
+from edgemate.llm.documents import doc_id, text_or_empty
+from edgemate.llm.gru import Gru
 from edgemate.plans.checkpoints import store
 from edgemate.plans.tasks import send_with_tasks
 
 # No lower-cased word is spelt like this.
 END_WORD = "END"
+SYMBOL = np.dtype("<u2")
 TEXT_BYTES = 8 * 2**20
 MAX_FREQUENT_WORD_BYTES = 64
 ENDING_BYTES = 3
@@ -53,8 +56,7 @@ class Lexicon:
         rank = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         shared = self.own_symbols + _ending_hashes(words) % (len(self.mass) - self.own_symbols)
         symbols = np.where((rank >= 0) & (rank < self.own_symbols), rank, shared)
-        narrow = symbols.astype(np.min_scalar_type(len(self.mass)))
-        return narrow, np.where(rank >= 0, self.counts[rank], 0)
+        return symbols.astype(SYMBOL), np.where(rank >= 0, self.counts[rank], 0)
 
 
 @dataclass(frozen=True)
@@ -76,22 +78,26 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(coded.dictionary, coded.indices.to_numpy(), offsets_of(lengths))
 
 
-def count_vocabulary(docs: DataFrame, symbols: int, frequent_words: int) -> Vocabulary:
+def count_vocabulary(
+    docs: DataFrame, symbols: int = Gru().symbols, frequent_words: int = 2**18
+) -> Vocabulary:
     """Count every token of ``docs``. Half of the ``symbols`` are words, and half are shared.
 
     The lexicon holds at most ``frequent_words`` words beside the end token, of 64 bytes at most.
+    The rest of the vocabulary stays a table, which scoring joins.
     """
     own, shared = symbols // 2, symbols - symbols // 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, size=TEXT_BYTES):
-            words, numbers, _ = tokenize(batch["text"])
-            ending = _ending_hashes(words) % shared
-            yield pa.record_batch({"word": words, "ending": ending, "count": np.bincount(numbers)})
+        for several in batched(map(_count_words, bounded_slices(batches, size=TEXT_BYTES)), 8):
+            together = pa.concat_tables(several).group_by("word", use_threads=False)
+            counts = together.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+            for batch in counts.to_batches():
+                yield batch.append_column("ending", pa.array(_ending_hashes(batch["word"]) % shared))
 
     counted = store(
         docs.select(text_or_empty())
-        .mapInArrow(count, "word string, ending long, count long")
+        .mapInArrow(count, "word string, count long, ending long")
         .groupBy("word", "ending")
         .agg(F.sum("count").alias("count")),
         tokens="coalesce(sum(count), 0)",
@@ -112,6 +118,52 @@ def count_vocabulary(docs: DataFrame, symbols: int, frequent_words: int) -> Voca
     return Vocabulary(counted.df.drop("ending"), counted.rows, counted.totals["tokens"], lexicon)
 
 
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows of ``docs``, stored in the form that training and scoring read.
+
+    Beside ``doc_id``, ``n_tokens`` and the ``symbols``, a row has what its score needs from the
+    lexicon, and the ``rare`` words whose counts the lexicon does not hold.
+    """
+    lexicon = vocabulary.lexicon
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, size=TEXT_BYTES):
+            columns = _encoded_columns(tokenize(batch["text"]), lexicon)
+            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
+
+    schema = (
+        "doc_id long, n_tokens long, symbols binary, known long, log_counts double, "
+        "log_mass double, rare array<struct<word: string, times: long>>"
+    )
+    encoded = docs.select(doc_id(), text_or_empty()).mapInArrow(encode, schema)
+    return store(encoded.withColumn("row", F.monotonically_increasing_id())).df
+
+
+def _encoded_columns(tokens: Tokens, lexicon: Lexicon) -> dict:
+    words, numbers, offsets = tokens
+    symbols, counts = lexicon.look_up(words)
+    stream = symbols.take(numbers)
+    places = np.flatnonzero((counts == 0).take(numbers))
+    rare_tokens = np.diff(places.searchsorted(offsets))
+    owners = np.repeat(np.arange(len(rare_tokens)), rare_tokens)
+    pairs, times = np.unique(owners * len(words) + numbers[places], return_counts=True)
+    rare = pa.StructArray.from_arrays([words.take(pairs % len(words)), times], ["word", "times"])
+    rare_offsets = pairs.searchsorted(np.arange(len(offsets)) * len(words))
+    return {
+        "n_tokens": np.diff(offsets),
+        "symbols": binary_rows(stream, offsets),
+        "known": np.diff(offsets) - rare_tokens,
+        "log_counts": np.add.reduceat(np.log10(counts + 1).take(numbers), offsets[:-1]),
+        "log_mass": np.add.reduceat(np.log10(lexicon.mass).take(stream), offsets[:-1]),
+        "rare": pa.ListArray.from_arrays(rare_offsets, rare),
+    }
+
+
+def _count_words(batch: pa.RecordBatch) -> pa.Table:
+    words, numbers, _ = tokenize(batch["text"])
+    return pa.table({"word": words, "count": np.bincount(numbers)})
+
+
 def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
     """The words above the lowest count that admits at most ``limit``, most frequent first."""
     words = words.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)

@@ -6,12 +6,20 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from edgemate.llm import queries, score_documents, train_language_model
+from edgemate import llm
+from edgemate.llm import queries
 from edgemate.llm.batches import offsets_of
 from edgemate.llm.gru import END, Gru
 from tests.llm.corpus import documents, lowered_words, odd_rows, prose
 
-SMALL = Gru(hidden=3, classes=3)
+SMALL = Gru(hidden=4, classes=3)
+
+
+def train_and_score(training, docs, **options):
+    vocabulary = llm.count_vocabulary(training, **options)
+    model = llm.train_language_model(llm.encode_documents(training, vocabulary), vocabulary)
+    scored = llm.score_documents(llm.encode_documents(docs, vocabulary), model)
+    return scored.orderBy("doc_id").collect()
 
 
 def random_weights():
@@ -21,15 +29,14 @@ def random_weights():
 
 def step_by_step(weights, document):
     """The textbook equations, one symbol at a time."""
-    net, state, total = SMALL._views(weights), np.zeros(SMALL.hidden), 0.0
+    net, state, total = SMALL.layers(weights), np.zeros(SMALL.hidden), 0.0
     for before, symbol in zip([END, *document], document):
-        drive = np.split(net.inward @ net.embedding[before] + net.bias[:, 0], 3)
-        recall = np.split(net.recurrent @ state, 3)
-        update, reset = (1 / (1 + np.exp(-drive[n] - recall[n])) for n in (0, 1))
+        drive, recall = net.inward[:, before], state @ net.recurrent
+        update, reset = 1 / (1 + np.exp(-2 * (drive[:2] + recall[:2])))
         state = (1 - update) * state + update * np.tanh(drive[2] + reset * recall[2])
         group, member = divmod(symbol, SMALL.classes)
-        for out, chosen in ((net.class_out, group), (net.symbol_out[group], member)):
-            odds = np.exp(out @ np.append(state, 1))
+        for softmax, chosen in ((-1, group), (group, member)):
+            odds = np.exp(net.outward[softmax] @ state + net.bias[softmax, :, 0])
             total += np.log(odds[chosen] / odds.sum())
     return total
 
@@ -57,6 +64,11 @@ def test_state_is_carried_through_documents_of_any_length():
     assert found == pytest.approx([step_by_step(weights, text) for text in texts])
 
 
+def test_huge_weights_do_not_overflow():
+    weights, stream = (200 * random_weights()).astype(np.float32), np.array([3, 8, 1, END])
+    assert np.isfinite(SMALL.log_likelihoods(weights, stream, np.array([0, 4]))).all()
+
+
 def test_gradient_equals_finite_differences():
     weights = random_weights()
     lanes = np.array([[4, 7, END, 2, 2, END], [1, 8, 3, 5, 6, END]])
@@ -64,7 +76,7 @@ def test_gradient_equals_finite_differences():
     def loss(changed):
         return -SMALL.log_likelihoods(changed, lanes.ravel(), np.array([0, 3, 6, 12])).sum() / 12
 
-    state = np.ones((SMALL.hidden, 2))
+    state = np.ones((2, SMALL.hidden))
     gradient, _ = SMALL.gradient(weights, np.roll(lanes, 1, axis=1).T, lanes.T, state)
     nudges = 1e-6 * np.eye(len(weights))
     numeric = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
@@ -73,16 +85,16 @@ def test_gradient_equals_finite_differences():
 
 def test_model_learns_word_order(spark):
     cycle, rng = [f"w{n}" for n in range(12)], random.Random(0)
-    model = train_language_model(documents(spark, [(n, " ".join(cycle * n)) for n in range(2, 120)]))
+    training = documents(spark, [(n, " ".join(cycle * n)) for n in range(2, 120)])
     unseen = [(1, " ".join(cycle * 5)), (2, " ".join(rng.sample(cycle * 5, 60)))]
-    fluent, shuffled = score_documents(documents(spark, unseen), model).orderBy("doc_id").collect()
+    fluent, shuffled = train_and_score(training, documents(spark, unseen))
     assert fluent.base_score == pytest.approx(shuffled.base_score)
     assert fluent.perplexity < 2 and shuffled.perplexity > 12
 
 
 def test_each_symbol_divides_its_probability_among_its_words(spark):
     docs = documents(spark, [(n, prose(n, 200)) for n in range(10)])
-    vocabulary = train_language_model(docs, SMALL, rounds=1, frequent_words=20).vocabulary
+    vocabulary = llm.count_vocabulary(docs, SMALL.symbols, frequent_words=20)
     counts = vocabulary.counts.toArrow().combine_chunks()
     symbols, _ = vocabulary.lexicon.look_up(counts["word"].chunk(0))
     known = np.bincount(symbols, counts["count"].to_numpy() + 1, SMALL.symbols)
@@ -104,16 +116,14 @@ def test_query_has_exact_counts_and_beats_the_base_on_held_out_text(spark, corpu
 @pytest.mark.parametrize("frequent_words", [0, 100])
 def test_odd_rows_score_alike_however_much_is_joined(odd_docs, large_plans, frequent_words):
     training = odd_docs.where("source <> 's1'")
-    model = train_language_model(training, rounds=1, frequent_words=frequent_words)
-    scored = score_documents(odd_docs, model).collect()
+    scored = train_and_score(training, odd_docs, frequent_words=frequent_words)
     texts = [text for _, text, _, source in odd_rows() if source not in ("s1", None)]
     assert_base_columns(scored, unigram_rows(odd_rows(), texts))
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
 def test_empty_tables(odd_docs, no_docs):
-    model = train_language_model(no_docs)
-    assert score_documents(no_docs, model).isEmpty()
-    scored = score_documents(odd_docs, model).collect()
+    assert train_and_score(no_docs, no_docs) == []
+    scored = train_and_score(no_docs, odd_docs)
     assert_base_columns(scored, unigram_rows(odd_rows(), []))
     assert all(row.perplexity == pytest.approx(Gru().symbols, rel=1e-4) for row in scored)
