@@ -25,7 +25,7 @@ from edgemate.plans.tasks import send_with_tasks
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 PASSAGE_CHARS = 256
-# Passages are drawn at this multiple of the needed rate, to have enough once copies are gone.
+# Passages are drawn at this multiple of the needed rate, since their number is an estimate.
 OVERSAMPLING = 8
 # Texts are parsed in blocks side by side, so that a long text takes no more steps than a short one.
 BLOCK_BYTES = 512
@@ -33,26 +33,27 @@ BLOCK_BYTES = 512
 LanguageModels = Mapping[str, SuffixAutomaton]
 
 
-def learn_languages(docs: DataFrame, passages: int = 1000, max_languages: int = 200) -> LanguageModels:
+def learn_languages(
+    docs: DataFrame, passages: int = 1000, max_languages: int = 200
+) -> LanguageModels:
     """One automaton for each value of ``lang``, from the rows whose ``text`` has a letter.
 
     A language's sample is at most ``passages`` distinct passages of 256 characters, drawn by hash
     from all of its text; the default makes an automaton of about 5 MB. Rows with a null ``lang``
     are ignored. More than ``max_languages`` languages raise an error.
     """
-    labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(LETTER))
-    totals = store(labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
+    labelled = docs.select("lang", F.explode(cut).alias("passage")).dropna()
+    labelled = labelled.where(F.col("passage").rlike(LETTER))
+    totals = store(labelled.groupBy("lang").agg(F.approx_count_distinct("passage").alias("stock")))
     if totals.rows > max_languages:
         raise EdgemateError(f"{totals.rows} languages are more than the limit of {max_languages}")
 
-    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
     draw = F.xxhash64("passage") / 2.0**64 + 0.5
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "passage"))
     built = (
         labelled.join(F.broadcast(totals.df), "lang")
-        .select("lang", "chars", F.explode(cut).alias("passage"))
-        .where(draw * F.col("chars") <= OVERSAMPLING * passages * PASSAGE_CHARS)
-        .where(F.col("passage").rlike(LETTER))
+        .where(draw * F.col("stock") <= OVERSAMPLING * passages)
         .distinct()
         .select("lang", rank.alias("rank"), _letters(F.col("passage")).alias("text"))
         .where(F.col("rank") <= passages)

@@ -72,3 +72,10 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert identify_language(no_docs, models).isEmpty()
     untaught = identify_language(odd_docs, learn_languages(no_docs))
     assert set(rows_of(untaught, "lang_pred", "score")) == {("und", 0.0)}
+
+
+def test_copies_do_not_change_a_sample(spark):
+    docs = documents(spark, [(1, prose(1, 300), "aa")])
+    copies = docs.selectExpr("*", "explode(sequence(1, 3000))")
+    once, often = (learn_languages(rows, passages=4)["aa"] for rows in (docs, copies))
+    assert np.array_equal(once.slots, often.slots)
