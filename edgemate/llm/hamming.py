@@ -23,6 +23,7 @@ from edgemate.plans.tasks import send_with_tasks
 
 BITS = 64
 BUCKET = ["mask", "bucket"]
+BALL_SCHEMA = "mask long, spent int, wider long, flip long"
 
 
 def hamming_forest(
@@ -45,10 +46,11 @@ def hamming_forest(
     while True:
         balls = list(_balls(masks, max_distance, segments))
         masks = {wider for _, _, wider, _ in balls}
-        probes = _probe(probes, report_table(spark, balls, "mask long, spent int, wider long, flip long"))
+        probes = _probe(probes, report_table(spark, balls, BALL_SCHEMA))
         sizes = probes.where("is_member").groupBy(*BUCKET).count()
         crowded = store(sizes.where(F.col("count") > bucket_size).select(*BUCKET))
-        matches.append(_verified_matches(lookup(probes, crowded, BUCKET, "left_anti"), max_distance))
+        roomy = lookup(probes, crowded, BUCKET, "left_anti")
+        matches.append(_verified_matches(roomy, max_distance))
         if not crowded.rows:
             return union_all(matches).mapInArrow(_spanning_edges, "u long, v long")
         probes = store(lookup(probes, crowded, BUCKET, "left_semi").distinct()).df

@@ -106,7 +106,8 @@ def _with_kept_chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
 
     rows = rows.withColumn("chunks", once(chunks))
     later = _unlisted(F.col("chunks"), "unique", "first")
-    rows = rows.withColumn("removed", F.filter(later, lambda c: _is_multiline(c["lines"]))["number"])
+    removed = F.filter(later, lambda chunk: _is_multiline(chunk["lines"]))
+    rows = rows.withColumn("removed", removed["number"])
     return rows.withColumn("kept", once(_unlisted(F.col("chunks"), "removed")["lines"]))
 
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from edgemate.functions.hashing import DEFAULT_SEED
@@ -59,8 +59,7 @@ def pack_documents(
         raise ValueError("packet must be from 1 to the size of the window")
     if shares and (min(shares.values()) <= 0 or round(sum(shares.values()), 9) > 1):
         raise ValueError("shares must be positive and add up to at most 1")
-    encoded = _encode(docs, tokenizer, end_id, seed).withColumn("row", F.monotonically_increasing_id())
-    encoded = store(encoded, tokens="coalesce(sum(n_tokens), 0)")
+    encoded = store(_encode(docs, tokenizer, end_id, seed), tokens="coalesce(sum(n_tokens), 0)")
     total = encoded.totals["tokens"]
 
     sizes = encoded.df.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("n"))
@@ -122,6 +121,7 @@ def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, seed: int) -
         docs.select(doc_id(), F.col("source").cast("string"), text_or_empty())
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "source", "text"))
         .mapInArrow(encode, "doc_id long, source string, draw long, n_tokens long, ids binary")
+        .withColumn("row", F.monotonically_increasing_id())
     )
 
 
@@ -137,7 +137,7 @@ def _places_in_queues(encoded: DataFrame, sources: list[str]) -> DataFrame:
         .withColumn("range", F.spark_partition_id())
     ).df
 
-    def tokens_before(window):
+    def tokens_before(window: WindowSpec) -> Column:
         return F.sum("n_tokens").over(window) - F.col("n_tokens")
 
     bases = (

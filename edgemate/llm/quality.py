@@ -95,7 +95,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all of their columns."""
-    return docs.where(let(text_statistics(F.col("text")), lambda s: _rejected_by(s, rules)).isNull())
+    reason = let(text_statistics(F.col("text")), lambda stats: _rejected_by(stats, rules))
+    return docs.where(reason.isNull())
 
 
 def text_statistics(text: Column) -> Column:
@@ -135,7 +136,8 @@ def _words_in_repeats(windows: Column) -> Column:
 
     placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    count = let(let(F.sort_array(placed), repeated_starts), covered)
+    return F.when(has_repeats, count).otherwise(0)
 
 
 def _fails_base(stats: Column) -> Column:

@@ -113,7 +113,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir)
     rules = learn_quality_rules(docs, corpus_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_quality(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    verdict = "base_failed", "kept", "rejected_by"
+    return judge_quality(docs, rules).select("doc_id", *counts, *verdict)
 
 
 BASE_QUALITY_SQL = r"""

@@ -44,7 +44,8 @@ def drop_near_duplicates(
     """Exactly one row of each group of ``near_duplicate_groups``: one with its least id."""
     grouped = _with_leaders(docs, shingle_words, max_distance, **index_options)
     leaders = grouped.where("key = leader").select("key").distinct()
-    return keyed_rows(docs).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
+    rows = keyed_rows(docs).dropDuplicates(["key"])
+    return rows.join(leaders, "key", "left_semi").select("row.*")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

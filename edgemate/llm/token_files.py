@@ -116,7 +116,9 @@ def _new_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def _open(uri: str) -> pa.NativeFile:
     system, path = FileSystem.from_uri(uri)
-    return pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path)
+    if isinstance(system, LocalFileSystem):
+        return pa.memory_map(path)
+    return system.open_input_file(path)
 
 
 def _read_shard(stem: str, token_base: int, id_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,7 @@ from edgemate.plans.tasks import send_with_tasks
 END_WORD = "END"
 SYMBOL = np.dtype("<u2")
 TEXT_BYTES = 8 * 2**20
+SLICES_PER_COUNT = 8
 MAX_FREQUENT_WORD_BYTES = 64
 ENDING_BYTES = 3
 
@@ -89,11 +90,13 @@ def count_vocabulary(
     own, shared = symbols // 2, symbols - symbols // 2
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for several in batched(map(_count_words, bounded_slices(batches, size=TEXT_BYTES)), 8):
+        slices = bounded_slices(batches, size=TEXT_BYTES)
+        for several in batched(map(_count_words, slices), SLICES_PER_COUNT):
             together = pa.concat_tables(several).group_by("word", use_threads=False)
             counts = together.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
             for batch in counts.to_batches():
-                yield batch.append_column("ending", pa.array(_ending_hashes(batch["word"]) % shared))
+                ending = _ending_hashes(batch["word"]) % shared
+                yield batch.append_column("ending", pa.array(ending))
 
     counted = store(
         docs.select(text_or_empty())

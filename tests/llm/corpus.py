@@ -23,7 +23,8 @@ CLASHING_COLUMNS = (
 
 def prose(seed, words, lang="aa"):
     rng = random.Random(f"{lang}{seed}")
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def paragraphs(seed, lines, words=8):

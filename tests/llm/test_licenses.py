@@ -33,7 +33,8 @@ def test_every_template_is_found_inside_other_text_and_beats_its_relatives(spark
 
 
 def test_layout_and_spelling_do_not_matter_and_edits_lower_the_coefficient(spark):
-    comment = textwrap.indent(textwrap.fill(MIT_TEXT.upper().replace("LICENSE", "LICENCE"), 30), "# ")
+    respelt = MIT_TEXT.upper().replace("LICENSE", "LICENCE")
+    comment = textwrap.indent(textwrap.fill(respelt, 30), "# ")
     edited = re.sub("free of charge|MERCHANTABILITY", "as it suits us", MIT_TEXT)
     same, changed, half = scan(spark, [comment, edited, MIT_TEXT[: len(MIT_TEXT) // 2]])
     assert (same.license, same.dice) == ("MIT", 1.0)
@@ -47,7 +48,7 @@ def test_size_bounds_lose_no_match(spark, threshold):
     template, texts = " ".join(own[:31]), [" ".join(own[:n]) for n in range(1, 100)]
     found = scan(spark, texts, [Template("own", template), Template("short", "w1")], threshold)
     scores = (dice(text, template) for text in texts)
-    assert [row.dice for row in found] == [score if score >= threshold else None for score in scores]
+    assert [row.dice for row in found] == [s if s >= threshold else None for s in scores]
 
 
 def test_several_licences_at_the_end_of_a_long_text(spark):

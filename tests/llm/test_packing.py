@@ -71,7 +71,7 @@ def test_every_window_has_the_mixture_of_the_corpus(mixed, tokenizer):
         assert all(abs(window[s] - 500 * overall[s] / overall.total()) < 4 for s in overall)
 
 
-def test_chosen_shares_hold_until_a_source_runs_dry_on_any_partitioning(mixed, tokenizer, configure):
+def test_chosen_shares_hold_until_a_source_runs_dry(mixed, tokenizer, configure):
     options = {"window": 200, "shares": {"code": 0.5, "books": 0.3}, "packet": 4}
     pieces = pack_documents(mixed, tokenizer, 1, **options).collect()
     assert_full_windows(pieces, 200)

@@ -105,7 +105,7 @@ def test_files_of_odd_rows_round_trip_and_map_into_memory(
     assert mapped == [ids for _, ids in found]
 
 
-def test_no_documents_give_no_shards_and_nothing_is_overwritten(spark, no_docs, tokenizer, tmp_path):
+def test_an_empty_folder_reads_back_and_is_not_overwritten(spark, no_docs, tokenizer, tmp_path):
     folder = str(tmp_path / "tokens")
     llm.write_token_files(no_docs, folder, tokenizer, 2)
     assert llm.read_token_files(spark, folder).isEmpty()
