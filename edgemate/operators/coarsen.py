@@ -1,4 +1,4 @@
-"""Shrink a graph by merging matched pairs, as multilevel partitioners do (Karypis and Kumar, 1998)."""
+"""Shrink a graph level by level, by merging matched pairs (Karypis and Kumar, 1998)."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,11 +28,8 @@ class Level:
         """``(id, cluster, members, neighbors)``, with the size and the degree of each cluster."""
         inside = self.members.df.selectExpr("cluster", "true AS is_member")
         around = edge_ends(self.edges.df).selectExpr("id AS cluster", "false AS is_member")
-        clusters = store(
-            inside.union(around)
-            .groupBy("cluster")
-            .agg(F.expr("count_if(is_member) AS members"), F.expr("count_if(!is_member) AS neighbors"))
-        )
+        counts = "count_if(is_member) AS members", "count_if(NOT is_member) AS neighbors"
+        clusters = store(inside.union(around).groupBy("cluster").agg(*map(F.expr, counts)))
         described = lookup(self.members.df, clusters, ["cluster"])
         return described.select("id", "cluster", "members", "neighbors")
 

@@ -151,7 +151,8 @@ def _in_batches(pieces: _Pieces, kernel: Kernel, columns: str, max_edges: int) -
     tasks = max(min(batches, spark.sparkContext.defaultParallelism), batches // BATCHES_PER_TASK)
 
     in_task = f"OVER (PARTITION BY _task ORDER BY count, {', '.join(keys)})"
-    batch = f"if(count > {fill}, -row_number() {in_task}, (sum(count) {in_task} - count) DIV {fill})"
+    ahead = f"sum(count) {in_task} - count"
+    batch = f"if(count > {fill}, -row_number() {in_task}, ({ahead}) DIV {fill})"
     dealt = pieces.sizes.df.withColumn("_task", F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int"))
     packed = Counted(dealt.selectExpr(*keys, "_task", f"{batch} AS _batch"), pieces.sizes.rows)
 

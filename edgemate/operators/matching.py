@@ -67,7 +67,7 @@ class MatcherRun:
 
 
 class RoundStore:
-    """Where a run saves each round as it ends, and reads it back from. This one uses checkpoints."""
+    """Where a run saves each round as it ends, and reads it back from: here, in checkpoints."""
 
     def save(self, pairs: DataFrame, phase: str, number: int) -> Counted:
         """Save the pairs of a round. Without any, it is not known yet that there was a round."""

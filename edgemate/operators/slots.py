@@ -48,6 +48,7 @@ def schedule_in_slots(edges: Rows, seed: int = DEFAULT_SEED) -> DataFrame:
 def _picks(waiting: DataFrame, in_use: Counted, seed: int, round_number: int) -> DataFrame:
     """``(u, v, block, bit)``: a random free slot for each edge that finds one.
 
+    In a block, that is the first free bit from a random one on.
     Free blocks grow rare at a hub as its waiting edges do, so each round tries twice as many.
     """
     blocks, tries = f"((choices - 1) DIV {BLOCK} + 1)", 2 ** min(round_number - 1, BLOCK)
@@ -58,12 +59,12 @@ def _picks(waiting: DataFrame, in_use: Counted, seed: int, round_number: int) ->
 
     width = f"int(least(choices - block * {BLOCK}, {BLOCK}))"
     free = f"(shiftleft(1L, {width}) - 1) & ~(coalesce(u_used, 0) | coalesce(v_used, 0))"
-    from_random_bit = f"coalesce(nullif(free & shiftleft(-1L, int(pmod(hash(draw), {width}))), 0), free)"
+    upper = f"free & shiftleft(-1L, pmod(hash(draw), {width}))"
     return (
         join_ends(probes, in_use, "left", ["block"])
         .selectExpr("*", f"{free} AS free")
         .where("free <> 0")
-        .selectExpr("u", "v", "attempt", "block", f"{from_random_bit} AS free")
+        .selectExpr("u", "v", "attempt", "block", f"if(({upper}) = 0, free, {upper}) AS free")
         .groupBy("u", "v")
         .agg(
             F.expr("min_by(block, attempt) AS block"),

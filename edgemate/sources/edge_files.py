@@ -128,7 +128,8 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Write a folder with one text file per partition of the ``line`` rows."""
     # The low 33 bits of this id count the rows of a partition.
     opens_file = F.monotonically_increasing_id() % 2**33 == 0
-    lines.select(as_written(F.col("line"), opens_file)).write.option("maxRecordsPerFile", 0).text(path)
+    written = lines.select(as_written(F.col("line"), opens_file))
+    written.write.option("maxRecordsPerFile", 0).text(path)
 
 
 def write_edges(

@@ -80,7 +80,8 @@ class VersionedTable:
         rows = self._history()
         if only is not None:
             keys = self.keys or only.df.columns
-            rows = narrow_scan(rows, keys[:1], only, keys[0]).join(join_side(only), keys, "left_semi")
+            rows = narrow_scan(rows, keys[:1], only, keys[0])
+            rows = rows.join(join_side(only), keys, "left_semi")
         return self._latest(rows)
 
     def _history(self) -> DataFrame:

@@ -41,6 +41,10 @@ def portable_hash(*parts):
     return int(hashlib.md5(":".join(map(str, parts)).encode()).hexdigest()[:15], 16)
 
 
+def portable_coin(seed, round_number, vertex):
+    return portable_hash(seed, "b", round_number, vertex) % 2
+
+
 def fast_coin(seed, round_number, vertex):
     """Spark's xxhash64 starts from 42, and hashes each argument with the hash so far as seed."""
     state = xxhash.xxh64_intdigest(f"{seed}:{round_number}".encode(), 42)
@@ -90,7 +94,7 @@ def play(graph, fallback_after, seed=42):
 
 
 def proposes(edge, round_number, seed=42):
-    return [portable_hash(seed, "b", round_number, end) % 2 for end in edge] == [0, 1]
+    return [portable_coin(seed, round_number, end) for end in edge] == [0, 1]
 
 
 def short_paths(graph, pairs):

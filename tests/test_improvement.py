@@ -59,7 +59,9 @@ def test_two_matched_hubs_with_ten_billion_paths(spark):
     hubs = table(spark, [(0, 1)])
     edges = spark.range(2, 200_002).selectExpr("id % 2 AS u", "id AS v").union(hubs)
     assert rows_of(paths.path_counts(edges, hubs)) == [(0, 1, 100_000, 100_000, 10**10)]
-    assert improve_matching(edges, hubs).size == 2
+    run = improve_matching(edges, hubs)
+    assert run.iterations == (Iteration(1, 1, 1, 2), Iteration(2, 0, 2, 2))
+    assert rows_of(run.journal.selectExpr("a % 2", "m", "n", "b % 2")) == [(0, 0, 1, 1)]
 
 
 def test_plans_and_row_order_do_not_change_the_result(spark, request):

@@ -32,7 +32,7 @@ def test_coins_are_fair_and_equal_their_definition(spark, portable):
     coin = hashing.portable_coin if portable else hashing.fast_coin
     ids = [SMALLEST_ID, *range(-200, 200), LARGEST_ID]
     drawn = table(spark, zip(ids), "id bigint").selectExpr("id", coin(-7, 12, "id"))
-    bits = [bf.portable_hash(-7, "b", 12, x) % 2 if portable else bf.fast_coin(-7, 12, x) for x in ids]
+    bits = [(bf.portable_coin if portable else bf.fast_coin)(-7, 12, x) for x in ids]
     assert sorted(rows_of(drawn)) == list(zip(ids, bits, strict=True))
     assert 160 < sum(bits) < 240
 

@@ -176,7 +176,8 @@ def test_improve_skewed_matching(data):
 
 
 def test_skewed_disjoint_paths(data):
-    bf.flipped(data.graph("follow"), data.saved("follow"), data.run(improvement.skewed_disjoint_paths))
+    paths = data.run(improvement.skewed_disjoint_paths)
+    bf.flipped(data.graph("follow"), data.saved("follow"), paths)
 
 
 def test_improver_flip_journal_and_skewed_improvement_stats(data):

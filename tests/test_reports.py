@@ -91,7 +91,8 @@ def test_degree_distribution(data):
 def test_match_rate_by_degree(data):
     band = {x: 2 ** (n.bit_length() - 1) for x, n in degrees(data.graph("follow")).items()}
     matched = Counter(band[x] for x in bf.ends(data.saved("follow")))
-    expected = ((low, n, matched[low], matched[low] / n) for low, n in Counter(band.values()).items())
+    sizes = Counter(band.values())
+    expected = ((low, n, matched[low], matched[low] / n) for low, n in sizes.items())
     assert bag(data.run(reports.match_rate_by_degree)) == bag(expected)
 
 

@@ -153,7 +153,7 @@ def test_broken_pair_watch(deliver, job_factory, crash_and_restart):
     assert sorted(rows_of(job.result())) == [(2, 3, 1), (4, 5, 5)]
 
 
-def test_a_pair_that_is_added_back_leaves_the_list_under_new_settings(deliver, job_factory, request):
+def test_a_pair_added_back_leaves_the_list_under_new_settings(deliver, job_factory, request):
     make_job = job_factory(BrokenPairWatch, SAVED)
     make_job().catch_up(deliver([*FIRST, *SECOND, change(6, 3, "remove", 1, 2)]))
     request.getfixturevalue("large_plans")
