@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from edgemate.errors import EdgemateError
 from edgemate.llm.batches import bounded_slices, flat_bytes
 from edgemate.llm.documents import doc_id, text_or_empty
-from edgemate.llm.tokenizer import BYTE_LETTERS, PieceMemo, TokenizerFile, in_byte_letters
+from edgemate.llm.tokenizer import BYTE_LETTERS, PieceMemo, TokenizerFile
 from edgemate.plans.tasks import send_with_tasks
 
 TEXT_BYTES = 2 * 2**20
@@ -109,12 +109,11 @@ class _Merges:
 class _PrefixCounter:
     """By how many tokens the count changes with each character of a piece."""
 
-    def __init__(self, merges: _Merges, added_tokens: tuple[str, ...]):
+    def __init__(self, merges: _Merges, added_tokens: str):
         self._number_of = merges.numbers.get
         self._stay_apart = lru_cache(REMEMBERED_PAIRS)(merges.stay_apart)
         self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        longest_first = sorted(added_tokens, key=len, reverse=True)
-        self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._added = re.compile(added_tokens)
 
     def word_steps(self, word: str) -> list[int]:
         return [after - before for before, after in pairwise(self._word_counts(word))]
@@ -159,9 +158,9 @@ class _PrefixCounter:
                 counts[start + 2] = base + 2
             elif start and text[start].isspace():
                 # White space gives up its last character only if something follows it.
-                if len(self._split(run := text[previous_start : start + 1])) == 1:
-                    whole = self._word_counts(*in_byte_letters([run]))
-                    counts[start + 1] = previous_base + whole[-1]
+                (run, _), *rest = self._split(text[previous_start : start + 1])
+                if not rest:
+                    counts[start + 1] = previous_base + self._word_counts(run)[-1]
             previous_start, previous_base, base = start, base, base + own[-1]
         return counts
 

@@ -8,8 +8,11 @@ the whole text. Other kinds of tokenizer get each text whole.
 
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
+import re
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +24,7 @@ from edgemate.llm.batches import binary_rows, flat_bytes
 from edgemate.plans.tasks import send_with_tasks
 
 MEMO_BYTES = 32 * 2**20
+NOTHING = r"\A(?!)"
 
 # Latin and Cyrillic letters after at most one space: a piece that the pattern leaves whole.
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
@@ -30,21 +34,24 @@ UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = np.arange(256, dtype="<u2")
 BYTE_LETTERS[UNPRINTABLE] = 256 + np.arange(len(UNPRINTABLE))
 
-# Kinds of byte, and the pairs of kinds between which the pattern splits whatever surrounds them.
+# The kinds of ASCII character that show where the pattern splits, whatever surrounds them.
 OTHER, SPACE, LETTER, PUNCTUATION = range(4)
 BYTE_KINDS = np.full(256, OTHER, np.uint8)
 BYTE_KINDS[list(b" \t\n\r")] = SPACE
-BYTE_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = LETTER
-BYTE_KINDS[list(b'.,;:!?)"')] = PUNCTUATION
+BYTE_KINDS[list(string.ascii_letters.encode())] = LETTER
+BYTE_KINDS[list(string.punctuation.encode())] = PUNCTUATION
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a ``tokenizers`` JSON file. Tasks get it from here and need not see the file."""
+    """A ``tokenizers`` JSON file. Tasks get its content from here, and need not see the file.
+
+    ``added_tokens`` is a pattern that finds the strings of special tokens as the library does.
+    """
 
     content: str
     id_count: int
-    added_tokens: tuple[str, ...]
+    added_tokens: str
     is_byte_level_bpe: bool
 
     def id_type(self, end_id: int) -> np.dtype:
@@ -72,7 +79,9 @@ def read_tokenizer(name: str, folder: str | None = None) -> TokenizerFile:
         and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
     )
     id_count = max(Tokenizer.from_str(content).get_vocab().values()) + 1
-    return TokenizerFile(content, id_count, tuple(t["content"] for t in added), is_byte_level_bpe)
+    longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
+    pattern = "|".join(map(re.escape, longest_first)) or NOTHING
+    return TokenizerFile(content, id_count, pattern, is_byte_level_bpe)
 
 
 class PieceMemo:
@@ -96,53 +105,60 @@ class PieceMemo:
     def expand(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all texts end to end, and the offsets of the texts among them."""
         data, text_offsets = flat_bytes(texts)
-        cuts = self._cuts(texts, data, text_offsets)
+        cuts = self._cuts(data, text_offsets)
         pieces = binary_rows(data, cuts).view(pa.string()).dictionary_encode()
         numbers = self._look_up(pieces.dictionary).take(pieces.indices)
         offsets = numbers.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return numbers.flatten().to_numpy(), offsets.astype(np.int64)
 
-    def _cuts(self, texts: pa.Array, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        """Where white space begins, and where punctuation follows a letter."""
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Before white space, between a letter and punctuation, and after a lone line break."""
         is_cut = np.zeros(len(data) + 1, bool)
         if self._source.is_byte_level_bpe:
-            kinds = BYTE_KINDS[data]
+            kinds = BYTE_KINDS.take(data)
             # White space beyond ASCII has two bytes from C2 on, or three from E1 to E3 on.
             maybe_space = kinds == SPACE
             maybe_space[1:] |= data[:-1] == 0xC2
             maybe_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
             is_cut[1:-1] = ~maybe_space[:-1] & (kinds[1:] == SPACE)
             is_cut[1:-1] |= (kinds[:-1] == LETTER) & (kinds[1:] == PUNCTUATION)
-            for token in self._source.added_tokens:
-                for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    is_cut[text_offsets[row] : text_offsets[row + 1]] = False
+            is_cut[1:-1] |= is_cut[:-2] & (data[:-1] == ord("\n")) & (kinds[1:] == LETTER)
+            added = re.compile(self._source.added_tokens.encode())
+            for start, stop in pairwise(text_offsets.tolist()):
+                for token in added.finditer(data, start, stop):
+                    is_cut[token.start() + 1 : token.end()] = False
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if self._pieces.nbytes + self._numbers.nbytes > MEMO_BYTES:
             self._pieces, self._numbers = self._pieces[:0], self._numbers[:0]
-        places = pc.index_in(distinct, self._pieces).fill_null(-1).to_numpy().copy()
+        # The smaller side is the one to hash, so the remembered pieces are looked for in these.
+        found = pc.index_in(self._pieces, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         unseen = np.flatnonzero(places < 0)
         plain = np.asarray(pc.match_substring_regex(distinct.take(unseen), PLAIN_WORD), bool)
         plain &= self._source.is_byte_level_bpe
         words, others = distinct.take(unseen[plain]), distinct.take(unseen[~plain])
-        numbers = [
-            *map(self._of_word, in_byte_letters(words.to_pylist())),
-            *map(self._of_text, others.to_pylist()),
-        ]
+        values, stops = [], [0]
+        of_words = map(self._of_word, in_byte_letters(words))
+        for own in chain(of_words, map(self._of_text, others.to_pylist())):
+            values += own
+            stops.append(len(values))
+        numbers = pa.ListArray.from_arrays(stops, pa.array(values, self._numbers.type.value_type))
         added = np.concatenate([unseen[plain], unseen[~plain]])
         places[added] = len(self._pieces) + np.arange(len(added))
         self._pieces = pa.concat_arrays([self._pieces, words, others])
-        self._numbers = pa.concat_arrays([self._numbers, pa.array(numbers, self._numbers.type)])
+        self._numbers = pa.concat_arrays([self._numbers, numbers])
         return self._numbers.take(places)
 
 
-def in_byte_letters(texts: Iterable[str]) -> list[str]:
+def in_byte_letters(texts: pa.Array) -> list[str]:
     """The UTF-8 bytes of each text, written as a byte-level vocabulary writes them."""
-    # No UTF-8 text holds the byte FF, which is written as itself.
-    data = np.frombuffer(b"".join([text.encode() + b"\xff" for text in texts]), np.uint8)
-    return BYTE_LETTERS[data].tobytes().decode("utf-16-le").split("\xff")[:-1]
+    data, offsets = flat_bytes(texts)
+    spaced = np.insert(BYTE_LETTERS.take(data), offsets[1:], ord(" "))
+    return spaced.tobytes().decode("utf-16-le").split(" ")[:-1]
 
 
 def document_encoder(
