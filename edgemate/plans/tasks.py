@@ -1,11 +1,15 @@
 """Support for the few steps that run Python inside a task."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+Helper = TypeVar("Helper")
 
 
 def send_with_tasks(*module_names: str) -> None:
@@ -14,6 +18,22 @@ def send_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def per_worker(spark: SparkSession, build: Callable[[], Helper]) -> Callable[[], Helper]:
+    """A function by which tasks get a costly helper, built once per Python worker.
+
+    A worker keeps a broadcast value for as long as its tasks use it. The helper may therefore
+    remember things from task to task, provided that no result depends on it.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> Helper:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get
+
+
 def number_vertices(edges: pa.Table, by: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Number the vertices of the graphs in ``edges`` from 0, in id order within each graph.
 
