@@ -25,9 +25,8 @@ from edgemate.errors import EdgemateError
 from edgemate.llm.batches import bounded_slices, flat_bytes
 from edgemate.llm.documents import doc_id, text_or_empty
 from edgemate.llm.tokenizer import BYTE_LETTERS, PieceMemo, TokenizerFile
-from edgemate.plans.tasks import send_with_tasks
+from edgemate.plans.tasks import per_worker, send_with_tasks
 
-TEXT_BYTES = 2 * 2**20
 REMEMBERED_PAIRS = 2**18
 NEVER = float("inf")
 # The split pattern keeps these whole, but splits them after the apostrophe if they are cut short.
@@ -45,12 +44,16 @@ def count_prefix_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """
     if not tokenizer.is_byte_level_bpe:
         raise EdgemateError("prefix counts need a plain byte-level BPE tokenizer")
-    merges = _Merges(tokenizer)
+
+    def new_memo() -> PieceMemo:
+        counter = _PrefixCounter(_Merges(tokenizer), tokenizer.added_tokens)
+        return PieceMemo(tokenizer, counter.word_steps, counter.text_steps, np.dtype(np.int16))
+
+    own_memo = per_worker(docs.sparkSession, new_memo)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _PrefixCounter(merges, tokenizer.added_tokens)
-        memo = PieceMemo(tokenizer, counter.word_steps, counter.text_steps, np.dtype(np.int32))
-        for batch in bounded_slices(batches, size=TEXT_BYTES):
+        memo = own_memo()
+        for batch in bounded_slices(batches):
             steps, offsets = memo.expand(batch["text"])
             running = np.cumsum(np.insert(steps, offsets[:-1], 0), dtype=np.int32)
             offsets += np.arange(len(offsets))

@@ -27,7 +27,7 @@ from edgemate.llm.batches import binary_rows, bounded_ranges, bounded_slices
 from edgemate.llm.documents import doc_id, text_or_empty
 from edgemate.llm.tokenizer import TokenizerFile, document_encoder
 from edgemate.plans.files import full_uri, make_folder, require_absent
-from edgemate.plans.tasks import send_with_tasks
+from edgemate.plans.tasks import per_worker, send_with_tasks
 
 MANIFEST = "manifest"
 PARTS = ("tokens", "offsets", "docs")
@@ -47,13 +47,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: TokenizerFile, en
     require_absent(spark, folder)
     make_folder(spark, folder)
     uri = full_uri(spark, folder)
+    own_encoder = per_worker(spark, lambda: document_encoder(tokenizer, end_id))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = bounded_slices(batches)
         if (first := next(slices, None)) is None:
             return
         name = f"part-{TaskContext.get().partitionId():07d}"
-        encode, n_docs, n_tokens = document_encoder(tokenizer, end_id), 0, 0
+        encode, n_docs, n_tokens = own_encoder(), 0, 0
         with ExitStack() as stack:
             files = [stack.enter_context(_new_file(f"{uri}/{name}.{part}")) for part in PARTS]
             tokens, offsets, doc_ids = files

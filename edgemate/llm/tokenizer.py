@@ -1,4 +1,4 @@
-"""Token ids from the ``tokenizers`` library, computed once per distinct word of a task.
+"""Token ids from the ``tokenizers`` library, made once per distinct word that a worker meets.
 
 A byte-level BPE tokenizer splits a text by a fixed pattern and never merges across those splits.
 Texts are therefore cut into *pieces* at places where that pattern always splits, the library
@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from edgemate.llm.batches import binary_rows, flat_bytes
 from edgemate.plans.tasks import send_with_tasks
 
-MEMO_BYTES = 32 * 2**20
+MEMO_BYTES = 48 * 2**20
 NOTHING = r"\A(?!)"
 
 # Latin and Cyrillic letters after at most one space: a piece that the pattern leaves whole.
