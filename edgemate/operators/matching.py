@@ -25,7 +25,7 @@ from edgemate.functions.hashing import (
     portable_coin,
     portable_edge_priority,
 )
-from edgemate.operators.graph import matched_vertices, mutual_pairs, open_edges
+from edgemate.operators.graph import mutual_pairs, open_edges
 from edgemate.operators.progress import (
     DEFAULT_FALLBACK_AFTER,
     GREEDY,
@@ -35,7 +35,8 @@ from edgemate.operators.progress import (
     Round,
 )
 from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
-from edgemate.plans.joins import HotKeys, fits_broadcast, union_all
+from edgemate.plans.joins import HotKeys, union_all
+from edgemate.settings import BROADCAST_ROWS
 
 logger = logging.getLogger(__name__)
 
@@ -76,6 +77,11 @@ class RoundStore:
     def save_empty(self, phase: str, number: int) -> None:
         """Record a round that had active edges and matched none."""
 
+    def together(self, latest: Sequence[Counted]) -> DataFrame:
+        """The pairs of the ``latest`` rounds that had any, in one scan."""
+        first = latest[0].df
+        return first.sparkSession.read.schema(first.schema).parquet(*(won.path for won in latest))
+
 
 def vertex_bits(ids: DataFrame, rounds: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """``(id, round, bit)``: the portable coin of each vertex in each of the given rounds."""
@@ -90,7 +96,8 @@ def propose_edges(
     """The edges whose ``u`` drew 0 and whose ``v`` drew 1. Coins are hashes, so no join is due."""
     coin = portable_coin if portable else fast_coin
     u_bit, v_bit = (coin(seed, round_number, end) for end in ("u", "v"))
-    return edges.where(f"{u_bit} = 0 AND {v_bit} = 1")
+    # Two separate tests would be copied into joins on either end, which could then share no side.
+    return edges.where(f"{u_bit} < {v_bit}")
 
 
 def mutual_choice(
@@ -141,8 +148,9 @@ def play_rounds(
     """
     graph = frame(edges).where("u <> v")
     kept = Counted(graph.where("false"), 0) if initial is None else counted(initial)
-    active = _ActiveEdges(graph, by)
-    active.retire(kept)
+    hubs = HotKeys()
+    start = open_edges(graph, kept, by, hubs) if kept.rows else graph
+    active = _ActiveEdges(start, by, hubs, rounds_in)
     if kept.rows or not isinstance(edges, Counted):
         active.count()
     if priority is None and portable:
@@ -203,24 +211,24 @@ def _labelled(pairs: DataFrame, phase: str, number: int) -> DataFrame:
 class _ActiveEdges:
     """Edges as they were last stored, less those that touch a pair that was matched since."""
 
-    def __init__(self, edges: DataFrame, by: Sequence[str]):
-        self._edges, self._by, self._hubs = edges, by, HotKeys()
+    def __init__(self, edges: DataFrame, by: Sequence[str], hubs: HotKeys, rounds: RoundStore):
+        self._edges, self._by, self._hubs, self._rounds = edges, by, hubs, rounds
         self._stored: Counted | None = None
         self._retired: list[Counted] = []
 
     def edges(self) -> DataFrame:
         if not self._retired:
             return self._edges
-        return open_edges(self._edges, self._pairs_since(), self._by, self._hubs)
+        pairs = Counted(self._rounds.together(self._retired), self._retired_pairs())
+        return open_edges(self._edges, pairs, self._by, self._hubs)
 
     def retire(self, pairs: Counted) -> None:
-        if pairs.rows:
-            self._retired.append(pairs)
+        self._retired.append(pairs)
 
     def is_due(self) -> bool:
         """Whether it is time for a rewrite. Leaving it is cheap only if no shuffle is repeated."""
-        taken = matched_vertices(self._pairs_since(), self._by)
-        return len(self._retired) >= ROUNDS_PER_REWRITE or not fits_broadcast(taken)
+        can_broadcast = 2 * self._retired_pairs() <= BROADCAST_ROWS.get(self._edges.sparkSession)
+        return len(self._retired) >= ROUNDS_PER_REWRITE or not can_broadcast
 
     def known_at_most(self, bound: float) -> bool:
         return self._stored is not None and self._stored.rows <= bound
@@ -237,6 +245,5 @@ class _ActiveEdges:
         if self._stored is not None:
             self._stored.release()
 
-    def _pairs_since(self) -> Counted:
-        parts = self._retired
-        return Counted(union_all(part.df for part in parts), sum(part.rows for part in parts))
+    def _retired_pairs(self) -> int:
+        return sum(pairs.rows for pairs in self._retired)

@@ -82,6 +82,7 @@ class RoundFolders(RoundStore):
 
     def __init__(self, spark: SparkSession, run_folder: str):
         self._spark, self._run_folder = spark, run_folder
+        self._filled: list[str] = []
         files.make_folder(spark, run_folder)
 
     def save(self, pairs: DataFrame, phase: str, number: int) -> Counted:
@@ -91,13 +92,19 @@ class RoundFolders(RoundStore):
             lines.write.text(staged)
             if not (rows := written.get["rows"]):
                 return Counted(pairs.where("false"), 0)
-            folder = self._publish(staged, phase, number)
-        return Counted(self._spark.read.text(folder).selectExpr(*PAIR_FIELDS), rows)
+            self._filled.append(self._publish(staged, phase, number))
+        return Counted(self._read_last(1), rows)
 
     def save_empty(self, phase: str, number: int) -> None:
         with files.staging(self._spark, self._run_folder) as staged:
             self._publish(staged, phase, number)
 
+    def together(self, latest: Sequence[Counted]) -> DataFrame:
+        return self._read_last(len(latest))
+
+    def _read_last(self, folders: int) -> DataFrame:
+        return self._spark.read.text(self._filled[-folders:]).selectExpr(*PAIR_FIELDS)
+
     def _publish(self, staged: str, phase: str, number: int) -> str:
         folder = f"{self._run_folder}/{folder_name(phase, number)}"
         files.touch(self._spark, f"{staged}/{FINISHED_MARKER}")
