@@ -12,6 +12,7 @@ does too. No path is missed, and the work stays linear in the edges.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -90,10 +91,10 @@ def _clear_length(graph: DataFrame, matching: Counted, inner_pairs: int, seed: i
 
 def _offers(middles: DataFrame, steps: DataFrame, inner_pairs: int, draw: Draw) -> DataFrame:
     """``(u, v, path, priority)``: one random path through each middle edge that has any."""
-    halves = [store(_shortest_halves(steps, draw))]
+    halves = [_store_halves(_shortest_halves(steps, draw))]
     while 2 * len(halves) < inner_pairs:
         longer = _extend(halves[-1], steps)
-        halves.append(store(_representatives(longer, inner_pairs - len(halves), draw)))
+        halves.append(_store_halves(_representatives(longer, inner_pairs - len(halves), draw)))
 
     joined = join_ends(middles, halves[-1], "inner", ends=("u",))
     joined = join_ends(joined, halves[inner_pairs // 2 - 1], "inner", ends=("v",))
@@ -105,6 +106,12 @@ def _offers(middles: DataFrame, steps: DataFrame, inner_pairs: int, draw: Draw)
     )
 
 
+def _store_halves(halves: DataFrame) -> Counted:
+    """Counted by the vertices in their arrays, since those are what a join has to hold."""
+    stored = store(halves, ids="coalesce(sum(size(flatten(halves))), 0)")
+    return replace(stored, rows=stored.totals["ids"])
+
+
 def _shortest_halves(steps: DataFrame, draw: Draw) -> DataFrame:
     """Two halves per tip suffice, since the rest of a path holds only one free vertex."""
     order = draw("tip", "start")
