@@ -2,39 +2,36 @@
 
 The softmax is factored (Goodman, 2001): it picks a class, and then a symbol of that class. Symbol
 ``END`` closes a document and clears the state, so documents never influence each other.
+
+Units saturate as ``x / sqrt(1 + x * x)``, which is shaped like ``tanh`` at under half of its cost.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from edgemate.llm.batches import offsets_of
 from edgemate.plans.tasks import send_with_tasks
 
 END = 0
-# Symbols that are scored in one window, chosen so that its arrays stay in the processor's cache.
-SCORING_WINDOW = 4096
-# A stream is cut into parallel lanes such that it gives about this many updates.
-UPDATES_PER_STREAM = 256
-MIN_LANES, MAX_LANES = 16, 384
+# Symbols that are scored in one window, over all documents that advance together.
+SCORING_WINDOW = 2**14
 ADAM_DECAYS = 0.9, 0.99
-SAFE_EXPONENT = 80
+SAFE_EXPONENT = 40
 
 
 class Layers(NamedTuple):
     """Views of a flat vector of weights.
 
     The first two have a plane each for the update gate, the reset gate and the candidate state.
-    The last two have a softmax for each class, and then the one over classes.
+    ``outward`` has a softmax for each class, then the one over classes, with the biases last.
     """
 
     inward: np.ndarray
     recurrent: np.ndarray
     outward: np.ndarray
-    bias: np.ndarray
 
 
 class _Output(NamedTuple):
@@ -42,7 +39,7 @@ class _Output(NamedTuple):
 
     order: np.ndarray
     spans: list[slice]
-    states: np.ndarray
+    features: np.ndarray
     odds: np.ndarray
     answers: np.ndarray
 
@@ -66,8 +63,8 @@ class Gru:
 
     def layers(self, weights: np.ndarray) -> Layers:
         shapes = self._shapes()
-        parts = np.split(weights, offsets_of([*map(prod, shapes)])[1:-1])
-        return Layers(*map(np.reshape, parts, shapes))
+        spans = pairwise(accumulate(map(prod, shapes), initial=0))
+        return Layers(*(weights[slice(*span)].reshape(shape) for span, shape in zip(spans, shapes)))
 
     def initial_weights(self, frequencies: np.ndarray, seed: int) -> np.ndarray:
         """Random weights under which each symbol has its share of ``frequencies`` everywhere."""
@@ -76,14 +73,16 @@ class Gru:
         net, by_class = self.layers(weights), frequencies.reshape(self.classes, self.classes)
         counts = np.vstack([by_class, by_class.sum(axis=1)])
         net.outward[:] = 0
-        net.bias[:, :, 0] = np.log(counts / counts.sum(axis=1, keepdims=True))
+        net.outward[:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
         # Some units start with a long memory and others with a short one.
         net.inward[0] += np.linspace(-3, 1, self.hidden)
         return weights
 
-    def train(self, weights: np.ndarray, stream: np.ndarray) -> None:
-        """One pass of truncated backpropagation, with Adam, over whole documents end to end."""
-        lanes = np.clip(len(stream) // (self.window * UPDATES_PER_STREAM), MIN_LANES, MAX_LANES)
+    def train(self, weights: np.ndarray, stream: np.ndarray, lanes: int) -> None:
+        """One pass of truncated backpropagation, with Adam, over whole documents end to end.
+
+        The stream is cut into ``lanes`` that advance together, one window per update.
+        """
         shape = lanes, -(-len(stream) // lanes)
         inputs, targets = (np.resize(each, shape).T.copy() for each in (np.roll(stream, 1), stream))
         state = np.zeros((lanes, self.hidden), weights.dtype)
@@ -109,15 +108,15 @@ class Gru:
         state, done = np.zeros((len(lengths), self.hidden), weights.dtype), 0
         while len(running := running[lengths[running] > done]):
             span = min(-(-SCORING_WINDOW // len(running)), lengths[running[0]] - done)
-            steps = np.arange(done, done + span)[:, None]
-            places = offsets[running] + steps
-            inputs, targets = (stream.take(places - back, mode="wrap") for back in (1, 0))
-            states, _ = self._recur(net, inputs, state[: len(running)])
-            output = self._predict(net, states, targets)
-            chosen = np.log(output.odds.take(output.answers)) - np.log(output.odds.sum(axis=1))
-            logs = np.empty(places.size)
-            logs[output.order] = chosen[0] + chosen[1]
-            totals[running] += (logs.reshape(places.shape) * (steps < lengths[running])).sum(axis=0)
+            steps = np.arange(done - 1, done + span)[:, None]
+            symbols = stream.take(offsets[running] + steps, mode="wrap")
+            states, _ = self._recur(net, symbols[:-1], state[: len(running)])
+            output = self._predict(net, states, symbols[1:])
+            chosen = np.log(output.odds.take(output.answers) / output.odds.sum(axis=1))
+            logs = np.empty(states.shape[:2])
+            logs.ravel()[output.order] = chosen[0] + chosen[1]
+            logs[steps[1:] >= lengths[running]] = 0
+            totals[running] += logs.sum(axis=0)
             state, done = states[-1], done + span
         return totals
 
@@ -137,14 +136,16 @@ class Gru:
         scatters = [*zip(*(each.view(pair).reshape(3, -1) for each in (slope.inward, by_drive)))]
         cells = np.arange(self.symbols * self.hidden // 2).reshape(self.symbols, -1)
         for step in reversed(range(len(inputs))):
-            before, gates, recalled, candidate, change = trace[step]
+            before, gates, recalled, change, roots = trace[step]
             later += by_state[step]
+            steepness = 1 / (roots * roots * roots)
+            steepness[:2] *= 0.5
             updated = later * gates[0]
-            np.multiply(updated, 1 - candidate * candidate, out=by_drive[2])
+            np.multiply(updated, steepness[2], out=by_drive[2])
             by_recalled = by_drive[2] * gates[1]
             np.multiply(later, change, out=by_drive[0])
-            np.multiply(by_recalled, recalled, out=by_drive[1])
-            by_drive[:2] *= 2 - 2 * gates
+            np.multiply(by_drive[2], recalled, out=by_drive[1])
+            by_drive[:2] *= steepness[:2]
             own = cells.take(inputs[step], axis=0).ravel()
             for plane, values in scatters:
                 np.add.at(plane, own, values)
@@ -158,7 +159,7 @@ class Gru:
 
     def _shapes(self) -> list[tuple[int, ...]]:
         h, k = self.hidden, self.classes
-        return [(3, self.symbols, h), (3, h, h), (k + 1, k, h), (k + 1, k, 1)]
+        return [(3, self.symbols, h), (3, h, h), (k + 1, k, h + 1)]
 
     def _recur(
         self, net: Layers, inputs: np.ndarray, state: np.ndarray
@@ -171,38 +172,39 @@ class Gru:
                 before = state.copy()
                 before[symbols == END] = 0
             drive, recall = net.inward.take(symbols, axis=1), before @ net.recurrent
-            gates, candidate = drive[:2], drive[2]
-            # A gate is (1 + tanh(x)) / 2, the logistic function of 2x.
+            gates, change, roots = drive[:2], drive[2], np.empty_like(drive)
             gates += recall[:2]
-            np.tanh(gates, out=gates)
+            _saturate(gates, roots[:2])
             gates += 1
             gates *= 0.5
-            candidate += gates[1] * recall[2]
-            change = np.tanh(candidate, out=candidate) - before
-            change *= gates[0]
-            state = np.add(before, change, out=after)
-            trace.append((before, gates, recall[2], candidate, change))
+            change += gates[1] * recall[2]
+            _saturate(change, roots[2])
+            change -= before
+            state = np.add(before, gates[0] * change, out=after)
+            trace.append((before, gates, recall[2], change, roots))
         return states, trace
 
     def _predict(self, net: Layers, states: np.ndarray, targets: np.ndarray) -> _Output:
         """``odds`` are not normalised, and ``answers`` are the flat indexes of the right ones."""
         k, places = self.classes, targets.size
         order = np.argsort(targets.ravel(), kind="stable")
-        classes, members = np.divmod(targets.take(order), k)
-        states = states.reshape(places, -1).take(order, axis=0)
-        spans = [slice(*pair) for pair in pairwise(classes.searchsorted(range(k + 1)).tolist())]
+        ranked = targets.take(order)
+        classes = ranked // k
+        bounds = classes.searchsorted(np.arange(k + 1, dtype=classes.dtype)).tolist()
+        spans = [*map(slice, bounds, bounds[1:]), slice(None)]
+        features = np.empty((places, self.hidden + 1), states.dtype)
+        features[:, :-1], features[:, -1] = states.reshape(places, -1).take(order, axis=0), 1
 
         odds = np.empty((2, k, places), states.dtype)
-        np.add(net.outward[k] @ states.T, net.bias[k], out=odds[0])
-        for outward, bias, span in zip(net.outward, net.bias, spans):
-            np.add(outward @ states[span].T, bias, out=odds[1, :, span])
-        # States lie between -1 and 1, so the weights bound what is exponentiated.
-        if (np.abs(net.outward).sum(axis=2) + np.abs(net.bias[:, :, 0])).max() > SAFE_EXPONENT:
+        for number, span in enumerate(spans):
+            np.matmul(net.outward[number], features[span].T, out=odds[number // k, :, span])
+        # Features lie between -1 and 1, so the weights bound what is exponentiated.
+        if np.abs(net.outward).sum(axis=2).max() > SAFE_EXPONENT:
             odds -= odds.max(axis=1, keepdims=True)
-            odds.clip(-SAFE_EXPONENT, out=odds)
+            odds.clip(-2 * SAFE_EXPONENT, out=odds)
         np.exp(odds, out=odds)
-        answers = np.array([classes, members + k], np.int64) * places + np.arange(places)
-        return _Output(order, spans, states, odds, answers)
+        answers = np.array([ranked - classes * k, classes + k], np.int32) * places
+        return _Output(order, spans, features, odds, answers + np.arange(places))
 
     def _output_gradient(
         self, net: Layers, slope: Layers, states: np.ndarray, targets: np.ndarray
@@ -212,15 +214,22 @@ class Gru:
         errors = output.odds
         errors *= 1 / errors.sum(axis=1, keepdims=True)
         errors.ravel()[output.answers] -= 1
-        by_state, ones = np.zeros_like(output.states), np.ones((targets.size, 1), states.dtype)
-        for number, span in enumerate([*output.spans, slice(None)]):
-            own = errors[int(number < self.classes), :, span]
-            slope.outward[number] = own @ output.states[span]
-            slope.bias[number] = own @ ones[span]
-            by_state[span] += own.T @ net.outward[number]
+        by_state = np.empty((2, targets.size, self.hidden), states.dtype)
+        for number, span in enumerate(output.spans):
+            level = number // self.classes
+            own = errors[level, :, span]
+            np.matmul(own, output.features[span], out=slope.outward[number])
+            np.matmul(own.T, net.outward[number, :, :-1], out=by_state[level, span])
         back = np.empty_like(output.order)
         back[output.order] = np.arange(targets.size)
-        return by_state.take(back, axis=0).reshape(states.shape)
+        return (by_state[0] + by_state[1]).take(back, axis=0).reshape(states.shape)
+
+
+def _saturate(values: np.ndarray, roots: np.ndarray) -> None:
+    """Squeeze ``values`` between -1 and 1 in place. The slope there is ``roots ** -3``."""
+    np.multiply(values, values, out=roots)
+    roots += 1
+    values /= np.sqrt(roots, out=roots)
 
 
 send_with_tasks(__name__)

@@ -40,7 +40,10 @@ ROUND_GROWTH = 4
 # The copies are summed by this many tasks, and only those sums are collected.
 MIXING_TASKS = 16
 # A copy that sees little text learns little, so a short round uses fewer tasks.
-MIN_TOKENS_PER_TASK = 2**20
+MIN_TOKENS_PER_TASK = 2**22
+# A task's text is cut into as many parallel lanes as leave it about this many updates.
+UPDATES_PER_TASK = 256
+MIN_LANES, MAX_LANES = 16, 1024
 SYMBOL_BYTES = 32 * 2**20
 
 
@@ -63,9 +66,11 @@ def train_language_model(
     lots = ROUND_GROWTH ** (rounds - 1)
     lot = F.pmod(F.xxhash64(F.lit(seed), "symbols"), F.lit(lots))
     for start, stop in pairwise([0, *(ROUND_GROWTH**number for number in range(rounds))]):
-        tasks = vocabulary.tokens * (stop - start) // (lots * MIN_TOKENS_PER_TASK) + 1
+        tokens = vocabulary.tokens * (stop - start) // lots
+        tasks = tokens // MIN_TOKENS_PER_TASK + 1
+        lanes = np.clip(tokens // (tasks * network.window * UPDATES_PER_TASK), MIN_LANES, MAX_LANES)
         share = encoded.select("symbols").where(lot.between(start, stop - 1))
-        weights = _train_round(share.coalesce(tasks), network, weights)
+        weights = _train_round(share.coalesce(tasks), network, weights, lanes)
     return LanguageModel(network, weights, vocabulary)
 
 
@@ -114,7 +119,7 @@ def _stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.view(SYMBOL), offsets // SYMBOL.itemsize
 
 
-def _train_round(share: DataFrame, network: Gru, start: np.ndarray) -> np.ndarray:
+def _train_round(share: DataFrame, network: Gru, start: np.ndarray, lanes: int) -> np.ndarray:
     """The mean of the tasks' trained weights, each counting by its number of tokens."""
 
     def weighted(tokens: int, total: np.ndarray) -> pa.RecordBatch:
@@ -124,7 +129,7 @@ def _train_round(share: DataFrame, network: Gru, start: np.ndarray) -> np.ndarra
         weights, tokens = start.copy(), 0
         for batch in bounded_slices(batches, "symbols", SYMBOL_BYTES):
             stream, _ = _stream(batch)
-            network.train(weights, stream)
+            network.train(weights, stream, lanes)
             tokens += len(stream)
         if tokens:
             yield weighted(tokens, tokens * weights.astype(np.float64))

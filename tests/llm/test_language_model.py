@@ -27,16 +27,20 @@ def random_weights():
     return np.random.default_rng(0).normal(0, 0.7, size)
 
 
+def saturated(x):
+    return x / np.sqrt(1 + x**2)
+
+
 def step_by_step(weights, document):
     """The textbook equations, one symbol at a time."""
     net, state, total = SMALL.layers(weights), np.zeros(SMALL.hidden), 0.0
     for before, symbol in zip([END, *document], document):
         drive, recall = net.inward[:, before], state @ net.recurrent
-        update, reset = 1 / (1 + np.exp(-2 * (drive[:2] + recall[:2])))
-        state = (1 - update) * state + update * np.tanh(drive[2] + reset * recall[2])
+        update, reset = (1 + saturated(drive[:2] + recall[:2])) / 2
+        state = (1 - update) * state + update * saturated(drive[2] + reset * recall[2])
         group, member = divmod(symbol, SMALL.classes)
         for softmax, chosen in ((-1, group), (group, member)):
-            odds = np.exp(net.outward[softmax] @ state + net.bias[softmax, :, 0])
+            odds = np.exp(net.outward[softmax] @ np.append(state, 1))
             total += np.log(odds[chosen] / odds.sum())
     return total
 
