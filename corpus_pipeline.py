@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the data folder, which
 holds the ``labels`` and the ``benchmark``. All but the last return the columns that they were
-given. Nulls, repeated rows and empty tables are handled as each stage's operator states.
+given, whatever their names, and no documents give an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,20 @@ from edgemate.plans.files import work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules, or rules learned from the labelled documents, reject."""
+    """Drop what the base rules, or rules learned from the labelled documents, reject.
+
+    Null and empty texts go. Each row is judged by its text alone, so repeated rows fare alike.
+    """
     rules = llm.learn_quality_rules(docs, corpus_table(spark, sf_dir, "labels"))
     return llm.drop_low_quality(docs, rules)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of lines, and recount ``n_chars``. A document left with none goes."""
+    """Cut out repeated runs of lines, and recount ``n_chars``. A document left with none goes.
+
+    The first occurrence stays, by id with nulls last. Null and empty texts pass unchanged, and
+    rows with the same id and text count as one document.
+    """
     shortened = llm.drop_repeated_chunks(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -29,17 +36,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of close fingerprints."""
+    """Keep the document with the least id of each group of close fingerprints.
+
+    Null ids come last, one of repeated rows stays, and texts without words form one group.
+    """
     return llm.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Null and empty texts stay, null and empty items match nothing, and repeated rows fare alike.
+    """
     return llm.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out, piece by piece, in sequences that mix their sources evenly."""
+    """Lay the documents out, piece by piece, in sequences that mix their sources evenly.
+
+    A null text packs as an empty one, a null source is packed too, and so is every repeated row.
+    """
     return packing_layout(docs)
 
 
