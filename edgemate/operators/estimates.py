@@ -54,6 +54,7 @@ def estimate_greedy_size(edges: Rows, error: float, seed: int = DEFAULT_SEED) ->
 
     The early rounds find a part of that very matching, and each edge still active can add at most
     one pair. The run stops as soon as the middle of this range is close enough to both bounds.
+    The canonical edges may repeat, which changes no vote and spares the shuffle that removes them.
     """
     run = greedy_matching(edges, seed=seed, portable=True, tolerance=2 * error)
     return run.size + run.open_edges // 2

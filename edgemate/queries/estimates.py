@@ -39,7 +39,7 @@ def approx_matching_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each graph's reproducible greedy matching to within 5%, from its first rounds."""
 
     def estimate(name: str) -> tuple[str, int]:
-        edges = simple_graph(read_table(spark, data_dir, name))
+        edges = canonical_edges(read_table(spark, data_dir, name))
         return name, estimates.estimate_greedy_size(edges, SIZE_ERROR)
 
     sizes = side_by_side(spark, estimate, EDGE_TABLES)
