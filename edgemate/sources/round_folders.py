@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,11 @@ def read_rounds(spark: SparkSession, run_folder: str, names: Sequence[str]) -> D
     if not names:
         return report_table(spark, [], ROUND_PAIR_SCHEMA)
     lines = read_lines(spark, [f"{run_folder}/{name}" for name in names])
-    located = lines.selectExpr("line", "split_part(_metadata.file_path, '/', -2) AS folder")
+    depth = urlparse(files.full_uri(spark, run_folder)).path.rstrip("/").count("/")
+    # The name that follows the scheme, the host and the run's own folders.
+    below_run = f"^[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/([^/]*)"
+    folder = f"regexp_extract(_metadata.file_path, '{below_run}') AS folder"
+    located = lines.selectExpr("line", folder)
     phases = [
         f"WHEN folder RLIKE '^{prefix}[0-9]{{1,9}}$' THEN '{phase}'"
         for phase, prefix in FOLDER_PREFIXES.items()
