@@ -24,7 +24,7 @@ from edgemate.llm.documents import doc_id, text_or_empty
 from edgemate.llm.round_robin import DeficitRoundRobin
 from edgemate.llm.tokenizer import TokenizerFile, document_encoder
 from edgemate.plans.checkpoints import store
-from edgemate.plans.tasks import send_with_tasks
+from edgemate.plans.tasks import per_worker, send_with_tasks
 
 PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
@@ -110,8 +110,10 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
 
 
 def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, seed: int) -> DataFrame:
+    own_encoder = per_worker(docs.sparkSession, lambda: document_encoder(tokenizer, end_id))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = document_encoder(tokenizer, end_id)
+        encoder = own_encoder()
         for batch in bounded_slices(batches):
             ids, offsets = encoder(batch["text"])
             batch = batch.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
