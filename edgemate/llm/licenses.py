@@ -1,8 +1,9 @@
 """Licence detection by the Dice coefficient of word bigrams.
 
-A text is normalised to lower-case terms and cut at the ends of lines and sentences. A template is
-compared with the passages that start at a cut and end at either cut nearest to its own length,
-so a notice is found inside a long document just as a licence file is found as a whole.
+A text is normalised to lower-case terms and cut into segments at the ends of lines and sentences.
+A template is compared with the passages that open with a segment holding one of its bigrams, and
+end at either cut nearest to its own length. So a notice is found inside a long document just as
+a licence file is found as a whole.
 
 A coefficient of ``t`` needs at least ``t / (2 - t)`` of a template's bigrams. That size bound
 rules out nearly every template for nearly every document before a passage is looked at. The scan
@@ -41,11 +42,14 @@ def scan_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     catalogue, known = _catalogue(docs.sparkSession, templates, threshold)
     bigrams, text = F.col("bigrams"), _normalised(F.col("text"))
-    shared = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(known)))
+    # Bigrams hold only letters, digits and a space, so they are safe to quote, and none is empty.
+    is_known = "bigram IN ('{}')".format("', '".join(known))
+    hits = F.expr(f"array_compact(transform(bigrams, (bigram, i) -> if({is_known}, i, NULL)))")
+    shared = F.array_distinct(F.transform("hits", lambda i: bigrams[i]))
     candidates = let(shared, lambda found: _within_size_bounds(catalogue, found))
 
     def best_passages(layout: Column) -> Column:
-        best = F.transform("candidates", lambda each: _best_passage(each, bigrams, layout))
+        best = F.transform("candidates", lambda each: _best_passage(each, layout))
         return F.filter(best, lambda match: match["dice"] >= threshold)
 
     matches = let(let(_layout(text), best_passages), _without_overlaps)
@@ -53,6 +57,7 @@ def scan_licenses(
     return (
         docs.select(doc_id(), text_or_empty())
         .withColumn("bigrams", once(ngrams(terms_of(text), 2)))
+        .withColumn("hits", once(hits))
         .withColumn("candidates", once(candidates))
         .withColumn("matches", once(F.when(F.size("candidates") > 0, matches).otherwise(F.array())))
         .select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "matches")
@@ -113,9 +118,12 @@ def _layout(text: Column) -> Column:
     return let(F.flatten(numbered), with_cuts)
 
 
-def _best_passage(template: Column, bigrams: Column, layout: Column) -> Column:
-    """The passage with the highest coefficient, and the earliest of those."""
-    cuts, segment_of = layout["cuts"], layout["segment_of"]
+def _best_passage(template: Column, layout: Column) -> Column:
+    """The passage with the highest coefficient, and the earliest of those.
+
+    Reads the row's ``bigrams``, and the ``hits``: the places of those that some template has.
+    """
+    bigrams, cuts, segment_of = F.col("bigrams"), layout["cuts"], layout["segment_of"]
 
     def compare(start: Column, stop: Column) -> Column:
         def rate(passage: Column) -> Column:
@@ -139,7 +147,9 @@ def _best_passage(template: Column, bigrams: Column, layout: Column) -> Column:
         stops = F.array(cuts[last], cuts[last + 1])
         return F.array_max(F.transform(stops, lambda stop: compare(start, stop)))
 
-    return F.array_max(F.transform(cuts, best_from))
+    own_hits = F.filter("hits", lambda i: F.array_contains(template["bigrams"], bigrams[i]))
+    starts = F.array_distinct(F.transform(own_hits, lambda i: cuts[segment_of[i]]))
+    return F.array_max(F.transform(starts, best_from))
 
 
 def _without_overlaps(matches: Column) -> Column:
