@@ -2,10 +2,14 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk starts wherever it is a local minimum
 (Bjørner, Blass and Gurevich, 2010). A boundary thus depends on a few nearby lines only, and a
-passage is cut alike wherever it stands. Chunks with equal hashes are compared byte by byte, and
-of equal chunks only the first stays, in the order of ids and then of lines.
+passage is cut alike wherever it stands. Chunks are compared byte by byte, and of equal chunks
+only the first stays, in the order of ids and then of lines.
 
-Both comparisons are partial aggregates whose results return to the documents by key. Nothing is
+Minima alone leave a passage's ends in chunks with the text around it, and a short passage is all
+ends. So a text is first broken between any two lines whose rolling hash occurs nowhere else in
+the corpus (after Lu, Jin and Du, 2010). No repeated chunk could span such a break.
+
+Both passes are partial aggregates whose results return to the documents by key. Nothing is
 joined on a chunk, so one that occurs in every document costs one shuffled row per task.
 
 Defined cases: a chunk with fewer than two lines that hold a word always stays, and so do null
@@ -28,8 +32,8 @@ def dedup_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
 
     Args:
         window: the number of lines that the rolling hash covers.
-        radius: a boundary's hash is below this many on either side. Chunks have more than
-            ``radius`` lines, and ``2 * radius + 1`` on average.
+        radius: a boundary's hash is below this many on either side. The chunks of a repeated
+            passage have ``2 * radius + 1`` lines on average. Other lines are a chunk each.
     """
     chunks, lines = F.size("chunks"), F.size(F.flatten("chunks"))
     return _with_kept_chunks(docs.select("doc_id", "text"), window, radius).select(
@@ -52,92 +56,106 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> D
     )
 
 
-def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
-    """The lines of a text as an array of chunks, each an array of lines. A null text has none."""
+def line_chunks(
+    text: Column, window: int = 2, radius: int = 1, breaks: Column | None = None
+) -> Column:
+    """The lines of a text as an array of chunks, each an array of lines. A null text has none.
+
+    ``breaks`` are ascending numbers of lines, from 1. Each stretch between them is cut on its own.
+    """
     if not 1 <= window <= 64 or radius < 1:
         raise ValueError("window must be from 1 to 64, and radius at least 1")
 
-    def rolling(hashes: Column) -> Column:
-        def ending_at(newest: Column, i: Column) -> Column:
-            older = (_rotate(F.get(hashes, i - age), age) for age in range(1, window))
-            return reduce(lambda mixed, term: mixed.bitwiseXOR(term), older, newest)
-
-        return F.transform(hashes, ending_at)
-
-    def bounds(rolled: Column) -> Column:
+    def minima(rolled: Column) -> Column:
         def is_lowest(i: Column) -> Column:
             others = (rolled[i + step] for step in range(-radius, radius + 1) if step)
             return reduce(operator.and_, (rolled[i] < other for other in others))
 
-        inner = F.filter(indexes(F.size(rolled) - radius, radius + 1), is_lowest)
-        return F.concat(F.array(F.lit(0)), inner, F.array(F.size(rolled)))
+        return F.filter(indexes(F.size(rolled) - radius, radius + 1), is_lowest)
 
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(
-            let(let(hashes, rolling), bounds),
-            lambda b: F.transform(indexes(F.size(b) - 1), lambda i: between(lines, b[i], b[i + 1])),
-        )
+    def cut(stretch: Column) -> Column:
+        chunks = _split_at(stretch, let(_rolling_hashes(stretch, window), minima))
+        return F.when(F.size(stretch) > 2 * radius + 1, chunks).otherwise(F.array(stretch))
 
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut)).otherwise(F.array())
+    def cut_stretches(lines: Column) -> Column:
+        stretches = F.array(lines) if breaks is None else _split_at(lines, breaks)
+        return F.flatten(F.transform(stretches, cut))
 
+    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut_stretches)).otherwise(F.array())
 
-def chunk_digest(lines: Column) -> Column:
-    return F.xxhash64(lines)
 
+def seam_digests(lines: Column) -> Column:
+    """A hash of each line together with the one before it."""
+    return _rolling_hashes(lines, window=2)
 
-def _rotate(bits: Column, places: int) -> Column:
-    rotated = F.shiftleft(bits, places).bitwiseOR(F.shiftrightunsigned(bits, 64 - places))
-    return F.coalesce(rotated, F.lit(0))
 
+def _rolling_hashes(lines: Column, window: int) -> Column:
+    def roll(hashes: Column) -> Column:
+        def ending_at(newest: Column, i: Column) -> Column:
+            older = (_rotate(F.get(hashes, i - age), age) for age in range(1, window))
+            return reduce(lambda mixed, term: mixed.bitwiseXOR(term), older, newest)
 
-def _with_kept_chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
-    """``(key, row, chunks, kept)``. Only chunks whose digest repeats are shuffled as text."""
-    chunks = line_chunks(F.col("row.text"), window, radius)
-    rows = keyed_rows(docs)
+        return F.transform(hashes, ending_at)
 
-    every = rows.select("key", F.posexplode(chunks).alias("number", "lines"))
-    alone = _first_places(every, chunk_digest(F.col("lines"))).where("copies = 1")
-    rows = rows.join(_numbers_by_document(alone, "unique"), "key", "left")
+    return let(F.transform(lines, lambda line: F.xxhash64(line)), roll)
 
-    suspects = rows.select("key", F.explode(_unlisted(chunks, "unique")).alias("chunk"))
-    firsts = _first_places(suspects.select("key", "chunk.*"), F.array_join("lines", "\n"))
-    rows = rows.join(_numbers_by_document(firsts, "first"), "key", "left")
 
-    rows = rows.withColumn("chunks", once(chunks))
-    later = _unlisted(F.col("chunks"), "unique", "first")
-    removed = F.filter(later, lambda chunk: _is_multiline(chunk["lines"]))
-    rows = rows.withColumn("removed", removed["number"])
-    return rows.withColumn("kept", once(_unlisted(F.col("chunks"), "removed")["lines"]))
+def _rotate(bits: Column, places: int) -> Column:
+    rotated = F.shiftleft(bits, places).bitwiseOR(F.shiftrightunsigned(bits, 64 - places))
+    return F.coalesce(rotated, F.lit(0))
 
 
-def _is_multiline(lines: Column) -> Column:
-    return F.size(F.filter(lines, lambda line: line.rlike(WORD))) > 1
+def _split_at(lines: Column, starts: Column) -> Column:
+    return let(
+        F.concat(F.array(F.lit(0)), starts, F.array(F.size(lines))),
+        lambda b: F.transform(indexes(F.size(b) - 1), lambda i: between(lines, b[i], b[i + 1])),
+    )
 
 
-def _first_places(chunks: DataFrame, content: Column) -> DataFrame:
-    return (
-        chunks.where(_is_multiline(F.col("lines")))
-        .groupBy(content.alias("content"))
-        .agg(F.min(F.struct("key", "number")).alias("place"), F.count("*").alias("copies"))
+def _with_kept_chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
+    """``(key, row, chunks, kept)``. Only lines whose seam repeats are shuffled as chunks."""
+    chunks = line_chunks(F.col("row.text"), window, radius, F.coalesce("breaks", F.array()))
+    rows = keyed_rows(docs)
+    rows = rows.join(_breaks(rows), "key", "left")
+
+    firsts = (
+        rows.select("key", F.posexplode(chunks).alias("number", "lines"))
+        .where(_is_multiline(F.col("lines")))
+        .groupBy(F.array_join("lines", "\n"))
+        .agg(F.min(F.struct("key", "number")).alias("place"))
+        .groupBy("place.key")
+        .agg(F.collect_list("place.number").alias("firsts"))
     )
+    rows = rows.join(firsts, "key", "left").withColumn("chunks", once(chunks))
 
+    own = F.col("chunks")
+    short = F.filter(indexes(F.size(own)), lambda i: ~_is_multiline(own[i]))
+    staying = F.sort_array(F.concat(short, F.coalesce("firsts", F.array())))
+    return rows.withColumn("kept", once(F.transform(staying, lambda i: own[i])))
 
-def _numbers_by_document(places: DataFrame, name: str) -> DataFrame:
-    return places.select("place.*").groupBy("key").agg(F.collect_list("number").alias(name))
 
+def _breaks(rows: DataFrame) -> DataFrame:
+    """``(key, breaks)``: the numbers of a document's lines whose seam is at no other place.
 
-def _unlisted(chunks: Column, *lists: str) -> Column:
-    """``(number, lines)`` of the chunks whose number is in none of the nullable ``lists``."""
-    listed = F.concat(*(F.coalesce(name, F.array()) for name in lists))
-    return let(
-        chunks,
-        lambda c: F.transform(
-            F.array_except(indexes(F.size(c)), listed),
-            lambda i: F.struct(i.alias("number"), c[i].alias("lines")),
-        ),
+    A seam has one place if each part of the place has one value. Unlike the least of a struct,
+    that can be found by a hash aggregate.
+    """
+    numbered = F.posexplode(seam_digests(F.split("row.text", "\n"))).alias("number", "seam")
+    seams = rows.select("key.*", numbered).where("number > 0")
+    *key, _ = place = seams.drop("seam").columns
+    is_alone = reduce(operator.and_, (F.min(part).eqNullSafe(F.max(part)) for part in place))
+    return (
+        seams.groupBy("seam")
+        .agg(*(F.min(part).alias(part) for part in place), is_alone.alias("is_alone"))
+        .where("is_alone")
+        .groupBy(F.struct(*key).alias("key"))
+        .agg(F.sort_array(F.collect_list("number")).alias("breaks"))
     )
 
 
+def _is_multiline(lines: Column) -> Column:
+    return (F.size(lines) > 1) & (F.size(F.filter(lines, lambda line: line.rlike(WORD))) > 1)
+
+
 def _remaining_text() -> Column:
     return F.when(F.col("row.text").isNotNull(), F.array_join(F.flatten("kept"), "\n"))

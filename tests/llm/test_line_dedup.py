@@ -1,4 +1,8 @@
+from collections import Counter
+from itertools import pairwise
+
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from edgemate.llm import dedup_lines, drop_repeated_chunks, line_dedup, queries
@@ -12,14 +16,30 @@ def chunks_of(docs, **options):
     return [tuple(row) for row in docs.select("doc_id", "text", chunks).collect()]
 
 
-def first_come_first_kept(docs):
+def split_at(lines, starts):
+    return [tuple(lines[start:stop]) for start, stop in pairwise([0, *starts, len(lines)])]
+
+
+def cut_at_minima(lines):
+    hashes = [0, *(xxhash.xxh64_intdigest(line.encode(), 42) for line in lines)]
+    # Flipping the top bit orders unsigned numbers like Spark's signed ones.
+    rolled = [new ^ (old << 1 | old >> 63) % 2**64 ^ 2**63 for old, new in pairwise(hashes)]
+    inner = range(2, len(lines) - 1)
+    return split_at(lines, [i for i in inner if rolled[i - 1] > rolled[i] < rolled[i + 1]])
+
+
+def first_come_first_kept(docs, with_breaks=True):
+    given = {doc_id: text.split("\n") for doc_id, text in sorted(rows_of(docs, "doc_id", "text"))}
+    seams = Counter(seam for lines in given.values() for seam in pairwise(lines))
     seen, texts = set(), {}
-    for doc_id, _, chunks in sorted(chunks_of(docs)):
+    for doc_id, lines in given.items():
+        breaks = [i for i, seam in enumerate(pairwise(lines), 1) if seams[seam] == 1]
         kept = []
-        for chunk in map(tuple, chunks):
-            if chunk not in seen or sum(bool(words(line)) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
+        for stretch in split_at(lines, breaks if with_breaks else []):
+            for chunk in cut_at_minima(stretch):
+                if chunk not in seen or sum(bool(words(line)) for line in chunk) < 2:
+                    kept += chunk
+                seen.add(chunk)
         texts[doc_id] = "\n".join(kept)
     return texts
 
@@ -50,9 +70,23 @@ def test_a_shifted_passage_stays_only_in_its_first_document(shifted):
         assert set(paragraphs(doc_id, doc_id)) <= set(row.text.split("\n"))
 
 
+def test_passages_of_any_length_go_to_their_last_line(spark):
+    given, expected = [], []
+    for doc_id in range(6, 36):
+        length, copy = divmod(doc_id, 3)
+        before, after = paragraphs(doc_id, copy), paragraphs(-doc_id, 2 - copy)
+        lines = [*before, *paragraphs(f"{length} lines", length), *after]
+        given.append((doc_id, "\n".join(lines)))
+        expected.append((doc_id, "\n".join(before + after if copy else lines)))
+    # A repeated row is no second place, so it does not hide the ends of its passage.
+    result = dedup_lines(documents(spark, given + given[::2]))
+    assert rows_of(result, "doc_id", "text") == in_order(expected + expected[::2])
+
+
 def test_bytes_decide_when_digests_collide(shifted, monkeypatch):
-    monkeypatch.setattr(line_dedup, "chunk_digest", F.size)
-    assert dict(rows_of(dedup_lines(shifted), "doc_id", "text")) == first_come_first_kept(shifted)
+    monkeypatch.setattr(line_dedup, "seam_digests", lambda x: F.array_repeat(F.lit(0), F.size(x)))
+    expected = first_come_first_kept(shifted, with_breaks=False)
+    assert dict(rows_of(dedup_lines(shifted), "doc_id", "text")) == expected
 
 
 def test_query_equals_one_pass_in_id_order(spark, corpus_dir):
