@@ -7,7 +7,8 @@ only the first stays, in the order of ids and then of lines.
 
 Minima alone leave a passage's ends in chunks with the text around it, and a short passage is all
 ends. So a text is first broken between any two lines whose rolling hash occurs nowhere else in
-the corpus (after Lu, Jin and Du, 2010). No repeated chunk could span such a break.
+the corpus (after Lu, Jin and Du, 2010). No repeated chunk could span such a break. A passage that
+has so far occurred only inside longer repeated ones may keep its ends once more.
 
 Both passes are partial aggregates whose results return to the documents by key. Nothing is
 joined on a chunk, so one that occurs in every document costs one shuffled row per task.
@@ -137,19 +138,19 @@ def _with_kept_chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
 def _breaks(rows: DataFrame) -> DataFrame:
     """``(key, breaks)``: the numbers of a document's lines whose seam is at no other place.
 
-    A seam has one place if each part of the place has one value. Unlike the least of a struct,
-    that can be found by a hash aggregate.
+    The key travels whole. Rebuilt from its parts it would have nullable fields, and the cast to
+    that type would make Spark shuffle the texts again for the next join.
     """
     numbered = F.posexplode(seam_digests(F.split("row.text", "\n"))).alias("number", "seam")
-    seams = rows.select("key.*", numbered).where("number > 0")
-    *key, _ = place = seams.drop("seam").columns
-    is_alone = reduce(operator.and_, (F.min(part).eqNullSafe(F.max(part)) for part in place))
+    place = F.struct("key", "number")
     return (
-        seams.groupBy("seam")
-        .agg(*(F.min(part).alias(part) for part in place), is_alone.alias("is_alone"))
-        .where("is_alone")
-        .groupBy(F.struct(*key).alias("key"))
-        .agg(F.sort_array(F.collect_list("number")).alias("breaks"))
+        rows.select("key", numbered)
+        .where("number > 0")
+        .groupBy("seam")
+        .agg(F.min(place).alias("place"), F.max(place).alias("last_place"))
+        .where("place = last_place")
+        .groupBy("place.key")
+        .agg(F.sort_array(F.collect_list("place.number")).alias("breaks"))
     )
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -83,6 +84,12 @@ def test_passages_of_any_length_go_to_their_last_line(spark):
     assert rows_of(result, "doc_id", "text") == in_order(expected + expected[::2])
 
 
+def test_a_row_without_an_id_loses_a_short_passage_too(spark):
+    first = (1, "\n".join(["its own start", *PASSAGE[:2], "its own end"]))
+    docs = documents(spark, [first, (None, "\n".join(["before", *PASSAGE[:2], "after"]))])
+    assert rows_of(dedup_lines(docs), "doc_id", "text") == [first, (None, "before\nafter")]
+
+
 def test_bytes_decide_when_digests_collide(shifted, monkeypatch):
     monkeypatch.setattr(line_dedup, "seam_digests", lambda x: F.array_repeat(F.lit(0), F.size(x)))
     expected = first_come_first_kept(shifted, with_breaks=False)
@@ -95,6 +102,14 @@ def test_query_equals_one_pass_in_id_order(spark, corpus_dir):
     assert dict(rows_of(result, "doc_id", "text")) == expected
 
 
+def test_texts_are_shuffled_straight_from_the_scan_only(spark, configure, corpus_dir, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    queries.deduplicated_lines(spark, corpus_dir).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"Exchange.*\n(.*Project.*\n)*.*Join", plan)
+
+
 def test_odd_rows_without_repeated_chunks_are_left_alone(odd_docs):
     expected = in_order(row[:2] for row in odd_rows())
     assert rows_of(dedup_lines(odd_docs), "doc_id", "text") == expected
