@@ -10,6 +10,9 @@ ends. So a text is first broken between any two lines whose rolling hash occurs
 the corpus (after Lu, Jin and Du, 2010). No repeated chunk could span such a break. A passage that
 has so far occurred only inside longer repeated ones may keep its ends once more.
 
+Only lines that hold a word are hashed and compared. A blank line stays or goes with the worded
+line before it, or with the first one if it opens the text, so spacing does not hide a repeat.
+
 Both passes are partial aggregates whose results return to the documents by key. Nothing is
 joined on a chunk, so one that occurs in every document costs one shuffled row per task.
 
@@ -19,6 +22,7 @@ get the same result.
 """
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,23 +31,27 @@ from pyspark.sql import functions as F
 from edgemate.llm.documents import keyed_rows
 from edgemate.llm.expressions import WORD, between, indexes, let, once
 
+# A span of lines is one number, its start above its length. Spark takes quadratic time for set
+# operations on arrays of structs.
+LENGTH_BITS = 32
+
 
 def dedup_lines(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, and its lines and chunks, in all and removed.
 
     Args:
-        window: the number of lines that the rolling hash covers.
+        window: the number of worded lines that the rolling hash covers.
         radius: a boundary's hash is below this many on either side. The chunks of a repeated
-            passage have ``2 * radius + 1`` lines on average. Other lines are a chunk each.
+            passage have ``2 * radius + 1`` worded lines on average. Others are a chunk each.
     """
-    chunks, lines = F.size("chunks"), F.size(F.flatten("chunks"))
+    chunks, lines = F.size("starts"), F.size(F.flatten("paragraphs"))
     return _with_kept_chunks(docs.select("doc_id", "text"), window, radius).select(
         "key.doc_id",
         _remaining_text().alias("text"),
         lines.alias("n_lines"),
         (lines - F.size(F.flatten("kept"))).alias("n_removed_lines"),
         chunks.alias("n_chunks"),
-        (chunks - F.size("kept")).alias("n_removed_chunks"),
+        F.size(F.array_intersect("starts", "gone")).alias("n_removed_chunks"),
     )
 
 
@@ -62,8 +70,34 @@ def line_chunks(
 ) -> Column:
     """The lines of a text as an array of chunks, each an array of lines. A null text has none.
 
-    ``breaks`` are ascending numbers of lines, from 1. Each stretch between them is cut on its own.
+    ``breaks`` are ascending numbers of worded lines, from 1. Each stretch between them is cut on
+    its own.
     """
+
+    def cut(lines: Column) -> Column:
+        starts = let(_worded(lines), lambda worded: _chunk_starts(worded, window, radius, breaks))
+        return let(_paragraphs(lines), lambda each: F.transform(_split_at(each, starts), F.flatten))
+
+    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut)).otherwise(F.array())
+
+
+def seam_digests(lines: Column) -> Column:
+    """A hash of each line together with the one before it."""
+    return _rolling_hashes(lines, window=2)
+
+
+def _worded(lines: Column) -> Column:
+    return F.filter(lines, lambda line: line.rlike(WORD))
+
+
+def _paragraphs(lines: Column) -> Column:
+    """Each worded line in an array with its blank lines. Blank lines alone make one array."""
+    places = F.filter(indexes(F.size(lines)), lambda i: lines[i].rlike(WORD))
+    return _split_at(lines, F.array_prepend(F.filter(places, lambda _, n: n > 0), 0))
+
+
+def _chunk_starts(worded: Column, window: int, radius: int, breaks: Column | None) -> Column:
+    """The numbers of the lines that open a chunk: 0, the ``breaks``, and the minima in between."""
     if not 1 <= window <= 64 or radius < 1:
         raise ValueError("window must be from 1 to 64, and radius at least 1")
 
@@ -74,20 +108,13 @@ def line_chunks(
 
         return F.filter(indexes(F.size(rolled) - radius, radius + 1), is_lowest)
 
-    def cut(stretch: Column) -> Column:
-        chunks = _split_at(stretch, let(_rolling_hashes(stretch, window), minima))
-        return F.when(F.size(stretch) > 2 * radius + 1, chunks).otherwise(F.array(stretch))
+    def cut(start: Column, stop: Column) -> Column:
+        inner = let(_rolling_hashes(between(worded, start, stop), window), minima)
+        starts = F.concat(F.array(start), F.transform(inner, lambda i: start + i))
+        return F.when(stop - start > 2 * radius + 1, starts).otherwise(F.array(start))
 
-    def cut_stretches(lines: Column) -> Column:
-        stretches = F.array(lines) if breaks is None else _split_at(lines, breaks)
-        return F.flatten(F.transform(stretches, cut))
-
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut_stretches)).otherwise(F.array())
-
-
-def seam_digests(lines: Column) -> Column:
-    """A hash of each line together with the one before it."""
-    return _rolling_hashes(lines, window=2)
+    stretches = F.array(F.lit(0)) if breaks is None else F.array_prepend(breaks, 0)
+    return F.flatten(_map_ranges(stretches, F.size(worded), cut))
 
 
 def _rolling_hashes(lines: Column, window: int) -> Column:
@@ -106,42 +133,85 @@ def _rotate(bits: Column, places: int) -> Column:
     return F.coalesce(rotated, F.lit(0))
 
 
-def _split_at(lines: Column, starts: Column) -> Column:
+def _map_ranges(starts: Column, end: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(start, stop)`` for each of ``starts``, where ``stop`` is the next one or ``end``."""
     return let(
-        F.concat(F.array(F.lit(0)), starts, F.array(F.size(lines))),
-        lambda b: F.transform(indexes(F.size(b) - 1), lambda i: between(lines, b[i], b[i + 1])),
+        F.concat(starts, F.array(end)),
+        lambda b: F.transform(indexes(F.size(b) - 1), lambda i: body(b[i], b[i + 1])),
     )
 
 
+def _split_at(values: Column, starts: Column) -> Column:
+    return _map_ranges(starts, F.size(values), lambda start, stop: between(values, start, stop))
+
+
+def _multiline_spans(starts: Column, end: Column) -> Column:
+    def span(start: Column, stop: Column) -> Column:
+        length = stop - start
+        return F.when(length > 1, F.shiftleft(start.cast("bigint"), LENGTH_BITS) + length)
+
+    return F.array_compact(_map_ranges(starts, end, span))
+
+
+def _numbers_in(span: Column) -> Column:
+    start = F.shiftright(span, LENGTH_BITS).cast("int")
+    return indexes(start + (span % 2**LENGTH_BITS).cast("int"), start)
+
+
 def _with_kept_chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
-    """``(key, row, chunks, kept)``. Only lines whose seam repeats are shuffled as chunks."""
-    chunks = line_chunks(F.col("row.text"), window, radius, F.coalesce("breaks", F.array()))
+    """``key``, ``row``, its ``paragraphs`` and the ``kept`` ones.
+
+    ``starts`` numbers the paragraphs that open a chunk, and ``gone`` those that are not kept. Only
+    lines whose seam repeats are shuffled as chunks.
+    """
+    lines, worded = F.col("lines"), F.col("worded")
+
+    def if_text(values: Column) -> Column:
+        return once(F.when(lines.isNotNull(), values).otherwise(F.array()))
+
+    breaks = F.coalesce("breaks", F.array())
     rows = keyed_rows(docs)
     rows = rows.join(_breaks(rows), "key", "left")
 
+    def with_spans(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("lines", once(F.split("row.text", "\n")))
+            .withColumn("worded", if_text(_worded(lines)))
+            .withColumn("starts", if_text(_chunk_starts(worded, window, radius, breaks)))
+            .withColumn("spans", _multiline_spans(F.col("starts"), F.size(worded)))
+        )
+
     firsts = (
-        rows.select("key", F.posexplode(chunks).alias("number", "lines"))
-        .where(_is_multiline(F.col("lines")))
-        .groupBy(F.array_join("lines", "\n"))
-        .agg(F.min(F.struct("key", "number")).alias("place"))
+        with_spans(rows)
+        .select("key", F.inline(F.transform("spans", lambda span: _chunk_at(worded, span))))
+        .groupBy("chunk")
+        .agg(F.min(F.struct("key", "span")).alias("place"))
         .groupBy("place.key")
-        .agg(F.collect_list("place.number").alias("firsts"))
+        .agg(F.collect_list("place.span").alias("firsts"))
     )
-    rows = rows.join(firsts, "key", "left").withColumn("chunks", once(chunks))
+    repeats = F.array_except("spans", F.coalesce("firsts", F.array()))
+    staying = F.array_except(indexes(F.size("paragraphs")), "gone")
+    return (
+        with_spans(rows.join(firsts, "key", "left"))
+        .withColumn("gone", once(F.flatten(F.transform(repeats, _numbers_in))))
+        .withColumn("paragraphs", if_text(_paragraphs(lines)))
+        .withColumn("kept", once(F.transform(staying, lambda i: F.col("paragraphs")[i])))
+    )
+
 
-    own = F.col("chunks")
-    short = F.filter(indexes(F.size(own)), lambda i: ~_is_multiline(own[i]))
-    staying = F.sort_array(F.concat(short, F.coalesce("firsts", F.array())))
-    return rows.withColumn("kept", once(F.transform(staying, lambda i: own[i])))
+def _chunk_at(worded: Column, span: Column) -> Column:
+    chunk = F.array_join(F.transform(_numbers_in(span), lambda i: worded[i]), "\n")
+    return F.struct(span.alias("span"), chunk.alias("chunk"))
 
 
 def _breaks(rows: DataFrame) -> DataFrame:
-    """``(key, breaks)``: the numbers of a document's lines whose seam is at no other place.
+    """``(key, breaks)``: the numbers of a document's worded lines whose seam is at no other place.
 
     The key travels whole. Rebuilt from its parts it would have nullable fields, and the cast to
     that type would make Spark shuffle the texts again for the next join.
     """
-    numbered = F.posexplode(seam_digests(F.split("row.text", "\n"))).alias("number", "seam")
+    seams = seam_digests(_worded(F.split("row.text", "\n")))
+    numbered = F.posexplode(seams).alias("number", "seam")
     place = F.struct("key", "number")
     return (
         rows.select("key", numbered)
@@ -154,9 +224,5 @@ def _breaks(rows: DataFrame) -> DataFrame:
     )
 
 
-def _is_multiline(lines: Column) -> Column:
-    return (F.size(lines) > 1) & (F.size(F.filter(lines, lambda line: line.rlike(WORD))) > 1)
-
-
 def _remaining_text() -> Column:
     return F.when(F.col("row.text").isNotNull(), F.array_join(F.flatten("kept"), "\n"))

@@ -1,6 +1,6 @@
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -29,19 +29,26 @@ def cut_at_minima(lines):
     return split_at(lines, [i for i in inner if rolled[i - 1] > rolled[i] < rolled[i + 1]])
 
 
+def placed_chunks(lines, breaks):
+    chunks = [chunk for stretch in split_at(lines, breaks) for chunk in cut_at_minima(stretch)]
+    return set(zip(accumulate(map(len, chunks), initial=0), chunks))
+
+
 def first_come_first_kept(docs, with_breaks=True):
     given = {doc_id: text.split("\n") for doc_id, text in sorted(rows_of(docs, "doc_id", "text"))}
-    seams = Counter(seam for lines in given.values() for seam in pairwise(lines))
+    seams = Counter(seam for lines in given.values() for seam in pairwise(filter(words, lines)))
     seen, texts = set(), {}
     for doc_id, lines in given.items():
-        breaks = [i for i, seam in enumerate(pairwise(lines), 1) if seams[seam] == 1]
-        kept = []
-        for stretch in split_at(lines, breaks if with_breaks else []):
-            for chunk in cut_at_minima(stretch):
-                if chunk not in seen or sum(bool(words(line)) for line in chunk) < 2:
-                    kept += chunk
-                seen.add(chunk)
-        texts[doc_id] = "\n".join(kept)
+        places = [i for i, line in enumerate(lines) if words(line)]
+        worded = [lines[i] for i in places]
+        breaks = [i for i, seam in enumerate(pairwise(worded), 1) if seams[seam] == 1]
+        gone = set()
+        for start, chunk in sorted(placed_chunks(worded, breaks if with_breaks else [])):
+            if chunk in seen and len(chunk) > 1:
+                gone.update(range(start, start + len(chunk)))
+            seen.add(chunk)
+        spaced = enumerate(split_at(lines, places[1:]))
+        texts[doc_id] = "\n".join(line for i, own in spaced if i not in gone for line in own)
     return texts
 
 
@@ -90,6 +97,21 @@ def test_a_row_without_an_id_loses_a_short_passage_too(spark):
     assert rows_of(dedup_lines(docs), "doc_id", "text") == [first, (None, "before\nafter")]
 
 
+def test_a_copy_goes_whole_when_blank_lines_separate_its_paragraphs(spark):
+    gaps = ["\n\n", "\n \t\n\n", "\r\n\r\n"]
+    firsts = [(n, gap * n + gap.join(paragraphs(n, 30)) + gap * n) for n, gap in enumerate(gaps)]
+    docs = documents(spark, firsts + [(n + 10, text) for n, text in firsts])
+    assert rows_of(drop_repeated_chunks(docs), "doc_id", "text") == firsts
+
+
+def test_a_shared_passage_goes_with_its_blank_lines(spark):
+    first = "\n\n".join(["its own start", *PASSAGE])
+    spaced, dense = ["before", *PASSAGE, "after"], ["above", *PASSAGE, "below"]
+    docs = documents(spark, enumerate([first, "\n\n".join(spaced), "\n".join(dense)]))
+    expected = [(0, first, 0), (1, "before\n\nafter", 80), (2, "above\nbelow", 40)]
+    assert rows_of(dedup_lines(docs), "doc_id", "text", "n_removed_lines") == expected
+
+
 def test_bytes_decide_when_digests_collide(shifted, monkeypatch):
     monkeypatch.setattr(line_dedup, "seam_digests", lambda x: F.array_repeat(F.lit(0), F.size(x)))
     expected = first_come_first_kept(shifted, with_breaks=False)
