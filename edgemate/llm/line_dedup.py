@@ -6,15 +6,19 @@ passage is cut alike wherever it stands. Chunks are compared byte by byte, and o
 only the first stays, in the order of ids and then of lines.
 
 Minima alone leave a passage's ends in chunks with the text around it, and a short passage is all
-ends. So a text is first broken between any two lines whose rolling hash occurs nowhere else in
-the corpus (after Lu, Jin and Du, 2010). No repeated chunk could span such a break. A passage that
-has so far occurred only inside longer repeated ones may keep its ends once more.
+ends. So a text is first broken at each seam, or pair of lines, whose rolling hash occurs nowhere
+else in the corpus (after Lu, Jin and Du, 2010). No repeated chunk could span such a break.
+
+Inside a longer repeat, such as a document with a copy, no seam is unique. So a text is cut a second
+time, with further breaks at the seams that are rarer than one next to them, and a line goes if its
+chunk of either cut came earlier. The second cut alone would leave single lines of the longer
+repeat behind. Where repeats overlap, the lines at an end that neither cut finds may stay.
 
 Only lines that hold a word are hashed and compared. A blank line stays or goes with the worded
 line before it, or with the first one if it opens the text, so spacing does not hide a repeat.
 
-Both passes are partial aggregates whose results return to the documents by key. Nothing is
-joined on a chunk, so one that occurs in every document costs one shuffled row per task.
+Seams look up their counts, salted if they are common. Chunks go through a partial aggregate and
+are never joined on, so one that occurs in every document costs one shuffled row per task.
 
 Defined cases: a chunk with fewer than two lines that hold a word always stays, and so do null
 and empty texts. Null ids come last. Rows with the same id and text count as one document and
@@ -30,6 +34,8 @@ from pyspark.sql import functions as F
 
 from edgemate.llm.documents import keyed_rows
 from edgemate.llm.expressions import WORD, between, indexes, let, once
+from edgemate.plans.checkpoints import store
+from edgemate.plans.joins import lookup
 
 # A span of lines is one number, its start above its length. Spark takes quadratic time for set
 # operations on arrays of structs.
@@ -169,18 +175,22 @@ def _with_kept_chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
     def if_text(values: Column) -> Column:
         return once(F.when(lines.isNotNull(), values).otherwise(F.array()))
 
-    breaks = F.coalesce("breaks", F.array())
-    rows = keyed_rows(docs)
-    rows = rows.join(_breaks(rows), "key", "left")
+    breaks = F.array_except(indexes(F.size(worded), 1), F.coalesce("repeated", F.array()))
+    finer = _chunk_starts(worded, window, radius, F.sort_array(F.concat(breaks, "rarer")))
+    spans = [_multiline_spans(F.col(cut), F.size(worded)) for cut in ("coarse", "fine")]
 
     def with_spans(rows: DataFrame) -> DataFrame:
         return (
             rows.withColumn("lines", once(F.split("row.text", "\n")))
             .withColumn("worded", if_text(_worded(lines)))
-            .withColumn("starts", if_text(_chunk_starts(worded, window, radius, breaks)))
-            .withColumn("spans", _multiline_spans(F.col("starts"), F.size(worded)))
+            .withColumn("coarse", if_text(_chunk_starts(worded, window, radius, breaks)))
+            .withColumn("fine", once(F.when(F.size("rarer") > 0, finer).otherwise(F.array())))
+            .withColumn("starts", F.array_union("coarse", "fine"))
+            .withColumn("spans", F.array_union(*spans))
         )
 
+    rows = keyed_rows(docs)
+    rows = rows.join(_repeated_seams(rows), "key", "left")
     firsts = (
         with_spans(rows)
         .select("key", F.inline(F.transform("spans", lambda span: _chunk_at(worded, span))))
@@ -204,23 +214,33 @@ def _chunk_at(worded: Column, span: Column) -> Column:
     return F.struct(span.alias("span"), chunk.alias("chunk"))
 
 
-def _breaks(rows: DataFrame) -> DataFrame:
-    """``(key, breaks)``: the numbers of a document's worded lines whose seam is at no other place.
+def _repeated_seams(rows: DataFrame) -> DataFrame:
+    """``(key, repeated, rarer)``: the numbers of a document's worded lines whose seam is at
+    another place too, and of those whose seam is at fewer places than one next to it.
 
-    The key travels whole. Rebuilt from its parts it would have nullable fields, and the cast to
-    that type would make Spark shuffle the texts again for the next join.
+    The key travels whole. Stored or rebuilt from its parts it would have nullable fields, and the
+    cast to that type would make Spark shuffle the texts again for the next join.
     """
-    seams = seam_digests(_worded(F.split("row.text", "\n")))
-    numbered = F.posexplode(seams).alias("number", "seam")
-    place = F.struct("key", "number")
+    seams = rows.select("key", once(seam_digests(_worded(F.split("row.text", "\n")))).alias("all"))
+
+    def numbered(seams: DataFrame) -> DataFrame:
+        return seams.select("key", F.posexplode("all").alias("number", "seam")).where("number > 0")
+
+    counts = store(numbered(seams.distinct()).groupBy("seam").count().where("count > 1"))
+
+    def is_rarer(seam: Column, i: Column) -> Column:
+        def is_below(step: int) -> Column:
+            other = F.get("own", i + step)
+            return (other["number"] == seam["number"] + step) & (seam["count"] < other["count"])
+
+        return is_below(-1) | is_below(1)
+
+    rarer = F.filter("own", is_rarer)["number"]
     return (
-        rows.select("key", numbered)
-        .where("number > 0")
-        .groupBy("seam")
-        .agg(F.min(place).alias("place"), F.max(place).alias("last_place"))
-        .where("place = last_place")
-        .groupBy("place.key")
-        .agg(F.sort_array(F.collect_list("place.number")).alias("breaks"))
+        lookup(numbered(seams), counts, ["seam"])
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("number", "count"))).alias("own"))
+        .select("key", F.col("own.number").alias("repeated"), rarer.alias("rarer"))
     )
 
 

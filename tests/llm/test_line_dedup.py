@@ -41,9 +41,12 @@ def first_come_first_kept(docs, with_breaks=True):
     for doc_id, lines in given.items():
         places = [i for i, line in enumerate(lines) if words(line)]
         worded = [lines[i] for i in places]
-        breaks = [i for i, seam in enumerate(pairwise(worded), 1) if seams[seam] == 1]
+        counts = Counter({i: seams[seam] for i, seam in enumerate(pairwise(worded), 1)})
+        unique = [i for i, n in counts.items() if n == 1]
+        rarer = [i for i, n in counts.items() if n < max(2, counts[i - 1], counts[i + 1])]
+        cuts = [placed_chunks(worded, breaks if with_breaks else []) for breaks in (unique, rarer)]
         gone = set()
-        for start, chunk in sorted(placed_chunks(worded, breaks if with_breaks else [])):
+        for start, chunk in sorted(set.union(*cuts)):
             if chunk in seen and len(chunk) > 1:
                 gone.update(range(start, start + len(chunk)))
             seen.add(chunk)
@@ -112,6 +115,20 @@ def test_a_shared_passage_goes_with_its_blank_lines(spark):
     assert rows_of(dedup_lines(docs), "doc_id", "text", "n_removed_lines") == expected
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_a_short_passage_goes_though_either_document_has_a_copy(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("large_plans")
+    given, expected = [], []
+    for case, (copied, more) in enumerate([(0, []), (1, []), (0, ["added"]), (1, ["appended"])]):
+        a, b, c, d, *passage = paragraphs(case, 7)
+        texts = [[a, *passage, b], [c, *passage, d]]
+        given += [*texts, texts[copied] + more]
+        expected += [texts[0], [c, d], more]
+    result = dedup_lines(documents(spark, enumerate(map("\n".join, given))))
+    assert rows_of(result, "doc_id", "text") == in_order(enumerate(map("\n".join, expected)))
+
+
 def test_bytes_decide_when_digests_collide(shifted, monkeypatch):
     monkeypatch.setattr(line_dedup, "seam_digests", lambda x: F.array_repeat(F.lit(0), F.size(x)))
     expected = first_come_first_kept(shifted, with_breaks=False)
