@@ -2,8 +2,9 @@
 
 A text is normalised to lower-case terms and cut into segments at the ends of lines and sentences.
 A template is compared with the passages that open with a segment holding one of its bigrams, and
-end at either cut nearest to its own length. So a notice is found inside a long document just as
-a licence file is found as a whole.
+end at either cut nearest to its own length. It is also compared with a window of just its length
+from each of those bigrams. So a notice is found inside a long document or a longer sentence just
+as a licence file is found as a whole.
 
 A coefficient of ``t`` needs at least ``t / (2 - t)`` of a template's bigrams. That size bound
 rules out nearly every template for nearly every document before a passage is looked at. The scan
@@ -147,9 +148,17 @@ def _best_passage(template: Column, layout: Column) -> Column:
         stops = F.array(cuts[last], cuts[last + 1])
         return F.array_max(F.transform(stops, lambda stop: compare(start, stop)))
 
+    def window_from(hit: Column) -> Column:
+        """Near the end of the text, the window moves back to keep its length."""
+        stop = F.least(hit + template["length"], F.size(segment_of))
+        return compare(F.greatest(stop - template["length"], F.lit(0)), stop)
+
+    def best_around(hits: Column) -> Column:
+        starts = F.array_distinct(F.transform(hits, lambda i: cuts[segment_of[i]]))
+        return F.array_max(F.concat(F.transform(starts, best_from), F.transform(hits, window_from)))
+
     own_hits = F.filter("hits", lambda i: F.array_contains(template["bigrams"], bigrams[i]))
-    starts = F.array_distinct(F.transform(own_hits, lambda i: cuts[segment_of[i]]))
-    return F.array_max(F.transform(starts, best_from))
+    return let(own_hits, best_around)
 
 
 def _without_overlaps(matches: Column) -> Column:

@@ -32,6 +32,18 @@ def test_every_template_is_found_inside_other_text_and_beats_its_relatives(spark
         assert [tuple(match) for match in row.matches] == [expected]
 
 
+def test_a_notice_is_found_inside_a_longer_sentence(spark):
+    # These notices are made up for the test.
+    expected = {
+        "This project is licensed under the MIT License.": ("MIT", 1.0, 3, 5),
+        "Copyright 2020 Acme, all rights reserved": ("LicenseRef-All-Rights-Reserved", 1.0, 3, 3),
+        "The photo is released under CC BY-SA 4.0 by its author": ("CC-BY-SA-4.0", 1.0, 3, 7),
+    }
+    *rows, unrelated = scan(spark, [*expected, "The pub is licensed under the local by-laws"])
+    assert [list(map(tuple, row.matches)) for row in rows] == [[m] for m in expected.values()]
+    assert unrelated.license is None
+
+
 def test_layout_and_spelling_do_not_matter_and_edits_lower_the_coefficient(spark):
     respelt = MIT_TEXT.upper().replace("LICENSE", "LICENCE")
     comment = textwrap.indent(textwrap.fill(respelt, 30), "# ")
@@ -47,7 +59,7 @@ def test_size_bounds_lose_no_match(spark, threshold):
     own = [f"w{n}" for n in range(100)]
     template, texts = " ".join(own[:31]), [" ".join(own[:n]) for n in range(1, 100)]
     found = scan(spark, texts, [Template("own", template), Template("short", "w1")], threshold)
-    scores = (dice(text, template) for text in texts)
+    scores = (1.0 if template in text else dice(text, template) for text in texts)
     assert [row.dice for row in found] == [s if s >= threshold else None for s in scores]
 
 
