@@ -2,16 +2,18 @@
 
 Every source is a queue of tokens, with its documents in a seeded random order. Deficit
 round-robin interleaves the queues, one window's worth per round, and that stream is cut into
-windows. Only the last window has room left.
+windows. Only the last window has room left. Small or unnamed sources take their turn together,
+and further round-robins divide it among them by size. The schedule holds a few numbers per source.
 
 A prefix sum tells each document its place in its queue. The places of its pieces follow from that
 alone, so all tasks cut their documents at once, and the result does not depend on partitioning.
 
-Defined cases: a null text is empty and packs as its end id. A null source shares the queue of the
-sources that have none of their own. Repeated rows are packed each time.
+Defined cases: a null text is empty and packs as its end id. A null source is one of the
+unnamed sources. Repeated rows are packed each time.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,10 @@ from pyspark.sql import functions as F
 from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.llm.batches import binary_rows, bounded_slices, flat_bytes, spread
 from edgemate.llm.documents import doc_id, text_or_empty
-from edgemate.llm.round_robin import DeficitRoundRobin
+from edgemate.llm.round_robin import DeficitRoundRobin, NestedRoundRobin
 from edgemate.llm.tokenizer import TokenizerFile, document_encoder
-from edgemate.plans.checkpoints import store
+from edgemate.plans.checkpoints import Counted, store
+from edgemate.plans.joins import lookup
 from edgemate.plans.tasks import per_worker, send_with_tasks
 
 PIECES = (
@@ -46,9 +49,11 @@ def pack_documents(
 
     Args:
         docs: ``doc_id``, ``text`` and ``source``.
-        shares: the target share of a window for each named source. All other sources form one
-            queue with the share that is left. By default, each of the ``max_queues`` largest
-            sources has its share of the corpus, so that all queues last until the end.
+        shares: the target share of a window for each named source. All other sources divide the
+            share that is left by their sizes. By default, each source has its share of the corpus,
+            so that all queues last until the end.
+        max_queues: without ``shares``, so many of the largest sources take a turn of their own in
+            the outermost round-robin.
         packet: a queue sends multiples of this many tokens, and saves up until it can.
 
     Returns one row per piece: ``doc_id``, ``source``, its ``start`` and ``length`` within the
@@ -69,20 +74,34 @@ def pack_documents(
     else:
         lengths = dict(sizes.where(F.col("source").isin(list(shares))).collect())
     sources = sorted(lengths)
-    schedule = DeficitRoundRobin(
+    outer = DeficitRoundRobin(
         [total - sum(lengths.values()), *map(lengths.get, sources)],
         [1 - sum(shares.values()), *map(shares.get, sources)],
         window,
         packet,
     )
 
+    # The other sources' queues have ascending numbers with gaps, and the null source has queue 0.
+    others = store(
+        sizes.where(~F.col("source").isin(sources))
+        .orderBy(F.xxhash64(F.lit(seed), "source"), "source")
+        .withColumn("queue", F.monotonically_increasing_id() + len(sources) + 1)
+    )
+    listed = others.df.select("queue", "n").toArrow().sort_by("queue")
+    inner_numbers, inner_lengths = np.append(0, listed["queue"].to_numpy()), listed["n"].to_numpy()
+    without_source = total - sum(lengths.values()) - inner_lengths.sum()
+    schedule = NestedRoundRobin(outer, np.append(without_source, inner_lengths), packet)
+
     id_type = tokenizer.id_type(end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "ids"):
-            yield _pieces(batch, schedule, window, id_type)
+            numbers = batch["queue"].to_numpy()
+            queues = np.where(numbers > len(sources), 0, numbers)
+            turns = partial(schedule.turns, queues, inner_numbers.searchsorted(numbers))
+            yield _pieces(batch, turns, window, id_type)
 
-    places = _places_in_queues(encoded.df, sources)
+    places = _places_in_queues(encoded.df, sources, others)
     return encoded.df.drop("draw", "n_tokens").join(places, "row").mapInArrow(cut, PIECES)
 
 
@@ -127,14 +146,15 @@ def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, seed: int) -
     )
 
 
-def _places_in_queues(encoded: DataFrame, sources: list[str]) -> DataFrame:
+def _places_in_queues(encoded: DataFrame, sources: list[str], others: Counted) -> DataFrame:
     """``(row, queue, place)``, where ``place`` counts the tokens before a document in its queue.
 
     A queue is summed in ranges, so that a large source is spread like any other rows.
     """
     number = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
     ranged = store(
-        encoded.select("row", "draw", "n_tokens", F.coalesce(number, F.lit(0)).alias("queue"))
+        lookup(encoded.select("row", "draw", "n_tokens", "source"), others, ["source"], "left")
+        .select("row", "draw", "n_tokens", F.coalesce("queue", number, F.lit(0)).alias("queue"))
         .repartitionByRange("queue", "draw", "row")
         .withColumn("range", F.spark_partition_id())
     ).df
@@ -154,13 +174,13 @@ def _places_in_queues(encoded: DataFrame, sources: list[str]) -> DataFrame:
 
 
 def _pieces(
-    batch: pa.RecordBatch, schedule: DeficitRoundRobin, window: int, id_type: np.dtype
+    batch: pa.RecordBatch, turns: Callable, window: int, id_type: np.dtype
 ) -> pa.RecordBatch:
     """Cut documents where their queue's turn ends, and again where a window ends."""
     data, offsets = flat_bytes(batch["ids"])
     ids, offsets = data.view(id_type).astype("<u4"), offsets // id_type.itemsize
     places, doc_tokens = batch["place"].to_numpy(), np.diff(offsets)
-    docs, in_queue, in_stream = schedule.turns(batch["queue"].to_numpy(), places, doc_tokens)
+    docs, in_queue, in_stream = turns(places, doc_tokens)
     starts = in_queue - places[docs]
     lengths = np.diff(offsets[docs] + starts, append=len(ids))
 

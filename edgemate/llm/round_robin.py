@@ -15,18 +15,26 @@ from edgemate.plans.tasks import send_with_tasks
 
 # Quanta and deficits are whole numbers of these parts of a token.
 PARTS_PER_TOKEN = 2**16
+# The streams that one step of a nested schedule merges.
+FAN_IN = 16
 
 
 class DeficitRoundRobin:
     """Interleaves queues of ``lengths`` tokens into one stream, ``round_tokens`` per round.
 
-    A queue that has run dry is skipped, and the others keep their ratios.
+    A queue that has run dry is skipped, and the others keep their ratios. With ``group``, every
+    so many queues in a row make a stream of their own.
     """
 
     def __init__(
-        self, lengths: Sequence[int], shares: Sequence[float], round_tokens: int, packet: int
+        self,
+        lengths: Sequence[int],
+        shares: Sequence[float],
+        round_tokens: int,
+        packet: int,
+        group: int | None = None,
     ):
-        self._lengths, self._packet = np.array(lengths, np.int64), packet
+        self._lengths, self._packet, self._group = np.array(lengths, np.int64), packet, group
         self._price = packet * PARTS_PER_TOKEN
         quanta = np.rint(np.array(shares) * round_tokens * PARTS_PER_TOKEN)
         self._quanta = np.maximum(quanta, 1).astype(np.int64)
@@ -47,7 +55,9 @@ class DeficitRoundRobin:
         owners, packets, rounds = owners[opens], packets[opens], rounds[opens]
 
         own, others = queues[owners], np.zeros(len(owners), np.int64)
-        for queue in range(len(self._lengths)):
+        first_peer = own - own % self._group if self._group else 0
+        for peer in range(self._group or len(self._lengths)):
+            queue = first_peer + peer
             others += self._sent(queue, rounds - (queue > own)) * (queue != own)
         opens = _changes(owners, others)
         in_queue = np.maximum(packets * self._packet, starts[owners])
@@ -57,13 +67,49 @@ class DeficitRoundRobin:
         """The round, from 1, in which a queue has earned the price of its packet of this number."""
         return -(-(packets + 1) * self._price // self._quanta[queues])
 
-    def _sent(self, queue: int, rounds: np.ndarray) -> np.ndarray:
+    def _sent(self, queue: int | np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """The tokens that a queue has sent after these numbers of rounds."""
         earned = np.minimum(rounds, self._last_rounds[queue]) * self._quanta[queue]
         deficit = earned % self._price
         return np.minimum((earned - deficit) // PARTS_PER_TOKEN, self._lengths[queue])
 
 
+class NestedRoundRobin:
+    """An ``outer`` schedule whose queue 0 interleaves inner queues in the ratio of their lengths.
+
+    The inner queues are merged ``FAN_IN`` at a time, and so are the resulting streams, until one is
+    left. The cost of placing a packet thus grows with the logarithm of their number.
+    """
+
+    def __init__(self, outer: DeficitRoundRobin, lengths: np.ndarray, packet: int):
+        self._outer, self._levels = outer, []
+        while len(lengths) > 1:
+            groups = np.pad(lengths, (0, -len(lengths) % FAN_IN)).reshape(-1, FAN_IN)
+            lengths = groups.sum(axis=1)
+            shares = (groups / np.maximum(lengths, 1)[:, None]).ravel()
+            self._levels.append(DeficitRoundRobin(groups.ravel(), shares, packet, packet, FAN_IN))
+
+    def turns(
+        self, queues: np.ndarray, inner_queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``DeficitRoundRobin.turns``, but a range of queue 0 lies in its inner queue."""
+        direct, owners = np.flatnonzero(queues), np.flatnonzero(queues == 0)
+        nodes, sizes = inner_queues[owners], lengths[owners]
+        in_queue = places = starts[owners]
+        for level in self._levels:
+            runs, begins, merged = level.turns(nodes, places, sizes)
+            skipped = begins - places[runs]
+            sizes = np.diff((np.cumsum(sizes) - sizes)[runs] + skipped, append=sizes.sum())
+            owners, nodes = owners[runs], nodes[runs] // FAN_IN
+            in_queue, places = in_queue[runs] + skipped, merged
+
+        whole = [direct, starts[direct], starts[direct], lengths[direct]]
+        ranges = np.hstack([whole, [owners, in_queue, places, sizes]])
+        owners, in_queue, places, sizes = ranges[:, np.argsort(ranges[0], kind="stable")]
+        runs, begins, in_stream = self._outer.turns(queues[owners], places, sizes)
+        return owners[runs], in_queue[runs] + begins - places[runs], in_stream
+
+
 def _changes(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (np.diff(owners, prepend=-1) != 0) | (np.diff(values, prepend=-1) != 0)
 

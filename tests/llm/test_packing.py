@@ -71,6 +71,25 @@ def test_every_window_has_the_mixture_of_the_corpus(mixed, tokenizer):
         assert all(abs(window[s] - 500 * overall[s] / overall.total()) < 4 for s in overall)
 
 
+def test_small_sources_keep_their_share_among_many(spark, tokenizer, encode, configure):
+    rows = [(n, prose(n, 150 + n), None, f"site{n}" if n else None) for n in range(100)]
+    docs, options = documents(spark, rows), {"window": 2000, "packet": 1}
+    pieces = pack_documents(docs, tokenizer, 1, **options).collect()
+    assert_full_windows(pieces, 2000)
+    windows = tokens_by_window(pieces)
+    overall = sum(windows, Counter())
+    for window in windows[:-2]:
+        assert all(abs(window[s] - 2000 * overall[s] / overall.total()) < 4 for s in overall)
+
+    ids = defaultdict(list)
+    for piece in sorted(pieces):
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == {row[0]: [*encode(row[1]), 1] for row in rows}
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    again = pack_documents(docs.repartition(3), tokenizer, 1, **options).collect()
+    assert sorted(again) == sorted(pieces)
+
+
 def test_chosen_shares_hold_until_a_source_runs_dry(mixed, tokenizer, configure):
     options = {"window": 200, "shares": {"code": 0.5, "books": 0.3}, "packet": 4}
     pieces = pack_documents(mixed, tokenizer, 1, **options).collect()
