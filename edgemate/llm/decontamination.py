@@ -11,7 +11,7 @@ enough of a sketch is a candidate, and candidates are verified on the shingles t
 Shingles are made of terms, so case, punctuation and layout do not matter.
 
 Defined cases: texts without terms, null included, neither leak nor are contaminated. An item
-shorter than a shingle is found only in documents that have just its terms. Repeated items count
+shorter than a shingle is found wherever all of its terms stand in a row. Repeated items count
 once, repeated documents get equal results, and null ids are ids like any other.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgemate.llm.documents import document_key, keyed_rows
-from edgemate.llm.expressions import once, shingles, terms_of
+from edgemate.llm.expressions import let, ngrams, once, shingles, terms_of
 from edgemate.plans.checkpoints import Counted, store
 from edgemate.plans.joins import join_side, lookup, shuffle_lookup
 
@@ -85,9 +85,16 @@ def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: flo
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.select(document_key(), "text")
     item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
-    wanted = store(_shingle_rows(items.select(item, "text").distinct(), "item", shingle_words)).df
+    items, terms = items.select(item, "text").distinct(), terms_of(F.col("text"))
+    stored = store(
+        _shingle_rows(items, "item", shingles(terms, shingle_words)),
+        widths="collect_set(size(split(shingle, ' ')))",
+    )
+    # A short item is one narrow shingle, so documents are probed at every width that items have.
+    wanted, widths = stored.df, sorted(stored.totals["widths"]) or [shingle_words]
+    probes = let(terms, lambda own: F.concat(*(ngrams(own, width) for width in widths)))
 
-    hashes = _shingle_rows(texts, "key", shingle_words).drop("shingle")
+    hashes = _shingle_rows(texts, "key", probes).drop("shingle")
     candidates = store(
         lookup(hashes, _sketches(wanted, threshold), ["hash"])
         .where("size >= least_size")
@@ -98,7 +105,7 @@ def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: flo
     )
 
     suspects = Counted(candidates.df.select("key").distinct(), candidates.rows)
-    held = _shingle_rows(texts.join(join_side(suspects), "key"), "key", shingle_words)
+    held = _shingle_rows(texts.join(join_side(suspects), "key"), "key", probes)
     held = lookup(held, store(wanted.select("hash").distinct()), ["hash"], "left_semi")
     return (
         shuffle_lookup(candidates.df, wanted.drop("hash"), ["item"])
@@ -110,11 +117,10 @@ def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: flo
     )
 
 
-def _shingle_rows(texts: DataFrame, owner: str, width: int) -> DataFrame:
+def _shingle_rows(texts: DataFrame, owner: str, of_text: Column) -> DataFrame:
     """``(owner, size, shingle, hash)`` for each of the ``size`` distinct shingles of each text."""
-    distinct = F.array_distinct(shingles(terms_of(F.col("text")), width))
     return (
-        texts.select(owner, once(distinct).alias("shingles"))
+        texts.select(owner, once(F.array_distinct(of_text)).alias("shingles"))
         .withColumn("size", F.size("shingles"))
         .select(owner, "size", F.explode_outer("shingles").alias("shingle"))
         .where("size > 0")

@@ -64,6 +64,14 @@ def test_the_threshold_itself_is_enough_and_form_does_not_matter(spark):
     assert rows_of(found) == [(1, 7, 0.8), (3, 7, 1.0)]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in range(1, 7)]
+    docs = [(n, f"{prose(n, 20)} {text} {prose(-n, 20)}") for n, text in items]
+    docs += [(7, "so w2x0 w2x1"), (8, "w4x0 w4x1 w4x2 and w4x3"), (9, "w2x1 w2x0")]
+    found = find_leaks(documents(spark, docs), benchmark(spark, items))
+    assert rows_of(found) == [*((n, n, 1.0) for n, _ in items), (7, 2, 1.0)]
+
+
 def test_query_flags_exactly_the_documents_with_leaks(spark, corpus_dir, corpus):
     items = pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pydict()
     docs = [(doc_id, row["text"]) for doc_id, row in corpus.items()]
@@ -79,7 +87,7 @@ def test_odd_documents_and_items(spark, odd_docs):
     flagged = flag_contaminated(odd_docs, items)
     assert flagged.count() == len(odd_rows())
     assert rows_of(flagged.where("contaminated"), "doc_id", "item_id", "n_items") == in_order(
-        [(2**63 - 1, 1, 1), (100, 2, 2), (100, 2, 2), (None, None, 1), (5, 3, 1)]
+        [(2**63 - 1, 1, 1), (100, 2, 2), (100, 2, 2), (None, None, 1), (5, 3, 1), (14, 4, 1)]
     )
     kept = drop_contaminated(odd_docs, items)
     assert kept.dtypes == odd_docs.dtypes
