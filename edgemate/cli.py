@@ -40,7 +40,13 @@ ARGUMENTS = {
     "--seed": {"type": int, "help": "seed of all random draws"},
     "--fallback-after": {"type": _threshold, "help": "empty rounds before greedy ones, or never"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of skipping it"},
-    "--parts": {"action": "store_false", "dest": "single_file", "help": "write files in parallel"},
+    # Unlike the jobs, a command writes one file unless it is told otherwise.
+    "--parts": {
+        "action": "store_false",
+        "dest": "single_file",
+        "default": True,
+        "help": "write files in parallel",
+    },
 }
 
 COMMANDS: dict[str, tuple[Callable, str]] = {

@@ -37,7 +37,7 @@ def improve_files(
     *,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> ImproverReport:
     """Flip augmenting paths until none is left or ``max_iterations`` have run.
 

@@ -39,7 +39,7 @@ def match_files(
     seed: int = DEFAULT_SEED,
     fallback_after: int | None = DEFAULT_FALLBACK_AFTER,
     strict: bool = False,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> MatcherReport:
     """Match a graph in random rounds with a greedy fallback.
 
@@ -66,7 +66,7 @@ def resume_matcher(
     seed: int = DEFAULT_SEED,
     fallback_after: int | None = DEFAULT_FALLBACK_AFTER,
     strict: bool = False,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> MatcherReport:
     """Complete a run from the finished round folders that it left behind.
 

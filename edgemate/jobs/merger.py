@@ -1,4 +1,4 @@
-"""Gather the files of a run: into one text file, or into a typed table."""
+"""Gather the files of a run: into one text file or a few, or into a typed table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +9,12 @@ from edgemate.sources.round_folders import ROUND_PAIR_SCHEMA, finished_rounds, r
 
 
 def merge_outputs(
-    spark: SparkSession, input_folder: str, output_path: str, single_file: bool = True
+    spark: SparkSession, input_folder: str, output_path: str, single_file: bool = False
 ) -> None:
     """Concatenate the data files under a folder. Nothing is parsed, trimmed or deduplicated.
 
-    One file has one writer, which streams the input through. Without ``single_file``, the input
-    is compacted into a few large files in parallel.
+    The input is compacted into a few large files in parallel. With ``single_file``, one writer
+    streams all of it through.
     """
     lines = read_lines(spark, input_folder, lineSep="\n")
     write_lines(lines.coalesce(1) if single_file else lines, output_path)

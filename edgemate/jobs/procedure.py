@@ -45,7 +45,7 @@ def match_verify_improve(
     max_iterations: int | None = None,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> ProcedureReport:
     """Write the matchings ``initial`` and ``improved`` of a graph in edge files.
 

@@ -67,7 +67,7 @@ def solve_files(
     *,
     max_edges: int | None = None,
     strict: bool = False,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> SolverReport:
     """Write a maximum matching of one graph in edge files, ascending by ``u``.
 

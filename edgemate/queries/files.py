@@ -89,7 +89,8 @@ MERGE_ROUND_FILES_SQL = f"SELECT line FROM {data_lines_sql('round_lines')}"
 def merge_round_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the one file into which a run's folder is merged."""
     output = work_folder(spark, "merged")
-    merger.merge_outputs(spark, restore_archive(spark, data_dir, "round_lines"), output)
+    run_folder = restore_archive(spark, data_dir, "round_lines")
+    merger.merge_outputs(spark, run_folder, output, single_file=True)
     return read_lines(spark, output, lineSep="\n")
 
 
@@ -125,7 +126,8 @@ def round_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_graph_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matcher's output file, with the round folder that each pair came from."""
     output = work_folder(spark, "matching")
-    report = match_files(spark, restore_archive(spark, data_dir, "graph_lines"), output)
+    graph = restore_archive(spark, data_dir, "graph_lines")
+    report = match_files(spark, graph, output, single_file=True)
     rounds = _written_rounds(spark, report.rounds_folder)
     return _written_pairs(spark, output).join(rounds, ["u", "v"], "left")
 
@@ -134,7 +136,8 @@ def resume_stopped_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output of a stopped run once it is resumed; ``kept`` marks the pairs it already had."""
     output = work_folder(spark, "matching")
     graph = restore_archive(spark, data_dir, "graph_lines")
-    report = resume_matcher(spark, graph, restore_archive(spark, data_dir, "round_lines"), output)
+    stopped = restore_archive(spark, data_dir, "round_lines")
+    report = resume_matcher(spark, graph, stopped, output, single_file=True)
     new_rounds = _written_rounds(spark, report.rounds_folder)
     pairs = _written_pairs(spark, output).join(new_rounds, ["u", "v"], "left")
     return pairs.selectExpr("u", "v", "round IS NULL AS kept")
@@ -170,7 +173,8 @@ def improve_matching_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The improver's output file for the saved matching of the text graph."""
     output = work_folder(spark, "improved")
     graph = restore_archive(spark, data_dir, "graph_lines")
-    improve_files(spark, graph, restore_archive(spark, data_dir, "matching_lines"), output)
+    saved = restore_archive(spark, data_dir, "matching_lines")
+    improve_files(spark, graph, saved, output, single_file=True)
     return _written_pairs(spark, output)
 
 
@@ -179,8 +183,8 @@ def resume_capped_improver(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = (work_folder(spark, f"installment{number}") for number in (1, 2))
     graph = restore_archive(spark, data_dir, "graph_lines")
     saved = restore_archive(spark, data_dir, "matching_lines")
-    improve_files(spark, graph, saved, first, max_iterations=1)
-    improve_files(spark, graph, first, second)
+    improve_files(spark, graph, saved, first, max_iterations=1, single_file=True)
+    improve_files(spark, graph, first, second, single_file=True)
     return union_all(
         _written_pairs(spark, path, f"{number} AS installment")
         for number, path in enumerate((first, second), start=1)
@@ -190,14 +194,15 @@ def resume_capped_improver(spark: SparkSession, data_dir: str) -> DataFrame:
 def solve_graph_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact solver's output file for the island graph: a largest possible matching."""
     output = work_folder(spark, "solved")
-    solve_files(spark, restore_archive(spark, data_dir, "island_lines"), output)
+    solve_files(spark, restore_archive(spark, data_dir, "island_lines"), output, single_file=True)
     return _written_pairs(spark, output)
 
 
 def match_verify_improve_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both verified output files of the whole procedure on the text graph."""
     output = work_folder(spark, "procedure")
-    match_verify_improve(spark, restore_archive(spark, data_dir, "graph_lines"), output)
+    graph = restore_archive(spark, data_dir, "graph_lines")
+    match_verify_improve(spark, graph, output, single_file=True)
     return union_all(
         _written_pairs(spark, f"{output}/{stage}", f"'{stage}' AS stage") for stage in STAGES
     )

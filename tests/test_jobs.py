@@ -31,7 +31,8 @@ GRAPH = bf.random_graph(8, 200, 300)
 def finished_run(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
     graph = write_pairs(folder / "graph.csv", GRAPH)
-    return folder, match_files(spark, graph, str(folder / "out"), fallback_after=1)
+    report = match_files(spark, graph, str(folder / "out"), fallback_after=1, single_file=True)
+    return folder, report
 
 
 @pytest.fixture
@@ -59,6 +60,18 @@ def test_the_matcher_writes_every_round_and_one_merged_file(finished_run):
     assert len(data_files(folder / "out")) == 1
 
 
+def test_the_merger_writes_in_parallel_unless_one_file_is_asked_for(spark, tmp_path, command):
+    pairs = [(n, n + 10) for n in range(4)]
+    for pair in pairs:
+        write_pairs(tmp_path / "in" / f"part-{pair[0]}", [pair])
+    merger.merge_outputs(spark, f"{tmp_path}/in", f"{tmp_path}/parts")
+    merger.merge_outputs(spark, f"{tmp_path}/in", f"{tmp_path}/one", single_file=True)
+    command("merge", tmp_path / "in", tmp_path / "command")
+    assert all(read_pairs(tmp_path / name) == pairs for name in ("parts", "one", "command"))
+    assert len(data_files(tmp_path / "parts")) > 1
+    assert len(data_files(tmp_path / "one")) == len(data_files(tmp_path / "command")) == 1
+
+
 def test_a_run_that_stops_in_its_last_round_has_saved_every_earlier_one(
     spark, finished_run, tmp_path, monkeypatch
 ):
@@ -150,7 +163,7 @@ def test_the_file_solver_writes_one_ascending_file(spark, tmp_path):
     graph = write_text(tmp_path / "graph", ["11,10", "u,v", "9,8", "-3,-20", "101,100", "10,11"])
     with pytest.raises(GraphTooLargeError):
         solve_files(spark, graph, str(tmp_path / "out"), max_edges=3)
-    report = solve_files(spark, graph, str(tmp_path / "out"))
+    report = solve_files(spark, graph, str(tmp_path / "out"), single_file=True)
     assert (report.vertices, report.edges, report.bad_lines, report.matching_size) == (8, 4, 1, 4)
     (written,) = data_files(tmp_path / "out")
     assert written.read_text().split() == ["-20,-3", "8,9", "10,11", "100,101"]
