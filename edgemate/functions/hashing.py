@@ -13,13 +13,14 @@ The expressions are SQL text, which loops can put into a plan at almost no cost.
 DEFAULT_SEED = 42
 
 
-def fast_draw(seed: int, step: int, *columns: str) -> str:
+def fast_draw(seed: int, step: int | str, *columns: str) -> str:
     """A draw that differs between any two rows that differ only in the last column.
 
     Seed and step enter as text. Spark compiles numbers into its generated code but keeps text
-    outside it, so every step of a loop can reuse the same compiled code.
+    outside it, so every step of a loop can reuse the same compiled code. ``step`` is a number or
+    a column name.
     """
-    return f"xxhash64('{int(seed)}:{int(step)}', {', '.join(columns)})"
+    return f"xxhash64(concat('{int(seed)}:', string({step})), {', '.join(columns)})"
 
 
 def fast_edge_priority(seed: int = DEFAULT_SEED) -> str:
@@ -27,7 +28,7 @@ def fast_edge_priority(seed: int = DEFAULT_SEED) -> str:
     return f"xxhash64({fast_draw(seed, 0, 'u')} ^ {fast_draw(seed, 0, 'v')})"
 
 
-def fast_coin(seed: int, round_number: int, vertex: str) -> str:
+def fast_coin(seed: int, round_number: int | str, vertex: str) -> str:
     """A vertex's fair bit in a round."""
     return f"int({fast_draw(seed, round_number, f'bigint({vertex})')} & 1)"
 

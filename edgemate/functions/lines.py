@@ -8,11 +8,6 @@ PAIR_PATTERN = r"\A\s*+[+-]?[0-9]++\s*+,\s*+[+-]?[0-9]++\s*+(?:,|\z)"
 BLANK_PATTERN = r"\A\s*+\z"
 
 PAIR_LINE = "concat(string(u), ',', string(v))"
-# The inverse of PAIR_LINE, for lines that are known to have been written with it.
-PAIR_FIELDS = (
-    "bigint(substring_index(value, ',', 1)) AS u",
-    "bigint(substring_index(value, ',', -1)) AS v",
-)
 
 BYTE_ORDER_MARK = "\ufeff"
 

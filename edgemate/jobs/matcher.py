@@ -43,8 +43,8 @@ def match_files(
 ) -> MatcherReport:
     """Match a graph in random rounds with a greedy fallback.
 
-    Each round is written to its own folder under ``<output_path>_rounds`` when it ends, and the
-    rounds are then merged into ``output_path``.
+    Each round is written to its own folder under ``<output_path>_rounds`` as the run goes on, and
+    the rounds are then merged into ``output_path``.
     """
     started = time.monotonic()
     rounds_folder = f"{output_path.rstrip('/')}_rounds"
@@ -52,7 +52,7 @@ def match_files(
     with checkpoint_scope():
         source = load_pairs(spark, graph_path, strict)
         rounds = RoundFolders(spark, rounds_folder)
-        run = maximal_matching(source.graph, fallback_after, seed=seed, rounds_in=rounds)
+        run = maximal_matching(source.graph, fallback_after, seed=seed, on_rounds=rounds.save)
     merge_outputs(spark, rounds_folder, output_path, single_file)
     return _report(source, run, rounds_folder, started)
 
@@ -87,7 +87,7 @@ def resume_matcher(
         rounds = RoundFolders(spark, resumed_folder)
         folders = (stopped_folder, resumed_folder)
         kept, progress = _finished_work(source.graph.df, folders, fallback_after)
-        run = play_rounds(source.graph, progress, seed=seed, initial=kept, rounds_in=rounds)
+        run = play_rounds(source.graph, progress, seed=seed, initial=kept, on_rounds=rounds.save)
         if run.rounds or not files.exists(spark, output_path):
             with files.staging(spark, resumed_folder) as staged:
                 write_edges(run.pairs, staged, single_file)

@@ -6,6 +6,7 @@ step, so the number of steps is logarithmic however long the chains are.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from edgemate.functions.hashing import DEFAULT_SEED, fast_draw
 from edgemate.operators.graph import arcs, simple_graph
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import join_ends, lookup
+from edgemate.plans.joins import fits_broadcast, join_ends, lookup
 
 
 def connected_components(edges: Rows, by: Sequence[str] = ()) -> Counted:
@@ -28,11 +29,16 @@ def connected_components(edges: Rows, by: Sequence[str] = ()) -> Counted:
             levels.append(store(_leaders(graph.df, len(levels), by)))
     graph.release()
 
-    labels = levels.pop()
-    for level in reversed(levels):
-        coarser, labels = labels, store(_relabel(level.df, labels, by))
-        coarser.release()
-        level.release()
+    # On the way back, levels that fit a broadcast together are applied in one plan.
+    while len(levels) > 1:
+        coarser = [levels.pop()]
+        while len(levels) > 1 and _fit_together([levels[-1], *coarser]):
+            coarser.insert(0, levels.pop())
+        finer = levels.pop()
+        levels.append(store(reduce(partial(_relabel, by=by), coarser, finer.df)))
+        for level in (finer, *coarser):
+            level.release()
+    labels = levels[0]
 
     names = store(labels.df.groupBy(*by, "label").agg(F.expr("min(id) AS component")))
     named = lookup(labels.df, names, [*by, "label"]).select(*by, "id", "component")
@@ -55,6 +61,10 @@ def _leaders(edges: DataFrame, step: int, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _fit_together(levels: Sequence[Counted]) -> bool:
+    return fits_broadcast(Counted(levels[0].df, sum(level.rows for level in levels)))
+
+
 def _relabel(labels: DataFrame, coarser: Counted, by: Sequence[str]) -> DataFrame:
     """Replace each label by its own label one step later, if it still had an edge then."""
     later = Counted(coarser.df.selectExpr(*by, "id AS label", "label AS later"), coarser.rows)

@@ -7,13 +7,17 @@ A *greedy* round proposes all of them, and such rounds together give the same pa
 sequential pass in priority order (Blelloch, Fineman and Shun, 2012).
 
 Votes are partial aggregates, so a hub costs one row per task, and the stored edges shrink as the
-run goes on.
+run goes on. Once the first rounds have thinned the graph, each step also settles the pairs of
+later rounds that are certain already, so a run takes far fewer steps than it has rounds.
 """
 
 import logging
 import math
-from collections.abc import Sequence
+import operator
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +29,9 @@ from edgemate.functions.hashing import (
     portable_coin,
     portable_edge_priority,
 )
-from edgemate.operators.graph import mutual_pairs, open_edges
+from edgemate.operators.active_edges import ActiveEdges
+from edgemate.operators.graph import open_edges
+from edgemate.operators.look_ahead import HORIZON, foresee_pairs
 from edgemate.operators.progress import (
     DEFAULT_FALLBACK_AFTER,
     GREEDY,
@@ -34,14 +40,20 @@ from edgemate.operators.progress import (
     Progress,
     Round,
 )
-from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
-from edgemate.plans.joins import HotKeys, union_all
-from edgemate.settings import BROADCAST_ROWS
+from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store, together
+from edgemate.plans.joins import HotKeys
+from edgemate.plans.threads import side_by_side
 
 logger = logging.getLogger(__name__)
 
-# A random round retires few edges, so they are rewritten only after this many of them.
-ROUNDS_PER_REWRITE = 4
+# The first random rounds are played one at a time, with a quarter of the edges voting. In a dense
+# graph little is certain beyond the next round, and looking ahead makes all edges vote.
+SINGLE_ROUNDS = 3
+# The steps after which the active edges are stored anew. A greedy round retires more of them.
+STEPS_PER_REWRITE = {RANDOM: 2, GREEDY: 1}
+
+# Takes finished rounds, in order and each once, and their ``(u, v, phase, round)`` pairs.
+RoundSink = Callable[[Sequence[Round], DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -67,22 +79,6 @@ class MatcherRun:
         return sum(played.phase == GREEDY for played in self.rounds)
 
 
-class RoundStore:
-    """Where a run saves each round as it ends, and reads it back from: here, in checkpoints."""
-
-    def save(self, pairs: DataFrame, phase: str, number: int) -> Counted:
-        """Save the pairs of a round. Without any, it is not known yet that there was a round."""
-        return store(pairs)
-
-    def save_empty(self, phase: str, number: int) -> None:
-        """Record a round that had active edges and matched none."""
-
-    def together(self, latest: Sequence[Counted]) -> DataFrame:
-        """The pairs of the ``latest`` rounds that had any, in one scan."""
-        first = latest[0].df
-        return first.sparkSession.read.schema(first.schema).parquet(*(won.path for won in latest))
-
-
 def vertex_bits(ids: DataFrame, rounds: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """``(id, round, bit)``: the portable coin of each vertex in each of the given rounds."""
     numbers = ", ".join(str(int(number)) for number in rounds)
@@ -94,10 +90,7 @@ def propose_edges(
     edges: DataFrame, round_number: int, seed: int = DEFAULT_SEED, portable: bool = False
 ) -> DataFrame:
     """The edges whose ``u`` drew 0 and whose ``v`` drew 1. Coins are hashes, so no join is due."""
-    coin = portable_coin if portable else fast_coin
-    u_bit, v_bit = (coin(seed, round_number, end) for end in ("u", "v"))
-    # Two separate tests would be copied into joins on either end, which could then share no side.
-    return edges.where(f"{u_bit} < {v_bit}")
+    return edges.where(_is_proposed(round_number, seed, portable))
 
 
 def mutual_choice(
@@ -108,18 +101,8 @@ def mutual_choice(
     ``priority`` is a SQL expression over the edges' columns; the default is a fast seeded hash.
     """
     attributes = [name for name in edges.columns if name not in (*by, "u", "v")]
-    ballots = edges.selectExpr("*", f"{priority or fast_edge_priority(seed)} AS _priority")
-    ballots = ballots.selectExpr(
-        *by, *attributes, "_priority", "stack(2, u, v, v, u) AS (id, partner)"
-    ).groupBy(*by, "id")
-    fields = ["partner", *attributes]
-    if priority is None:
-        votes = ballots.agg(*(F.expr(f"min_by({name}, _priority) AS {name}") for name in fields))
-    else:
-        # Among the edges of one vertex, the order of the other ends is the order of (u, v).
-        first = F.expr(f"min(struct(_priority, {', '.join(fields)})) AS vote")
-        votes = ballots.agg(first).selectExpr(*by, "id", "vote.*")
-    return mutual_pairs(votes, [*by, *attributes]).selectExpr(*edges.columns)
+    tally = _tally_votes(edges, priority, seed, by, attributes)
+    return tally.where("votes = 2").selectExpr(*edges.columns)
 
 
 def play_rounds(
@@ -133,7 +116,7 @@ def play_rounds(
     initial: Rows | None = None,
     max_rounds: int | None = None,
     tolerance: float = 0.0,
-    rounds_in: RoundStore = RoundStore(),
+    on_rounds: RoundSink | None = None,
 ) -> MatcherRun:
     """Play rounds on a graph, going on from ``progress``, until no edge is active.
 
@@ -144,44 +127,27 @@ def play_rounds(
         initial: a valid matching to extend. Its pairs get phase ``initial`` and round 0.
         max_rounds: stop after this many rounds, even if edges are still active.
         tolerance: stop once the active edges number at most this share of the pairs.
-        rounds_in: where each round is saved as soon as it ends.
+        on_rounds: gets the rounds as they are finished, while the next step runs.
     """
     graph = frame(edges).where("u <> v")
     kept = Counted(graph.where("false"), 0) if initial is None else counted(initial)
     hubs = HotKeys()
-    start = open_edges(graph, kept, by, hubs) if kept.rows else graph
-    active = _ActiveEdges(start, by, hubs, rounds_in)
-    if kept.rows or not isinstance(edges, Counted):
-        active.count()
+    if kept.rows:
+        start = store(open_edges(graph, kept, by, hubs))
+    else:
+        start = Counted(graph, edges.rows) if isinstance(edges, Counted) else store(graph)
     if priority is None and portable:
         priority = portable_edge_priority(seed)
-    found = [_labelled(kept.df.selectExpr(*graph.columns), INITIAL, 0)]
-    size, rounds, most_rounds = kept.rows, [], math.inf if max_rounds is None else max_rounds
-
-    while not active.known_at_most(tolerance * size) and len(rounds) < most_rounds:
-        phase, number = progress.next_round
-        proposed = active.edges()
-        if phase == RANDOM:
-            proposed = propose_edges(proposed, number, seed, portable)
-        won = rounds_in.save(mutual_choice(proposed, priority, seed, by), phase, number)
-        if won.rows:
-            found.append(_labelled(won.df, phase, number))
-            size += won.rows
-            active.retire(won)
-            if phase == GREEDY or tolerance or active.is_due():
-                active.count()
-        else:
-            won.release()
-            if not active.count():
-                break
-            rounds_in.save_empty(phase, number)
-        rounds.append(Round(phase, number, won.rows))
-        logger.info("%s", rounds[-1])
-        progress = progress.after(won.rows)
+    attributes = [name for name in graph.columns if name not in (*by, "u", "v")]
+    rules = _Rules(seed, portable, priority, by, attributes)
+    first = kept.df.selectExpr(*graph.columns, f"'{INITIAL}' AS phase", "0 AS round")
+    game = _Game(ActiveEdges(start, by, hubs), progress, rules, first.where("false"), on_rounds)
+    size, most_rounds = kept.rows, math.inf if max_rounds is None else max_rounds
 
-    left_open = active.count()
-    active.release()
-    return MatcherRun(union_all(found), size, tuple(rounds), left_open)
+    while game.active.at_most > tolerance * size and len(game.rounds) < most_rounds:
+        size += game.play_round(counting=tolerance > 0)
+    left_open = game.finish(is_counted=tolerance > 0 and size > kept.rows)
+    return MatcherRun(first.union(game.pairs_since(progress)), size, tuple(game.rounds), left_open)
 
 
 def maximal_matching(
@@ -204,46 +170,168 @@ def greedy_matching(edges: Rows, **options) -> MatcherRun:
     return maximal_matching(edges, fallback_after=0, **options)
 
 
-def _labelled(pairs: DataFrame, phase: str, number: int) -> DataFrame:
-    return pairs.selectExpr("*", f"'{phase}' AS phase", f"{number} AS round")
-
-
-class _ActiveEdges:
-    """Edges as they were last stored, less those that touch a pair that was matched since."""
-
-    def __init__(self, edges: DataFrame, by: Sequence[str], hubs: HotKeys, rounds: RoundStore):
-        self._edges, self._by, self._hubs, self._rounds = edges, by, hubs, rounds
-        self._stored: Counted | None = None
-        self._retired: list[Counted] = []
-
-    def edges(self) -> DataFrame:
-        if not self._retired:
-            return self._edges
-        pairs = Counted(self._rounds.together(self._retired), self._retired_pairs())
-        return open_edges(self._edges, pairs, self._by, self._hubs)
-
-    def retire(self, pairs: Counted) -> None:
-        self._retired.append(pairs)
-
-    def is_due(self) -> bool:
-        """Whether it is time for a rewrite. Leaving it is cheap only if no shuffle is repeated."""
-        can_broadcast = 2 * self._retired_pairs() <= BROADCAST_ROWS.get(self._edges.sparkSession)
-        return len(self._retired) >= ROUNDS_PER_REWRITE or not can_broadcast
+def _is_proposed(round_number: int | str, seed: int, portable: bool) -> str:
+    coin = portable_coin if portable else fast_coin
+    # Two separate tests would be copied into joins on either end, which could then share no side.
+    return f"if({coin(seed, round_number, 'u')} = 0, {coin(seed, round_number, 'v')}, 0) = 1"
 
-    def known_at_most(self, bound: float) -> bool:
-        return self._stored is not None and self._stored.rows <= bound
 
-    def count(self) -> int:
-        """The exact number of active edges, which are stored anew unless they are current."""
-        if self._retired or self._stored is None:
-            current = store(self.edges())
-            self.release()
-            self._edges, self._stored, self._retired = current.df, current, []
-        return self._stored.rows
+def _tally_votes(
+    edges: DataFrame,
+    priority: str | None,
+    seed: int,
+    by: Sequence[str],
+    attributes: Sequence[str],
+) -> DataFrame:
+    """``(u, v, votes, ends)`` for each edge with a vote. ``ends`` adds up its voters' degrees."""
+    ballots = edges.selectExpr("*", f"{priority or fast_edge_priority(seed)} AS _priority")
+    ballots = ballots.selectExpr(
+        *by, *attributes, "_priority", "stack(2, u, v, v, u) AS (id, partner)"
+    ).groupBy(*by, "id")
+    fields = ["partner", *attributes]
+    if priority is None:
+        vote = f"struct({', '.join(f'min_by({name}, _priority) AS {name}' for name in fields)})"
+    else:
+        # Among the edges of one vertex, the order of the other ends is the order of (u, v).
+        vote = f"min(struct(_priority, {', '.join(fields)}))"
+    return (
+        ballots.agg(F.expr(f"{vote} AS vote"), F.expr("count(1) AS ends"))
+        .selectExpr(
+            *by,
+            *(f"vote.{name}" for name in attributes),
+            "least(id, vote.partner) AS u",
+            "greatest(id, vote.partner) AS v",
+            "ends",
+        )
+        .groupBy(*by, *attributes, "u", "v")
+        .agg(F.expr("count(1) AS votes"), F.expr("sum(ends) AS ends"))
+    )
 
-    def release(self) -> None:
-        if self._stored is not None:
-            self._stored.release()
 
-    def _retired_pairs(self) -> int:
-        return sum(pairs.rows for pairs in self._retired)
+@dataclass(frozen=True)
+class _Rules:
+    """The draws of a run, and the columns that its edges have beside ``u`` and ``v``."""
+
+    seed: int | str
+    portable: bool
+    priority: str | None
+    by: Sequence[str]
+    attributes: Sequence[str]
+
+    def vote(self, edges: DataFrame, number: int) -> DataFrame:
+        tally = _tally_votes(edges, self.priority, self.seed, self.by, self.attributes)
+        return tally.selectExpr("*", f"{number} AS round")
+
+    def vote_on_proposals(self, edges: DataFrame, number: int) -> DataFrame:
+        proposals = propose_edges(edges, number, self.seed, self.portable)
+        return self.vote(proposals, number).drop("ends")
+
+    def vote_ahead(self, edges: DataFrame, number: int) -> DataFrame:
+        is_proposed = partial(_is_proposed, seed=self.seed, portable=self.portable)
+        priority = self.priority or fast_edge_priority(self.seed)
+        return foresee_pairs(edges, number, is_proposed, priority, self.by, self.attributes)
+
+
+class _Game:
+    """A run in progress. Each step is one job that stores its pairs and counts what it voted on."""
+
+    def __init__(
+        self,
+        active: ActiveEdges,
+        progress: Progress,
+        rules: _Rules,
+        no_pairs: DataFrame,
+        sink: RoundSink | None,
+    ):
+        self.active, self.rounds = active, []
+        self._progress, self._rules, self._no_pairs = progress, rules, no_pairs
+        self._sink, self._delivered, self._delivered_until = sink, 0, progress
+        self._stored_pairs: list[Counted] = []
+        self._pairs_to_come: Counter[int] = Counter()
+        self._all_decided = False
+
+    def play_round(self, counting: bool) -> int:
+        """Finish the next round, and return its number of pairs.
+
+        With ``counting``, the exact number of active edges is known afterwards.
+        """
+        phase, number = self._progress.next_round
+        if not self._all_decided:
+            jobs = [partial(self._step, phase, number), *self._deliveries()]
+            side_by_side(self._no_pairs.sparkSession, operator.call, jobs)
+        matched = self._pairs_to_come.pop(number, 0)
+        self.rounds.append(Round(phase, number, matched))
+        logger.info("%s", self.rounds[-1])
+
+        self._progress = self._progress.after(matched)
+        if self._all_decided and not self._pairs_to_come:
+            self.active.at_most = 0
+        elif self._progress.next_round[0] != phase:
+            self.active.forget_from(number + 1)
+            self._pairs_to_come, self._all_decided = Counter(), False
+        elif counting and matched:
+            self.active.rewrite(number + 1)
+        return matched
+
+    def finish(self, is_counted: bool) -> int:
+        """Deliver the last rounds, and return the number of edges that are still active."""
+        left_open = self.active.at_most
+        if left_open and not is_counted:
+            left_open = self.active.at(self._progress.next_round[1]).count()
+        # A step that finds no active edge is no round.
+        while not left_open and self.rounds and not self.rounds[-1].matched:
+            self.rounds.pop()
+        for deliver in self._deliveries(with_empty_tail=True):
+            deliver()
+        self.active.release()
+        return left_open
+
+    def pairs_since(self, start: Progress) -> DataFrame:
+        """The pairs of the finished rounds that came after ``start``."""
+        if not self._stored_pairs:
+            return self._no_pairs
+        random = f"round BETWEEN {start.random_rounds + 1} AND {self._progress.random_rounds}"
+        greedy = f"round > {start.greedy_rounds}"
+        pairs = together(self._stored_pairs).where(f"if(phase = '{RANDOM}', {random}, {greedy})")
+        return pairs.selectExpr(*self._no_pairs.columns)
+
+    def _step(self, phase: str, number: int) -> None:
+        if self.active.is_due(STEPS_PER_REWRITE[phase]):
+            self.active.rewrite(number)
+        if not self.active.at_most:
+            self._all_decided = True
+            return
+        totals = {"undecided": "coalesce(sum(ends), 0) DIV 2"}
+        if phase == GREEDY:
+            tally = self._rules.vote(self.active.at(number), number)
+        elif len(self.rounds) < SINGLE_ROUNDS:
+            tally, totals = self._rules.vote_on_proposals(self.active.at(number), number), {}
+        else:
+            self.active.look_ahead()
+            tally = self._rules.vote_ahead(self.active.at(number), number)
+            # With a bin for every round, the histogram is exact.
+            totals["bins"] = f"histogram_numeric(if(votes = 2, double(round), NULL), {HORIZON})"
+
+        won = store(tally.selectExpr("*", f"'{phase}' AS phase"), only="votes = 2", **totals)
+        self._all_decided = won.rows == won.totals.get("undecided")
+        if not won.rows:
+            won.release()
+            return
+        for due, pairs in won.totals.get("bins", [(number, won.rows)]):
+            self._pairs_to_come[round(due)] += round(pairs)
+        self._stored_pairs.append(won)
+        self.active.retire(won)
+
+    def _deliveries(self, with_empty_tail: bool = False) -> list[Callable[[], None]]:
+        """The call that hands the newly finished rounds to the sink, if there are any.
+
+        Empty rounds wait for a later pair to prove that they had active edges.
+        """
+        new = self.rounds[self._delivered :]
+        while new and not new[-1].matched and not with_empty_tail:
+            new.pop()
+        if self._sink is None or not new:
+            return []
+        pairs = self.pairs_since(self._delivered_until)
+        self._delivered, self._delivered_until = self._delivered + len(new), self._progress
+        return [partial(self._sink, new, pairs)]

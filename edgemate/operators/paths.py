@@ -21,8 +21,8 @@ from edgemate.functions.hashing import (
 )
 from edgemate.operators.graph import unmatched_edges
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import lookup, shuffle_partitions
-from edgemate.settings import TILE_SIDE
+from edgemate.plans.joins import lookup
+from edgemate.settings import TILE_SIDE, shuffle_partitions
 
 PATH = ("a", "m", "n", "b")
 

@@ -4,13 +4,14 @@
 count ends loops and proves that a table is small enough to broadcast.
 """
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate.plans.files import hadoop_path, work_folder
@@ -28,13 +29,14 @@ class Counted:
     """Rows that are cheap to read again, with their number.
 
     An upper bound will do for a table that is only joined to. ``path`` is set when the rows own
-    a checkpoint, and not when they are a view of one.
+    a checkpoint of ``size`` bytes, and not when they are a view of one.
     """
 
     df: DataFrame
     rows: int
     totals: Mapping[str, Any] = field(default_factory=dict)
     path: str | None = None
+    size: int = 0
 
     def release(self) -> None:
         """Delete the checkpoint that ``store`` wrote for these rows."""
@@ -44,35 +46,65 @@ class Counted:
             system.cancelDeleteOnExit(location)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows dealt into ``count`` parts by the hash of some ``columns``."""
+
+    count: int
+    columns: Sequence[str]
+
+
 Rows = DataFrame | Counted
 
 _scope: ContextVar[list[Counted] | None] = ContextVar("checkpoint_scope", default=None)
 
 
-def store(df: DataFrame, *, session: SparkSession | None = None, **totals: str) -> Counted:
+def store(
+    df: DataFrame,
+    *,
+    only: str | None = None,
+    buckets: Buckets | None = None,
+    session: SparkSession | None = None,
+    **totals: str,
+) -> Counted:
     """Save ``df``, counting its rows and evaluating the named SQL aggregates on the way.
 
     The aggregates run in the writing stage, where Spark counts a retried task only once. The
     files last until they are released, their ``checkpoint_scope`` ends or the application exits.
-    The result belongs to ``session``, by default that of ``df``.
+
+    Args:
+        only: SQL test for the rows to save and count. The aggregates still see all rows.
+        buckets: how ``df`` was last shuffled. The saved rows keep that layout, so a later join or
+            grouping on the same columns does not move them.
+        session: the session that the result belongs to, by default that of ``df``.
     """
     spark = session or df.sparkSession
     observation = Observation()
-    metrics = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(1)", **totals}.items()]
+    totals = {"rows": f"count_if({only})" if only else "count(1)", **totals}
+    df = df.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in totals.items()))
+    writer = (df.where(only) if only else df).write.options(**STATE_OPTIONS)
     path = work_folder(spark, "state")
-    df.observe(observation, *metrics).write.options(**STATE_OPTIONS).parquet(path)
+    saved = _write_buckets(spark, writer, path, buckets) if buckets else writer.parquet(path)
     system, location = hadoop_path(spark, path)
     system.deleteOnExit(location)
 
-    observed = observation.get
-    tasks = system.getContentSummary(location).getLength() // MIN_BYTES_PER_TASK + 1
-    saved = spark.read.schema(df.schema).parquet(path).coalesce(tasks)
-    stored = Counted(saved, observed["rows"], observed, path)
+    observed, size = observation.get, system.getContentSummary(location).getLength()
+    if saved is None:
+        saved = _scan(spark, df, [path], size)
+    stored = Counted(saved, observed["rows"], observed, path, size)
     if (scope := _scope.get()) is not None:
         scope.append(stored)
     return stored
 
 
+def together(parts: Sequence[Counted]) -> DataFrame:
+    """The rows of several results of ``store`` in one scan, with the columns of the first."""
+    first, size = parts[0].df, sum(part.size for part in parts)
+    if len(parts) == 1:
+        return first
+    return _scan(first.sparkSession, first, [part.path for part in parts], size)
+
+
 def counted(rows: Rows) -> Counted:
     """Store a DataFrame. Rows counted already come back as a view that releases nothing."""
     return Counted(rows.df, rows.rows) if isinstance(rows, Counted) else store(rows)
@@ -93,3 +125,19 @@ def checkpoint_scope() -> Iterator[None]:
         _scope.reset(token)
         for table in stored:
             table.release()
+
+
+def _scan(spark: SparkSession, like: DataFrame, paths: Sequence[str], size: int) -> DataFrame:
+    return spark.read.schema(like.schema).parquet(*paths).coalesce(size // MIN_BYTES_PER_TASK + 1)
+
+
+def _write_buckets(
+    spark: SparkSession, writer: DataFrameWriter, path: str, buckets: Buckets
+) -> DataFrame:
+    """Only a table can have buckets. Its name is dropped at once, and the scan outlives it."""
+    name = f"edgemate_state_{uuid.uuid4().hex}"
+    writer.bucketBy(buckets.count, *buckets.columns).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

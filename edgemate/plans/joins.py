@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate.plans.checkpoints import Counted
-from edgemate.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from edgemate.settings import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
 
 TASKS_PER_EXECUTOR = 4
 HOT_KEY_SAMPLE = 0.01
+# Fewer sampled rows than this are no evidence that a key is hot.
+MIN_SAMPLED_ROWS = 6
+# A key beyond the heaviest so many holds too small a share of the rows to hold a job up.
 MAX_SALTED_KEYS = 4096
+SALT = "_salt"
 # Salts are hashed to partitions, so it takes several per partition for an even spread.
 SALTS_PER_PARTITION = 8
 MAX_SALTS = 16_384
@@ -35,23 +39,23 @@ class HotKeys:
     def among(self, rows: DataFrame, key_sets: list[list[str]]) -> list[int]:
         """Fingerprints of the keys. A key that is missed is joined without salt."""
         if self._found is None:
-            least = max(HOT_KEY_ROWS.get(rows.sparkSession) * HOT_KEY_SAMPLE, 1)
-            heaviest = (
+            spark = rows.sparkSession
+            fixed = max(HOT_KEY_ROWS.get(spark) * HOT_KEY_SAMPLE, 1)
+            counts = dict(
                 rows.sample(HOT_KEY_SAMPLE, seed=0)
                 .selectExpr(f"explode(array({', '.join(map(_fingerprint, key_sets))})) AS key")
-                .groupBy("key")
+                .rollup("key")
                 .count()
-                .where(f"count >= {least}")
+                .where(f"count >= {min(fixed, MIN_SAMPLED_ROWS)}")
                 .orderBy(F.desc("count"))
+                .take(MAX_SALTED_KEYS + 1)
             )
-            self._found = [row.key for row in heaviest.take(MAX_SALTED_KEYS)]
+            mean_partition = counts.pop(None, 0) / len(key_sets) / shuffle_partitions(spark)
+            least = min(fixed, mean_partition / 2)
+            self._found = [key for key, count in counts.items() if count >= least]
         return self._found
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(table: Counted) -> bool:
     return table.rows <= BROADCAST_ROWS.get(table.df.sparkSession)
 
@@ -78,9 +82,15 @@ def union_all(parts: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), parts)
 
 
-def lookup(rows: DataFrame, table: Counted, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: Counted,
+    on: Sequence[str],
+    how: str = "inner",
+    hubs: HotKeys | None = None,
+) -> DataFrame:
     """Join ``rows`` to ``table``; ``how`` is inner, left, left_semi or left_anti."""
-    return _join_each(rows, [(table, list(on))], how, HotKeys())
+    return _join_each(rows, [(table, list(on))], how, hubs or HotKeys())
 
 
 def shuffle_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -88,8 +98,31 @@ def shuffle_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Data
     keys = list(on)
     if not (hot := HotKeys().among(rows, [keys])):
         return rows.join(table, keys)
-    rows, table = _with_salts(rows, table, keys, hot)
-    return rows.join(table, [*keys, "_salt"]).drop("_salt")
+    copies = salt_table(Counted(table, 0), rows, keys, hot).df
+    return salt_rows(rows, keys, hot).join(copies, [*keys, SALT]).drop(SALT)
+
+
+def is_hot(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> str:
+    """The SQL test whether a key is among the ``hot`` ones that were found in ``rows``."""
+    # Equal numbers of different widths hash differently.
+    typed = ", ".join(f"try_cast({key} AS {dict(rows.dtypes)[key]})" for key in keys)
+    return f"xxhash64({typed}) IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+
+
+def salt_rows(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """The rows with a ``SALT``, which is 0 unless their key is among the ``hot`` ones.
+
+    The salt is a hash of the whole row, so a retried task sends each row the same way.
+    """
+    salt = f"int(pmod({_fingerprint(rows.columns)}, {_salt_count(rows.sparkSession)}))"
+    return rows.selectExpr("*", f"if({is_hot(rows, keys, hot)}, {salt}, 0) AS {SALT}")
+
+
+def salt_table(table: Counted, rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Counted:
+    """The table with a copy of each row for every ``SALT`` that its key has in ``rows``."""
+    salts = _salt_count(rows.sparkSession)
+    every = f"explode(sequence(0, if({is_hot(rows, keys, hot)}, {salts - 1}, 0))) AS {SALT}"
+    return Counted(table.df.selectExpr("*", every), table.rows + salts * len(hot))
 
 
 def intersect(rows: DataFrame, table: Counted, how: str = "left_semi") -> DataFrame:
@@ -153,9 +186,8 @@ def _join_each(
         hot = hot_keys.among(rows, [keys for _, keys in sides])
     for table, keys in sides:
         if hot:
-            rows, copies = _with_salts(rows, table.df, keys, hot)
-            salted = Counted(copies, table.rows + _salt_count(rows.sparkSession) * len(hot))
-            rows = rows.join(join_side(salted), [*keys, "_salt"], how).drop("_salt")
+            copies = join_side(salt_table(table, rows, keys, hot))
+            rows = salt_rows(rows, keys, hot).join(copies, [*keys, SALT], how).drop(SALT)
         else:
             rows = rows.join(join_side(table), keys, how)
     return rows
@@ -167,19 +199,3 @@ def _fingerprint(columns: Sequence[str]) -> str:
 
 def _salt_count(spark: SparkSession) -> int:
     return min(SALTS_PER_PARTITION * shuffle_partitions(spark), MAX_SALTS)
-
-
-def _with_salts(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot: list[int]
-) -> tuple[DataFrame, DataFrame]:
-    """Under a hot key, a row gets one ``_salt`` and a row of the table gets every one.
-
-    The salt is a hash of the whole row, so a retried task sends each row the same way.
-    """
-    salts = _salt_count(rows.sparkSession)
-    # Equal numbers of different widths hash differently.
-    typed = ", ".join(f"try_cast({key} AS {dict(rows.dtypes)[key]})" for key in keys)
-    is_hot = f"xxhash64({typed}) IN ({', '.join(f'{key}L' for key in hot)})"
-    salt = f"if({is_hot}, int(pmod({_fingerprint(rows.columns)}, {salts})), 0) AS _salt"
-    all_salts = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
-    return rows.selectExpr("*", salt), table.selectExpr("*", all_salts)

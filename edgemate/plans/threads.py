@@ -16,6 +16,8 @@ def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """``work`` on each of a few items, under the caller's job group and checkpoint scope."""
+    if len(items) == 1:
+        return [work(items[0])]
     with ThreadPoolExecutor(len(items)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)

@@ -9,6 +9,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Keys too small to be salted can still crowd a partition.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are two or three numbers, so even a small partition is a task's worth of them.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run has some dozens of round folders, which are listed sooner than a job is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Loops run the same few plans again and again; let them share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

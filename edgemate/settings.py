@@ -20,7 +20,8 @@ class Setting:
 # Most rows of a counted table that an executor holds for a join, by broadcast or after a shuffle.
 BROADCAST_ROWS = Setting("spark.edgemate.broadcastRows", 2_000_000)
 
-# Rows under one key from which a shuffle join spreads that key over all partitions.
+# Rows under one key from which a shuffle join spreads that key over all partitions. A key that
+# fills half of a mean partition is spread as well.
 HOT_KEY_ROWS = Setting("spark.edgemate.hotKeyRows", 100_000)
 
 # Free neighbours per side of one tile, the unit in which the paths through a pair are listed.
@@ -28,3 +29,7 @@ TILE_SIDE = Setting("spark.edgemate.tileSide", 256)
 
 # Edges that the exact solver packs into one call. A larger graph is first split into components.
 BATCH_EDGES = Setting("spark.edgemate.batchEdges", 20_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgemate.functions.lines import as_written
 from edgemate.plans import files
-from edgemate.plans.joins import shuffle_partitions
+from edgemate.settings import shuffle_partitions
 from edgemate.sources.round_folders import FINISHED_MARKER
 
 LINES_PER_FILE = 2_000_000

@@ -4,15 +4,12 @@ import re
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from edgemate.functions.lines import PAIR_FIELDS, PAIR_LINE
+from edgemate.functions.lines import PAIR_LINE
 from edgemate.operators.graph import canonical_edges
-from edgemate.operators.matching import RoundStore
-from edgemate.operators.progress import GREEDY, RANDOM
+from edgemate.operators.progress import GREEDY, RANDOM, Round
 from edgemate.plans import files
-from edgemate.plans.checkpoints import Counted
 from edgemate.plans.literals import report_table
 from edgemate.sources.edge_files import parse_lines, read_lines
 
@@ -79,39 +76,23 @@ def read_rounds(spark: SparkSession, run_folder: str, names: Sequence[str]) -> D
     )
 
 
-class RoundFolders(RoundStore):
-    """Writes each round of a run to its own finished folder, which the run then reads from.
+class RoundFolders:
+    """Writes the rounds of a run, each to its own finished folder.
 
     Folders appear whole and in round order, so a run that stops at any point can be resumed.
     """
 
     def __init__(self, spark: SparkSession, run_folder: str):
         self._spark, self._run_folder = spark, run_folder
-        self._filled: list[str] = []
         files.make_folder(spark, run_folder)
 
-    def save(self, pairs: DataFrame, phase: str, number: int) -> Counted:
-        written = Observation()
+    def save(self, rounds: Sequence[Round], pairs: DataFrame) -> None:
+        """Write the ``(u, v, phase, round)`` pairs of any number of rounds in one job."""
+        lines = pairs.selectExpr("phase", "round", PAIR_LINE)
         with files.staging(self._spark, self._run_folder) as staged:
-            lines = pairs.selectExpr(PAIR_LINE).observe(written, F.expr("count(1) AS rows"))
-            lines.write.text(staged)
-            if not (rows := written.get["rows"]):
-                return Counted(pairs.where("false"), 0)
-            self._filled.append(self._publish(staged, phase, number))
-        return Counted(self._read_last(1), rows)
-
-    def save_empty(self, phase: str, number: int) -> None:
-        with files.staging(self._spark, self._run_folder) as staged:
-            self._publish(staged, phase, number)
-
-    def together(self, latest: Sequence[Counted]) -> DataFrame:
-        return self._read_last(len(latest))
-
-    def _read_last(self, folders: int) -> DataFrame:
-        return self._spark.read.text(self._filled[-folders:]).selectExpr(*PAIR_FIELDS)
-
-    def _publish(self, staged: str, phase: str, number: int) -> str:
-        folder = f"{self._run_folder}/{folder_name(phase, number)}"
-        files.touch(self._spark, f"{staged}/{FINISHED_MARKER}")
-        files.publish(self._spark, staged, folder)
-        return folder
+            lines.write.partitionBy("phase", "round").text(staged)
+            for played in rounds:
+                written = f"{staged}/phase={played.phase}/round={played.number}"
+                name = folder_name(played.phase, played.number)
+                files.touch(self._spark, f"{written}/{FINISHED_MARKER}")
+                files.publish(self._spark, written, f"{self._run_folder}/{name}")

@@ -17,9 +17,10 @@ from edgemate import (
 )
 from edgemate.cli import main
 from edgemate.jobs import merger, procedure, updates
+from edgemate.operators import matching
 from edgemate.operators.changes import FEED_SCHEMA
+from edgemate.plans import files
 from edgemate.sources.graph_tables import ChangeQuarantine, EdgeTable, PairTable
-from edgemate.sources.round_folders import RoundFolders
 from tests import brute_force as bf
 from tests.folders import data_files, read_pairs, snapshot, write_pairs, write_text
 from tests.frames import pairs_of, rows_of, table
@@ -76,14 +77,14 @@ def test_a_run_that_stops_in_its_last_round_has_saved_every_earlier_one(
     spark, finished_run, tmp_path, monkeypatch
 ):
     folder, report = finished_run
-    save = RoundFolders.save
+    publish = files.publish
 
-    def fail_at_the_end(rounds, pairs, phase, number):
-        if (phase, number) == ("greedy", report.greedy_rounds):
+    def fail_at_the_end(spark, staged, target):
+        if target.endswith(f"/greedy_iter_{report.greedy_rounds}"):
             raise RuntimeError("stopped for the test")
-        return save(rounds, pairs, phase, number)
+        publish(spark, staged, target)
 
-    monkeypatch.setattr(RoundFolders, "save", fail_at_the_end)
+    monkeypatch.setattr(files, "publish", fail_at_the_end)
     with pytest.raises(RuntimeError, match="stopped for the test"):
         match_files(spark, str(folder / "graph.csv"), str(tmp_path / "out"), fallback_after=1)
     saved = list((tmp_path / "out_rounds").iterdir())
@@ -93,6 +94,25 @@ def test_a_run_that_stops_in_its_last_round_has_saved_every_earlier_one(
         assert read_pairs(path) == read_pairs(folder / "out_rounds" / path.name)
 
 
+def test_a_step_that_fails_does_not_lose_the_round_before_it(
+    spark, finished_run, tmp_path, monkeypatch
+):
+    folder, _ = finished_run
+    propose = matching.propose_edges
+
+    def fail_in_round_three(edges, number, *draws):
+        if number == 3:
+            raise RuntimeError("stopped for the test")
+        return propose(edges, number, *draws)
+
+    monkeypatch.setattr(matching, "propose_edges", fail_in_round_three)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        match_files(spark, str(folder / "graph.csv"), str(tmp_path / "out"), fallback_after=1)
+    saved = sorted((tmp_path / "out_rounds").iterdir())
+    assert [path.name for path in saved] == ["iter_1", "iter_2"]
+    assert all(read_pairs(path) == read_pairs(folder / "out_rounds" / path.name) for path in saved)
+
+
 @pytest.mark.parametrize("stop", ["early", "at the fallback"])
 def test_a_resumed_run_equals_one_that_never_stopped(spark, finished_run, tmp_path, stop):
     folder, report = finished_run

@@ -5,7 +5,7 @@ import pytest
 
 from edgemate import capacitated_matching, schedule_in_slots
 from edgemate.functions import hashing
-from edgemate.operators import co_occurrence
+from edgemate.operators import active_edges, co_occurrence, look_ahead, matching
 from edgemate.operators.matching import (
     greedy_matching,
     maximal_matching,
@@ -56,6 +56,58 @@ def test_rounds_equal_their_definition(spark, fallback_after):
     assert sizes == Counter(row[2:] for row in expected)
 
 
+def count_stores(monkeypatch, module):
+    stored = []
+
+    def recording(df, **options):
+        stored.append(store(df, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(module, "store", recording)
+    return stored
+
+
+@pytest.mark.parametrize("horizon", [3, look_ahead.HORIZON])
+def test_looking_ahead_in_a_dense_graph_changes_no_pair_and_no_round(spark, monkeypatch, horizon):
+    monkeypatch.setattr(matching, "SINGLE_ROUNDS", 0)
+    monkeypatch.setattr(look_ahead, "HORIZON", horizon)
+    edges = bf.random_graph(8, 4000, 7000) | bf.chain(*range(5000, 5400))
+    run = random_matching(table(spark, edges), portable=True, max_rounds=7)
+    expected = {row for row in bf.play(edges, None) if row[3] <= 7}
+    assert sorted(rows_of(run.pairs)) == sorted(expected)
+    assert run.open_edges == len(bf.open_edges(edges, [row[:2] for row in expected]))
+
+
+def test_rounds_that_only_wait_for_coins_take_no_step(spark, monkeypatch):
+    steps = count_stores(monkeypatch, matching)
+    edges = {(2 * n, 2 * n + 1) for n in range(3000)}
+    run = random_matching(store(table(spark, edges)))
+    for u, v, _, number in rows_of(run.pairs):
+        proposed = [bf.fast_coin(42, n + 1, u) < bf.fast_coin(42, n + 1, v) for n in range(number)]
+        assert proposed == [False] * (number - 1) + [True]
+    assert run.size == len(edges) and len(run.rounds) > 20
+    assert len(steps) == matching.SINGLE_ROUNDS + 1
+
+
+def test_an_empty_round_stores_no_edges(spark, monkeypatch):
+    monkeypatch.setattr(active_edges, "FEW_EDGES", 0)
+    rewrites = count_stores(monkeypatch, active_edges)
+    candidates = ((2 * n, 2 * n + 1) for n in range(200))
+    late = {edge for edge in candidates if not any(bf.proposes(edge, n) for n in range(1, 7))}
+    run = random_matching(store(table(spark, late)), portable=True)
+    assert [played.matched for played in run.rounds[:6]] == [0] * 6
+    assert (run.size, run.open_edges, rewrites) == (len(late), 0, [])
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_bucketed_and_salted_rounds_equal_their_definition(spark):
+    hubs = bf.simple((5000, leaf) for leaf in range(4700, 5300))
+    edges = bf.random_graph(4, 400, 600, first_id=4600) | hubs
+    run = maximal_matching(table(spark, edges), 1, portable=True)
+    assert sorted(rows_of(run.pairs)) == sorted(bf.play(edges, 1))
+    assert run.random_rounds > matching.SINGLE_ROUNDS + 1 and run.greedy_rounds
+
+
 def test_a_greedy_round_proposes_every_edge_of_a_large_graph(spark):
     edges = store(spark.range(150_000).selectExpr("id DIV 3 AS u", "id DIV 3 + 1 + id % 3 AS v"))
     assert greedy_matching(edges, max_rounds=1).size == mutual_choice(edges.df).count()

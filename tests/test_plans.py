@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgemate import settings
+from edgemate.operators.active_edges import ActiveEdges
 from edgemate.operators.graph import open_edges, simple_graph
 from edgemate.operators.matching import mutual_choice, propose_edges, random_matching
 from edgemate.plans.checkpoints import checkpoint_scope, counted, store
-from edgemate.plans.joins import copy_to_groups, intersect, lookup
+from edgemate.plans.joins import HotKeys, copy_to_groups, intersect, lookup
 from edgemate.sources.tables import read_table
-from tests.frames import bag, rows_of, table
+from tests import brute_force as bf
+from tests.frames import bag, pairs_of, rows_of, table
 
 
 def plan_of(df, capsys):
@@ -90,6 +92,37 @@ def test_the_kind_of_join_follows_the_count(spark, configure, hub_edges, capsys)
     assert plan_of(open_edges(hub_edges, matching), capsys).count("SortMergeJoin") == 2
 
 
+def test_a_key_is_hot_from_half_of_a_mean_partition(spark, configure):
+    rows = spark.range(60_000).selectExpr("if(id % 30 = 0, 0, id) AS u")
+    assert HotKeys().among(rows, [["u"]]) == []
+    configure("spark.sql.shuffle.partitions", 200)
+    assert len(HotKeys().among(rows, [["u"]])) == 1
+
+
+def test_a_filter_on_stored_rows_hides_none_from_the_totals(spark):
+    stored = store(spark.range(10), only="id < 3", total="sum(id)")
+    assert (stored.rows, stored.totals["total"], stored.df.count()) == (3, 45, 3)
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 10**9])
+@pytest.mark.usefixtures("large_plans")
+def test_bucketed_edges_are_shuffled_for_one_end_only(spark, configure, capsys, hot_key_rows):
+    configure(settings.HOT_KEY_ROWS, hot_key_rows)
+    edges = bf.random_graph(1, 500, 2000)
+    active, pairs = ActiveEdges(store(table(spark, edges)), (), HotKeys()), sorted(bf.greedy(edges))
+    shuffles = []
+    for number in (1, 2, 3):
+        won = table(spark, pairs[20 * number - 20 : 20 * number])
+        active.retire(store(won.selectExpr("*", f"{number} AS round")))
+        plan = plan_of(active.at(number + 1), capsys)
+        # The edges are the first input of every join, so their path ends at the first scan.
+        shuffles.append(plan[: plan.index("FileScan")].count("Exchange"))
+        active.rewrite(number + 1)
+        assert pairs_of(active.at(number + 1)) == sorted(bf.open_edges(edges, pairs[: 20 * number]))
+    assert shuffles[1:] == [1, 1]
+    assert spark.catalog.listTables() == []
+
+
 def test_a_round_is_two_pre_aggregated_shuffles(hub_edges, capsys):
     plan = plan_of(mutual_choice(propose_edges(hub_edges, 1)), capsys)
     assert plan.count("Exchange") == len(re.findall(r"HashAggregate.*partial_", plan)) == 2
