@@ -10,11 +10,13 @@ from dataclasses import asdict
 from pyspark.sql import SparkSession
 
 from edgemate.errors import EdgemateError
+from edgemate.jobs.grower import grow_files
 from edgemate.jobs.improver import improve_files
 from edgemate.jobs.line_check import check_files
 from edgemate.jobs.matcher import match_files, resume_matcher
 from edgemate.jobs.merger import merge_outputs
 from edgemate.jobs.procedure import match_verify_improve
+from edgemate.jobs.reducer import reduce_files
 from edgemate.jobs.solver import solve_files, solve_graphs
 from edgemate.jobs.verifier import Verdict, verify_files
 from edgemate.session import build_session
@@ -36,6 +38,7 @@ ARGUMENTS = {
     "max_iterations": {"type": int, "help": "most iterations to run"},
     "--max-iterations": {"type": int, "help": "most improver iterations to run"},
     "--max-edges": {"type": int, "help": "fail if a graph has more edges"},
+    "--task-edges": {"type": int, "help": "most edges that one task solves"},
     "--key": {"help": "column that tells the graphs apart"},
     "--seed": {"type": int, "help": "seed of all random draws"},
     "--fallback-after": {"type": _threshold, "help": "empty rounds before greedy ones, or never"},
@@ -67,6 +70,8 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     ),
     "solve": (solve_files, "graph_path output_path --max-edges --strict --parts"),
     "solve-table": (solve_graphs, "input_path output_path --key --max-edges"),
+    "reduce": (reduce_files, "graph_path output_path --strict"),
+    "grow": (grow_files, "graph_path matching_path output_path --task-edges --strict"),
     "check": (check_files, "graph_path output_path"),
 }
 

@@ -40,7 +40,7 @@ def solve_graphs(
     the ``vertices``, ``edges`` and ``matching_size`` of each graph. The report has their totals.
 
     A graph with more than ``max_edges`` edges raises ``GraphTooLargeError``. If no limit is given,
-    graphs may have any size, and ``maximum_matching`` applies its own to their connected pieces.
+    graphs and their components may have any size.
     """
     started = time.monotonic()
     files.require_absent(spark, output_path)
@@ -84,9 +84,8 @@ def solve_files(
 
 
 def _solve(graphs: Counted, by: list[str], largest: int, max_edges: int | None) -> Counted:
-    if max_edges is None:
-        return store(maximum_matching(graphs, by))
-    require_at_most(largest, max_edges, "a graph")
+    if max_edges is not None:
+        require_at_most(largest, max_edges, "a graph")
     return store(maximum_matching(graphs, by, max_edges))
 
 

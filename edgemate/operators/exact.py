@@ -1,13 +1,14 @@
-"""Maximum matchings of many independent graphs.
+"""Maximum matchings, of one graph or of many independent ones.
 
 Leaves are matched with their neighbours first, which loses nothing and dissolves stars and hubs.
 The rest is cut into pieces of counted size, and tasks solve the pieces in batches. A small graph
 is one piece and a large one is split into its connected components, with the same result. A
-piece over the caller's limit fails the job; nothing is ever approximated.
+piece that is too large for a task is shrunk to its core, and the whole cluster searches what is
+still too large then. Nothing is ever approximated.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,15 +18,18 @@ from pyspark.sql.types import StructType
 from edgemate.errors import GraphTooLargeError
 from edgemate.operators.blossom import certify_batch, solve_batch
 from edgemate.operators.components import connected_components, with_components
+from edgemate.operators.core import reduce_to_core
+from edgemate.operators.forest import augment_to_maximum
 from edgemate.operators.graph import arcs, open_edges, simple_graph
 from edgemate.operators.improve import improve_matching
 from edgemate.operators.matching import greedy_matching
-from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import lookup
+from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
+from edgemate.plans.joins import flag_members, lookup, union_all
 from edgemate.settings import BATCH_EDGES
 from edgemate.sources.tables import PAIR_SCHEMA
 
 # A task needs about 300 bytes for each edge that it solves.
+DEFAULT_TASK_EDGES = 1_000_000
 DEFAULT_MAX_EDGES = 10_000_000
 BATCHES_PER_TASK = 100
 _LARGEST = "coalesce(max(count), 0)"
@@ -34,18 +38,61 @@ Kernel = Callable[[pa.Table, Sequence[str]], pa.Table]
 
 
 def maximum_matching(
-    edges: Rows, by: Sequence[str] = (), max_edges: int = DEFAULT_MAX_EDGES
+    edges: Rows,
+    by: Sequence[str] = (),
+    max_edges: int | None = None,
+    task_edges: int = DEFAULT_TASK_EDGES,
 ) -> DataFrame:
     """``(u, v)``: a largest possible matching of each graph.
 
-    No task holds more than ``max_edges`` edges at a time. A connected piece that is larger, once
-    the leaves are matched, raises ``GraphTooLargeError``.
+    Args:
+        max_edges: raise ``GraphTooLargeError`` for a larger connected piece, once the leaves are
+            matched, instead of starting a long search.
+        task_edges: the most edges that one task holds. It may change which of the largest
+            matchings is found, but not their size.
     """
     graphs = counted(edges).df.select(*by, "u", "v")
+    task_edges = task_edges if max_edges is None else min(task_edges, max_edges)
     leaves = store(leaf_pairs(graphs, by))
-    pieces = _pieces(store(open_edges(graphs, leaves, by)), by, max_edges)
-    solved = _in_batches(pieces, solve_batch, PAIR_SCHEMA, max_edges)
-    return leaves.df.unionByName(solved.drop("component"))
+    pieces = _pieces(store(open_edges(graphs, leaves, by)), by, task_edges)
+    if max_edges is not None:
+        require_at_most(pieces.sizes.totals["largest"], max_edges, "a connected piece")
+
+    solved, large = _solve_small(pieces, task_edges)
+    found = [leaves.df, solved]
+    if large is not None and (reduced := reduce_to_core(large, by)).pairs.rows:
+        solved, large = _solve_small(_pieces(reduced.core, by, task_edges), task_edges)
+        found += [reduced.pairs.df, solved]
+    if large is not None:
+        found.append(augment_to_maximum(large, by).df)
+    return union_all(found)
+
+
+def grow_to_optimum(edges: Rows, saved: Rows, task_edges: int = DEFAULT_TASK_EDGES) -> DataFrame:
+    """``(u, v, status, path_id)``: the changes that make a valid matching a largest one.
+
+    Each saved pair is ``kept`` or ``dropped``, and other edges are ``added``. The changes form
+    disjoint augmenting paths, each named by its smallest vertex, so any of them can be applied
+    without the others and gains one pair.
+
+    Laid over a maximum matching, the saved one leaves alternating paths and cycles. Only those
+    with a pair to gain are flipped.
+    """
+    reduced = reduce_to_core(edges)
+    best = reduced.pairs.df.union(maximum_matching(reduced.core, task_edges=task_edges))
+    overlay = best.selectExpr("u", "v", "1 AS gain").union(frame(saved).selectExpr("u", "v", "-1"))
+    overlay = store(overlay.groupBy("u", "v").agg(F.expr("sum(gain) AS gain")))
+    differing = overlay.df.where("gain <> 0")
+    chained = store(with_components(differing, connected_components(differing.drop("gain")))).df
+    gains = chained.groupBy("component").agg(F.expr("sum(gain) AS gain"))
+    flipped = flag_members(chained, store(gains.where("gain > 0").select("component")), "flips")
+    changes = flipped.where("flips OR gain < 0").selectExpr(
+        "u",
+        "v",
+        "CASE WHEN NOT flips THEN 'kept' WHEN gain > 0 THEN 'added' ELSE 'dropped' END AS status",
+        "if(flips, component, NULL) AS path_id",
+    )
+    return changes.union(overlay.df.where("gain = 0").selectExpr("u", "v", "'kept'", "NULL"))
 
 
 def certify_optimum(
@@ -137,6 +184,17 @@ def _pieces(edges: Counted, by: Sequence[str], max_edges: int) -> _Pieces:
     return _Pieces(labelled, store(labelled.df.groupBy(*keys).count(), largest=_LARGEST), keys)
 
 
+def _solve_small(pieces: _Pieces, task_edges: int) -> tuple[DataFrame, DataFrame | None]:
+    """The solutions of the pieces that a task can hold, and the edges of the others, if any."""
+    large = None
+    if pieces.sizes.totals["largest"] > task_edges:
+        fits = F.col("count") <= task_edges
+        large = lookup(pieces.edges.df, store(pieces.sizes.df.where(~fits)), pieces.keys)
+        large = large.drop("component", "count")
+        pieces = replace(pieces, sizes=store(pieces.sizes.df.where(fits), largest=_LARGEST))
+    return _in_batches(pieces, solve_batch, PAIR_SCHEMA, task_edges).drop("component"), large
+
+
 def _in_batches(pieces: _Pieces, kernel: Kernel, columns: str, max_edges: int) -> DataFrame:
     """The ``columns`` that ``kernel`` returns for the pieces, after their keys.
 

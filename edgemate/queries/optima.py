@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgemate.jobs.grower import grow_matching, read_changes
+from edgemate.jobs.reducer import reduce_graph
 from edgemate.jobs.solver import solve_graphs
 from edgemate.learning.edge_priority import learned_matching
 from edgemate.learning.optimum_size import predict_optimum
@@ -9,8 +11,10 @@ from edgemate.operators import exact, experiments
 from edgemate.operators.graph import canonical_edges, edge_ends, simple_graph, with_partners
 from edgemate.plans.checkpoints import Counted
 from edgemate.plans.files import work_folder
-from edgemate.plans.joins import lookup
-from edgemate.queries.inputs import network_sql, read_graph
+from edgemate.plans.joins import lookup, union_all
+from edgemate.plans.threads import side_by_side
+from edgemate.queries.inputs import EDGE_TABLES, network_sql, read_graph, read_listed_pairs
+from edgemate.sources.edge_files import read_edges
 from edgemate.sources.tables import PAIR_SCHEMA, read_table, table_path
 
 BY_GRAPH = ("graph_id",)
@@ -43,6 +47,30 @@ def best_matching_by_component(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.best_by_component(read_graph(spark, data_dir, "friend"), EXACT_COMPONENT_EDGES)
 
 
+def grow_saved_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate changes, each gaining one pair, that make the saved friend matching largest."""
+    output = work_folder(spark, "grown")
+    graph, listed = (read(spark, data_dir, "friend") for read in (read_graph, read_listed_pairs))
+    grow_matching(graph, listed, output, EXACT_COMPONENT_EDGES)
+    return read_changes(spark, output)
+
+
+def reduce_graph_to_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each network, the pairs that its leaves settle and the core edges that stay to solve."""
+
+    def reduce(name: str) -> DataFrame:
+        output = work_folder(spark, "reduced")
+        reduce_graph(simple_graph(read_table(spark, data_dir, name)), output)
+        return union_all(
+            read_edges(spark, f"{output}/{folder}").selectExpr(
+                f"'{name}' AS graph_name", "src AS u", "dst AS v", f"'{kind}' AS kind"
+            )
+            for folder, kind in (("pairs", "pair"), ("core", "core"))
+        )
+
+    return union_all(side_by_side(spark, reduce, EDGE_TABLES))
+
+
 SAFE_LEAF_PAIRS_SQL = f"""
 WITH {network_sql("follow")},
 leaves AS (FROM arcs QUALIFY count(*) OVER (PARTITION BY id) = 1)

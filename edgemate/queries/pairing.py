@@ -1,17 +1,26 @@
-"""Pairing tasks in which any maximal matching of the right kind will do."""
+"""Pairing tasks in which any matching of the right kind will do."""
+
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgemate.jobs.coarsener import MEMBER_SCHEMA, coarsen_graph
 from edgemate.operators import bipartite, capacities, co_occurrence, graph, priorities, slots
+from edgemate.operators.auction import assign_by_value
+from edgemate.operators.calipers import match_within_caliper
 from edgemate.operators.matching import greedy_matching
 from edgemate.operators.progress import INITIAL
 from edgemate.plans.checkpoints import store
 from edgemate.plans.files import work_folder
+from edgemate.plans.joins import lookup
 from edgemate.queries.inputs import read_graph, read_graph_and_saved, read_links
 from edgemate.sources.tables import read_table
 
 COARSER_LEVELS = 3
+ASSIGNMENT_ERROR = 0.001
+CASE_SEGMENT, CONTROL_SEGMENT = "AUTOMOBILE", "BUILDING"
+BALANCE_CALIPER = Decimal("500.00")
 
 
 def complete_saved_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +79,43 @@ def part_supplier_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lineitem")
     links = lines.selectExpr("l_suppkey AS supplier_key", "l_partkey AS part_key")
     return bipartite.assign(links, "supplier_key", "part_key")
+
+
+def highest_value_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One part per customer and no part twice, for nearly the highest total of past spending."""
+    orders = read_table(spark, data_dir, "orders").selectExpr("o_orderkey l_orderkey", "o_custkey")
+    lines = read_table(spark, data_dir, "lineitem").selectExpr(
+        "l_orderkey", "l_partkey", "l_extendedprice AS price"
+    )
+    # Decimals add up alike in any order. Doubles step in for prices that no decimal holds.
+    exact = "try_cast(price AS decimal(28, 8))"
+    total = f"coalesce(if(every(price <=> {exact}), try_sum({exact}), NULL), sum(price))"
+    links = (
+        lookup(lines.where("price > 0 AND price < double('inf')"), store(orders), ["l_orderkey"])
+        .groupBy(F.col("o_custkey").alias("customer_key"), F.col("l_partkey").alias("part_key"))
+        .agg(F.expr(f"{total} AS link_value"))
+    )
+    return assign_by_value(links, "customer_key", "part_key", "link_value", ASSIGNMENT_ERROR).links
+
+
+def match_cases_to_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many car customers as possible, each with a builder of its nation and a near balance."""
+    cents = "try_cast(c_acctbal AS decimal(36, 2))"
+    customers = read_table(spark, data_dir, "customer").selectExpr(
+        "c_custkey AS id",
+        "c_nationkey AS nation_key",
+        "c_mktsegment",
+        f"if(abs(c_acctbal) < double('inf'), coalesce({cents}, 0), NULL) AS score",
+        # Beyond the range of decimals, balances are near each other only if they are equal.
+        f"if({cents} IS NULL, c_acctbal, 0) AS beyond",
+    )
+    cases, controls = (
+        customers.where(F.col("c_mktsegment") == name) for name in (CASE_SEGMENT, CONTROL_SEGMENT)
+    )
+    pairs = match_within_caliper(cases, controls, BALANCE_CALIPER, ["nation_key", "beyond"])
+    everyone = cases.selectExpr("id AS case_key", "nation_key")
+    served = store(everyone.join(pairs.toDF("case_key", "control_key"), "case_key", "left")).df
+    totals = store(served.groupBy("nation_key").agg(F.expr("count(control_key) AS pairs")))
+    return lookup(served, totals, ["nation_key"], "left").selectExpr(
+        "case_key", "nation_key", "control_key", "coalesce(pairs, 0) AS nation_pairs"
+    )

@@ -21,7 +21,12 @@ SCHEMAS = {
     "matching_lines": LINE_SCHEMA,
     "island_lines": LINE_SCHEMA,
     "round_lines": f"folder string, {LINE_SCHEMA}",
-    "lineitem": "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int",
+    "lineitem": (
+        "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int,"
+        " l_extendedprice double"
+    ),
+    "orders": "o_orderkey bigint, o_custkey bigint",
+    "customer": "c_custkey bigint, c_nationkey int, c_acctbal double, c_mktsegment string",
 }
 
 

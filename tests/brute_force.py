@@ -204,3 +204,93 @@ def assert_grown_from(graph, start, pairs):
 def pairs_from_partners(partner):
     assert all(partner[other] == vertex for vertex, other in partner.items() if other is not None)
     return simple(partner.items())
+
+
+def core(graph):
+    """The number of pairs, and the edges that remain, when leaves are paired one at a time."""
+    around, pairs = neighbors(graph), 0
+    pending = list(around)
+    while pending:
+        if len(around[leaf := pending.pop()]) == 1:
+            (taken,), pairs = around[leaf], pairs + 1
+            for other in around.pop(taken):
+                around[other].remove(taken)
+                pending.append(other)
+    return pairs, {(u, v) for u, v in graph if v in around[u]}
+
+
+def assert_reduction(graph, pairs, remaining):
+    """The pairs can be made in some order, each at a leaf, and leave just the core."""
+    assert (len(pairs), set(remaining)) == core(graph) and len(set(remaining)) == len(remaining)
+    assert_matching(graph, pairs)
+    around, mate = neighbors(graph), {**dict(pairs), **{v: u for u, v in pairs}}
+    pending = list(mate)
+    while pending:
+        leaf = pending.pop()
+        if leaf in mate and around[leaf] == {mate[leaf]}:
+            del mate[taken := mate.pop(leaf)]
+            for other in around.pop(taken):
+                around[other].remove(taken)
+                pending.append(other)
+    assert not mate, "a pair was made where there was no leaf"
+
+
+def assert_separate_gains(graph, saved, rows):
+    """``(u, v, status, path_id)`` rows are disjoint augmenting paths that reach the optimum."""
+    assert len({row[:2] for row in rows}) == len(rows)
+    assert {row[:2] for row in rows if row[2] != "added"} == set(saved)
+    chosen = [row[:2] for row in rows if row[2] != "dropped"]
+    assert_matching(graph, chosen)
+    settled, rest = core(graph)
+    assert len(chosen) == settled + optimum(rest)
+    label, gains = components({row[:2] for row in rows if row[2] != "kept"}), Counter()
+    for u, _, status, path_id in rows:
+        assert path_id == label.get(u)
+        gains[path_id] += {"added": 1, "dropped": -1, "kept": 0}[status]
+    assert all(gain == 1 for path_id, gain in gains.items() if path_id is not None)
+
+
+def best_total(values):
+    """The highest total of a one-to-one choice among ``{(left, right): value}``.
+
+    This is the Hungarian method, with one more column per row for staying unassigned.
+    """
+    lefts, rights = ({x: n for n, x in enumerate({link[s] for link in values})} for s in (0, 1))
+    cost = np.zeros((len(lefts), len(rights) + len(lefts)))
+    for (left, right), value in values.items():
+        cost[lefts[left], rights[right]] = -value
+    by_row, by_column = np.zeros(len(cost)), np.zeros(cost.shape[1])
+    owner = np.full(cost.shape[1], -1)
+    for start in range(len(cost)):
+        distance, before = np.full(len(owner), np.inf), np.full(len(owner), -1)
+        done, row, column, reached = np.zeros(len(owner), bool), start, -1, 0.0
+        while row >= 0:
+            offer = reached + cost[row] - by_row[row] - by_column
+            better = (offer < distance) & ~done
+            distance[better], before[better] = offer[better], column
+            column = np.where(done, np.inf, distance).argmin()
+            done[column], row, reached = True, owner[column], distance[column]
+        done[column] = False
+        by_row[start] += reached
+        by_row[owner[done]] += reached - distance[done]
+        by_column[done] -= reached - distance[done]
+        while column >= 0:
+            owner[column] = owner[before[column]] if before[column] >= 0 else start
+            column = before[column]
+    return -sum(cost[row, column] for column, row in enumerate(owner) if row >= 0)
+
+
+def most_pairs(fits):
+    """The size of a largest two-sided matching, given the right ids that fit each left id."""
+    owner = {}
+
+    def place(left, seen):
+        options = sorted(set(fits[left]) - seen, key=lambda right: right in owner)
+        for right in (right for right in options if right not in seen):
+            seen.add(right)
+            if right not in owner or place(owner[right], seen):
+                owner[right] = left
+                return True
+        return False
+
+    return sum(place(left, set()) for left in fits)

@@ -1,5 +1,6 @@
 """Folders of input tables for the query tests. All rows built here are made up for the tests."""
 
+import math
 import random
 from datetime import datetime, timedelta
 from itertools import combinations
@@ -15,6 +16,7 @@ from tests.frames import LARGEST_ID, SMALLEST_ID, grouped, rows_of
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -139,6 +141,9 @@ def write_awkward_tables(folder):
     lineitem += [(50, part, 7, 1) for part in range(100, 200)]
     lineitem += [(51, 300, 1, 1), (51, 300, 1, 2), (51, 301, 1, 2), (52, 302, None, None)]
     lineitem += [(52, None, 77, 1), (53, SMALLEST_ID, LARGEST_ID, 1), (53, LARGEST_ID, -1, 2)]
+    prices = [0.1, 0.2, 7.5, 7.5, 30.0, 100.0, 1e-300, 0.0, -3.0, math.nan, math.inf, None]
+    balances = [0, 0.125, 500.125, 500.14, -499.875, 1e300, 2e300, math.nan, -math.inf, None]
+    segments = ["AUTOMOBILE", "BUILDING"] * 4 + ["automobile", "BUILDING ", None]
 
     tables = {
         "friend_edges": _dirty(friends),
@@ -161,7 +166,12 @@ def write_awkward_tables(folder):
             for place, lines in run_files.items()
             for number, line in (list(enumerate(lines, start=1)) or [(0, None)])
         ],
-        "lineitem": lineitem,
+        "lineitem": [(*line, draw.choice(prices)) for line in lineitem],
+        "orders": [(key, draw.choice([None, *range(12)])) for key in range(3, 54)],
+        "customer": [
+            (key, draw.choice([None, 1, 1, 2, -3]), draw.choice(balances), draw.choice(segments))
+            for key in (SMALLEST_ID, *range(200), LARGEST_ID)
+        ],
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -377,3 +377,48 @@ def test_approx_vertex_cover(data):
     witness = rows_of(maximum_matching(table(data.spark, graph)))
     bf.assert_matching(graph, witness)
     assert len(cover) <= 2 * len(witness)
+
+
+def test_reduce_graph_to_core(data):
+    found = grouped(data.run(optima.reduce_graph_to_core))
+    for network in ("friend", "follow"):
+        kinds = grouped((kind, u, v) for u, v, kind in found.pop(f"{network}_edges", []))
+        bf.assert_reduction(data.graph(network), kinds.pop("pair", []), kinds.pop("core", []))
+        assert not kinds
+    assert not found
+
+
+def test_grow_saved_to_optimum(data):
+    rows = data.run(optima.grow_saved_to_optimum)
+    bf.assert_separate_gains(data.graph("friend"), data.saved("friend"), rows)
+
+
+def test_highest_value_assignment(data):
+    links = data.sql(
+        "SELECT o_custkey, l_partkey, sum(l_extendedprice) FROM lineitem"
+        " JOIN orders ON o_orderkey = l_orderkey WHERE o_custkey IS NOT NULL"
+        " AND l_partkey IS NOT NULL AND l_extendedprice > 0 AND isfinite(l_extendedprice)"
+        " GROUP BY ALL"
+    )
+    values, rows = {row[:2]: row[2] for row in links}, data.run(pairing.highest_value_assignment)
+    assert all(len({row[side] for row in rows}) == len(rows) for side in (0, 1))
+    assert all(row[2] == pytest.approx(values[row[:2]], rel=1e-12, abs=0) for row in rows)
+    assert sum(row[2] for row in rows) >= 0.999 * bf.best_total(values)
+
+
+def test_match_cases_to_controls(data):
+    customers = grouped(data.sql("SELECT c_mktsegment, c_custkey, c_nationkey FROM customer"))
+    cases = dict(customers.get("AUTOMOBILE", []))
+    links = data.sql(
+        "SELECT a.c_custkey, b.c_custkey FROM customer a JOIN customer b USING (c_nationkey)"
+        " WHERE a.c_mktsegment = 'AUTOMOBILE' AND b.c_mktsegment = 'BUILDING'"
+        " AND isfinite(a.c_acctbal) AND isfinite(b.c_acctbal)"
+        " AND abs(round(100 * a.c_acctbal) - round(100 * b.c_acctbal)) <= 50000"
+    )
+    rows = data.run(pairing.match_cases_to_controls)
+    assert sorted(row[:2] for row in rows) == sorted(cases.items())
+    pairs = {(case, control) for case, _, control, _ in rows if control is not None}
+    assert pairs <= set(links) and len({control for _, control in pairs}) == len(pairs)
+    assert len(pairs) == bf.most_pairs({case: bf.ends(own) for case, own in grouped(links).items()})
+    served = Counter(cases[case] for case, _ in pairs)
+    assert all(count == served[nation] for _, nation, _, count in rows)
