@@ -1,7 +1,8 @@
 """Support for the few steps that run Python inside a task."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import TypeVar
 
 import numpy as np
@@ -34,6 +35,16 @@ def per_worker(spark: SparkSession, build: Callable[[], Helper]) -> Callable[[],
     return get
 
 
+@contextmanager
+def shared_with_tasks(spark: SparkSession, helper: Helper) -> Iterator[Callable[[], Helper]]:
+    """A function by which the tasks that run within the block get a copy of a large helper."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(helper))
+    try:
+        yield lambda: cloudpickle.loads(sent.value)
+    finally:
+        sent.destroy()
+
+
 def number_vertices(edges: pa.Table, by: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Number the vertices of the graphs in ``edges`` from 0, in id order within each graph.
 

@@ -96,7 +96,8 @@ def test_the_grow_command_writes_the_matching_and_its_changes(spark, tmp_path, c
     saved = [(1, 2), (3, 4), (5, 6), (11, 12), (10, 13), (21, 22)]
     write_pairs(tmp_path / "graph.csv", edges)
     write_pairs(tmp_path / "saved.csv", [*saved, (0, 7)])
-    assert main(["grow", *(f"{tmp_path}/{name}" for name in ("graph.csv", "saved.csv", "out"))]) == 0
+    paths = (f"{tmp_path}/{name}" for name in ("graph.csv", "saved.csv", "out"))
+    assert main(["grow", *paths]) == 0
     report = json.loads(capsys.readouterr().out)
     assert (report["vertices"], report["size_before"], report["size_after"]) == (17, 6, 8)
     rows = rows_of(read_changes(spark, f"{tmp_path}/out"))
