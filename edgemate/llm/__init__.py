@@ -1,11 +1,14 @@
 """Operators that turn a table of documents into training data for a language model.
 
-Every operator takes a DataFrame with the columns ``doc_id`` and ``text``, and reads whole texts.
-One that reports returns only its own columns, and one named ``drop_...`` returns the columns that
-it was given, so other columns may have any name. An empty table gives an empty result. Each
-module states what becomes of nulls, ties and repeated rows.
+Every operator takes a DataFrame with the columns ``doc_id`` and ``text``, and reads whole texts;
+the URL filter takes ``page_id`` and ``url``. One that reports returns only its own columns, and one
+named ``drop_...`` returns the columns that it was given, so other columns may have any name. An
+empty table gives an empty result. Each module states what becomes of nulls, ties and repeated rows.
 """
 
+from edgemate.llm.alignment import align_tokens, count_id_pairs, rate_links
+from edgemate.llm.byte_tokens import read_piece_model
+from edgemate.llm.collocations import mine_collocations
 from edgemate.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from edgemate.llm.language_id import identify_language, learn_languages
 from edgemate.llm.language_model import score_documents, train_language_model
@@ -17,10 +20,15 @@ from edgemate.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from edgemate.llm.token_counts import count_prefix_tokens, longest_prefix_within, tokens_in_prefix
 from edgemate.llm.token_files import read_token_files, write_token_files
 from edgemate.llm.tokenizer import read_tokenizer
+from edgemate.llm.url_examples import starter_urls
+from edgemate.llm.url_filter import UrlRule, judge_urls, learn_url_model
 from edgemate.llm.vocabulary import count_vocabulary, encode_documents
 
 __all__ = [
+    "UrlRule",
+    "align_tokens",
     "assemble_sequences",
+    "count_id_pairs",
     "count_prefix_tokens",
     "count_vocabulary",
     "dedup_lines",
@@ -33,15 +41,21 @@ __all__ = [
     "flag_contaminated",
     "identify_language",
     "judge_quality",
+    "judge_urls",
     "learn_languages",
     "learn_quality_rules",
+    "learn_url_model",
     "longest_prefix_within",
+    "mine_collocations",
     "near_duplicate_groups",
     "pack_documents",
+    "rate_links",
+    "read_piece_model",
     "read_token_files",
     "read_tokenizer",
     "scan_licenses",
     "score_documents",
+    "starter_urls",
     "tokens_in_prefix",
     "train_language_model",
     "write_token_files",

@@ -1,4 +1,4 @@
-"""Ready-made queries over the tables ``documents``, ``labels`` and ``benchmark`` of a folder.
+"""Ready-made queries over a folder's ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Each ``..._SQL`` constant states, in DuckDB's dialect, the columns of a query that SQL can state.
 """
@@ -6,6 +6,9 @@ Each ``..._SQL`` constant states, in DuckDB's dialect, the columns of a query th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgemate.llm.alignment import align_tokens, rate_links
+from edgemate.llm.byte_tokens import read_piece_model
+from edgemate.llm.collocations import mine_collocations
 from edgemate.llm.decontamination import flag_contaminated
 from edgemate.llm.language_id import identify_language, learn_languages
 from edgemate.llm.language_model import score_documents, train_language_model
@@ -17,14 +20,24 @@ from edgemate.llm.simhash import near_duplicate_groups
 from edgemate.llm.token_counts import count_prefix_tokens, longest_prefix_within
 from edgemate.llm.token_files import read_token_files, write_token_files
 from edgemate.llm.tokenizer import read_tokenizer
+from edgemate.llm.url_examples import starter_urls
+from edgemate.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, learn_url_model
 from edgemate.llm.vocabulary import count_vocabulary, encode_documents
 from edgemate.plans.files import work_folder
 from edgemate.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_END_ID = 1
 FILE_END_ID = 2
 TOKEN_LIMIT = 512
+URL_RULES = (
+    UrlRule("com", "/", ALLOW),
+    UrlRule("example.com", "/en/", BLOCK),
+    UrlRule("www.example.com", "/en/", ALLOW),
+    UrlRule("net", "/es/", BLOCK),
+    UrlRule("net", "/fr/", BLOCK),
+)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -145,6 +158,78 @@ FROM split LEFT JOIN covered USING (doc_id)
 """
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 frequent phrases of each language whose words stick together most."""
+    return mine_collocations(corpus_table(spark, data_dir))
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+totals AS (SELECT lang, sum(len(words))::bigint AS n FROM pieces GROUP BY lang),
+windows AS (
+    SELECT lang, unnest([words[i : i + 4] FOR i IN generate_series(1, len(words))]) AS five
+    FROM pieces),
+frequent AS (
+    SELECT lang, five[:width] AS words, count(*) AS a
+    FROM windows, range(1, 6) AS widths(width) WHERE width <= len(five)
+    GROUP BY ALL HAVING a >= 100),
+enclosed AS (
+    SELECT lang, words[start : stop] AS words, a
+    FROM frequent, range(1, 6) AS starts(start), range(1, 6) AS stops(stop)
+    WHERE start < stop AND stop <= len(words) AND stop - start + 1 < len(words)),
+scored AS (
+    SELECT p.lang, array_to_string(p.words, ' ') AS phrase, p.a, head.a AS l, tail.a AS r, n,
+        (1000::hugeint * p.a * n // (l::hugeint * r))::bigint AS score, cut::int AS cut
+    FROM (FROM frequent EXCEPT FROM enclosed) AS p
+    JOIN range(1, 5) AS cuts(cut) ON cut < len(p.words)
+    JOIN frequent AS head ON head.lang = p.lang AND head.words = p.words[:cut]
+    JOIN frequent AS tail ON tail.lang = p.lang AND tail.words = p.words[cut + 1 :]
+    JOIN totals ON totals.lang = p.lang
+    QUALIFY row_number() OVER (PARTITION BY p.lang, phrase ORDER BY score, cut) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score, cut
+FROM scored QUALIFY rank <= 2000
+"""
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual that is."""
+    tokenizers = read_tokenizer(TOKENIZER), read_piece_model(PIECE_MODEL)
+    aligned = align_tokens(corpus_table(spark, data_dir), *tokenizers, ["groups", "id_pairs"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return rated.select("doc_id", *counts, "groups_sha256")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the longest rule, or else by the starter model."""
+    model = learn_url_model(starter_urls(spark))
+    return judge_urls(corpus_table(spark, data_dir, "pages"), model, URL_RULES)
+
+
+URL_RULES_SQL = f"""
+WITH rules(rule_host, rule_path, verdict) AS (VALUES {", ".join(map(str, map(tuple, URL_RULES)))}),
+rests AS (
+    SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3 :], '') AS rest,
+        split_part(split_part(rest, '?', 1), '#', 1) AS located,
+        split_part(located, '/', 1) AS written
+    FROM pages),
+parts AS (
+    SELECT page_id, located[length(written) + 1 :] AS path,
+        translate(written, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM rests)
+SELECT page_id, host, path, rule_host || rule_path AS rule, verdict
+FROM parts LEFT JOIN rules
+    ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
