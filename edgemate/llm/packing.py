@@ -1,34 +1,42 @@
 """Packing of documents into training sequences that each hold a target mixture of sources.
 
 Every source is a queue of tokens, with its documents in a seeded random order. Deficit
-round-robin interleaves the queues, one window's worth per round, and that stream is cut into
-windows. Only the last window has room left. Small or unnamed sources take their turn together,
-and further round-robins divide it among them by size. The schedule holds a few numbers per source.
+round-robin interleaves the queues, a window's worth in one round or a few, and that stream is cut
+into windows. Only the last window has room left.
 
-A prefix sum tells each document its place in its queue. The places of its pieces follow from that
-alone, so all tasks cut their documents at once, and the result does not depend on partitioning.
+A prefix sum tells each document its place in its queue, and a second one places its pieces in the
+stream. Quanta and deficits stay in a table, so any number of sources gets the same schedule, and
+the result does not depend on partitioning. Each queue opens with a seeded part of a packet as its
+deficit, so that small sources do not all send in the same round.
 
 Defined cases: a null text is empty and packs as its end id. A null source is one of the
 unnamed sources. Repeated rows are packed each time.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+import math
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.llm.batches import binary_rows, bounded_slices, flat_bytes, spread
 from edgemate.llm.documents import doc_id, text_or_empty
-from edgemate.llm.round_robin import DeficitRoundRobin, NestedRoundRobin
+from edgemate.llm.round_robin import interleave
 from edgemate.llm.tokenizer import TokenizerFile, document_encoder
 from edgemate.plans.checkpoints import Counted, store
 from edgemate.plans.joins import lookup
+from edgemate.plans.literals import report_table
+from edgemate.plans.scans import totals_before
 from edgemate.plans.tasks import per_worker, send_with_tasks
 
+# What the unnamed sources get if the named ones leave nothing: next to no tokens until they end.
+LEAST_SHARE = 2.0**-26
+# A window is filled in as many rounds as keep each within so many packets. A window's end may cut
+# a turn, so smaller packets give a finer mixture only if turns get shorter too.
+ROUND_PACKETS = 128
 PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
@@ -42,7 +50,6 @@ def pack_documents(
     window: int = 2048,
     shares: Mapping[str, float] | None = None,
     packet: int = 16,
-    max_queues: int = 64,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cut the ids of every document, closed by ``end_id``, into pieces placed in sequences.
@@ -52,8 +59,6 @@ def pack_documents(
         shares: the target share of a window for each named source. All other sources divide the
             share that is left by their sizes. By default, each source has its share of the corpus,
             so that all queues last until the end.
-        max_queues: without ``shares``, so many of the largest sources take a turn of their own in
-            the outermost round-robin.
         packet: a queue sends multiples of this many tokens, and saves up until it can.
 
     Returns one row per piece: ``doc_id``, ``source``, its ``start`` and ``length`` within the
@@ -65,44 +70,18 @@ def pack_documents(
     if shares and (min(shares.values()) <= 0 or round(sum(shares.values()), 9) > 1):
         raise ValueError("shares must be positive and add up to at most 1")
     encoded = store(_encode(docs, tokenizer, end_id, seed), tokens="coalesce(sum(n_tokens), 0)")
-    total = encoded.totals["tokens"]
-
-    sizes = encoded.df.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("n"))
-    if shares is None:
-        lengths = dict(sizes.orderBy(F.desc("n"), "source").take(max_queues))
-        shares = {source: length / total for source, length in lengths.items()}
-    else:
-        lengths = dict(sizes.where(F.col("source").isin(list(shares))).collect())
-    sources = sorted(lengths)
-    outer = DeficitRoundRobin(
-        [total - sum(lengths.values()), *map(lengths.get, sources)],
-        [1 - sum(shares.values()), *map(shares.get, sources)],
-        window,
-        packet,
+    turns = (
+        interleave(_queued(encoded, shares or {}, window, packet, seed), packet)
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "position"))).alias("turns"))
     )
-
-    # The other sources' queues have ascending numbers with gaps, and the null source has queue 0.
-    others = store(
-        sizes.where(~F.col("source").isin(sources))
-        .orderBy(F.xxhash64(F.lit(seed), "source"), "source")
-        .withColumn("queue", F.monotonically_increasing_id() + len(sources) + 1)
-    )
-    listed = others.df.select("queue", "n").toArrow().sort_by("queue")
-    inner_numbers, inner_lengths = np.append(0, listed["queue"].to_numpy()), listed["n"].to_numpy()
-    without_source = total - sum(lengths.values()) - inner_lengths.sum()
-    schedule = NestedRoundRobin(outer, np.append(without_source, inner_lengths), packet)
-
     id_type = tokenizer.id_type(end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "ids"):
-            numbers = batch["queue"].to_numpy()
-            queues = np.where(numbers > len(sources), 0, numbers)
-            turns = partial(schedule.turns, queues, inner_numbers.searchsorted(numbers))
-            yield _pieces(batch, turns, window, id_type)
+            yield _pieces(batch, window, id_type)
 
-    places = _places_in_queues(encoded.df, sources, others)
-    return encoded.df.drop("draw", "n_tokens").join(places, "row").mapInArrow(cut, PIECES)
+    return encoded.df.drop("draw", "n_tokens").join(turns, "row").mapInArrow(cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -146,42 +125,42 @@ def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, seed: int) -
     )
 
 
-def _places_in_queues(encoded: DataFrame, sources: list[str], others: Counted) -> DataFrame:
-    """``(row, queue, place)``, where ``place`` counts the tokens before a document in its queue.
+def _queued(
+    encoded: Counted, shares: Mapping[str, float], window: int, packet: int, seed: int
+) -> DataFrame:
+    """The documents as ranges for ``interleave``. A queue is numbered by the tokens before it.
 
-    A queue is summed in ranges, so that a large source is spread like any other rows.
+    A source is wrapped in a struct, so that the null source can be joined on like any other.
     """
-    number = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    ranged = store(
-        lookup(encoded.select("row", "draw", "n_tokens", "source"), others, ["source"], "left")
-        .select("row", "draw", "n_tokens", F.coalesce("queue", number, F.lit(0)).alias("queue"))
-        .repartitionByRange("queue", "draw", "row")
-        .withColumn("range", F.spark_partition_id())
-    ).df
-
-    def tokens_before(window: WindowSpec) -> Column:
-        return F.sum("n_tokens").over(window) - F.col("n_tokens")
-
-    bases = (
-        ranged.groupBy("queue", "range")
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-        .withColumn("base", tokens_before(Window.partitionBy("queue").orderBy("range")))
-        .drop("n_tokens")
+    sizes = encoded.df.selectExpr("row", "struct(source) AS owner", "draw", "n_tokens")
+    lined_up = store(totals_before(sizes, ["owner", "draw", "row"], before="n_tokens")).df
+    named = report_table(sizes.sparkSession, list(shares.items()), "name string, share double")
+    queues = store(
+        lined_up.groupBy("owner")
+        .agg(F.min("before").alias("queue"), F.sum("n_tokens").alias("length"))
+        .join(F.broadcast(named), F.col("owner.source") == F.col("name"), "left"),
+        shares="coalesce(sum(share), 0)",
+        unnamed="greatest(sum(if(share IS NULL, length, 0)), 1)",
     )
-    within = tokens_before(Window.partitionBy("queue", "range").orderBy("draw", "row"))
-    place = F.col("base") + within
-    return ranged.join(bases, ["queue", "range"]).select("row", "queue", place.alias("place"))
-
-
-def _pieces(
-    batch: pa.RecordBatch, turns: Callable, window: int, id_type: np.dtype
-) -> pa.RecordBatch:
-    """Cut documents where their queue's turn ends, and again where a window ends."""
+    per_token = max(1 - queues.totals["shares"], LEAST_SHARE) / queues.totals["unnamed"]
+    round_tokens = window / math.ceil(window / (ROUND_PACKETS * packet))
+    # Single precision absorbs rounding, so that a share of 0.3 in 200 is 60 tokens exactly.
+    quantum = (F.coalesce("share", F.col("length") * per_token) * round_tokens).cast("float")
+    deficit = F.pmod(F.xxhash64(F.lit(seed), "owner"), F.lit(2**16)) / 2**16 * packet
+    rates = queues.df.select("owner", "queue", quantum.alias("quantum"), deficit.alias("deficit"))
+    queued = lookup(lined_up, Counted(rates, queues.rows), ["owner"])
+    return queued.withColumn("place", F.col("before") - F.col("queue"))
+
+
+def _pieces(batch: pa.RecordBatch, window: int, id_type: np.dtype) -> pa.RecordBatch:
+    """Cut documents where another queue comes between their turns, and where a window ends."""
     data, offsets = flat_bytes(batch["ids"])
     ids, offsets = data.view(id_type).astype("<u4"), offsets // id_type.itemsize
-    places, doc_tokens = batch["place"].to_numpy(), np.diff(offsets)
-    docs, in_queue, in_stream = turns(places, doc_tokens)
-    starts = in_queue - places[docs]
+    doc_tokens, turns = np.diff(offsets), batch["turns"]
+    docs = np.repeat(np.arange(len(batch)), turns.value_lengths().to_numpy())
+    starts, in_stream = (field.to_numpy() for field in turns.flatten().flatten())
+    is_cut = (starts == 0) | (np.diff(in_stream - starts, prepend=0) != 0)
+    docs, starts, in_stream = docs[is_cut], starts[is_cut], in_stream[is_cut]
     lengths = np.diff(offsets[docs] + starts, append=len(ids))
 
     first = in_stream // window

@@ -1,117 +1,48 @@
-"""Deficit round-robin (Shreedhar and Varghese, 1996) over queues of tokens.
+"""Deficit round-robin (Shreedhar and Varghese, 1996) over any number of queues of tokens.
 
 In each round, every queue in turn adds its quantum to its deficit and sends as many packets as
 the deficit pays for. What it cannot spend is carried into the next round. Packets have one size,
-so the deficit after any round is a remainder of ``round * quantum``: a task can take up the
-schedule anywhere, with the deficits that all earlier rounds would have left.
-"""
-
-from collections.abc import Sequence
-
-import numpy as np
-
-from edgemate.llm.batches import spread
-from edgemate.plans.tasks import send_with_tasks
-
-# Quanta and deficits are whole numbers of these parts of a token.
-PARTS_PER_TOKEN = 2**16
-# The streams that one step of a nested schedule merges.
-FAN_IN = 16
-
-
-class DeficitRoundRobin:
-    """Interleaves queues of ``lengths`` tokens into one stream, ``round_tokens`` per round.
+so the round of a packet follows from its number and its own queue alone: a task can take up a
+queue anywhere, with the deficit that all earlier rounds would have left.
 
-    A queue that has run dry is skipped, and the others keep their ratios. With ``group``, every
-    so many queues in a row make a stream of their own.
-    """
-
-    def __init__(
-        self,
-        lengths: Sequence[int],
-        shares: Sequence[float],
-        round_tokens: int,
-        packet: int,
-        group: int | None = None,
-    ):
-        self._lengths, self._packet, self._group = np.array(lengths, np.int64), packet, group
-        self._price = packet * PARTS_PER_TOKEN
-        quanta = np.rint(np.array(shares) * round_tokens * PARTS_PER_TOKEN)
-        self._quanta = np.maximum(quanta, 1).astype(np.int64)
-        self._last_rounds = self._round_of(np.arange(len(lengths)), self._lengths // packet)
-
-    def turns(
-        self, queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut non-empty ranges of queues into the runs that the stream holds without a break.
-
-        Returns, for each run in order, the index of its range, its start in its queue, and its
-        start in the stream.
-        """
-        first = starts // self._packet
-        owners, packets = spread(first, (starts + lengths - 1) // self._packet - first + 1)
-        rounds = self._round_of(queues[owners], packets)
-        opens = _changes(owners, rounds)
-        owners, packets, rounds = owners[opens], packets[opens], rounds[opens]
+The stream is then the packets in order of round and queue, and a prefix sum gives their places.
+"""
 
-        own, others = queues[owners], np.zeros(len(owners), np.int64)
-        first_peer = own - own % self._group if self._group else 0
-        for peer in range(self._group or len(self._lengths)):
-            queue = first_peer + peer
-            others += self._sent(queue, rounds - (queue > own)) * (queue != own)
-        opens = _changes(owners, others)
-        in_queue = np.maximum(packets * self._packet, starts[owners])
-        return owners[opens], in_queue[opens], (in_queue + others)[opens]
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-    def _round_of(self, queues: np.ndarray, packets: np.ndarray) -> np.ndarray:
-        """The round, from 1, in which a queue has earned the price of its packet of this number."""
-        return -(-(packets + 1) * self._price // self._quanta[queues])
+from edgemate.llm.expressions import let
+from edgemate.plans.scans import totals_before
 
-    def _sent(self, queue: int | np.ndarray, rounds: np.ndarray) -> np.ndarray:
-        """The tokens that a queue has sent after these numbers of rounds."""
-        earned = np.minimum(rounds, self._last_rounds[queue]) * self._quanta[queue]
-        deficit = earned % self._price
-        return np.minimum((earned - deficit) // PARTS_PER_TOKEN, self._lengths[queue])
 
+def interleave(ranges: DataFrame, packet: int) -> DataFrame:
+    """``(row, start, position)``: where the stream holds each turn of each range of tokens.
 
-class NestedRoundRobin:
-    """An ``outer`` schedule whose queue 0 interleaves inner queues in the ratio of their lengths.
+    A range is named by its ``row`` and has ``n_tokens``, at least one, from the ``place`` in its
+    ``queue``. It also has the queue's ``quantum`` and its opening ``deficit``, which is less than
+    a packet. A turn begins at ``start`` within its range and lasts until the next one.
 
-    The inner queues are merged ``FAN_IN`` at a time, and so are the resulting streams, until one is
-    left. The cost of placing a packet thus grows with the logarithm of their number.
+    A queue that has run dry is skipped, and the others keep their ratios.
     """
+    place, end = F.col("place"), F.col("place") + F.col("n_tokens")
 
-    def __init__(self, outer: DeficitRoundRobin, lengths: np.ndarray, packet: int):
-        self._outer, self._levels = outer, []
-        while len(lengths) > 1:
-            groups = np.pad(lengths, (0, -len(lengths) % FAN_IN)).reshape(-1, FAN_IN)
-            lengths = groups.sum(axis=1)
-            shares = (groups / np.maximum(lengths, 1)[:, None]).ravel()
-            self._levels.append(DeficitRoundRobin(groups.ravel(), shares, packet, packet, FAN_IN))
-
-    def turns(
-        self, queues: np.ndarray, inner_queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """As ``DeficitRoundRobin.turns``, but a range of queue 0 lies in its inner queue."""
-        direct, owners = np.flatnonzero(queues), np.flatnonzero(queues == 0)
-        nodes, sizes = inner_queues[owners], lengths[owners]
-        in_queue = places = starts[owners]
-        for level in self._levels:
-            runs, begins, merged = level.turns(nodes, places, sizes)
-            skipped = begins - places[runs]
-            sizes = np.diff((np.cumsum(sizes) - sizes)[runs] + skipped, append=sizes.sum())
-            owners, nodes = owners[runs], nodes[runs] // FAN_IN
-            in_queue, places = in_queue[runs] + skipped, merged
-
-        whole = [direct, starts[direct], starts[direct], lengths[direct]]
-        ranges = np.hstack([whole, [owners, in_queue, places, sizes]])
-        owners, in_queue, places, sizes = ranges[:, np.argsort(ranges[0], kind="stable")]
-        runs, begins, in_stream = self._outer.turns(queues[owners], places, sizes)
-        return owners[runs], in_queue[runs] + begins - places[runs], in_stream
+    def round_of(token: Column) -> Column:
+        """The round, from 1, in which the queue has earned the packet that holds this token."""
+        return F.ceil((token - token % packet + packet - F.col("deficit")) / F.col("quantum"))
 
+    def opens_turn(token: Column) -> Column:
+        return (token <= place) | (round_of(token) > round_of(token - packet))
 
-def _changes(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return (np.diff(owners, prepend=-1) != 0) | (np.diff(values, prepend=-1) != 0)
+    def turns(openers: Column) -> Column:
+        def turn(token: Column, i: Column) -> Column:
+            first = F.greatest(token, place)
+            length = F.coalesce(F.get(openers, i + 1), end) - first
+            parts = {"round": round_of(token), "first": first, "start": first - place}
+            return F.struct(*(parts[name].alias(name) for name in parts), length.alias("length"))
 
+        return F.transform(openers, turn)
 
-send_with_tasks(__name__)
+    packets = F.sequence(place - place % packet, end - 1, F.lit(packet))
+    listed = ranges.select("row", "queue", F.inline(let(F.filter(packets, opens_turn), turns)))
+    placed = totals_before(listed, ["round", "queue", "first"], position="length")
+    return placed.select("row", "start", "position")

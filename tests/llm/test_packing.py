@@ -1,19 +1,19 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from edgemate.llm import assemble_sequences, pack_documents, queries
-from edgemate.llm.round_robin import DeficitRoundRobin
+from edgemate.llm.round_robin import interleave
+from tests.frames import table
 from tests.llm.corpus import documents, odd_rows, prose, rows_of
 
 
-def plain_round_robin(lengths, quanta, packet):
+def plain_round_robin(lengths, quanta, deficits, packet):
     """The queue of each token of the stream, from the algorithm as it is usually stated."""
-    left, deficits, stream = list(lengths), [0] * len(lengths), []
+    left, deficits, stream = list(lengths), list(deficits), []
     while any(left):
         for queue, quantum in enumerate(quanta):
             deficits[queue] += quantum
@@ -45,21 +45,43 @@ def mixed(spark):
     return documents(spark, [(n, prose(n, 5 + n % 90), None, sources[n % 10]) for n in range(300)])
 
 
-@settings(max_examples=200, deadline=None)
-@given(
-    st.lists(st.tuples(st.integers(1, 150), st.integers(1, 40)), min_size=1, max_size=5),
-    st.integers(1, 9),
-)
-def test_schedule_equals_playing_every_round(queues, packet):
-    lengths, eighths = map(np.array, zip(*queues))
-    schedule = DeficitRoundRobin(lengths, eighths / 256, 32, packet)
-    stream = np.array(plain_round_robin(lengths, eighths / 8, packet))
-    for queue, length in enumerate(lengths):
-        starts = np.arange(0, length, 7)
-        sizes = np.diff(starts, append=length)
-        _, in_queue, in_stream = schedule.turns(np.full(len(starts), queue), starts, sizes)
-        shift = np.repeat(in_stream - in_queue, np.diff(in_queue, append=length))
-        assert (shift + np.arange(length)).tolist() == np.flatnonzero(stream == queue).tolist()
+@pytest.mark.parametrize("packet", [1, 4, 9])
+def test_schedule_equals_playing_every_round(spark, configure, packet):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rng = random.Random(packet)
+    queues = [
+        (rng.randint(1, 150), rng.randint(1, 120) / 8, rng.randrange(8 * packet) / 8)
+        for _ in range(200)
+    ]
+    ranges = [
+        (1000 * queue + place, queue, place, min(7, length - place), quantum, deficit)
+        for queue, (length, quantum, deficit) in enumerate(queues)
+        for place in range(0, length, 7)
+    ]
+    schema = "row long, queue int, place long, n_tokens long, quantum double, deficit double"
+    turns = rows_of(interleave(table(spark, ranges, schema), packet))
+    opening = {row + start: position for row, start, position in turns}
+    stream = np.array(plain_round_robin(*zip(*queues), packet))
+    for queue, (length, *_) in enumerate(queues):
+        positions = [-1]
+        for token in range(1000 * queue, 1000 * queue + length):
+            positions.append(opening.get(token, positions[-1] + 1))
+        assert positions[1:] == np.flatnonzero(stream == queue).tolist()
+
+
+def test_a_hundred_thousand_sources_share_the_windows_with_a_large_one(spark, tokenizer, encode):
+    source = "if(id < 100000, concat('site', id), 'large') AS source"
+    docs = spark.range(150_000).selectExpr("id AS doc_id", "'one two' AS text", source)
+    pieces = pack_documents(docs, tokenizer, 1, packet=1).toArrow()
+    doc, start, length, sequence, offset = (
+        pieces[name].to_numpy() for name in ("doc_id", "start", "length", "sequence_id", "offset")
+    )
+    n_ids = len(encode("one two")) + 1
+    for firsts in (doc * n_ids + start, sequence * 2048 + offset):
+        order = firsts.argsort()
+        assert np.array_equal(np.cumsum([0, *length[order]]), [*firsts[order], 150_000 * n_ids])
+    large = np.bincount(sequence, length * (doc >= 100_000))[:-2]
+    assert np.abs(np.cumsum(large - 2048 / 3)).max() < 2048 / 3
 
 
 def test_every_window_has_the_mixture_of_the_corpus(mixed, tokenizer):
@@ -115,8 +137,9 @@ def test_query_places_every_id_exactly_once(spark, corpus_dir, corpus, encode):
     assert done == {doc_id: len(own) for doc_id, own in ids.items()}
 
 
+@pytest.mark.usefixtures("large_plans")
 def test_odd_rows_become_padded_sequences(odd_docs, tokenizer, encode):
-    packed = pack_documents(odd_docs, tokenizer, 1, window=1000, max_queues=1)
+    packed = pack_documents(odd_docs, tokenizer, 1, window=1000)
     pieces = packed.orderBy("sequence_id", "offset").collect()
     assert_full_windows(pieces, 1000)
     found = Counter(
