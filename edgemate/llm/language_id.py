@@ -28,7 +28,10 @@ PASSAGE_CHARS = 256
 # Passages are drawn at this multiple of the needed rate, since their number is an estimate.
 OVERSAMPLING = 8
 # Texts are parsed in blocks side by side, so that a long text takes no more steps than a short one.
+# Phrases run on from block to block, so the size changes no result.
 BLOCK_BYTES = 512
+# The score weighs the evidence of so many bytes. That of a whole text would nearly always be 1.
+EVIDENCE_BYTES = 2
 
 LanguageModels = Mapping[str, SuffixAutomaton]
 
@@ -69,9 +72,10 @@ def learn_languages(
 def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, ``score`` and ``mean_match``, from the whole text alone.
 
-    ``score`` is the winner's share of the probability that the languages give the text, and
-    ``mean_match`` the bytes per phrase that it reaches. A tie goes to the first name. A text that
-    is null or has no letter is ``und`` with zeros, and so is every text if there are no models.
+    ``score`` is the winner's share of the probability that the languages give two average bytes of
+    the text, so it is lower for a mixed text of any length. ``mean_match`` is the winner's bytes
+    per phrase. A tie goes to the first name. A text that is null or has no letter is ``und`` with
+    zeros, and so is every text if there are no models.
     """
     names = sorted(models)
     automata = [models[name] for name in names]
@@ -84,7 +88,7 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
             score, mean_match = np.zeros((2, len(batch)))
             if names and (known := sizes > 0).any():
                 phrases = _cross_parse(batch["text"].filter(known), automata)
-                cost = phrases * nats_per_phrase
+                cost = phrases * nats_per_phrase * (EVIDENCE_BYTES / sizes[known])
                 winner[known] = best = cost.argmin(axis=0)
                 score[known] = 1 / np.exp(cost.min(axis=0) - cost).sum(axis=0)
                 mean_match[known] = sizes[known] / phrases[best, np.arange(len(best))]
@@ -118,8 +122,9 @@ def _cross_parse(texts: pa.Array, automata: list[SuffixAutomaton]) -> np.ndarray
     blocks = np.zeros((len(starts), BLOCK_BYTES), np.uint8)
     blocks[np.arange(BLOCK_BYTES) < filled[:, None]] = data
     columns = np.ascontiguousarray(blocks.T)
+    phrases = np.array([each.count_phrases(columns, numbers > 0) for each in automata], np.int64)
     # No sample holds a zero byte, so each byte of padding has counted as one phrase.
-    phrases = np.array([each.count_phrases(columns) for each in automata]) - (BLOCK_BYTES - filled)
+    phrases -= BLOCK_BYTES - filled
     return np.add.reduceat(phrases, offsets_of(counts)[:-1], axis=1)
 
 

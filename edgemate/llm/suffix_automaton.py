@@ -9,6 +9,8 @@ from edgemate.plans.tasks import send_with_tasks
 # UTF-8 uses fewer than 254 byte values, which leaves two codes free.
 UNSEEN = 254
 EMPTY_SLOT = 255
+# Two parses of the same bytes agree from their first common cut on, nearly always within so many.
+RUN_UP_BYTES = 96
 
 
 class SuffixAutomaton(NamedTuple):
@@ -25,20 +27,47 @@ class SuffixAutomaton(NamedTuple):
     codes: np.ndarray
     slots: np.ndarray
 
-    def count_phrases(self, texts: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of bytes falls. An unseen byte is one."""
+    def count_phrases(self, blocks: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many longest matches begin in each column of bytes. An unseen byte is one.
+
+        A column that ``continues`` the text of the one before it starts in that one's last state.
+        All columns are parsed at once from a guess of that state, and where the guess turns out
+        wrong they are parsed again, in order.
+        """
         every_code = np.arange(EMPTY_SLOT)
         opening = self.slots[self.root + every_code]
         opening[opening & 255 != every_code] = self.stuck << 8
-        states = np.full(texts.shape[1], self.stuck, self.slots.dtype)
-        phrases = np.zeros(texts.shape[1], np.int32)
-        for row in texts:
+        entries = np.full(blocks.shape[1], self.stuck, self.slots.dtype)
+        later = np.flatnonzero(continues)
+        run_up = blocks[-RUN_UP_BYTES:].take(later - 1, axis=1)
+        _, entries[later] = self._parse_all(run_up, entries[later], opening)
+        phrases, exits = self._parse_all(blocks, entries, opening)
+        for n in later[entries[later] != exits[later - 1]]:
+            while n < len(entries) and continues[n] and entries[n] != exits[n - 1]:
+                entries[n] = exits[n - 1]
+                phrases[n], exits[n] = self._parse_one(blocks[:, n], int(entries[n]), opening)
+                n += 1
+        return phrases
+
+    def _parse_all(
+        self, blocks: np.ndarray, states: np.ndarray, opening: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(blocks.shape[1], np.int32)
+        for row in blocks:
             codes = self.codes.take(row)
             moves = self.slots.take(states + codes)
             ended = moves.astype(np.uint8) != codes
             states = np.where(ended, opening.take(codes), moves) >> 8
             phrases += ended
-        return phrases
+        return phrases, states
+
+    def _parse_one(self, block: np.ndarray, state: int, opening: np.ndarray) -> tuple[int, int]:
+        phrases = 0
+        for code in self.codes.take(block).tolist():
+            if (move := self.slots.item(state + code)) & 255 != code:
+                phrases, move = phrases + 1, opening.item(code)
+            state = move >> 8
+        return phrases, state
 
 
 def build_automaton(text: bytes) -> SuffixAutomaton:

@@ -22,11 +22,26 @@ def greedy_phrases(text, sample):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text("abé ", min_size=1, max_size=80), st.text("abcé ", min_size=1, max_size=60))
-def test_automaton_parses_like_substring_search(sample, text):
-    column = np.frombuffer(text.encode(), np.uint8)[:, None]
-    counted = build_automaton(sample.encode()).count_phrases(column)
-    assert counted.tolist() == [greedy_phrases(text.encode(), sample.encode())]
+@given(
+    st.text("abé ", min_size=1, max_size=80),
+    st.text("abcé ", min_size=1, max_size=60),
+    st.integers(1, 60),
+)
+def test_automaton_parses_like_substring_search(sample, text, block):
+    padded = text.encode() + bytes(-len(text.encode()) % block)
+    columns = np.frombuffer(padded, np.uint8).reshape(-1, block).T
+    continues = np.arange(columns.shape[1]) > 0
+    counted = build_automaton(sample.encode()).count_phrases(columns, continues)
+    assert counted.sum() == greedy_phrases(padded, sample.encode())
+
+
+def test_phrases_run_on_through_texts_of_many_blocks(spark):
+    sample = f" {prose(0, 2000)} {'ab' * 350}a ".encode()
+    texts = [prose(0, 1500), "ab" * 4000, *(prose(n, 150 * n) for n in range(1, 9))]
+    found = identify_language(documents(spark, enumerate(texts)), {"aa": build_automaton(sample)})
+    spaced = (f" {text} ".encode() for text in texts)
+    expected = [len(text) / greedy_phrases(text, sample) for text in spaced]
+    assert [row.mean_match for row in found.orderBy("doc_id").collect()] == expected
 
 
 def test_a_small_sample_holds_its_own_against_a_large_one(spark):
@@ -41,7 +56,10 @@ def test_a_small_sample_holds_its_own_against_a_large_one(spark):
 def test_the_whole_text_decides(spark):
     models = learn_languages(documents(spark, [(0, prose(0, 500, k), k) for k in ("aa", "bb")]))
     mixed = documents(spark, [(1, f"{prose(1, 3000)} {prose(1, 9000, 'bb')}")])
-    assert rows_of(identify_language(mixed, models), "lang_pred") == [("bb",)]
+    clear = documents(spark, [(2, prose(2, 12_000, "bb"))])
+    unsure, sure = (identify_language(docs, models).first() for docs in (mixed, clear))
+    assert unsure.lang_pred == sure.lang_pred == "bb"
+    assert 1 - unsure.score > 10 * (1 - sure.score) > 1e-6
 
 
 def test_a_tie_goes_to_the_first_name(spark):
