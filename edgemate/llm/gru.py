@@ -34,6 +34,21 @@ class Layers(NamedTuple):
     outward: np.ndarray
 
 
+class Adam:
+    """Weights in training, with the running moments of their gradients (Kingma and Ba, 2015)."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights, self._updates = weights.copy(), 0
+        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+
+    def update(self, gradient: np.ndarray, learning_rate: float) -> None:
+        self._updates += 1
+        fast, slow = ((1 - decay) / (1 - decay**self._updates) for decay in ADAM_DECAYS)
+        self._mean += fast * (gradient - self._mean)
+        self._square += slow * (gradient * gradient - self._square)
+        self.weights -= learning_rate * self._mean / (np.sqrt(self._square) + 1e-6)
+
+
 class _Output(NamedTuple):
     """Both softmaxes at each place of a window, with the places in ``order`` of their targets."""
 
@@ -53,7 +68,7 @@ class Gru:
     """
 
     hidden: int = 16
-    classes: int = 24
+    classes: int = 32
     window: int = 16
     learning_rate: float = 0.01
 
@@ -78,22 +93,18 @@ class Gru:
         net.inward[0] += np.linspace(-3, 1, self.hidden)
         return weights
 
-    def train(self, weights: np.ndarray, stream: np.ndarray, lanes: int) -> None:
-        """One pass of truncated backpropagation, with Adam, over whole documents end to end.
+    def train(self, optimizer: Adam, stream: np.ndarray, lanes: int) -> None:
+        """One pass of truncated backpropagation over documents end to end.
 
         The stream is cut into ``lanes`` that advance together, one window per update.
         """
-        shape = lanes, -(-len(stream) // lanes)
+        shape, weights = (lanes, -(-len(stream) // lanes)), optimizer.weights
         inputs, targets = (np.resize(each, shape).T.copy() for each in (np.roll(stream, 1), stream))
         state = np.zeros((lanes, self.hidden), weights.dtype)
-        mean, square = np.zeros_like(weights), np.zeros_like(weights)
-        for update, start in enumerate(range(0, len(inputs), self.window), 1):
+        for start in range(0, len(inputs), self.window):
             steps = slice(start, start + self.window)
             gradient, state = self.gradient(weights, inputs[steps], targets[steps], state)
-            fast, slow = ((1 - decay) / (1 - decay**update) for decay in ADAM_DECAYS)
-            mean += fast * (gradient - mean)
-            square += slow * (gradient * gradient - square)
-            weights -= self.learning_rate * mean / (np.sqrt(square) + 1e-6)
+            optimizer.update(gradient, self.learning_rate)
 
     def log_likelihoods(
         self, weights: np.ndarray, stream: np.ndarray, offsets: np.ndarray

@@ -7,17 +7,18 @@ The network predicts the next symbol. Within a symbol that several words share,
 share of its smoothed count, so the model is a distribution over the full vocabulary, however
 large that is.
 
-Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): in each round, every task
-trains a copy of the weights on its documents, and the copies are averaged. Each document is
-trained on in exactly one round. The weights depend on how the corpus is partitioned.
+Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): in each round, copies of
+the weights are trained side by side and then averaged. A seeded hash deals each document to one
+copy of one round, and orders it there. Every copy follows the same course, whose batches widen
+as it goes, so neither the partitioning nor the size of Arrow batches changes a weight.
 
 Defined cases: a null text is empty, and an empty text is its end token. Repeated rows are
-trained on and scored each time, and ids are only passed through. With nothing to train on, all
+trained on and scored each time, and ids only enter that hash. With nothing to train on, all
 symbols are equally likely.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from edgemate.functions.hashing import DEFAULT_SEED
 from edgemate.llm.batches import bounded_slices, flat_bytes
-from edgemate.llm.gru import Gru
+from edgemate.llm.gru import Adam, Gru
 from edgemate.llm.vocabulary import SYMBOL, Vocabulary
 from edgemate.plans.checkpoints import Counted
 from edgemate.plans.joins import shuffle_lookup, shuffled_side
@@ -39,11 +40,10 @@ from edgemate.plans.tasks import send_with_tasks
 ROUND_GROWTH = 4
 # The copies are summed by this many tasks, and only those sums are collected.
 MIXING_TASKS = 16
-# A copy that sees little text learns little, so a short round uses fewer tasks.
-MIN_TOKENS_PER_TASK = 2**22
-# A task's text is cut into as many parallel lanes as leave it about this many updates.
-UPDATES_PER_TASK = 256
-MIN_LANES, MAX_LANES = 16, 1024
+# They are summed as whole numbers of these parts, so that the order of the sum does not matter.
+PARTS_PER_UNIT = 2**40
+# A copy makes so many updates with each width of its course, and all others with the last.
+UPDATES_PER_WIDTH = 64
 SYMBOL_BYTES = 32 * 2**20
 
 
@@ -59,18 +59,28 @@ def train_language_model(
     vocabulary: Vocabulary,
     network: Gru = Gru(),
     rounds: int = 3,
+    tokens_per_copy: int = 2**21,
+    lanes: Sequence[int] = (16, 32, 64, 128, 256, 512),
     seed: int = DEFAULT_SEED,
 ) -> LanguageModel:
-    """Train on every token of the ``encode_documents`` rows that ``vocabulary`` was counted on."""
+    """Train on every token of the ``encode_documents`` rows that ``vocabulary`` was counted on.
+
+    Args:
+        network: its ``classes`` set the number of symbols, which the vocabulary must share.
+        tokens_per_copy: a round has as many copies as leave each at most so many on average.
+        lanes: the course of a copy: into how many parallel lanes its text is cut, step by step.
+    """
     weights = network.initial_weights(vocabulary.lexicon.mass, seed)
     lots = ROUND_GROWTH ** (rounds - 1)
-    lot = F.pmod(F.xxhash64(F.lit(seed), "symbols"), F.lit(lots))
+    drawn = encoded.select(F.xxhash64(F.lit(seed), "doc_id", "symbols").alias("draw"), "symbols")
     for start, stop in pairwise([0, *(ROUND_GROWTH**number for number in range(rounds))]):
-        tokens = vocabulary.tokens * (stop - start) // lots
-        tasks = tokens // MIN_TOKENS_PER_TASK + 1
-        lanes = np.clip(tokens // (tasks * network.window * UPDATES_PER_TASK), MIN_LANES, MAX_LANES)
-        share = encoded.select("symbols").where(lot.between(start, stop - 1))
-        weights = _train_round(share.coalesce(tasks), network, weights, lanes)
+        copies = vocabulary.tokens * (stop - start) // (lots * tokens_per_copy) + 1
+        dealt = (
+            drawn.where(F.pmod("draw", F.lit(lots)).between(start, stop - 1))
+            .repartitionById(copies, F.pmod(F.hash("draw"), F.lit(copies)))
+            .sortWithinPartitions("draw", "symbols")
+        )
+        weights = _train_round(dealt, network, weights, lanes, max(vocabulary.tokens, 1))
     return LanguageModel(network, weights, vocabulary)
 
 
@@ -119,34 +129,52 @@ def _stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.view(SYMBOL), offsets // SYMBOL.itemsize
 
 
-def _train_round(share: DataFrame, network: Gru, start: np.ndarray, lanes: int) -> np.ndarray:
-    """The mean of the tasks' trained weights, each counting by its number of tokens."""
+def _course(
+    streams: Iterable[np.ndarray], lanes: Sequence[int], window: int
+) -> Iterator[tuple[np.ndarray, int]]:
+    """A copy's symbols, cut anew into the stretches of its course, each with its lanes."""
+    widths, pending = iter(lanes), np.zeros(0, SYMBOL)
+    width = next(widths)
+    for stream in streams:
+        pending = np.concatenate([pending, stream])
+        while len(pending) >= (size := width * window * UPDATES_PER_WIDTH):
+            yield pending[:size], width
+            pending, width = pending[size:], next(widths, width)
+    if len(pending):
+        yield pending, width
+
+
+def _train_round(
+    dealt: DataFrame, network: Gru, start: np.ndarray, lanes: Sequence[int], all_tokens: int
+) -> np.ndarray:
+    """The mean of one trained copy per partition, each counting by its number of tokens."""
+    parts_per_token = PARTS_PER_UNIT / all_tokens
 
     def weighted(tokens: int, total: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"tokens": [tokens], "total": [total.tobytes()]})
+        return pa.record_batch({"tokens": [tokens], "total": [total.astype(np.int64).tobytes()]})
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, tokens = start.copy(), 0
-        for batch in bounded_slices(batches, "symbols", SYMBOL_BYTES):
-            stream, _ = _stream(batch)
-            network.train(weights, stream, lanes)
+        optimizer, tokens = Adam(start), 0
+        for stream, width in _course((_stream(each)[0] for each in batches), lanes, network.window):
+            network.train(optimizer, stream, width)
             tokens += len(stream)
-        if tokens:
-            yield weighted(tokens, tokens * weights.astype(np.float64))
+        yield weighted(tokens, tokens * parts_per_token * optimizer.weights.astype(np.float64))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, total = 0, np.zeros(len(start))
+        tokens, total = 0, np.zeros(len(start), np.int64)
         for batch in batches:
             tokens += sum(batch["tokens"].to_pylist())
-            total += sum(np.frombuffer(each.as_buffer()) for each in batch["total"])
-        yield weighted(tokens, total)
+            total += sum(np.frombuffer(each.as_buffer(), np.int64) for each in batch["total"])
+        if tokens:
+            yield weighted(tokens, total)
 
     schema = "tokens long, total binary"
-    copies = share.mapInArrow(train, schema).repartition(MIXING_TASKS)
+    copies = dealt.mapInArrow(train, schema).repartition(MIXING_TASKS)
     sums = copies.mapInArrow(add_up, schema).collect()
     if not (tokens := sum(row.tokens for row in sums)):
         return start
-    return (sum(np.frombuffer(row.total) for row in sums) / tokens).astype(np.float32)
+    total = sum(np.frombuffer(row.total, np.int64) for row in sums)
+    return (total / (tokens * parts_per_token)).astype(np.float32)
 
 
 send_with_tasks(__name__)

@@ -4,12 +4,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from edgemate import llm
 from edgemate.llm import queries
 from edgemate.llm.batches import offsets_of
 from edgemate.llm.gru import END, Gru
+from edgemate.llm.language_model import LanguageModel
 from tests.llm.corpus import documents, lowered_words, odd_rows, prose
 
 SMALL = Gru(hidden=4, classes=3)
@@ -96,6 +98,30 @@ def test_model_learns_word_order(spark):
     assert fluent.perplexity < 2 and shuffled.perplexity > 12
 
 
+def test_neither_partitions_nor_batches_change_a_weight(spark, configure):
+    docs = documents(spark, [(n, prose(n, 10 * n)) for n in range(150)])
+    vocabulary = llm.count_vocabulary(docs, SMALL.symbols)
+    encoded, options = llm.encode_documents(docs, vocabulary), {"tokens_per_copy": 30_000}
+    first = llm.train_language_model(encoded, vocabulary, SMALL, **options)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    second = llm.train_language_model(encoded.repartition(7), vocabulary, SMALL, **options)
+    assert np.array_equal(first.weights, second.weights)
+
+
+def test_score_equals_the_model_applied_token_by_token(spark):
+    texts = [prose(n, 150) for n in range(6)]
+    counts = Counter(token for text in texts[:4] for token in [*text.split(), "END"])
+    vocabulary = llm.count_vocabulary(documents(spark, enumerate(texts[:4])), SMALL.symbols, 20)
+    model, expected = LanguageModel(SMALL, random_weights(), vocabulary), []
+    for tokens in ([*text.split(), "END"] for text in texts):
+        symbols, _ = vocabulary.lexicon.look_up(pa.array(tokens))
+        shares = [counts[token] + 1 for token in tokens] / vocabulary.lexicon.mass[symbols]
+        expected.append((step_by_step(model.weights, symbols) + np.log(shares).sum()) / np.log(10))
+    encoded = llm.encode_documents(documents(spark, enumerate(texts)), vocabulary)
+    scored = llm.score_documents(encoded, model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(expected)
+
+
 def test_each_symbol_divides_its_probability_among_its_words(spark):
     docs = documents(spark, [(n, prose(n, 200)) for n in range(10)])
     vocabulary = llm.count_vocabulary(docs, SMALL.symbols, frequent_words=20)
