@@ -22,10 +22,10 @@ are never joined on, so one that occurs in every document costs one shuffled row
 
 Defined cases: a chunk with fewer than two lines that hold a word always stays, and so do null
 and empty texts. Null ids come last. Rows with the same id and text count as one document and
-get the same result.
+get the same result. A minimum that ties counts at every ``radius + 1``-th line of its stretch, so
+a run of equal lines falls into equal chunks.
 """
 
-import operator
 from collections.abc import Callable
 from functools import reduce
 
@@ -109,8 +109,8 @@ def _chunk_starts(worded: Column, window: int, radius: int, breaks: Column | Non
 
     def minima(rolled: Column) -> Column:
         def is_lowest(i: Column) -> Column:
-            others = (rolled[i + step] for step in range(-radius, radius + 1) if step)
-            return reduce(operator.and_, (rolled[i] < other for other in others))
+            others = F.least(*(rolled[i + step] for step in range(-radius, radius + 1) if step))
+            return F.when(i % (radius + 1) == 0, rolled[i] <= others).otherwise(rolled[i] < others)
 
         return F.filter(indexes(F.size(rolled) - radius, radius + 1), is_lowest)
 

@@ -26,7 +26,8 @@ def cut_at_minima(lines):
     # Flipping the top bit orders unsigned numbers like Spark's signed ones.
     rolled = [new ^ (old << 1 | old >> 63) % 2**64 ^ 2**63 for old, new in pairwise(hashes)]
     inner = range(2, len(lines) - 1)
-    return split_at(lines, [i for i in inner if rolled[i - 1] > rolled[i] < rolled[i + 1]])
+    starts = [i for i in inner if rolled[i] + i % 2 <= min(rolled[i - 1], rolled[i + 1])]
+    return split_at(lines, starts)
 
 
 def placed_chunks(lines, breaks):
@@ -149,8 +150,29 @@ def test_texts_are_shuffled_straight_from_the_scan_only(spark, configure, corpus
     assert not re.search(r"Exchange.*\n(.*Project.*\n)*.*Join", plan)
 
 
-def test_odd_rows_without_repeated_chunks_are_left_alone(odd_docs):
-    expected = in_order(row[:2] for row in odd_rows())
+def test_runs_of_one_line_keep_only_their_first_chunks(spark):
+    docs = documents(spark, [(n, "\n".join(["same line here"] * n)) for n in range(40, 44)])
+    left = dedup_lines(docs).selectExpr("doc_id", "n_lines - n_removed_lines")
+    assert rows_of(left) == [(40, 2), (41, 3), (42, 0), (43, 0)]
+
+
+def test_query_removes_the_passages_that_a_search_without_chunks_finds(spark, corpus_dir, corpus):
+    result = dict(rows_of(queries.deduplicated_lines(spark, corpus_dir), "doc_id", "text"))
+    seen, repeated, caught = set(), 0, 0
+    for doc_id, row in sorted(corpus.items()):
+        lines, later = list(filter(words, row["text"].split("\n"))), set()
+        for i, pair in enumerate(pairwise(lines)):
+            later |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        removed = Counter(lines) - Counter(result[doc_id].split("\n"))
+        assert removed <= Counter(lines[i] for i in later)
+        repeated, caught = repeated + len(later), caught + removed.total()
+    assert caught >= 0.9 * repeated
+
+
+def test_odd_rows_lose_only_their_repeated_chunks(odd_docs):
+    shortened = {"same line here\n" * 40: "same line here\nsame line here"}
+    expected = in_order((row[0], shortened.get(row[1], row[1])) for row in odd_rows())
     assert rows_of(dedup_lines(odd_docs), "doc_id", "text") == expected
     kept = drop_repeated_chunks(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
