@@ -1,11 +1,15 @@
 """The default templates of the licence scan: notices, standard headers and short licence texts."""
 
+import re
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """``required`` phrases of two words or more tell the licence from its relatives."""
+
     license: str
     text: str
+    required: tuple[str, ...] = ()
 
 
 # Wordings of one-sentence notices. Each is combined with each name below.
@@ -15,31 +19,47 @@ NOTICE_WORDINGS = (
     "Distributed under {}",
     "This work is licensed under {}",
 )
+SPDX_TAG = "SPDX-License-[Identifier: {}]"
 
-# Common licences by SPDX identifier, as notices name them.
+# Common licences by SPDX identifier, as notices name them. Brackets mark the required phrases.
 LICENSE_NAMES = {
-    "AGPL-3.0": "the GNU Affero General Public License, version 3",
-    "Apache-2.0": "the Apache License, Version 2.0",
-    "BSD-2-Clause": "the BSD 2-Clause License",
-    "BSD-3-Clause": "the BSD 3-Clause License",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
-    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
-    "CC-BY-ND-4.0": "CC BY-ND 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
-    "CC0-1.0": "CC0 1.0",
-    "GPL-2.0": "the GNU General Public License, version 2",
-    "GPL-3.0": "the GNU General Public License, version 3",
-    "ISC": "the ISC License",
-    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
-    "MIT": "the MIT License",
-    "MPL-2.0": "the Mozilla Public License, version 2.0",
+    "AGPL-3.0": "the GNU [Affero General] Public License, [version 3]",
+    "Apache-1.1": "the [Apache License], Version [1.1]",
+    "Apache-2.0": "the [Apache License], Version [2.0]",
+    "BSD-2-Clause": "the [BSD 2-Clause] License",
+    "BSD-3-Clause": "the [BSD 3-Clause] License",
+    "CC-BY-4.0": "[CC BY 4.0]",
+    "CC-BY-NC-4.0": "[CC BY-NC 4.0]",
+    "CC-BY-NC-ND-4.0": "[CC BY-NC-ND 4.0]",
+    "CC-BY-NC-SA-4.0": "[CC BY-NC-SA 4.0]",
+    "CC-BY-ND-4.0": "[CC BY-ND 4.0]",
+    "CC-BY-SA-4.0": "[CC BY-SA 4.0]",
+    "CC0-1.0": "[CC0 1.0]",
+    "GPL-1.0": "the [GNU General] Public License, [version 1]",
+    "GPL-2.0": "the [GNU General] Public License, [version 2]",
+    "GPL-3.0": "the [GNU General] Public License, [version 3]",
+    "ISC": "the [ISC License]",
+    "LGPL-2.1": "the GNU [Lesser General] Public License, version [2.1]",
+    "LGPL-3.0": "the GNU [Lesser General] Public License, [version 3]",
+    "MIT": "the [MIT License]",
+    "MPL-1.1": "the [Mozilla Public] License, version [1.1]",
+    "MPL-2.0": "the [Mozilla Public] License, version [2.0]",
+}
+
+# The full names of the Creative Commons licences, which stand in any wording.
+COMMONS_NAME = "Creative [Commons {} 4.0] International License"
+COMMONS_TERMS = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
 }
 
 # The published standard headers and licence texts, without their copyright lines.
 APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+Licensed under the [Apache License], [Version 2.0] (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License
@@ -48,18 +68,18 @@ or implied. See the License for the specific language governing permissions and
 the License.
 """
 
-GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {version} of
-the License, or (at your option) any later version.
+GNU_HEADER = """
+This program is free software: you can redistribute it and/or modify it under the terms of the
+[GNU {kind}] Public License as published by the Free Software Foundation, either [version {version}]
+of the License, or (at your option) any later version.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-General Public License for more details.
+{kind} Public License for more details.
 """
 
 MPL_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
-the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+This Source Code Form is subject to the terms of the [Mozilla Public] License, [v. 2.0]. If a copy
+of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
 BSD_TEXT = """
@@ -113,17 +133,27 @@ DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
 OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
+
+def _marked(identifier: str, text: str) -> Template:
+    return Template(identifier, re.sub(r"[][]", "", text), tuple(re.findall(r"\[(.*?)]", text)))
+
+
 DEFAULT_TEMPLATES = (
     *(
-        Template(identifier, wording.format(name))
+        _marked(identifier, wording.format(name))
         for identifier, name in LICENSE_NAMES.items()
         for wording in NOTICE_WORDINGS
     ),
+    *(_marked(identifier, SPDX_TAG.format(identifier)) for identifier in LICENSE_NAMES),
+    *(_marked(name, COMMONS_NAME.format(terms)) for name, terms in COMMONS_TERMS.items()),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-    Template("Apache-2.0", APACHE_HEADER),
-    Template("GPL-2.0", GPL_HEADER.format(version=2)),
-    Template("GPL-3.0", GPL_HEADER.format(version=3)),
-    Template("MPL-2.0", MPL_HEADER),
+    _marked("Apache-2.0", APACHE_HEADER),
+    _marked("GPL-2.0", GNU_HEADER.format(kind="General", version="2")),
+    _marked("GPL-3.0", GNU_HEADER.format(kind="General", version="3")),
+    _marked("LGPL-2.1", GNU_HEADER.format(kind="Lesser General", version="2.1")),
+    _marked("LGPL-3.0", GNU_HEADER.format(kind="Lesser General", version="3")),
+    _marked("AGPL-3.0", GNU_HEADER.format(kind="Affero General", version="3")),
+    _marked("MPL-2.0", MPL_HEADER),
     Template("BSD-2-Clause", BSD_TEXT.format(third_clause="")),
     Template("BSD-3-Clause", BSD_TEXT.format(third_clause=BSD_THIRD_CLAUSE)),
     Template("ISC", ISC_TEXT),

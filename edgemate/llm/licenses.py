@@ -6,12 +6,16 @@ end at either cut nearest to its own length. It is also compared with a window o
 from each of those bigrams. So a notice is found inside a long document or a longer sentence just
 as a licence file is found as a whole.
 
+The coefficient would forgive another name or version. A passage therefore counts only if it has
+the template's required phrases, and does not go on from a version such as 2 to a minor one.
+
 A coefficient of ``t`` needs at least ``t / (2 - t)`` of a template's bigrams. That size bound
 rules out nearly every template for nearly every document before a passage is looked at. The scan
 is a built-in expression of one row, with no shuffle.
 """
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +26,11 @@ from edgemate.llm.expressions import between, indexes, let, ngrams, once, terms_
 from edgemate.llm.license_templates import DEFAULT_TEMPLATES, Template
 
 CUT = r"\n|[.!?]\s"
-CATALOGUE = "array<struct<license: string, length: int, bigrams: array<string>, least: double>>"
+CATALOGUE = (
+    "array<struct<license: string, length: int, bigrams: array<string>, least: double,"
+    " required: array<string>, excluded: array<string>>>"
+)
+MAJOR_VERSION = re.compile(r"(?<= )[0-9]+$")
 ROUNDING_SLACK = 1e-9
 
 
@@ -73,18 +81,21 @@ def _catalogue(
     spark: SparkSession, templates: Sequence[Template], threshold: float
 ) -> tuple[Column, list[str]]:
     """The templates as a constant, normalised exactly like documents, and all of their bigrams."""
-    given = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    listed = [{**each._asdict(), "excluded": _minor_versions(each)} for each in templates]
+    fields = "license: string, text: string, required: array<string>, excluded: array<string>"
+
+    def bigrams(text: Column) -> Column:
+        return F.array_distinct(ngrams(terms_of(_normalised(text)), 2))
+
     entries = (
         spark.range(1)
-        .select(F.explode(given).alias("given"))
-        .select(
-            F.col("given")[0].alias("license"),
-            terms_of(_normalised(F.col("given")[1])).alias("terms"),
-        )
+        .select(F.inline(F.from_json(F.lit(json.dumps(listed)), f"array<struct<{fields}>>")))
         .select(
             "license",
-            F.size("terms").alias("length"),
-            F.array_distinct(ngrams(F.col("terms"), 2)).alias("bigrams"),
+            F.size(terms_of(F.col("text"))).alias("length"),
+            bigrams(F.col("text")).alias("bigrams"),
+            F.flatten(F.transform("required", bigrams)).alias("required"),
+            "excluded",
         )
         .where("length > 1")
         .withColumn("least", F.size("bigrams") * (threshold / (2 - threshold)) - ROUNDING_SLACK)
@@ -94,16 +105,27 @@ def _catalogue(
     return constant, sorted({bigram for entry in entries for bigram in entry.bigrams})
 
 
+def _minor_versions(template: Template) -> list[str]:
+    """The bigrams that would turn a required major version into another one."""
+    majors = (major for phrase in template.required for major in MAJOR_VERSION.findall(phrase))
+    return [f"{major} {minor}" for major in majors for minor in range(1, 10)]
+
+
 def _within_size_bounds(catalogue: Column, shared: Column) -> Column:
     """The templates of which the whole text has enough bigrams. Sizes are compared first."""
 
     def may_match(template: Column) -> Column:
         overlap = F.size(F.array_intersect(template["bigrams"], shared))
-        return (F.size(shared) >= template["least"]) & (overlap >= template["least"])
+        is_large = (F.size(shared) >= template["least"]) & (overlap >= template["least"])
+        return is_large & _has_required(shared, template)
 
     return F.filter(catalogue, may_match)
 
 
+def _has_required(bigrams: Column, template: Column) -> Column:
+    return F.forall(template["required"], lambda bigram: F.array_contains(bigrams, bigram))
+
+
 def _layout(text: Column) -> Column:
     """``segment_of`` each term, and the ``cuts``: where each segment starts and the last ends."""
     lengths = F.transform(F.split(text, CUT), lambda segment: F.size(terms_of(segment)))
@@ -129,8 +151,11 @@ def _best_passage(template: Column, layout: Column) -> Column:
     def compare(start: Column, stop: Column) -> Column:
         def rate(passage: Column) -> Column:
             total = F.size(passage) + F.size(template["bigrams"])
+            with_next = F.array_append(passage, F.coalesce(F.get(bigrams, stop - 1), F.lit("")))
+            is_other = F.arrays_overlap(with_next, template["excluded"])
+            shared = F.size(F.array_intersect(passage, template["bigrams"]))
             return let(
-                2 * F.size(F.array_intersect(passage, template["bigrams"])),
+                F.when(_has_required(passage, template) & ~is_other, 2 * shared).otherwise(0),
                 lambda agreeing: F.struct(
                     (agreeing / total).alias("dice"),
                     (-start).alias("earliness"),

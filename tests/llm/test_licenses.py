@@ -1,5 +1,8 @@
+import random
 import re
 import textwrap
+from bisect import bisect_left
+from itertools import accumulate
 
 import pytest
 
@@ -44,6 +47,65 @@ def test_a_notice_is_found_inside_a_longer_sentence(spark):
     assert unrelated.license is None
 
 
+def test_a_neighbouring_name_or_version_is_not_forgiven(spark):
+    # These notices are made up for the test, and the last five name licences without a template.
+    expected = {
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under the GNU General Public License, version 1": "GPL-1.0",
+        "This work is licensed under the GNU General Public License, version 3.0": "GPL-3.0",
+        "This work is licensed under the Mozilla Public License, version 1.1": "MPL-1.1",
+        "This work is licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "Shared under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "This work is licensed under the GNU General Public License, version 4": None,
+        "This work is licensed under the GNU General Public License, version 2.5": None,
+        "This work is licensed under the Apache License, Version 1.0": None,
+        "This work is licensed under CC BY-NC-SA 3.0": None,
+        "SPDX-License-Identifier: BSD-4-Clause": None,
+    }
+    assert [row.license for row in scan(spark, expected)] == list(expected.values())
+
+
+def plain_matches(text, templates, threshold):
+    """Every template against every passage of a text whose lines are its segments."""
+    own, found = text.split(), []
+    cuts = [0, *accumulate(len(line.split()) for line in text.split("\n"))]
+    for name, wording, required in templates:
+        wanted, length, spans = set(ngrams(wording.split(), 2)), len(wording.split()), []
+        for hit in (i for i, bigram in enumerate(ngrams(own, 2)) if bigram in wanted):
+            start, stop = max(cut for cut in cuts if cut <= hit), min(hit + length, len(own))
+            after = bisect_left(cuts, min(start + length, len(own)))
+            spans += [(start, cuts[after - 1]), (start, cuts[after]), (max(stop - length, 0), stop)]
+        rated = [(0,)]
+        for start, stop in spans:
+            passage = set(ngrams(own[start:stop], 2))
+            agreeing, total = 2 * len(passage & wanted), len(passage) + len(wanted)
+            if passage.issuperset(required):
+                rated.append((agreeing / total, -start, 2 * agreeing - total, stop))
+        if max(rated)[0] >= threshold:
+            score, earliness, evidence, stop = max(rated)
+            found.append((-evidence, -score, -earliness, name, stop))
+    for match in sorted(found):
+        _, score, start, name, stop = match
+        if not any(x[2] < stop and start < x[4] and x[:4] < match[:4] for x in found):
+            yield name, -score, start, stop - start
+
+
+def test_scan_equals_comparing_every_template_with_every_passage(spark):
+    rng = random.Random(0)
+
+    def line(least):
+        return " ".join(rng.choices("abcde", k=rng.randint(least, 8)))
+
+    wordings = [line(3) for _ in range(8)]
+    templates = [Template(f"t{n}", text, (text[:3],) * (n % 2)) for n, text in enumerate(wordings)]
+    templates.append(Template("a twin", wordings[0]))
+    texts = ["\n".join(line(1) for _ in range(rng.randint(1, 4))) for _ in range(400)]
+    expected = [list(plain_matches(text, templates, 0.6)) for text in texts]
+    assert [list(map(tuple, row.matches)) for row in scan(spark, texts, templates, 0.6)] == expected
+    assert 100 < sum(map(bool, expected)) < 380
+
+
 def test_layout_and_spelling_do_not_matter_and_edits_lower_the_coefficient(spark):
     respelt = MIT_TEXT.upper().replace("LICENSE", "LICENCE")
     comment = textwrap.indent(textwrap.fill(respelt, 30), "# ")
