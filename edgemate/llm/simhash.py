@@ -20,8 +20,8 @@ from edgemate.llm.documents import document_key, keyed_rows
 from edgemate.llm.expressions import ascii_lower, shingles, words_of
 from edgemate.llm.hamming import hamming_forest
 from edgemate.operators.components import connected_components
-from edgemate.plans.checkpoints import store
-from edgemate.plans.joins import shuffle_lookup
+from edgemate.plans.checkpoints import Counted, store
+from edgemate.plans.joins import join_side, shuffle_lookup
 from edgemate.plans.tasks import send_with_tasks
 
 HASHES_PER_STEP = 2**15
@@ -41,11 +41,20 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, **index_options: int
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: one with its least id."""
+    """Exactly one row of each group of ``near_duplicate_groups``: one with its least id.
+
+    The texts are not shuffled as long as the keys of the rows that go fit a broadcast.
+    """
     grouped = _with_leaders(docs, shingle_words, max_distance, **index_options)
-    leaders = grouped.where("key = leader").select("key").distinct()
-    rows = keyed_rows(docs).dropDuplicates(["key"])
-    return rows.join(leaders, "key", "left_semi").select("row.*")
+    tally = grouped.groupBy("key", F.expr("key = leader AS stays")).count()
+    affected = store(tally.where("count > 1 OR NOT stays"), repeated="count_if(stays)")
+    rows = keyed_rows(docs)
+    kept = rows.join(join_side(affected), "key", "left_anti")
+    if affected.totals["repeated"]:
+        repeated = Counted(affected.df.where("stays"), affected.totals["repeated"])
+        copies = rows.join(join_side(repeated), "key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
