@@ -3,16 +3,24 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder, which
 holds the ``labels`` and the ``benchmark``. All but the last return the columns that they were
 given, whatever their names, and no documents give an empty result.
+
+Each stage judges the texts as it gets them. So a near copy of several lines loses the lines that it
+shares before fingerprints are taken, and its own lines stay as a document. And a repeated passage
+stays only in its first holder, so it leaves the corpus if a later stage drops that document.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgemate import llm
 from edgemate.llm.queries import corpus_table, packing_layout
-from edgemate.plans.checkpoints import checkpoint_scope
+from edgemate.plans.checkpoints import Counted, checkpoint_scope
 from edgemate.plans.files import work_folder
 
+logger = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules, or rules learned from the labelled documents, reject.
@@ -69,11 +77,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder for the next."""
-    rows = corpus_table(spark, sf_dir)
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    A result is deleted from the shared folder once the next one is written.
+    """
+    kept = Counted(corpus_table(spark, sf_dir), 0)
     for name, stage in STAGES:
         path = work_folder(spark, name)
         with checkpoint_scope():
-            stage(spark, rows, sf_dir).write.parquet(path)
-        rows = spark.read.parquet(path)
-    return rows
+            stage(spark, kept.df, sf_dir).write.parquet(path)
+        kept.release()
+        written = spark.read.parquet(path)
+        kept = Counted(written, written.count(), path=path)
+        logger.info("%s: %d rows", name, kept.rows)
+    return kept.df

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from edgemate import llm
+from edgemate.plans import files
 from tests.llm.corpus import documents, paragraphs, prose, rows_of
 
 ITEM = prose("item", 30)
@@ -25,7 +26,9 @@ TEXTS = {
     42: lines(paragraphs(3, 5)),
     50: ONE_LINE,
     51: ONE_LINE.replace(" ", "  ") + " more",
+    52: lines(paragraphs(4, 5), paragraphs(52, 2)),
     60: lines(paragraphs(60, 3), [ITEM]),
+    61: lines(paragraphs(61, 2), paragraphs(60, 3)),
 }
 
 
@@ -55,7 +58,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, enco
         left -= set(removed)
         assert sorted(row.doc_id for row in result.collect()) == sorted(left)
     final = {row.doc_id: row for row in filtered[-1].collect()}
-    assert {doc_id for doc_id, row in final.items() if row.text != TEXTS[doc_id]} == {41}
+    assert {doc_id for doc_id, row in final.items() if row.text != TEXTS[doc_id]} == {41, 52, 61}
+    # A near copy keeps its own lines, and so does a text whose passage went with its first holder.
+    assert all(final[doc_id].text == lines(paragraphs(doc_id, 2)) for doc_id in (52, 61))
     assert all(row.n_chars == len(row.text) for row in final.values())
     tokens = dict(rows_of(packed.groupBy("doc_id").sum("length")))
     assert tokens == {doc_id: len(encode(row.text)) + 1 for doc_id, row in final.items()}
@@ -70,7 +75,10 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, tmp_path, odd_docs):
 
 def test_no_documents(spark, tmp_path, no_docs):
     write_tables(spark, tmp_path, no_docs)
+    before = set(files.children(spark, files.shared_folder(spark)))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    (left,) = set(files.children(spark, files.shared_folder(spark))) - before
+    assert left.startswith("packing")
 
 
 @pytest.mark.parametrize("scan", [llm.scan_licenses, lambda docs: llm.judge_quality(docs, ())])
