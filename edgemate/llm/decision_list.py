@@ -2,6 +2,9 @@
 
 A rule is a conjunction of thresholds. It is grown on two thirds of the examples, pruned on the
 other third, and the examples that it covers are then set aside before the next rule is grown.
+
+Of cuts with the same gain, a feature offers its lowest threshold. Between such offers the widest
+relative gap wins, then the first feature, and then "above".
 """
 
 import operator

@@ -44,17 +44,17 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items``, ``item_id`` and ``containment``.
+    """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the most fully contained item.
 
-    The last two describe the most fully contained item, the least among equals, and are null for
-    a clean document.
+    That is the least among equals, with its ``item_id``, its ``containment`` and its length in
+    ``item_terms``, which tells a leak from a chance phrase. All three are null for a clean row.
     """
     found = (
         _leaks(docs, items, shingle_words, threshold)
         .groupBy("key")
         .agg(
             F.count("*").alias("n_items"),
-            F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id"),
+            F.min(F.struct(-F.col("containment"), "item_id", "item_terms")).alias("best"),
             F.max("containment").alias("containment"),
         )
     )
@@ -65,8 +65,9 @@ def flag_contaminated(
             "key.doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
             F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            "item_id",
+            "best.item_id",
             "containment",
+            "best.item_terms",
         )
     )
 
@@ -80,12 +81,13 @@ def drop_contaminated(
 
 
 def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """``(key, item_id, containment)``."""
+    """``(key, item_id, item_terms, containment)``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.select(document_key(), "text")
-    item = F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item")
-    items, terms = items.select(item, "text").distinct(), terms_of(F.col("text"))
+    terms = terms_of(F.col("text"))
+    item = F.struct("item_id", F.xxhash64("text").alias("digest"), F.size(terms).alias("terms"))
+    items = items.select(item.alias("item"), "text").distinct()
     stored = store(
         _shingle_rows(items, "item", shingles(terms, shingle_words)),
         widths="collect_set(size(split(shingle, ' ')))",
@@ -113,7 +115,7 @@ def _leaks(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: flo
         .groupBy("key", "item", "size")
         .count()
         .where(F.col("count") >= _least_shared(F.col("size"), threshold))
-        .select("key", "item.item_id", (F.col("count") / F.col("size")).alias("containment"))
+        .selectExpr("key", "item.item_id", "item.terms item_terms", "count / size containment")
     )
 
 

@@ -43,7 +43,7 @@ def test_query_equals_its_sql(spark, corpus_dir):
 
 def test_bounds_spare_common_words_and_lose_no_tie(spark, monkeypatch):
     rng, common = random.Random(0), [f"w{n}" for n in range(8)]
-    idioms = ["Zeta one", "étoile two", "😀 three", "\uff5e four", "w0 kick w1 bucket", "a b c d e f"]
+    idioms = ["Zeta one", "étoile two", "😀 three", "\uff5e four", "w0 kick w1 pail", "a b c d e f"]
     fillers = (" ".join(rng.choices(common, k=30)) for _ in range(60))
     rows = [(n, f"{filler}, {idioms[n % 6]}", "aa") for n, filler in enumerate(fillers)]
     expanded, neighbours = [], collocations._neighbours

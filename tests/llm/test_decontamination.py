@@ -86,6 +86,7 @@ def test_odd_documents_and_items(spark, odd_docs):
     items = benchmark(spark, [*odd, (4, "again and"), (5, None), (6, ""), (7, "?!"), (8, twice)])
     flagged = flag_contaminated(odd_docs, items)
     assert flagged.count() == len(odd_rows())
+    assert rows_of(flagged.where("doc_id = 5"), "item_terms") == [(2,)]
     assert rows_of(flagged.where("contaminated"), "doc_id", "item_id", "n_items") == in_order(
         [(2**63 - 1, 1, 1), (100, 2, 2), (100, 2, 2), (None, None, 1), (5, 3, 1), (14, 4, 1)]
     )

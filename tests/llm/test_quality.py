@@ -1,10 +1,11 @@
 from collections import Counter
+from itertools import pairwise, product
 
 import duckdb
 import numpy as np
 
 from edgemate.llm import drop_low_quality, judge_quality, learn_quality_rules, queries
-from edgemate.llm.decision_list import Condition, Rule, learn_rules
+from edgemate.llm.decision_list import Condition, Rule, _grow, learn_rules
 from tests.llm.corpus import documents, in_order, ngrams, odd_rows, prose, rows_of, words
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -64,6 +65,24 @@ def test_covering_finds_conjunctions_despite_wrong_labels():
     assert sum(len(rule.conditions) for rule in rules) <= 8
 
 
+def test_the_first_condition_equals_trying_every_threshold_ties_included():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        examples = dict(zip("abc", rng.integers(1, 5, (3, 8)).astype(float)))
+        positive, offers = np.arange(8) < rng.integers(1, 8), []
+        for name, above in product(examples, (True, False)):
+            cuts = []
+            for low, high in pairwise(sorted(set(examples[name]))):
+                condition = Condition(name, above, (low + high) / 2)
+                covered = positive[condition.holds(examples)]
+                if covered.mean() > positive.mean():
+                    gain = covered.sum() * np.log2(covered.mean() / positive.mean())
+                    cuts.append((gain, (high - low) / (high + low), condition))
+            offers += sorted(cuts, key=lambda cut: -cut[0])[:1]
+        best = sorted(offers, key=lambda offer: (-offer[0], -offer[1]))[:1]
+        assert _grow(examples, positive)[:1] == [offer[2] for offer in best]
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     long, any_length = (Rule((Condition("n_words", True, n),)) for n in (30, 15))
     docs = documents(spark, [(n, prose(n, n)) for n in (5, 12, 20, 40)])
