@@ -119,10 +119,13 @@ def salt_rows(rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataF
 
 
 def salt_table(table: Counted, rows: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> Counted:
-    """The table with a copy of each row for every ``SALT`` that its key has in ``rows``."""
+    """The table with a copy of each row for every ``SALT`` that its key has in ``rows``.
+
+    Its count stays, since the copies add only a few rows per hot key to any one partition.
+    """
     salts = _salt_count(rows.sparkSession)
     every = f"explode(sequence(0, if({is_hot(rows, keys, hot)}, {salts - 1}, 0))) AS {SALT}"
-    return Counted(table.df.selectExpr("*", every), table.rows + salts * len(hot))
+    return Counted(table.df.selectExpr("*", every), table.rows)
 
 
 def intersect(rows: DataFrame, table: Counted, how: str = "left_semi") -> DataFrame:
