@@ -1,21 +1,33 @@
 """The state that a matcher carries from step to step: the edges whose ends are both free.
 
 Matched pairs are taken out of the stored edges by joins, and the edges are stored anew only when
-that pays. While the pairs fit a broadcast, the edges never move. Beyond that, they are stored in
-buckets by the end that was joined last. The next join starts with that end, where the edges lie,
-so only those that it leaves are shuffled, and only once.
+that pays. While the pairs fit a broadcast, the edges never move. A larger graph is stored in
+buckets by one end. That end votes and is joined where the edges lie, so only the edges that it
+leaves are shuffled, and only once. They are then stored as they arrive, in buckets by the other
+end, which takes over.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from edgemate.operators.voting import Layout
 from edgemate.plans.checkpoints import Buckets, Counted, store, together
-from edgemate.plans.joins import SALT, HotKeys, fits_broadcast, join_side, salt_rows, salt_table
+from edgemate.plans.joins import (
+    SALT,
+    HotKeys,
+    fits_broadcast,
+    is_hot,
+    join_side,
+    salt_rows,
+    salt_table,
+)
 from edgemate.settings import shuffle_partitions
 
 # So few edges are scanned again at less cost than a job that stores them.
 FEW_EDGES = 50_000
+# In a sparse graph, a first random round matches about one vertex for so many edges.
+EDGES_PER_MATCHED_VERTEX = 12
 
 
 class ActiveEdges:
@@ -37,6 +49,23 @@ class ActiveEdges:
         """The edges that are active when this round begins."""
         return self._joined(round_number)[0]
 
+    def arrange(self) -> Layout | None:
+        """How the edges of ``at`` lie, if in buckets.
+
+        Edges whose first join will need a shuffle get it now, so that their votes can use it too.
+        """
+        expected = Counted(self._edges, self.at_most // EDGES_PER_MATCHED_VERTEX)
+        if not (self._bucketed_end or self._retired or fits_broadcast(expected)):
+            edges = self._edges
+            if self._hot():
+                edges = salt_rows(edges, [*self._by, "u"], self._hot())
+            buckets = self._buckets(edges, "u")
+            self._replace(edges.repartition(buckets.count, *buckets.columns), "u")
+        if (home := self._bucketed_end) is None:
+            return None
+        is_hub = is_hot(self._edges, [*self._by, home], self._hot()) if self._hot() else None
+        return Layout(home, self._buckets(self._edges, home).columns, is_hub)
+
     def retire(self, pairs: Counted) -> None:
         """Take stored ``(u, v, round)`` pairs out of the game."""
         self._retired.append(pairs)
@@ -63,7 +92,12 @@ class ActiveEdges:
 
     def rewrite(self, round_number: int) -> None:
         """Store the edges of ``at``, which makes ``at_most`` exact."""
-        edges, end = self._joined(round_number)
+        self._replace(*self._joined(round_number))
+
+    def release(self) -> None:
+        self._stored.release()
+
+    def _replace(self, edges: DataFrame, end: str | None) -> None:
         if end is None:
             current = store(edges.drop(SALT))
         else:
@@ -72,9 +106,6 @@ class ActiveEdges:
         self._stored, self._edges, self.at_most = current, current.df, current.rows
         self._retired, self._bucketed_end = [], end
 
-    def release(self) -> None:
-        self._stored.release()
-
     def _joined(self, round_number: int) -> tuple[DataFrame, str | None]:
         """The active edges, and the end by which they were shuffled last, if they were."""
         edges, shuffled_by = self._edges, None
@@ -96,13 +127,15 @@ class ActiveEdges:
     def _join_end(self, edges: DataFrame, pairs: Counted, end: str) -> DataFrame:
         ids = pairs.df.selectExpr(*self._by, f"stack(2, u, v) AS {end}", f"round AS {end}_new")
         taken, keys = Counted(ids, pairs.rows), [*self._by, end]
-        both_ends = [[*self._by, "u"], [*self._by, "v"]]
-        if not fits_broadcast(taken) and (hot := self._hubs.among(self._edges, both_ends)):
+        if not fits_broadcast(taken) and (hot := self._hot()):
             if end != self._bucketed_end:
                 edges = salt_rows(edges.drop(SALT), keys, hot)
             taken, keys = salt_table(taken, edges, keys, hot), [*keys, SALT]
         return edges.join(join_side(taken), keys, "left" if self._looks_ahead else "left_anti")
 
+    def _hot(self) -> list[int]:
+        return self._hubs.among(self._edges, [[*self._by, "u"], [*self._by, "v"]])
+
     def _buckets(self, edges: DataFrame, end: str) -> Buckets:
         keys = [name for name in (*self._by, end, SALT) if name in edges.columns]
         return Buckets(shuffle_partitions(edges.sparkSession), keys)

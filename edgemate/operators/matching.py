@@ -40,6 +40,7 @@ from edgemate.operators.progress import (
     Progress,
     Round,
 )
+from edgemate.operators.voting import Layout, tally_in_place, tally_votes
 from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store, together
 from edgemate.plans.joins import HotKeys
 from edgemate.plans.threads import side_by_side
@@ -101,7 +102,7 @@ def mutual_choice(
     ``priority`` is a SQL expression over the edges' columns; the default is a fast seeded hash.
     """
     attributes = [name for name in edges.columns if name not in (*by, "u", "v")]
-    tally = _tally_votes(edges, priority, seed, by, attributes)
+    tally = tally_votes(edges, priority, seed, by, attributes)
     return tally.where("votes = 2").selectExpr(*edges.columns)
 
 
@@ -176,38 +177,6 @@ def _is_proposed(round_number: int | str, seed: int, portable: bool) -> str:
     return f"if({coin(seed, round_number, 'u')} = 0, {coin(seed, round_number, 'v')}, 0) = 1"
 
 
-def _tally_votes(
-    edges: DataFrame,
-    priority: str | None,
-    seed: int,
-    by: Sequence[str],
-    attributes: Sequence[str],
-) -> DataFrame:
-    """``(u, v, votes, ends)`` for each edge with a vote. ``ends`` adds up its voters' degrees."""
-    ballots = edges.selectExpr("*", f"{priority or fast_edge_priority(seed)} AS _priority")
-    ballots = ballots.selectExpr(
-        *by, *attributes, "_priority", "stack(2, u, v, v, u) AS (id, partner)"
-    ).groupBy(*by, "id")
-    fields = ["partner", *attributes]
-    if priority is None:
-        vote = f"struct({', '.join(f'min_by({name}, _priority) AS {name}' for name in fields)})"
-    else:
-        # Among the edges of one vertex, the order of the other ends is the order of (u, v).
-        vote = f"min(struct(_priority, {', '.join(fields)}))"
-    return (
-        ballots.agg(F.expr(f"{vote} AS vote"), F.expr("count(1) AS ends"))
-        .selectExpr(
-            *by,
-            *(f"vote.{name}" for name in attributes),
-            "least(id, vote.partner) AS u",
-            "greatest(id, vote.partner) AS v",
-            "ends",
-        )
-        .groupBy(*by, *attributes, "u", "v")
-        .agg(F.expr("count(1) AS votes"), F.expr("sum(ends) AS ends"))
-    )
-
-
 @dataclass(frozen=True)
 class _Rules:
     """The draws of a run, and the columns that its edges have beside ``u`` and ``v``."""
@@ -219,12 +188,16 @@ class _Rules:
     attributes: Sequence[str]
 
     def vote(self, edges: DataFrame, number: int) -> DataFrame:
-        tally = _tally_votes(edges, self.priority, self.seed, self.by, self.attributes)
+        tally = tally_votes(edges, self.priority, self.seed, self.by, self.attributes)
         return tally.selectExpr("*", f"{number} AS round")
 
-    def vote_on_proposals(self, edges: DataFrame, number: int) -> DataFrame:
+    def vote_on_proposals(self, edges: DataFrame, number: int, layout: Layout | None) -> DataFrame:
         proposals = propose_edges(edges, number, self.seed, self.portable)
-        return self.vote(proposals, number).drop("ends")
+        if layout is None:
+            return self.vote(proposals, number).drop("ends")
+        order = self.priority, self.seed
+        tally = tally_in_place(proposals, layout, *order, self.by, self.attributes)
+        return tally.selectExpr("*", f"{number} AS round")
 
     def vote_ahead(self, edges: DataFrame, number: int) -> DataFrame:
         is_proposed = partial(_is_proposed, seed=self.seed, portable=self.portable)
@@ -305,7 +278,8 @@ class _Game:
         if phase == GREEDY:
             tally = self._rules.vote(self.active.at(number), number)
         elif len(self.rounds) < SINGLE_ROUNDS:
-            tally, totals = self._rules.vote_on_proposals(self.active.at(number), number), {}
+            layout, totals = self.active.arrange(), {}
+            tally = self._rules.vote_on_proposals(self.active.at(number), number, layout)
         else:
             self.active.look_ahead()
             tally = self._rules.vote_ahead(self.active.at(number), number)

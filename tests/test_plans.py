@@ -11,6 +11,7 @@ from edgemate import settings
 from edgemate.operators.active_edges import ActiveEdges
 from edgemate.operators.graph import open_edges, simple_graph
 from edgemate.operators.matching import mutual_choice, propose_edges, random_matching
+from edgemate.operators.voting import tally_in_place
 from edgemate.plans.checkpoints import checkpoint_scope, counted, store
 from edgemate.plans.joins import HotKeys, copy_to_groups, intersect, lookup
 from edgemate.sources.tables import read_table
@@ -123,6 +124,19 @@ def test_bucketed_edges_are_shuffled_for_one_end_only(spark, configure, capsys,
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize("priority", [None, "(u + v) % 3"])
+@pytest.mark.usefixtures("large_plans")
+def test_bucketed_proposals_are_tallied_in_one_shuffle(spark, configure, capsys, priority):
+    configure(settings.HOT_KEY_ROWS, 10**9)
+    edges = table(spark, 2 * sorted(bf.random_graph(1, 500, 2000)))
+    active = ActiveEdges(store(edges), (), HotKeys())
+    layout = active.arrange()
+    winners = tally_in_place(propose_edges(active.at(1), 1), layout, priority, 42, (), ())
+    assert plan_of(winners, capsys).count("Exchange") == 1
+    expected = mutual_choice(propose_edges(edges, 1), priority)
+    assert pairs_of(winners.where("votes = 2")) == pairs_of(expected)
+
+
 def test_a_round_is_two_pre_aggregated_shuffles(hub_edges, capsys):
     plan = plan_of(mutual_choice(propose_edges(hub_edges, 1)), capsys)
     assert plan.count("Exchange") == len(re.findall(r"HashAggregate.*partial_", plan)) == 2
