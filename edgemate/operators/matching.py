@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from edgemate.functions.hashing import (
     DEFAULT_SEED,
