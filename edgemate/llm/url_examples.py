@@ -2,8 +2,11 @@
 
 The sites are made up and lie under the domains that are reserved for examples. Each is listed
 with its own kind of page and with neutral ones, so that only its wording tells the classes apart.
+Most names on the web say nothing either way, so there are also ordinary sites with random names.
+They teach the model to allow what it does not know.
 """
 
+import random
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +17,20 @@ from edgemate.plans.literals import report_table
 UNWANTED = """
 royal-casino/bonus-codes casinoworld/live-roulette best-online-casino/no-deposit
 lucky-slots/free-spins jackpot-slots777/play-now pokerstakes/real-money sports-betting/best-odds
-bet-and-win/signup-bonus lotto-winner/claim-prize
+bet-and-win/signup-bonus lotto-winner/claim-prize holdem-poker/cash-tables
+roulette-bonus/promo jackpot-lotto/lucky-numbers live-betting/accumulator
 discount-pills/order-now diet-pills-shop/lose-weight-fast cheap-meds/no-prescription
 buy-viagra/generic-cialis rx-pharmacy-cheap/painkillers steroids-for-sale/buy
+viagra-cialis/discount anabolic-steroids/order generic-meds/overnight
 xxx-videos/hardcore free-porn/hd-clips porntube/amateur-sex adult-cams/live-girls
 hot-escorts/call-now sexy-singles/hookup nude-pics/gallery-xxx adult-dating/meet-tonight
+vip-escorts/rates nude-sex-chat/join
 warez-zone/keygen-crack cracked-apps/serial-keys torrent-pirate/full-movie free-downloadz/nulled
+warezlinks/new-cracks keygen-warez/activator piratetorrents/magnet
 replica-watches/cheap-fakes payday-loans/instant-cash get-rich-quick/easy-money
 free-bitcoin/double-your-crypto win-a-prize/you-are-a-winner free-giftcards/claim-now
 verify-account-login/confirm-password buy-followers/cheap-likes seo-backlinks/link-farm
-click-ads-earn/spam-traffic
+click-ads-earn/spam-traffic replica-bags/outlet instant-payday/no-credit-check
 """.split()
 
 # Site names with a typical page: news, reference, science, public bodies, hobbies and software.
@@ -47,14 +54,26 @@ mathematics/theorems/primes
 NEUTRAL_PAGES = "/", "/index.html", "/en/about", "/2019/07/4835", "/page/162/"
 PREFIXES = "", "www.", "m.", "blog.", "www."
 DOMAINS = "example.com", "example.net", "example.org"
+RANDOM_SITES = 400
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
     """``(url, blocked)`` rows for ``learn_url_model``."""
     rows, prefixes, domains = [], cycle(PREFIXES), cycle(DOMAINS)
-    for sites, blocked in ((UNWANTED, True), (ORDINARY, False)):
+    for sites, blocked in ((UNWANTED, True), (ORDINARY + _random_sites(), False)):
         for name, page in (site.split("/", 1) for site in sites):
             for path in (f"/{page}", *NEUTRAL_PAGES):
                 rows.append((f"https://{next(prefixes)}{name}.{next(domains)}{path}", blocked))
             rows.append((f"https://{next(prefixes)}{next(domains)}/{name}/{page}", blocked))
     return report_table(spark, rows, "url string, blocked boolean")
+
+
+def _random_sites() -> list[str]:
+    """Sites whose names and pages are scraps of the ordinary ones, without their meaning."""
+    draw, letters = random.Random(0), "".join(ORDINARY).replace("/", "")
+
+    def scraps() -> str:
+        starts = draw.choices(range(len(letters)), k=draw.randint(2, 6))
+        return "".join(letters[start : start + draw.randint(2, 3)] for start in starts)
+
+    return [f"{scraps()}/{scraps()}" for _ in range(RANDOM_SITES)]

@@ -7,8 +7,8 @@ The host follows the first ``://`` up to ``/``, ``?`` or ``#``, and is lower-cas
 goes on from there up to ``?`` or ``#``.
 
 Defined cases: a URL that is null or has no ``://`` has an empty host and path. No rule fits it and
-it has no n-grams, so the model gives it one half, which is allowed. Every row is judged by its URL
-alone, however often it is repeated. Of equally long rules, one that blocks wins.
+it has no n-grams, so the model's intercept alone decides. Every row is judged by its URL alone,
+however often it is repeated. Of equally long rules, one that blocks wins.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,6 +29,9 @@ ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 PARTS = "host", "path"
 URL_BYTES = 2**19
+# Only the n-grams of a longer host or path are scaled down. Otherwise those that all URLs share
+# would come to measure shortness.
+USUAL_LENGTH = 64
 # Multiplicative hashing by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,13 +54,13 @@ class _Features(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """A weight for each hash of the n-grams of these ``widths``. Their number is a power of two."""
+    """A power of two of ``weights`` for the n-grams of these ``widths``, then the intercept."""
 
     weights: np.ndarray
     widths: Sequence[int]
 
     def features(self, urls: pa.RecordBatch | pa.Table) -> _Features:
-        """The n-grams of a host have a length of about 1 together, and so have those of a path."""
+        """A host's n-grams make a vector of length 1 at most, and so do those of a path."""
         shift, found = np.uint64(65 - len(self.weights).bit_length()), []
         for seed, part in enumerate(PARTS, 1):
             framed = [text and f"^{text}$" for text in pc.ascii_lower(urls[part]).to_pylist()]
@@ -70,13 +73,14 @@ class UrlModel:
                 hashes = (hashes + np.roll(letters, 1 - width)) * MULTIPLIER
                 if width in self.widths:
                     own, columns = rows[room >= width], hashes[room >= width] >> shift
-                    values = (lengths[own] * len(self.widths)) ** -0.5
+                    values = (np.maximum(lengths[own], USUAL_LENGTH) * len(self.widths)) ** -0.5
                     found.append((own, columns.astype(np.int64), values))
         return _Features(*map(np.concatenate, zip(*found, strict=True)))
 
     def block_probability(self, features: _Features, urls: int) -> np.ndarray:
         terms = features.values * self.weights[features.columns]
-        return (1 + np.tanh(np.bincount(features.rows, terms, urls) / 2)) / 2
+        log_odds = np.bincount(features.rows, terms, urls) + self.weights[-1]
+        return (1 + np.tanh(log_odds / 2)) / 2
 
 
 def learn_url_model(
@@ -84,14 +88,14 @@ def learn_url_model(
     sample_rows: int = 20_000,
     hash_bits: int = 18,
     widths: Sequence[int] = (3, 4, 5),
-    penalty: float = 1e-3,
+    penalty: float = 1e-4,
     steps: int = 200,
 ) -> UrlModel:
     """Fit the model to rows of ``url`` and a boolean ``blocked``.
 
     At most ``sample_rows`` distinct pairs of host and path, chosen by hash, are learned from. Null
     labels are ignored, and of conflicting ones ``blocked`` counts. Both classes weigh the same, and
-    without both the model allows everything. ``penalty`` is that of the squared weights.
+    without both the model allows everything. ``penalty`` is that of the n-grams' weights.
     """
     sample = (
         labelled.select(*_parts(F.col("url")), F.col("blocked").cast("boolean"))
@@ -102,7 +106,7 @@ def learn_url_model(
         .limit(sample_rows)
         .toArrow()
     )
-    model, blocked = UrlModel(np.zeros(2**hash_bits), widths), sample["blocked"].to_numpy()
+    model, blocked = UrlModel(np.zeros(2**hash_bits + 1), widths), sample["blocked"].to_numpy()
     if blocked.any() and not blocked.all():
         _descend(model, model.features(sample), blocked, penalty, steps)
     return model
@@ -161,7 +165,9 @@ def _descend(
     for _ in range(steps):
         errors = (model.block_probability(features, len(blocked)) - blocked) * importance
         slope = np.bincount(features.columns, features.values * errors[features.rows], len(weights))
-        velocity = 0.9 * velocity - 2 * (slope + penalty * weights)
+        slope[:-1] += penalty * weights[:-1]
+        slope[-1] = errors.sum()
+        velocity = 0.9 * velocity - 2 * slope
         weights += velocity
 
 
