@@ -38,7 +38,7 @@ def merge_changes(edges: EdgeTable, feed: DataFrame, quarantine: ChangeQuarantin
         rejected = store(rejected_changes(feed).subtract(quarantine.read()))
         for table, rows in ((edges, effective), (quarantine, rejected)):
             if rows.rows:
-                table.write(rows.df, table.next_version)
+                table.write(rows, table.next_version)
     report = MergeReport(effective.rows, rejected.rows)
     logger.info("%s", report)
     return report

@@ -30,6 +30,10 @@ TILE_SIDE = Setting("spark.edgemate.tileSide", 256)
 # Edges that the exact solver packs into one call. A larger graph is first split into components.
 BATCH_EDGES = Setting("spark.edgemate.batchEdges", 20_000)
 
+# Rows per shard of a versioned table, the unit in which a stream reads its state. Smaller shards
+# mean fewer rows read for each key, and more files.
+SHARD_ROWS = Setting("spark.edgemate.shardRows", 100_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from edgemate.operators.changes import FEED_SCHEMA, last_changes, superseding_changes
 from edgemate.plans.checkpoints import Counted, store
-from edgemate.plans.joins import join_ends
 from edgemate.sources.tables import PAIR_SCHEMA
-from edgemate.sources.versioned import VersionedTable, narrow_scan
+from edgemate.sources.versioned import VersionedTable
 
-
-def touching(pairs: DataFrame, ids: Counted) -> DataFrame:
-    """The rows of a stored table with an end among the distinct ``ids``."""
-    candidates = narrow_scan(pairs, ["u", "v"], ids, "id")
-    marked = Counted(ids.df.selectExpr("id", "true AS wanted"), ids.rows)
-    return join_ends(candidates, marked, "left").where("u_wanted OR v_wanted").select(pairs.columns)
+BOTH_ENDS = "u", "v"
 
 
 class PairTable(VersionedTable):
-    """Pairs that come and go. A deleted pair is a row with ``present`` false."""
+    """Pairs that come and go. A deleted pair is a row with ``present`` false.
+
+    ``pairs_at`` needs an index on both ends. A table that is only asked for whole pairs takes half
+    the space with ``indexes=["u"]``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, *more_columns: str):
+    def __init__(
+        self, spark: SparkSession, path: str, *more_columns: str, indexes: Sequence[str] = BOTH_ENDS
+    ):
         schema = ", ".join([PAIR_SCHEMA, "present boolean", *more_columns])
-        super().__init__(spark, path, schema, keys=("u", "v"))
+        super().__init__(spark, path, schema, keys=BOTH_ENDS, indexes=indexes)
 
     def create(self, pairs: DataFrame) -> None:
         """Write the first pairs, unless the table has been started before."""
@@ -39,7 +39,9 @@ class PairTable(VersionedTable):
 
     def pairs_at(self, ids: Counted) -> DataFrame:
         """The current pairs with an end among the distinct ``ids``."""
-        return self._latest(touching(self._history(), ids)).where("present").select("u", "v")
+        if set(self.indexes) != set(BOTH_ENDS):
+            raise ValueError(f"{self.path} is not indexed by both ends")
+        return self.read_at(ids).where("present").select("u", "v")
 
 
 class EdgeTable(PairTable):
@@ -48,8 +50,9 @@ class EdgeTable(PairTable):
     Each edge keeps its deciding change, also once removed, so a late row cannot undo a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "changed_at timestamp_ntz", "change_id bigint", "delta int")
+    def __init__(self, spark: SparkSession, path: str, indexes: Sequence[str] = BOTH_ENDS):
+        deciding = "changed_at timestamp_ntz", "change_id bigint", "delta int"
+        super().__init__(spark, path, *deciding, indexes=indexes)
 
     def effective(self, changes: DataFrame) -> Counted:
         """The rows that merging these usable changes would write."""
@@ -59,7 +62,7 @@ class EdgeTable(PairTable):
     def merge(self, changes: DataFrame, version: int) -> DataFrame:
         """Merge changes as a version. Returns ``(u, v, delta)`` of the edges that came or went."""
         if not self.has(version):
-            self.write(self.effective(changes).df, version)
+            self.write(self.effective(changes), version)
         return self.written_in(version).where("delta <> 0").select("u", "v", "delta")
 
 
@@ -82,7 +85,8 @@ class CounterTable(VersionedTable):
         """Add rows of amounts to their keys' counters, and upsert those keys as a version."""
         if not self.has(version):
             touched = store(self._sum(amounts))
-            self.write(self._sum(self.read(only=touched).unionByName(touched.df)), version)
+            sums = self._sum(self.read(only=touched).unionByName(touched.df))
+            self.write(Counted(sums, touched.rows), version)
 
     def _sum(self, rows: DataFrame) -> DataFrame:
         sums = [F.expr(f"sum({name}) AS {name}") for name in self.counters]

@@ -4,49 +4,54 @@ A version holds only the rows that changed, so an update writes as much as it ch
 whole or not at all, and writing the same number again does nothing. That is what lets a stream
 replay a batch after a failure without losing or doubling anything. A table has one writer.
 
-Files are sorted by their first column, so that looking up a few keys reads a few pages.
+A version is written once for each indexed column, partitioned into shards by the hash of that
+column. A larger version gets more shards, not larger ones. A lookup opens only the shards of its
+keys, so it reads at most one shard per key and version, however large the table is.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgemate.errors import EdgemateError
 from edgemate.plans import files
-from edgemate.plans.checkpoints import Counted
-from edgemate.plans.joins import join_side
+from edgemate.plans.checkpoints import Counted, Rows, checkpoint_scope, counted, frame
+from edgemate.plans.joins import join_side, lookup, union_all
+from edgemate.settings import SHARD_ROWS
 
 VERSIONS_PER_SNAPSHOT = 32
-MAX_PUSHED_KEYS = 200
-
-
-def narrow_scan(rows: DataFrame, columns: Sequence[str], keys: Counted, key: str) -> DataFrame:
-    """Prepare a join on ``key`` with any of the ``columns``, by handing few keys to the scan.
-
-    The Parquet reader then skips every file and page whose range holds none of them.
-    """
-    if keys.rows > MAX_PUSHED_KEYS:
-        return rows
-    values = [value for (value,) in keys.df.select(key).collect()]
-    return rows.where(reduce(operator.or_, (F.col(name).isin(values) for name in columns)))
+# Bounds the folders of a version, and with them the shard numbers that a lookup collects.
+MAX_SHARDS = 2**20
+SHARD_COLUMNS = "indexed_by", "shards", "shard"
 
 
 class VersionedTable:
     """With ``keys``, a row replaces earlier rows of its key. Without, rows are appended.
 
+    ``indexes`` are the columns that rows are looked up by, by default the first of the keys. With
+    keys, they must be among them.
+
     Every so many versions the whole table is also saved as a snapshot, and reads start from
     there. Nothing is deleted; versions before the last two snapshots may be removed by hand.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        indexes: Sequence[str] = (),
+    ):
+        if keys and not set(indexes) <= set(keys):
+            raise ValueError("only key columns can be indexed, since other values get replaced")
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self.indexes = list(indexes or keys[:1])
         self._fields = StructType.fromDDL(schema)
         files.make_folder(spark, f"{path}/updates")
 
@@ -64,7 +69,7 @@ class VersionedTable:
             )
         return version <= last
 
-    def write(self, rows: DataFrame, version: int) -> None:
+    def write(self, rows: Rows, version: int) -> None:
         """Add ``rows``, at most one per key, as this version unless it is there already."""
         if self.has(version):
             return
@@ -73,21 +78,26 @@ class VersionedTable:
             self._publish(self.read(), "snapshots", version)
 
     def written_in(self, version: int) -> DataFrame:
-        return self._scan("updates", [version]).drop("version")
+        return self._scan(list(self._copies([f"updates/version={version}"]))).drop("version")
 
     def read(self, only: Counted | None = None) -> DataFrame:
         """The current rows. ``only`` limits them to its keys, ahead of any shuffle."""
-        rows = self._history()
+        if only is None or not self.indexes:
+            rows = self._scan(list(self._copies(self._live_versions())))
+        else:
+            rows = self._shards_of(only.df, self.indexes[0])
         if only is not None:
-            keys = self.keys or only.df.columns
-            rows = narrow_scan(rows, keys[:1], only, keys[0])
-            rows = rows.join(join_side(only), keys, "left_semi")
+            rows = rows.join(join_side(only), self.keys or only.df.columns, "left_semi")
         return self._latest(rows)
 
-    def _history(self) -> DataFrame:
-        start = max(self._versions("snapshots"), default=-1)
-        rows = self._scan("updates", [n for n in self._versions("updates") if n > start])
-        return rows.unionByName(self._scan("snapshots", [start])) if start >= 0 else rows
+    def read_at(self, ids: Counted) -> DataFrame:
+        """The distinct current rows that have one of the distinct ``ids`` in an indexed column."""
+
+        def found_by(index: str) -> DataFrame:
+            wanted = Counted(ids.df.select(F.col("id").alias(index)), ids.rows)
+            return lookup(self._shards_of(wanted.df, index), wanted, [index], "left_semi")
+
+        return self._latest(union_all(map(found_by, self.indexes))).distinct()
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         if self.keys:
@@ -96,16 +106,83 @@ class VersionedTable:
             rows = rows.groupBy(*self.keys).agg(*latest)
         return rows.selectExpr(*self._fields.names)
 
-    def _versions(self, part: str) -> list[int]:
-        names = files.children(self.spark, f"{self.path}/{part}", "version=")
-        return [int(name.removeprefix("version=")) for name in names]
+    def _numbers(self, folder: str, name: str) -> list[int]:
+        partitions = files.children(self.spark, f"{self.path}/{folder}", f"{name}=")
+        return [int(partition.removeprefix(f"{name}=")) for partition in partitions]
 
-    def _scan(self, part: str, versions: list[int]) -> DataFrame:
-        folder = f"{self.path}/{part}"
-        reader = self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", folder)
-        return reader.parquet(*(f"{folder}/version={version}" for version in versions))
+    def _versions(self, part: str) -> list[int]:
+        return self._numbers(part, "version")
 
-    def _publish(self, rows: DataFrame, part: str, version: int) -> None:
-        with files.staging(self.spark, self.path) as staged:
-            rows.to(self._fields).sortWithinPartitions(self._fields.names[0]).write.parquet(staged)
+    def _live_versions(self) -> list[str]:
+        """The folders of the last snapshot and of the updates since."""
+        start = max(self._versions("snapshots"), default=-1)
+        updates = [f"updates/version={n}" for n in self._versions("updates") if n > start]
+        return [f"snapshots/version={start}", *updates] if start >= 0 else updates
+
+    def _copies(self, versions: Sequence[str], index: str | None = None) -> dict[str, int]:
+        """The folder of one copy of each version that has rows, and its number of shards."""
+        if not self.indexes:
+            return dict.fromkeys(versions, 1)
+        index, copies = index or self.indexes[0], {}
+        for version in versions:
+            folder = f"{version}/indexed_by={index}"
+            found = {f"{folder}/shards={n}": n for n in self._numbers(folder, "shards")}
+            others = [] if found else files.children(self.spark, f"{self.path}/{version}")
+            if any(not name.startswith(("_", ".")) for name in others):
+                raise EdgemateError(f"{self.path}/{version} was written without index {index}")
+            copies |= found
+        return copies
+
+    def _shards_of(self, wanted: DataFrame, index: str) -> DataFrame:
+        """The history in those shards where the ``wanted`` values of a column can lie.
+
+        Numbers of shards are powers of two, so a value's shard among the most gives all others.
+        """
+        copies = self._copies(self._live_versions(), index)
+        most = max(copies.values(), default=1)
+        if most == 1:
+            return self._scan(list(copies))
+        finest = wanted.select(self._shard(index, most)).distinct().toArrow()[0].to_pylist()
+        folders = []
+        for folder, shards in copies.items():
+            hit = {shard % shards for shard in finest}.intersection(self._numbers(folder, "shard"))
+            folders += [f"{folder}/shard={shard}" for shard in sorted(hit)]
+        return self._scan(folders)
+
+    def _shard(self, index: str, shards: int) -> Column:
+        # Equal numbers of different widths hash differently.
+        value = F.col(index).cast(self._fields[index].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(shards)).alias("shard")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        def under(part: str) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, version bigint")
+            paths = (f"{self.path}/{folder}" for folder in folders if folder.startswith(part))
+            rows = reader.option("basePath", f"{self.path}/{part}").parquet(*paths)
+            return rows.select(*self._fields.names, "version")
+
+        parts = {folder.partition("/")[0] for folder in folders}
+        return union_all(map(under, sorted(parts) or ["updates"]))
+
+    def _publish(self, rows: Rows, part: str, version: int) -> None:
+        with files.staging(self.spark, self.path) as staged, checkpoint_scope():
+            if self.indexes:
+                self._sharded(counted(rows)).write.partitionBy(*SHARD_COLUMNS).parquet(staged)
+            else:
+                typed = frame(rows).to(self._fields)
+                typed.sortWithinPartitions(self._fields.names[0]).write.parquet(staged)
             files.publish(self.spark, staged, f"{self.path}/{part}/version={version}")
+
+    def _sharded(self, rows: Counted) -> DataFrame:
+        """A copy of each row per index. A rebalance splits the shard of a hub over many tasks."""
+        filled = max(rows.rows - 1, 0) // SHARD_ROWS.get(self.spark)
+        shards = min(2 ** filled.bit_length(), MAX_SHARDS)
+        places = (
+            F.struct(F.lit(index).alias("indexed_by"), self._shard(index, shards))
+            for index in self.indexes
+        )
+        return (
+            rows.df.to(self._fields)
+            .select("*", F.inline(F.array(*places)), F.lit(shards).alias("shards"))
+            .hint("rebalance", "indexed_by", "shard")
+        )

@@ -19,7 +19,7 @@ class DegreeTracker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, graph: DataFrame):
         super().__init__(spark, folder)
-        self.edges = EdgeTable(spark, f"{folder}/edges")
+        self.edges = EdgeTable(spark, f"{folder}/edges", indexes=["u"])
         self.degrees = CounterTable(spark, f"{folder}/degrees", "id bigint", ["degree"])
         self.edges.create(graph)
         self.degrees.write(degrees(self.edges.written_in(0)), 0)
@@ -41,7 +41,7 @@ class BrokenPairWatch(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, saved: Rows):
         super().__init__(spark, folder)
         self.saved = counted(saved)
-        self.status = PairTable(spark, f"{folder}/status", "change_id bigint")
+        self.status = PairTable(spark, f"{folder}/status", "change_id bigint", indexes=["u"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return last_changes(usable_changes(source))
@@ -61,9 +61,8 @@ class DailyChurn(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, saved: Rows):
         super().__init__(spark, folder)
         self.saved = counted(saved)
-        self.seen = VersionedTable(
-            spark, f"{folder}/seen", "change_date date, change_id bigint, counter string"
-        )
+        events = "change_date date, change_id bigint, counter string"
+        self.seen = VersionedTable(spark, f"{folder}/seen", events, indexes=["change_id"])
         self.days = CounterTable(spark, f"{folder}/days", "change_date date", self.COUNTERS)
 
     def prepare(self, source: DataFrame) -> DataFrame:

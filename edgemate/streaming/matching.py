@@ -6,7 +6,7 @@ from edgemate.operators.changes import usable_changes
 from edgemate.operators.graph import canonical_edges, matched_vertices, open_edges, vertices
 from edgemate.operators.matching import greedy_matching
 from edgemate.plans.checkpoints import Rows, checkpoint_scope, store
-from edgemate.sources.graph_tables import EdgeTable, PairTable, touching
+from edgemate.sources.graph_tables import BOTH_ENDS, EdgeTable, PairTable
 from edgemate.sources.tables import PAIR_SCHEMA
 from edgemate.sources.versioned import VersionedTable
 from edgemate.streaming.job import StreamJob
@@ -20,14 +20,14 @@ class OnlineMatcher(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pairs = VersionedTable(spark, f"{folder}/pairs", PAIR_SCHEMA)
+        self.pairs = VersionedTable(spark, f"{folder}/pairs", PAIR_SCHEMA, indexes=BOTH_ENDS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return canonical_edges(source).where("u < v")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if not self.pairs.has(version):
-            nearby = touching(self.pairs.read(), store(vertices(batch)))
+            nearby = self.pairs.read_at(store(vertices(batch)))
             self.pairs.write(greedy_matching(open_edges(batch, nearby).distinct()).pairs, version)
 
     def result(self) -> DataFrame:
