@@ -18,7 +18,8 @@ Only lines that hold a word are hashed and compared. A blank line stays or goes
 line before it, or with the first one if it opens the text, so spacing does not hide a repeat.
 
 Seams look up their counts, salted if they are common. Chunks go through a partial aggregate and
-are never joined on, so one that occurs in every document costs one shuffled row per task.
+are never joined on, so one that occurs in every document costs one shuffled row per task. Whole
+texts stay where they are read as long as the numbers of the repeated lines fit a broadcast.
 
 Defined cases: a chunk with fewer than two lines that hold a word always stays, and so do null
 and empty texts. Null ids come last. Rows with the same id and text count as one document and
@@ -34,8 +35,8 @@ from pyspark.sql import functions as F
 
 from edgemate.llm.documents import keyed_rows
 from edgemate.llm.expressions import WORD, between, indexes, let, once
-from edgemate.plans.checkpoints import store
-from edgemate.plans.joins import lookup
+from edgemate.plans.checkpoints import Counted, store
+from edgemate.plans.joins import join_side, lookup
 
 # A span of lines is one number, its start above its length. Spark takes quadratic time for set
 # operations on arrays of structs.
@@ -190,9 +191,9 @@ def _with_kept_chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
         )
 
     rows = keyed_rows(docs)
-    rows = rows.join(_repeated_seams(rows), "key", "left")
+    seams = _repeated_seams(rows)
     firsts = (
-        with_spans(rows)
+        with_spans(rows.join(join_side(seams), "key"))
         .select("key", F.inline(F.transform("spans", lambda span: _chunk_at(worded, span))))
         .groupBy("chunk")
         .agg(F.min(F.struct("key", "span")).alias("place"))
@@ -201,8 +202,11 @@ def _with_kept_chunks(docs: DataFrame, window: int, radius: int) -> DataFrame:
     )
     repeats = F.array_except("spans", F.coalesce("firsts", F.array()))
     staying = F.array_except(indexes(F.size("paragraphs")), "gone")
+    # Each chunk of either cut holds a repeated seam, so the bound of the seams covers them too.
+    for numbers in (seams, Counted(firsts, seams.rows)):
+        rows = rows.join(join_side(numbers), "key", "left")
     return (
-        with_spans(rows.join(firsts, "key", "left"))
+        with_spans(rows)
         .withColumn("gone", once(F.flatten(F.transform(repeats, _numbers_in))))
         .withColumn("paragraphs", if_text(_paragraphs(lines)))
         .withColumn("kept", once(F.transform(staying, lambda i: F.col("paragraphs")[i])))
@@ -214,10 +218,12 @@ def _chunk_at(worded: Column, span: Column) -> Column:
     return F.struct(span.alias("span"), chunk.alias("chunk"))
 
 
-def _repeated_seams(rows: DataFrame) -> DataFrame:
+def _repeated_seams(rows: DataFrame) -> Counted:
     """``(key, repeated, rarer)``: the numbers of a document's worded lines whose seam is at
     another place too, and of those whose seam is at fewer places than one next to it.
 
+    The count bounds the numbers in both lists, since those are what a join holds.
+
     The key travels whole. Stored or rebuilt from its parts it would have nullable fields, and the
     cast to that type would make Spark shuffle the texts again for the next join.
     """
@@ -226,7 +232,8 @@ def _repeated_seams(rows: DataFrame) -> DataFrame:
     def numbered(seams: DataFrame) -> DataFrame:
         return seams.select("key", F.posexplode("all").alias("number", "seam")).where("number > 0")
 
-    counts = store(numbered(seams.distinct()).groupBy("seam").count().where("count > 1"))
+    tally = numbered(seams.distinct()).groupBy("seam").count().where("count > 1")
+    counts = store(tally, places="coalesce(sum(count), 0)")
 
     def is_rarer(seam: Column, i: Column) -> Column:
         def is_below(step: int) -> Column:
@@ -236,12 +243,13 @@ def _repeated_seams(rows: DataFrame) -> DataFrame:
         return is_below(-1) | is_below(1)
 
     rarer = F.filter("own", is_rarer)["number"]
-    return (
+    by_document = (
         lookup(numbered(seams), counts, ["seam"])
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("number", "count"))).alias("own"))
         .select("key", F.col("own.number").alias("repeated"), rarer.alias("rarer"))
     )
+    return Counted(by_document, 2 * counts.totals["places"])
 
 
 def _remaining_text() -> Column:

@@ -142,8 +142,17 @@ def test_query_equals_one_pass_in_id_order(spark, corpus_dir):
     assert dict(rows_of(result, "doc_id", "text")) == expected
 
 
-def test_texts_are_shuffled_straight_from_the_scan_only(spark, configure, corpus_dir, capsys):
+def test_texts_stay_in_place_while_the_repeats_fit_a_broadcast(
+    spark, configure, corpus_dir, capsys
+):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    drop_repeated_chunks(queries.corpus_table(spark, corpus_dir)).explain("formatted")
+    moved = re.findall(r"\) \w*Exchange\nInput.*", capsys.readouterr().out)
+    assert moved
+    assert not any(re.search(r"(row|text|lines|worded)#", columns) for columns in moved)
+
+
+def test_texts_are_shuffled_straight_from_the_scan_only(spark, large_plans, corpus_dir, capsys):
     queries.deduplicated_lines(spark, corpus_dir).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan
