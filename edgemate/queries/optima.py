@@ -51,7 +51,7 @@ def grow_saved_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate changes, each gaining one pair, that make the saved friend matching largest."""
     output = work_folder(spark, "grown")
     graph, listed = (read(spark, data_dir, "friend") for read in (read_graph, read_listed_pairs))
-    grow_matching(graph, listed, output, EXACT_COMPONENT_EDGES)
+    grow_matching(graph, listed, output)
     return read_changes(spark, output)
 
 
