@@ -1,10 +1,12 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by hooking and contraction, after Borůvka (1926).
 
-In each step every vertex takes the name of the member of its closed neighbourhood with the least
-hash, and the edges are rewritten in those names. A constant share of the vertices disappears per
-step, so the number of steps is logarithmic however long the chains are.
+In each step every vertex hooks onto its neighbour with the least hash. The hooks form trees, each
+rooted in two vertices that hook onto each other. Names are handed a few hooks down every tree, and
+the edges are rewritten in those names. A star disappears in one step and a chain loses about two
+thirds of its vertices, so the number of steps is logarithmic however long the chains are.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -14,19 +16,25 @@ from pyspark.sql import functions as F
 from edgemate.functions.hashing import DEFAULT_SEED, fast_draw
 from edgemate.operators.graph import arcs, simple_graph
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import fits_broadcast, join_ends, lookup
+from edgemate.plans.joins import HotKeys, fits_broadcast, join_ends, lookup
+
+logger = logging.getLogger(__name__)
+
+# How many hooks a name travels in one step. Each costs a join of the vertices, not of the edges.
+JUMPS = 2
 
 
 def connected_components(edges: Rows, by: Sequence[str] = ()) -> Counted:
     """``(id, component)`` for every vertex, where ``component`` is the smallest id it reaches."""
     graph = counted(edges)
-    levels = [store(_leaders(graph.df, 0, by))]
+    levels = [_labels(graph.df, 0, by)]
     while graph.rows:
         renamed = join_ends(graph.df, levels[-1], "inner", by)
         before, graph = graph, store(simple_graph(renamed, "u_label", "v_label", by))
         before.release()
+        logger.info("step %d left %d of %d edges", len(levels), graph.rows, before.rows)
         if graph.rows:
-            levels.append(store(_leaders(graph.df, len(levels), by)))
+            levels.append(_labels(graph.df, len(levels), by))
     graph.release()
 
     # On the way back, levels that fit a broadcast together are applied in one plan.
@@ -51,14 +59,17 @@ def with_components(edges: DataFrame, components: Counted, by: Sequence[str] = (
     return labelled.withColumnRenamed("u_component", "component")
 
 
-def _leaders(edges: DataFrame, step: int, by: Sequence[str]) -> DataFrame:
-    own, best = (fast_draw(DEFAULT_SEED, step, vertex) for vertex in ("id", "partner"))
-    return (
-        arcs(edges, by)
-        .groupBy(*by, "id")
-        .agg(F.expr(f"min_by(partner, {best}) AS partner"))
-        .selectExpr(*by, "id", f"if({own} < {best}, id, partner) AS label")
-    )
+def _labels(edges: DataFrame, step: int, by: Sequence[str]) -> Counted:
+    """``(id, label)``: each vertex's name in the next step, which is a vertex of its component."""
+    first = F.expr(f"min_by(partner, {fast_draw(DEFAULT_SEED, step, 'partner')}) AS partner")
+    hooks, hubs = store(arcs(edges, by).groupBy(*by, "id").agg(first)), HotKeys()
+    labels = hooks.df.selectExpr(*by, "id", "least(id, partner) AS label")
+    for _ in range(JUMPS):
+        above = Counted(labels.withColumnRenamed("id", "partner"), hooks.rows)
+        labels = lookup(hooks.df, above, [*by, "partner"], hubs=hubs).drop("partner")
+    stored = store(labels)
+    hooks.release()
+    return stored
 
 
 def _fit_together(levels: Sequence[Counted]) -> bool:

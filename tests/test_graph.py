@@ -1,3 +1,5 @@
+import logging
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -57,6 +59,31 @@ def test_components_of_a_long_chain(spark):
     assert dict(rows_of(connected_components(table(spark, edges)).df)) == bf.components(edges)
 
 
+@pytest.mark.parametrize(
+    ("edges", "most_steps"),
+    [
+        ({(leaf, 5000) for leaf in range(2000)}, 1),
+        ({(2 * n, 2 * n + 1) for n in range(500)}, 1),
+        (bf.chain(*range(1024)), 7),
+    ],
+    ids=["star", "pairs", "chain"],
+)
+def test_components_take_few_steps(spark, caplog, edges, most_steps):
+    with caplog.at_level(logging.INFO, connected_components.__module__):
+        labels = connected_components(table(spark, edges))
+    assert dict(rows_of(labels.df)) == bf.components(edges)
+    assert 1 <= len(caplog.records) <= most_steps
+
+
+def test_components_with_loops_repeats_and_extreme_ids(spark):
+    rows = [(7, 7), (1, 1), (1, 2), (1, 2), (2, 2), (SMALLEST_ID, LARGEST_ID), (0, LARGEST_ID)]
+    far_apart = dict.fromkeys([SMALLEST_ID, 0, LARGEST_ID], SMALLEST_ID)
+    labels = connected_components(table(spark, rows))
+    assert dict(rows_of(labels.df)) == {7: 7, 1: 1, 2: 1, **far_apart}
+    assert labels.rows == 6
+    assert connected_components(table(spark, [])).df.isEmpty()
+
+
 def test_components_of_graphs_that_share_ids(spark):
     graphs = {name: bf.random_graph(name, 150, 130) for name in ("a", "b")}
     rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
