@@ -3,10 +3,12 @@
 The sites are made up and lie under the domains that are reserved for examples. Each is listed
 with its own kind of page and with neutral ones, so that only its wording tells the classes apart.
 Most names on the web say nothing either way, so there are also ordinary sites with random names.
-They teach the model to allow what it does not know.
+They teach the model to allow what it does not know. Random names around one telltale word teach it
+that such a word is enough, whatever stands beside it.
 """
 
 import random
+from collections.abc import Iterator
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,30 +52,47 @@ zeitung/wirtschaft/handel bibliotheque/histoire/revolution periodico/cultura/tea
 mathematics/theorems/primes
 """.split()
 
+# Words that give an unwanted site away on their own.
+TELLTALES = """
+casino roulette jackpot poker betting lotto viagra steroids xxx porn escorts warez keygen payday
+""".split()
+
 # The forms that every site is listed in.
 NEUTRAL_PAGES = "/", "/index.html", "/en/about", "/2019/07/4835", "/page/162/"
 PREFIXES = "", "www.", "m.", "blog.", "www."
 DOMAINS = "example.com", "example.net", "example.org"
-RANDOM_SITES = 400
+RANDOM_URLS = 2800
+URLS_PER_TELLTALE = 100
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
     """``(url, blocked)`` rows for ``learn_url_model``."""
-    rows, prefixes, domains = [], cycle(PREFIXES), cycle(DOMAINS)
-    for sites, blocked in ((UNWANTED, True), (ORDINARY + _random_sites(), False)):
-        for name, page in (site.split("/", 1) for site in sites):
-            for path in (f"/{page}", *NEUTRAL_PAGES):
-                rows.append((f"https://{next(prefixes)}{name}.{next(domains)}{path}", blocked))
-            rows.append((f"https://{next(prefixes)}{next(domains)}/{name}/{page}", blocked))
+    prefixes, domains = cycle(PREFIXES), cycle(DOMAINS)
+    rows = [
+        (f"https://{next(prefixes)}{site}{next(domains)}{path}", blocked)
+        for site, path, blocked in (*_listed_pages(), *_random_pages())
+    ]
     return report_table(spark, rows, "url string, blocked boolean")
 
 
-def _random_sites() -> list[str]:
-    """Sites whose names and pages are scraps of the ordinary ones, without their meaning."""
+def _listed_pages() -> Iterator[tuple[str, str, bool]]:
+    for sites, blocked in ((UNWANTED, True), (ORDINARY, False)):
+        for name, page in (site.split("/", 1) for site in sites):
+            yield from ((f"{name}.", path, blocked) for path in (f"/{page}", *NEUTRAL_PAGES))
+            yield "", f"/{name}/{page}", blocked
+
+
+def _random_pages() -> Iterator[tuple[str, str, bool]]:
+    """Names made of scraps of the ordinary ones. None recurs, so none is worth learning."""
     draw, letters = random.Random(0), "".join(ORDINARY).replace("/", "")
 
-    def scraps() -> str:
-        starts = draw.choices(range(len(letters)), k=draw.randint(2, 6))
-        return "".join(letters[start : start + draw.randint(2, 3)] for start in starts)
+    def scraps(word: str = "") -> str:
+        starts = draw.choices(range(len(letters)), k=draw.randint(2, 6) - 2 * bool(word))
+        parts = [letters[start : start + draw.randint(2, 3)] for start in starts]
+        parts.insert(draw.randint(0, len(parts)), word)
+        return "".join(parts)
 
-    return [f"{scraps()}/{scraps()}" for _ in range(RANDOM_SITES)]
+    for word in [""] * RANDOM_URLS + TELLTALES * URLS_PER_TELLTALE:
+        page = draw.choice([f"/{scraps()}", *NEUTRAL_PAGES])
+        in_host, in_path = (f"{scraps(word)}.", page), (f"{scraps()}.", f"/{scraps(word)}{page}")
+        yield *draw.choice([in_host, in_path]), bool(word)

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from edgemate.llm import UrlRule, judge_urls, learn_url_model, queries, starter_urls
+from edgemate.llm.url_examples import TELLTALES
 from edgemate.llm.url_filter import MULTIPLIER
 from tests.frames import table
 from tests.llm.corpus import in_order, prose, rows_of, with_clashing_columns
@@ -87,10 +88,15 @@ def test_the_model_judges_sites_that_it_never_saw(spark, model):
     urls = [f"http://{name}.example.org/de/77" for name in unwanted + ordinary]
     urls += ["http://example.org/casino/free-spins", "http://example.org/history/essays"]
     judged = judge_urls(pages(spark, urls), model).orderBy("page_id").collect()
-    bad, good = judged[:7] + judged[14:15], judged[7:14] + judged[15:]
-    assert min(row.block_probability for row in bad) > max(row.block_probability for row in good)
-    assert {row.verdict for row in good} == {"allow"}
-    assert sum(row.verdict == "block" for row in bad) >= 7
+    assert [row.verdict for row in judged] == ["block"] * 7 + ["allow"] * 7 + ["block", "allow"]
+
+
+def test_one_telltale_word_blocks_a_name_that_was_never_seen(spark, model):
+    fillers = prose(1, 10, "aa").split()
+    forms = "http://{0}{1}.example.org/", "http://{1}-{0}.example/a", "http://a.example/{0}/{1}"
+    urls = [form.format(word, other) for word in TELLTALES for other in fillers for form in forms]
+    blocked = judge_urls(pages(spark, urls), model).where("verdict = 'block'").count()
+    assert blocked >= 0.9 * len(urls)
 
 
 def test_names_that_say_nothing_are_allowed_under_any_domain(spark, model):
