@@ -10,6 +10,7 @@ from edgemate.operators.exact import DEFAULT_TASK_EDGES, grow_to_optimum
 from edgemate.operators.graph import clean_matching, vertices
 from edgemate.plans import files
 from edgemate.plans.checkpoints import Rows, checkpoint_scope, counted, frame, store
+from edgemate.plans.joins import iterative
 from edgemate.sources.edge_files import load_pairs, write_edges
 
 logger = logging.getLogger(__name__)
@@ -26,6 +27,7 @@ class GrowerReport:
     seconds: float
 
 
+@iterative()
 def grow_matching(
     edges: Rows, claimed: Rows, output_path: str, task_edges: int = DEFAULT_TASK_EDGES
 ) -> GrowerReport:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from edgemate.functions.hashing import DEFAULT_SEED, fast_draw
 from edgemate.operators.graph import arcs, simple_graph
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import HotKeys, fits_broadcast, join_ends, lookup
+from edgemate.plans.joins import HotKeys, fits_broadcast, iterative, join_ends, lookup
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 JUMPS = 2
 
 
+@iterative()
 def connected_components(edges: Rows, by: Sequence[str] = ()) -> Counted:
     """``(id, component)`` for every vertex, where ``component`` is the smallest id it reaches."""
     graph = counted(edges)

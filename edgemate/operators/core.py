@@ -4,9 +4,13 @@ Some maximum matching pairs a leaf with its neighbour. Removing the two may make
 what remains when none is left is the *core*. It does not depend on the order of the steps.
 
 Every edge is stored from both ends, in buckets by vertex. A round therefore counts degrees where
-the edges lie, and shuffles only the leaves and the partial counts of hubs. A chain gives up one
-pair per round, so now and then all chains that hang from a leaf are paired off at once, by pointer
-doubling. A cascade in which each step frees just one new leaf at a fork takes a round per step.
+the edges lie, and shuffles only the leaves and the partial counts of hubs. Once the paired vertices
+are too many to broadcast, the degrees are stored as well, and a round subtracts the edges that the
+latest pairs took away.
+
+A chain gives up one pair per round, so now and then all chains that hang from a leaf are paired off
+at once, by pointer doubling. A cascade in which each step frees just one new leaf at a fork takes a
+round per step.
 """
 
 from collections.abc import Sequence
@@ -19,18 +23,20 @@ from edgemate.operators.graph import arcs, matched_vertices, simple_graph
 from edgemate.plans.checkpoints import Buckets, Counted, Rows, counted, store, together
 from edgemate.plans.joins import (
     SALT,
+    Bucketed,
     HotKeys,
     fits_broadcast,
+    fits_executor,
     is_hot,
     join_ends,
-    join_side,
-    salt_rows,
+    shuffled_side,
 )
 from edgemate.settings import shuffle_partitions
 
 # After so many rounds the edges are stored anew, and the chains are followed to their ends.
 ROUNDS_PER_STAGE = 16
 EDGES_PER_BUCKET = 50_000
+EDGES_PER_DEGREE_BUCKET = 250_000
 
 
 @dataclass(frozen=True)
@@ -75,16 +81,22 @@ class _Stage:
         self.pairs: list[Counted] = []
         self._by, self._hubs, self._key = by, hubs, [*by, "id"]
         rows = arcs(edges.df, by)
-        hot = hubs.among(rows, [self._key])
-        self._is_hub = is_hot(rows, self._key, hot)
-        count = min(edges.rows // EDGES_PER_BUCKET + 1, shuffle_partitions(rows.sparkSession))
-        dealt = salt_rows(rows, self._key, hot).repartition(count, *self._key, SALT)
-        self._arcs = store(dealt, buckets=Buckets(count, [*self._key, SALT]) if count > 1 else None)
+        most = shuffle_partitions(rows.sparkSession)
+        self._arcs = Bucketed(rows, self._key, hubs, min(edges.rows // EDGES_PER_BUCKET + 1, most))
+        self._is_hub = is_hot(rows, self._key, self._arcs.hot)
+        tallies = map(F.expr, ("count(1) degree", "bit_xor(partner) neighbors"))
+        self._degrees = Counted(self._arcs.df.groupBy(*self._key).agg(*tallies), 2 * edges.rows)
+        self._degree_buckets = min(edges.rows // EDGES_PER_DEGREE_BUCKET + 1, most)
+        self._subtracted = 0
 
     def pair_leaves(self) -> bool:
         """Pair every neighbour of a leaf with one of its leaves. False if there is no leaf."""
-        leaves = self._with_at_most(1).selectExpr(*self._by, "id AS u", "first AS v")
-        return self._settle(leaves)
+        if self.pairs and not fits_broadcast(self._paired()):
+            self._subtract_latest_pairs()
+            leaves = self._degrees.df.where("degree = 1").withColumnRenamed("neighbors", "first")
+        else:
+            leaves = self._with_at_most(1)
+        return self._settle(leaves.selectExpr(*self._by, "id AS u", "first AS v"))
 
     def pair_chains(self) -> bool:
         """Like ``pair_leaves``, but go on along each chain up to its first fork."""
@@ -102,24 +114,58 @@ class _Stage:
         return settled
 
     def is_full(self) -> bool:
-        return len(self.pairs) >= ROUNDS_PER_STAGE or not fits_broadcast(self._paired())
+        return len(self.pairs) >= ROUNDS_PER_STAGE or not fits_executor(self._paired())
 
     def finish(self) -> Counted:
         """The edges that remain."""
         forward = self._remaining().where("id < partner")
         edges = store(forward.selectExpr(*self._by, "id AS u", "partner AS v"))
         self._arcs.release()
+        self._degrees.release()
         return edges
 
-    def _paired(self) -> Counted:
-        pairs = Counted(together(self.pairs), sum(part.rows for part in self.pairs))
+    def _paired(self, since: int = 0) -> Counted:
+        parts = self.pairs[since:]
+        pairs = Counted(together(parts), sum(part.rows for part in parts))
         return matched_vertices(pairs, self._by)
 
     def _remaining(self) -> DataFrame:
         if not self.pairs:
             return self._arcs.df
-        ends = ("id", "partner")
-        return join_ends(self._arcs.df, self._paired(), "left_anti", self._by, ends, self._hubs)
+        paired = self._paired()
+        from_free = self._arcs.lookup(paired, "left_anti")
+        if not fits_broadcast(paired):
+            # The shuffle by the other end needs a salt of its own.
+            from_free = from_free.drop(SALT)
+        return join_ends(from_free, paired, "left_anti", self._by, ("partner",), self._hubs)
+
+    def _subtract_latest_pairs(self) -> None:
+        """Update ``(id, degree, neighbors)`` of the remaining vertices, moving only the changes.
+
+        ``neighbors`` is the XOR of the remaining neighbours, so that of a leaf names its only one.
+        """
+        before, paired, count = self._degrees, self._paired(self._subtracted), self._degree_buckets
+        changes = (
+            self._arcs.lookup(paired, "left_semi")
+            .selectExpr(*self._by, "partner AS id", "id AS gone")
+            .unionByName(paired.df, allowMissingColumns=True)
+            .groupBy(*self._key)
+            .agg(*map(F.expr, ("count(1) lost", "bit_xor(gone) gone", "any(gone IS NULL) paired")))
+            .repartition(count, *self._key)
+        )
+        remaining = (
+            before.df.join(shuffled_side(Counted(changes, before.rows)), self._key, "left")
+            .where("lost IS NULL OR (lost < degree AND NOT paired)")
+            .selectExpr(
+                *self._key,
+                "degree - coalesce(lost, 0) AS degree",
+                "coalesce(neighbors ^ gone, neighbors) AS neighbors",
+            )
+            .repartition(count, *self._key)
+        )
+        self._degrees = store(remaining, buckets=Buckets(count, self._key) if count > 1 else None)
+        self._subtracted = len(self.pairs)
+        before.release()
 
     def _with_at_most(self, degree: int) -> DataFrame:
         """``(id, first, last)``: vertices of so few edges, with their outermost neighbours."""
@@ -164,7 +210,7 @@ class _Stage:
             )
             jumped = (
                 steps.df.where("leaf IS NULL")
-                .join(join_side(Counted(earlier, steps.rows)), [*self._by, "back"])
+                .join(shuffled_side(Counted(earlier, steps.rows)), [*self._by, "back"])
                 .selectExpr(
                     *self._by,
                     "u",

@@ -24,7 +24,7 @@ from edgemate.operators.graph import arcs, open_edges, simple_graph
 from edgemate.operators.improve import improve_matching
 from edgemate.operators.matching import greedy_matching
 from edgemate.plans.checkpoints import Counted, Rows, counted, frame, store
-from edgemate.plans.joins import flag_members, lookup, union_all
+from edgemate.plans.joins import flag_members, iterative, lookup, union_all
 from edgemate.settings import BATCH_EDGES
 from edgemate.sources.tables import PAIR_SCHEMA
 
@@ -68,6 +68,7 @@ def maximum_matching(
     return union_all(found)
 
 
+@iterative()
 def grow_to_optimum(edges: Rows, saved: Rows, task_edges: int = DEFAULT_TASK_EDGES) -> DataFrame:
     """``(u, v, status, path_id)``: the changes that make a valid matching a largest one.
 

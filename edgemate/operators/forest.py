@@ -29,11 +29,12 @@ from edgemate.functions.hashing import DEFAULT_SEED, fast_draw, fast_edge_priori
 from edgemate.operators.graph import arcs, edge_ends, with_partners
 from edgemate.operators.matching import greedy_matching, mutual_choice
 from edgemate.plans.checkpoints import Counted, Rows, counted, store
-from edgemate.plans.joins import HotKeys, flag_members, join_ends, lookup
+from edgemate.plans.joins import HotKeys, fits_broadcast, flag_members, iterative, join_ends, lookup
 
 logger = logging.getLogger(__name__)
 
 
+@iterative()
 def augment_to_maximum(edges: Rows, by: Sequence[str] = (), initial: Rows | None = None) -> Counted:
     """``(u, v)``: a largest matching of each graph, whatever the size of its components.
 
@@ -157,7 +158,11 @@ class _Forest:
         )
 
     def _labelled(self, growth: DataFrame, detours: DataFrame) -> DataFrame:
-        return self._nodes.df.join(growth.union(detours), [*self._by, "id"], "left").selectExpr(
+        labels = growth.union(detours)
+        if not fits_broadcast(self._nodes):
+            # Left to itself, Spark would broadcast megabytes of paths in every step.
+            labels = labels.hint("merge")
+        return self._nodes.df.join(labels, [*self._by, "id"], "left").selectExpr(
             *self._by,
             "id",
             "mate",

@@ -3,16 +3,21 @@
 The keyed table is broadcast if its count allows. Otherwise both sides are shuffled, and the rows
 of each hot key are salted over all partitions, so that a hub never lands in a single task. Hot
 keys are found in a sample, which reads the large table once more: store it first if it is costly.
+
+Every broadcast is collected by the driver. A loop therefore runs as ``iterative``, which leaves all
+but small tables on the executors, and can keep its large table ``Bucketed``, so that it stays put.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgemate.plans.checkpoints import Counted
-from edgemate.settings import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
+from edgemate.plans.checkpoints import Buckets, Counted, store
+from edgemate.settings import BROADCAST_ROWS, HOT_KEY_ROWS, LOOP_BROADCAST_ROWS, shuffle_partitions
 
 TASKS_PER_EXECUTOR = 4
 HOT_KEY_SAMPLE = 0.01
@@ -26,6 +31,8 @@ SALTS_PER_PARTITION = 8
 MAX_SALTS = 16_384
 MAX_FAN_OUT_IN_PLACE = 32
 
+_in_loop: ContextVar[bool] = ContextVar("in_loop", default=False)
+
 
 class HotKeys:
     """The heaviest join keys, sampled by the first join that needs them.
@@ -56,10 +63,47 @@ class HotKeys:
         return self._found
 
 
-def fits_broadcast(table: Counted) -> bool:
+class Bucketed:
+    """Rows stored in ``count`` buckets by their keys and a ``SALT``, to be joined many times."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hubs: HotKeys, count: int):
+        self._keys = list(keys)
+        self.hot = hubs.among(rows, [self._keys])
+        dealt = salt_rows(rows, keys, self.hot).repartition(count, *keys, SALT)
+        self._stored = store(dealt, buckets=Buckets(count, [*keys, SALT]) if count > 1 else None)
+        self.df = self._stored.df
+
+    def lookup(self, table: Counted, how: str = "inner") -> DataFrame:
+        """Join the rows, with their ``SALT``, to ``table``. Only the table is moved."""
+        if fits_broadcast(table):
+            return self.df.join(join_side(table), self._keys, how)
+        copies = salt_table(table, self.df, self._keys, self.hot)
+        return self.df.join(shuffled_side(copies), [*self._keys, SALT], how)
+
+    def release(self) -> None:
+        self._stored.release()
+
+
+@contextmanager
+def iterative() -> Iterator[None]:
+    """Hold the joins of a block, or of a decorated function, to the broadcast bound for loops."""
+    token = _in_loop.set(True)
+    try:
+        yield
+    finally:
+        _in_loop.reset(token)
+
+
+def fits_executor(table: Counted) -> bool:
     return table.rows <= BROADCAST_ROWS.get(table.df.sparkSession)
 
 
+def fits_broadcast(table: Counted) -> bool:
+    if _in_loop.get() and table.rows > LOOP_BROADCAST_ROWS.get(table.df.sparkSession):
+        return False
+    return fits_executor(table)
+
+
 def join_side(table: Counted) -> DataFrame:
     """The table, marked for the cheapest kind of join that its count allows."""
     return F.broadcast(table.df) if fits_broadcast(table) else shuffled_side(table)

@@ -20,6 +20,9 @@ class Setting:
 # Most rows of a counted table that an executor holds for a join, by broadcast or after a shuffle.
 BROADCAST_ROWS = Setting("spark.edgemate.broadcastRows", 2_000_000)
 
+# Most rows that a loop broadcasts. It would send them through the driver again in every step.
+LOOP_BROADCAST_ROWS = Setting("spark.edgemate.loopBroadcastRows", 50_000)
+
 # Rows under one key from which a shuffle join spreads that key over all partitions. A key that
 # fills half of a mean partition is spread as well.
 HOT_KEY_ROWS = Setting("spark.edgemate.hotKeyRows", 100_000)

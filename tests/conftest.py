@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgemate import settings
 from edgemate.session import build_session
@@ -79,3 +80,20 @@ def large_plans(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(settings.BROADCAST_ROWS, 0)
     configure(settings.HOT_KEY_ROWS, 1)
+
+
+@pytest.fixture
+def watch_broadcasts(configure, monkeypatch):
+    """Set the broadcast bound of loops, and get a list of the rows of each later broadcast."""
+    sizes, broadcast = [], F.broadcast
+
+    def counting(df):
+        sizes.append(df.count())
+        return broadcast(df)
+
+    def watch(loop_rows):
+        configure("spark.edgemate.loopBroadcastRows", loop_rows)
+        monkeypatch.setattr(F, "broadcast", counting)
+        return sizes
+
+    return watch

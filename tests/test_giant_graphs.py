@@ -6,7 +6,7 @@ import pytest
 
 from edgemate import maximum_matching, merge_outputs, reduce_files, reduce_to_core, solve_files
 from edgemate.cli import main
-from edgemate.jobs.grower import read_changes
+from edgemate.jobs.grower import grow_matching, read_changes
 from edgemate.operators import core
 from edgemate.operators.forest import augment_to_maximum
 from tests import brute_force as bf
@@ -104,3 +104,18 @@ def test_the_grow_command_writes_the_matching_and_its_changes(spark, tmp_path, c
     bf.assert_separate_gains(edges, saved, rows)
     chosen = sorted(row[:2] for row in rows if row[2] != "dropped")
     assert read_pairs(tmp_path / "out" / "pairs") == chosen
+
+
+def test_growing_a_matching_broadcasts_no_large_table(spark, tmp_path, watch_broadcasts):
+    edges, saved = bf.chain(*range(6)) | bf.chain(10, 11, 12, 10), [(1, 2), (3, 4)]
+    sizes = watch_broadcasts(loop_rows=1)
+    grow_matching(table(spark, edges), table(spark, saved), f"{tmp_path}/out")
+    bf.assert_separate_gains(edges, saved, rows_of(read_changes(spark, f"{tmp_path}/out")))
+    assert max(sizes, default=0) <= 1
+
+
+def test_the_forest_broadcasts_no_large_table(spark, watch_broadcasts):
+    sizes = watch_broadcasts(loop_rows=2)
+    found = augment_to_maximum(table(spark, bf.chain(*range(4))), initial=table(spark, [(1, 2)]))
+    assert pairs_of(found.df) == [(0, 1), (2, 3)]
+    assert max(sizes, default=0) <= 2
