@@ -11,6 +11,9 @@ value is within the allowed error of that sum, so the result comes with a proof.
 Bidders that are tied outbid each other step by step. The step therefore doubles while bidding
 stalls, and is then refined in stages. Items that are left with a price but no owner bring it down
 by bidding themselves, with the sides swapped (Bertsekas, Castañon and Tsaknakis, 1993).
+
+In a large market the links lie in buckets by bidder. A round moves only those of the waiting
+bidders, to meet the prices in a shuffle, so neither prices nor bidders pass through the driver.
 """
 
 import logging
@@ -22,7 +25,16 @@ from pyspark.sql import functions as F
 
 from edgemate.functions.hashing import DEFAULT_SEED, fast_draw
 from edgemate.plans.checkpoints import Counted, store
-from edgemate.plans.joins import HotKeys, lookup
+from edgemate.plans.joins import (
+    SALT,
+    Bucketed,
+    HotKeys,
+    fits_broadcast,
+    iterative,
+    join_side,
+    lookup,
+)
+from edgemate.settings import shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +59,7 @@ class Assignment:
     rounds: int
 
 
+@iterative()
 def assign_by_value(
     links: DataFrame, left: str, right: str, value: str, error: float = 0.001
 ) -> Assignment:
@@ -109,11 +122,12 @@ class _Market:
             for side in (0, 1)
         ]
         self._hubs = [HotKeys(), HotKeys()]
+        self._bucketed: dict[int, Bucketed] = {}
         # The side with less to win has fewer bidders that must be priced out.
         self._side = min((0, 1), key=lambda side: round(self._best[side].totals["bound"], 3))
         self.proven_bound = self._best[self._side].totals["bound"]
         self.value = self.gap = self.unowned_prices = 0.0
-        self.rounds = 0
+        self.rounds = self._priced = 0
         self._state = self._stored = Counted(links.df, 0)
         self._open(self._offers().where("false").selectExpr("*", "0D AS price"))
 
@@ -132,10 +146,12 @@ class _Market:
             unowned="coalesce(sum(if(bidder IS NULL, price, 0)), 0)",
             shortfall=f"coalesce(sum(if({is_waiting}, {SHORTFALL}, 0)), 0)",
             waiting=f"count_if({is_waiting})",
+            priced="count(item)",
         )
         self._stored.release()
         self._state = self._stored = state
         self._waiting = step, state.totals["waiting"]
+        self._priced = state.totals["priced"]
         self.value, self.unowned_prices = state.totals["value"], state.totals["unowned"]
         self.gap = state.totals["bound"] - self.value
         self.proven_bound = min(self.proven_bound, state.totals["bound"])
@@ -152,12 +168,13 @@ class _Market:
         """The holdings, with the sides in their first order."""
         sides = ("item", "bidder") if self._side else ("bidder", "item")
         chosen = store(self._holdings().select(*sides, "value"))
-        for table in (self._links, self._stored, *self._best):
+        for table in (self._links, self._stored, *self._best, *self._bucketed.values()):
             table.release()
         return chosen.df
 
     def _open(self, holdings: DataFrame) -> None:
-        everyone = self._best[self._side].df.join(holdings, "bidder", "left")
+        held = join_side(Counted(holdings, self._priced))
+        everyone = self._best[self._side].df.join(held, "bidder", "left")
         self._state = Counted(everyone.fillna(0, ["value", "price"]), self.bidders)
         self._waiting = 0.0, self.bidders
 
@@ -168,6 +185,24 @@ class _Market:
         sides = f"side{self._side} AS bidder", f"side{1 - self._side} AS item"
         return self._links.df.selectExpr(*sides, "value")
 
+    def _offers_to(self, waiting: Counted) -> DataFrame:
+        """The links of some bidders. Those of the others are not moved."""
+        offers, side = self._offers(), self._side
+        if fits_broadcast(waiting):
+            return lookup(offers, waiting, ["bidder"])
+        if side not in self._bucketed:
+            count = shuffle_partitions(offers.sparkSession)
+            self._bucketed[side] = Bucketed(offers, ["bidder"], self._hubs[side], count)
+        return self._bucketed[side].lookup(waiting).drop(SALT)
+
+    def _with_prices(self, offers: DataFrame) -> DataFrame:
+        """Hot items are sought among all links, since any bidder may come to wait again."""
+        priced = self._state.df.where("item IS NOT NULL").select("item", "price")
+        prices, hubs = Counted(priced, self._priced), self._hubs[1 - self._side]
+        if not fits_broadcast(prices):
+            hubs.among(self._offers(), [["item"]])
+        return lookup(offers, prices, ["item"], "left", hubs)
+
     def _bids(self, is_waiting: str, step: float) -> DataFrame:
         """Each waiting bidder's new ``bound``, and whether it ``bids`` the ``price`` for an item.
 
@@ -176,9 +211,7 @@ class _Market:
         state, (counted_step, count) = self._state, self._waiting
         waiting = state.df.where(is_waiting).selectExpr("bidder", "value - price AS profit")
         waiting = Counted(waiting, count if step >= counted_step else self.bidders)
-        prices = Counted(state.df.where("item IS NOT NULL").select("item", "price"), state.rows)
-        offers = lookup(self._offers(), waiting, ["bidder"], hubs=self._hubs[self._side])
-        offers = lookup(offers, prices, ["item"], "left", self._hubs[1 - self._side])
+        offers = self._with_prices(self._offers_to(waiting))
 
         gain, draw = "value - coalesce(price, 0)", fast_draw(DEFAULT_SEED, 0, "bidder", "item")
         by_gain = f"OVER (PARTITION BY bidder ORDER BY {gain} DESC, {draw}, item)"

@@ -6,7 +6,7 @@ from itertools import accumulate, permutations
 
 import pytest
 
-from edgemate import assign_by_value, match_within_caliper
+from edgemate import assign_by_value, match_within_caliper, settings
 from edgemate.plans import scans
 from tests import brute_force as bf
 from tests.frames import rows_of, table
@@ -51,6 +51,19 @@ def test_tied_bidders_do_not_raise_prices_step_by_step(spark):
     assert result.rounds < 100
 
 
+def test_an_auction_ends_alike_without_broadcasting_prices(spark, configure, watch_broadcasts):
+    values = {("x", 1): 10.0, ("x", 2): 9.0, ("y", 1): 9.5}
+    values |= {("hub", b): 1 + b / 100 for b in range(1, 400)}
+    rows = [(*link, value) for link, value in values.items()]
+    expected = auction(spark, rows, 0.001)
+    configure(settings.HOT_KEY_ROWS, 1)
+    sizes = watch_broadcasts(loop_rows=1)
+    result = auction(spark, rows, 0.001)
+    assert set(rows_of(result.links)) == set(rows_of(expected.links))
+    assert result.value == pytest.approx(9.0 + 9.5 + 4.99) and result.rounds == expected.rounds
+    assert max(sizes) <= 1
+
+
 def test_no_links_and_a_senseless_error(spark):
     assert auction(spark, [], 0.1).links.isEmpty()
     with pytest.raises(ValueError, match="error"):
