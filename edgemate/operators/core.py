@@ -28,6 +28,7 @@ from edgemate.plans.joins import (
     fits_broadcast,
     fits_executor,
     is_hot,
+    iterative,
     join_ends,
     shuffled_side,
 )
@@ -48,6 +49,7 @@ class Reduction:
     rounds: int
 
 
+@iterative()
 def reduce_to_core(edges: Rows, by: Sequence[str] = ()) -> Reduction:
     """Pair off leaves until every remaining vertex has two edges or more.
 

@@ -4,7 +4,14 @@ import json
 
 import pytest
 
-from edgemate import maximum_matching, merge_outputs, reduce_files, reduce_to_core, solve_files
+from edgemate import (
+    maximum_matching,
+    merge_outputs,
+    reduce_files,
+    reduce_to_core,
+    settings,
+    solve_files,
+)
 from edgemate.cli import main
 from edgemate.jobs.grower import grow_matching, read_changes
 from edgemate.operators import core
@@ -119,3 +126,22 @@ def test_the_forest_broadcasts_no_large_table(spark, watch_broadcasts):
     found = augment_to_maximum(table(spark, bf.chain(*range(4))), initial=table(spark, [(1, 2)]))
     assert pairs_of(found.df) == [(0, 1), (2, 3)]
     assert max(sizes, default=0) <= 2
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 10**9])
+def test_leaf_rounds_make_the_same_pairs_without_large_broadcasts(
+    spark, configure, monkeypatch, watch_broadcasts, hot_key_rows
+):
+    configure(settings.HOT_KEY_ROWS, hot_key_rows)
+    monkeypatch.setattr(core, "EDGES_PER_BUCKET", 300)
+    monkeypatch.setattr(core, "EDGES_PER_DEGREE_BUCKET", 400, raising=False)
+    # The tail takes hub -1 in round 2. That frees the spokes, and they leave hub 0 as a leaf.
+    spokes = {edge for n in range(1, 300) for edge in bf.chain(0, n, n + 1000, -1)}
+    tail = bf.chain(SMALLEST_ID, 5000, LARGEST_ID, -1)
+    edges = spokes | tail | bf.chain(0, -2, -3, -4, -5, -3) | {(-4, -2)}
+    expected = pairs_of(reduce_to_core(table(spark, edges)).pairs.df)
+    sizes = watch_broadcasts(loop_rows=2)
+    reduced = reduce_to_core(table(spark, edges))
+    assert pairs_of(reduced.pairs.df) == expected and (-2, 0) in expected
+    bf.assert_reduction(edges, expected, pairs_of(reduced.core.df))
+    assert max(sizes) == 2
